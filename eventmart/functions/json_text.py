@@ -16,6 +16,8 @@ booleans become strings that start with ``#``; a real string gets a ``#`` only i
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -60,7 +62,7 @@ def parse_array(tagged: Column) -> Column:
     return _parse_whole(tagged, "array<string>", '["#end"]', lambda last: F.get(last, 0))
 
 
-def _parse_whole(tagged: Column, sql_type: str, end_marker: str, read_marker) -> Column:
+def _parse_whole(tagged: Column, sql_type: str, end_marker: str, read_marker: Callable[[Column], Column]) -> Column:
     """Parse the text with a marker behind it, which comes second only if the text is exactly one value.
 
     Tagged text cannot imitate the marker, because its own ``"#end"`` has become ``"##end"``.
@@ -76,8 +78,12 @@ def _parse_whole(tagged: Column, sql_type: str, end_marker: str, read_marker) ->
         whole = result["malformed"].isNull() & (read_marker(F.get(values, 1)) == "#end")
         return F.when(whole, F.get(values, 0))
 
-    # A one-element transform names the result, so that the text is parsed once.
-    return F.transform(F.array(parsed), value_if_whole)[0]
+    return using(parsed, value_if_whole)
+
+
+def using(costly: Column, derive: Callable[[Column], Column]) -> Column:
+    """``derive(costly)``, with ``costly`` evaluated once however often ``derive`` mentions it."""
+    return F.transform(F.array(costly), derive)[0]
 
 
 def members(value: Column, keys: tuple[str, ...]) -> Column:

@@ -31,12 +31,14 @@ def read_timestamp(value: Column) -> Column:
     ``2024-01-02[T15:04[:05[.123456789]][Z|+05:30]]``, ``01/02/2024[ 3:04 PM]``, ``Jan 2, 2024`` and
     ``20240102``. A zone is dropped, not applied, and digits below a microsecond are cut off.
     """
-    moment = F.coalesce(
-        _as_iso_text(F.trim(value)).try_cast("timestamp_ntz"),
-        _from_nanoseconds(json_text.integer_of(value)),
+    return F.coalesce(
+        _as_iso_text(F.trim(value)).try_cast("timestamp_ntz"), _from_nanoseconds(json_text.integer_of(value))
     )
-    earliest, latest = clock.wall_clock(EARLIEST), clock.wall_clock(LATEST)
-    return F.get(F.filter(F.array(moment), lambda read: read.between(earliest, latest)), 0)
+
+
+def if_plausible(moment: Column) -> Column:
+    """The time if it lies between ``EARLIEST`` and ``LATEST``, else null."""
+    return F.when(moment.between(clock.wall_clock(EARLIEST), clock.wall_clock(LATEST)), moment)
 
 
 def _as_iso_text(text: Column) -> Column:

@@ -1,23 +1,21 @@
 """Validating and flattening raw activity records, from JSON lines or from JSON array files.
 
-Parsing adds ``fields``: the record's known top-level values in tagged form (see
-:mod:`eventmart.functions.json_text`), or null if the record is not a JSON object. :func:`flatten` and
-:func:`judge` work from that column. Each row is handled alone, so nothing here shuffles.
+Parsing adds ``fields``: the record's known values (see :mod:`eventmart.functions.record_fields`), or null
+if the record is not a JSON object. :func:`flatten` and :func:`judge` work from that column. Each row is
+handled alone, so nothing here shuffles.
 """
 
 from __future__ import annotations
 
+from functools import cache
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import json_text
-from eventmart.functions.timestamps import read_timestamp
+from eventmart.functions import json_text, record_fields, timestamps
+from eventmart.functions.record_fields import MANDATORY_KEYS
 from eventmart.model import EVENT
 
-MANDATORY_KEYS = ("user_id", "action_type", "timestamp")
-RECORD_KEYS = (*MANDATORY_KEYS, "metadata")
-METADATA_KEYS = ("device", "location")
-
 # The reason stored with a rejected record, by status. The first is also used when only the timestamp
 # is missing, because tools that read the rejects match on this text.
 ERROR_REASONS = {
@@ -30,10 +28,8 @@ ERROR_REASONS = {
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``tagged`` and ``fields`` to rows that hold one record's text in ``payload``."""
-    tagged = json_text.tag(F.col("payload"))
-    parsed = _evaluate_once(lines, "fields", json_text.parse_object(tagged, RECORD_KEYS))
-    return parsed.withColumn("tagged", tagged)
+    """Add ``is_plain`` and ``fields`` to rows that hold one record's text in ``payload``."""
+    return _with_fields(lines, "payload")
 
 
 def split_arrays(files: DataFrame) -> DataFrame:
@@ -62,9 +58,8 @@ def split_arrays(files: DataFrame) -> DataFrame:
 
 
 def parse_elements(elements: DataFrame) -> DataFrame:
-    """Add ``fields`` and ``payload`` (the element as compact JSON) to the rows of :func:`split_arrays`."""
-    parsed = _evaluate_once(elements, "fields", json_text.members(F.col("tagged"), RECORD_KEYS))
-    return parsed.withColumn("payload", F.coalesce("bad_body", json_text.json_of(F.col("tagged"))))
+    """Add ``is_plain``, ``fields`` and ``payload`` (the element's JSON) to the rows of :func:`split_arrays`."""
+    return _with_fields(elements, "tagged").withColumn("payload", _element_payload())
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
@@ -72,15 +67,7 @@ def flatten(parsed: DataFrame) -> DataFrame:
 
     Nothing is trimmed or folded. Metadata that is no object gives a null device and location.
     """
-    sources = {
-        "user_id": "fields.user_id",
-        "action_type": "fields.action_type",
-        "timestamp_text": "fields.timestamp",
-        "device": "metadata.device",
-        "location": "metadata.location",
-    }
-    opened = parsed.withColumn("metadata", json_text.members(F.col("fields.metadata"), METADATA_KEYS))
-    return opened.withColumns({name: json_text.text_of(F.col(path)) for name, path in sources.items()})
+    return parsed.withColumns(_flat_columns())
 
 
 def judge(parsed: DataFrame) -> DataFrame:
@@ -89,18 +76,7 @@ def judge(parsed: DataFrame) -> DataFrame:
     The status is the first that applies of 'not_object', 'missing' (a mandatory value says nothing),
     'bad_ts' and 'ok'. Metadata, unknown keys and long values never count against a record.
     """
-    findings = F.struct(
-        read_timestamp(F.col("fields.timestamp")).alias("event_timestamp"),
-        _missing_fields().alias("missing_fields"),
-    )
-    status = (
-        F.when(F.col("fields").isNull(), "not_object")
-        .when(F.col("missing_fields") != "", "missing")
-        .when(F.col("event_timestamp").isNull(), "bad_ts")
-        .otherwise("ok")
-    )
-    examined = _evaluate_once(parsed, "findings", findings).select(*parsed.columns, "findings.*")
-    return flatten(examined).withColumn("status", status)
+    return flatten(_evaluate_once(parsed, "findings", _findings())).withColumns(_verdict()).drop("findings")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -140,14 +116,66 @@ def error_reason(status: Column) -> Column:
     return F.try_element_at(reasons, status)
 
 
-def _missing_fields() -> Column:
-    return F.concat_ws(",", *[F.when(json_text.is_blank(F.col("fields")[key]), key) for key in MANDATORY_KEYS])
+def _with_fields(rows: DataFrame, text: str) -> DataFrame:
+    tokenized = rows.withColumn("tokens", record_fields.plain_tokens(F.col(text)))
+    marked = tokenized.withColumn("is_plain", record_fields.is_plain(F.col("tokens")))
+    return _evaluate_once(marked, "fields", _fields(text)).drop("tokens")
 
 
 def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column through a one-row generator.
+    """Add a column and pass it through a one-row generator.
 
     Filters on a plain projected column are pushed below it with the expression pasted in, which would
     parse each record again for every mention. They do not pass a generator.
     """
-    return rows.select("*", F.explode(F.array(costly)).alias(name))
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
+
+
+# The expressions below are large and never change, and each part of one is a call into the JVM.
+
+
+@cache
+def _fields(text: str) -> Column:
+    tagged = F.col(text) if text == "tagged" else json_text.tag(F.col(text))
+    return record_fields.read_fields(F.col("tokens"), tagged)
+
+
+@cache
+def _element_payload() -> Column:
+    return F.coalesce("bad_body", json_text.json_of(F.col("tagged")))
+
+
+@cache
+def _flat_columns() -> dict[str, Column]:
+    sources = {
+        "user_id": "fields.user_id",
+        "action_type": "fields.action_type",
+        "timestamp_text": "fields.timestamp",
+        "device": "fields.details.device",
+        "location": "fields.details.location",
+    }
+    return {name: json_text.text_of(F.col(path)) for name, path in sources.items()}
+
+
+@cache
+def _missing_fields() -> Column:
+    return F.concat_ws(",", *[F.when(json_text.is_blank(F.col("fields")[key]), key) for key in MANDATORY_KEYS])
+
+
+@cache
+def _findings() -> Column:
+    stated = timestamps.read_timestamp(F.col("fields.timestamp"))
+    return F.struct(stated.alias("stated_time"), _missing_fields().alias("missing_fields"))
+
+
+@cache
+def _verdict() -> dict[str, Column]:
+    event_timestamp = timestamps.if_plausible(F.col("findings.stated_time"))
+    missing_fields = F.col("findings.missing_fields")
+    status = (
+        F.when(F.col("fields").isNull(), "not_object")
+        .when(missing_fields != "", "missing")
+        .when(event_timestamp.isNull(), "bad_ts")
+        .otherwise("ok")
+    )
+    return {"event_timestamp": event_timestamp, "missing_fields": missing_fields, "status": status}

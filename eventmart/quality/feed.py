@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, json_text
+from eventmart.functions.record_fields import METADATA_KEYS, RECORD_KEYS
 from eventmart.operators import records
-from eventmart.operators.records import METADATA_KEYS, RECORD_KEYS
 from eventmart.operators.skew import lookup, with_position
 from eventmart.sources.scratch import materialize
 
@@ -26,13 +26,12 @@ def counters_by_file(lines: DataFrame) -> DataFrame:
 def unknown_keys(lines: DataFrame) -> DataFrame:
     """The keys of records and of their metadata that the schema ignores, and when they were seen."""
 
-    def unknown(scope: str, known: tuple[str, ...]) -> Column:
-        names = F.array_except(f"{scope}_keys", F.lit(list(known)))
+    def unknown(scope: str, keys: Column, known: tuple[str, ...]) -> Column:
+        names = F.array_except(keys, F.lit(list(known)))
         return F.transform(names, lambda name: F.struct(F.lit(scope).alias("scope"), name.alias("key_name")))
 
-    sightings = _objects_with_keys(lines).select(
-        "arrived_at", F.inline(F.concat(unknown("record", RECORD_KEYS), unknown("metadata", METADATA_KEYS)))
-    )
+    found = F.concat(unknown("record", _record_keys(), RECORD_KEYS), unknown("metadata", _metadata_keys(), METADATA_KEYS))
+    sightings = _objects(lines).where(~F.col("is_plain")).select("arrived_at", F.inline(found))
     return sightings.groupBy("scope", "key_name").agg(
         F.count("*").alias("records"),
         F.min("arrived_at").alias("first_arrived_at"),
@@ -43,21 +42,14 @@ def unknown_keys(lines: DataFrame) -> DataFrame:
 def field_types(lines: DataFrame) -> DataFrame:
     """Per arrival date and known field: the JSON types it came in, with their share of that day's records."""
 
-    def typed(name: str, scope: str, value: Column) -> Column:
-        absent = value.isNull() & ~F.array_contains(f"{scope}_keys", name.rpartition(".")[2])
-        json_type = F.when(absent, "absent").otherwise(json_text.json_type(value))
-        return json_type.alias(name)
+    def typed(value: Column, key: str, keys: Column) -> Column:
+        return F.when(value.isNull() & ~F.array_contains(keys, key), "absent").otherwise(json_text.json_type(value))
 
-    metadata = json_text.members(F.col("fields.metadata"), METADATA_KEYS)
-    types = [typed(key, "record", F.col("fields")[key]) for key in RECORD_KEYS]
-    types += [typed(f"metadata.{key}", "metadata", F.col("metadata")[key]) for key in METADATA_KEYS]
+    fields, record_keys, metadata_keys = F.col("fields"), _record_keys(), _metadata_keys()
+    types = [typed(fields[key], key, record_keys).alias(key) for key in RECORD_KEYS]
+    types += [typed(fields["details"][key], key, metadata_keys).alias(f"metadata.{key}") for key in METADATA_KEYS]
     # Records come in few combinations of types, so those are counted before they are taken apart by field.
-    combinations = (
-        _objects_with_keys(lines)
-        .withColumn("metadata", metadata)
-        .groupBy(clock.day_of("arrived_at").alias("arrival_date"), *types)
-        .count()
-    )
+    combinations = _objects(lines).groupBy(clock.day_of("arrived_at").alias("arrival_date"), *types).count()
     counted = (
         combinations.unpivot(["arrival_date", "count"], None, "field_name", "json_type")
         .groupBy("arrival_date", "field_name", "json_type")
@@ -93,11 +85,14 @@ def rejects_by_problem(error_records: DataFrame) -> DataFrame:
     )
 
 
-def _objects_with_keys(lines: DataFrame) -> DataFrame:
-    """The lines that are JSON objects, with the lists ``record_keys`` and ``metadata_keys``."""
+def _objects(lines: DataFrame) -> DataFrame:
+    return records.parse_lines(lines).where(F.col("fields").isNotNull())
+
+
+def _record_keys() -> Column:
+    return json_text.object_keys(json_text.tag(F.col("payload")))
+
+
+def _metadata_keys() -> Column:
     metadata = F.col("fields.metadata")
-    metadata_keys = F.when(json_text.is_object(metadata), json_text.object_keys(metadata)).otherwise(F.array())
-    objects = records.parse_lines(lines).where(F.col("fields").isNotNull())
-    return objects.withColumns(
-        {"record_keys": json_text.object_keys(F.col("tagged")), "metadata_keys": metadata_keys}
-    )
+    return F.when(json_text.is_object(metadata), json_text.object_keys(metadata)).otherwise(F.array())
