@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import clock
 from eventmart.operators.skew import lookup
 from eventmart.session import shuffle_partitions
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize_measured
 
 
 def frequent_sets(facts: DataFrame, actions: DataFrame, min_percent: int = 2) -> DataFrame:
@@ -19,8 +19,8 @@ def frequent_sets(facts: DataFrame, actions: DataFrame, min_percent: int = 2) ->
     """
     used = lookup(facts.select("user_key", clock.event_date(), "action_key"), actions, ["action_key"])
     grouped = used.groupBy("user_key", "event_date").agg(F.collect_set("action_type").alias("items"))
-    baskets = materialize(grouped.select("items"), "baskets")
-    total = baskets.count()
+    baskets, measured = materialize_measured(grouped.select("items"), "baskets")
+    total = measured["rows"]
     min_baskets = -(-total * min_percent // 100)
     # Half a basket below the threshold, so that floating point cannot tip a set that lies exactly on it.
     support = (min_baskets - 0.5) / total if total else 1.0

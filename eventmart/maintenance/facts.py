@@ -9,10 +9,10 @@ from eventmart.functions import clock, limits
 from eventmart.model import FACT, FACTS, Table
 from eventmart.operators.frames import union_all
 from eventmart.operators.skew import lookup
-from eventmart.plans.marts import remember_last_keys
+from eventmart.plans import key_cursors
 from eventmart.quality.constraints import FACT_KEYS_AND_TIME, any_null
 from eventmart.session import run_together
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize, materialize_measured
 from eventmart.sources.warehouse import Folder, Warehouse
 
 FACTS_BY_DAY = Table("facts_by_day", {**FACTS.columns, "event_date": "date"}, partition_by="event_date")
@@ -38,7 +38,7 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     written, _ = run_together(
         load.spark,
         lambda: warehouse.write(counted, groups, removed=F.sum("copies_removed")),
-        lambda: remember_last_keys(load),
+        lambda: key_cursors.remember_highest(load),
     )
     if written.metrics["removed"]:
         load.detach(FACTS, load.folders_of(FACTS))
@@ -58,14 +58,13 @@ def sync_copy(warehouse: Warehouse, truth: DataFrame, copy: Table) -> DataFrame:
     """Bring a stored copy of the facts in line with ``truth``. Returns the changes, by ``fact_key``."""
     load = warehouse.begin("sync_copy")
     stale = load.read(copy)
-    changes = materialize(differences(truth, stale), "changes")
-    change_count = changes.count()
-    if change_count:
+    changes, measured = materialize_measured(differences(truth, stale), "changes")
+    if measured["rows"]:
         keyed = stale.where(F.col("fact_key").isNotNull())
         untouched = lookup(keyed, changes.select("fact_key"), ["fact_key"], "left_anti")
         corrected = changes.where(F.col("change_kind") != "delete").select(*FACT)
         load.replace(copy, union_all([untouched, corrected]))
-        load.commit(changed_keys=change_count)
+        load.commit(changed_keys=measured["rows"])
     return changes.drop(*_VALUES)
 
 

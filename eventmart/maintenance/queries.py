@@ -9,18 +9,23 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import limits
-from eventmart.maintenance import facts, rejects, summaries, users
+from eventmart.maintenance import compaction, facts, rejects, summaries, users
 from eventmart.model import (
     DIM_ACTIONS,
+    DIM_USERS,
     ERROR_RECORDS,
     FACT,
     FACTS,
     LAKE_ACTIONS,
     LAKE_FACTS,
     LAKE_USERS,
+    QUARANTINE,
+    RAW_LOGS,
     STAGING,
 )
-from eventmart.operators.skew import lookup
+from eventmart.operators.frames import from_reports
+from eventmart.operators.skew import lookup, spread
+from eventmart.plans.backfill import load_backlog
 from eventmart.plans.staging import pending
 from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, sandbox
 
@@ -49,22 +54,30 @@ def partition_facts_by_day(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def compact_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per table: the folders left by loading the raw lines day by day, and those left after a compaction."""
+    warehouse = empty_sandbox(spark)
+    load_backlog(warehouse, spread(read_table(spark, data_dir, RAW_LOGS)))
+    results = compaction.compact(warehouse, (STAGING, QUARANTINE, DIM_USERS, DIM_ACTIONS, FACTS))
+    return from_reports(spark, results, compaction.Compacted)
+
+
 def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts per action of the facts, before and after the pending rows are merged in."""
     loaded, actions, staged = read_tables(spark, data_dir, FACTS, DIM_ACTIONS, STAGING)
     warehouse, counts = empty_sandbox(spark), summaries.DAILY_ACTION_COUNTS
     named = lookup(loaded.select("event_timestamp", "action_key"), actions, ["action_key"])
     summaries.merge_once(warehouse, counts, named, "facts")
-    before = warehouse.read(counts.table)
+    before = summaries.read_summary(warehouse.snapshot(), counts)
     summaries.merge_once(warehouse, counts, pending(staged).where(limits.fits()), "pending")
-    return summaries.count_changes(before, warehouse.read(counts.table))
+    return summaries.count_changes(before, summaries.read_summary(warehouse.snapshot(), counts))
 
 
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct users per day, week and month, answered from stored daily sketches."""
     warehouse, sketches = empty_sandbox(spark), summaries.DAILY_USER_SKETCHES
     summaries.merge_once(warehouse, sketches, read_table(spark, data_dir, FACTS), "facts")
-    return summaries.estimate_active_users(warehouse.read(sketches.table))
+    return summaries.estimate_active_users(summaries.read_summary(warehouse.snapshot(), sketches))
 
 
 def sync_lake_facts(spark: SparkSession, data_dir: str) -> DataFrame:

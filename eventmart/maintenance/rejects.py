@@ -1,4 +1,8 @@
-"""Giving stored rejects another chance after someone has corrected them."""
+"""Giving rejected records another chance after someone has corrected them.
+
+The quarantine is exported as JSON files. The entries that someone has corrected there are submitted to
+the error store, and a replay stages those that are valid now.
+"""
 
 from __future__ import annotations
 
@@ -6,13 +10,40 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock
-from eventmart.model import ERROR_RECORDS, EVENT, STAGING
-from eventmart.operators import records
-from eventmart.operators.skew import lookup
+from eventmart.model import ERROR_RECORDS, EVENT, QUARANTINE, STAGING
+from eventmart.operators import keys, records
+from eventmart.operators.skew import lookup, spread
 from eventmart.session import run_together
+from eventmart.sources import files
+from eventmart.sources.lines import write_json_if_any
 from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import Warehouse
 
+_SUBMITTED_CURSOR = "submitted_corrections"
+
+
+def export_rejects(warehouse: Warehouse, folder: str, after_version: int = 0) -> DataFrame:
+    """Write the records quarantined after a commit to a new folder as JSON, unless there are none."""
+    return write_json_if_any(warehouse.snapshot().read_added(QUARANTINE, warehouse.snapshot(after_version)), folder)
+
+
+def submit_corrections(warehouse: Warehouse, folder: str) -> int:
+    """Add the ``payload`` of every entry in a folder of JSON files to the error store. Returns how many.
+
+    A folder is taken only once. A line that is no entry fails the run, so that no correction is lost.
+    """
+    load = warehouse.begin("submit_corrections")
+    folder, submitted = files.qualify(load.spark, folder), load.cursors.get(_SUBMITTED_CURSOR, [])
+    if folder in submitted:
+        return 0
+    entries = load.spark.read.json(folder, "payload string", mode="FAILFAST").fillna("")
+    highest_id = load.read(ERROR_RECORDS).agg(F.greatest(F.max("error_id"), F.lit(0))).first()[0]
+    numbered = keys.number_rows(entries, "error_id", highest_id)
+    added = load.append(ERROR_RECORDS, numbered.withColumn("rejected_at", clock.wall_clock(load.load_ts)))
+    load.cursors[_SUBMITTED_CURSOR] = [*submitted, folder]
+    load.commit(submitted_rows=added.metrics["rows"])
+    return added.metrics["rows"]
+
 
 def replay_rejects(warehouse: Warehouse) -> DataFrame:
     """Move the rejects that are valid now from the error store to staging, in one commit.
@@ -43,6 +74,6 @@ def _with_outcomes(entries: DataFrame) -> DataFrame:
         .when(F.col("error_id") == F.col("first_id"), "staged")
         .otherwise("repeat")
     )
-    judged = records.judge_lines(lookup(digested, firsts, ["digest"])).withColumn("outcome", outcome)
+    judged = records.judge_lines(lookup(spread(digested), firsts, ["digest"])).withColumn("outcome", outcome)
     values = [F.when(F.col("outcome") == "staged", F.col(name)).alias(name) for name in EVENT]
     return judged.select(*ERROR_RECORDS.columns, "outcome", *values)

@@ -1,16 +1,24 @@
-"""Stored summaries that later loads are merged into, rewriting only the partitions that a load touches."""
+"""Stored summaries that later loads are merged into, at a cost that follows the load and not the history.
+
+A merge combines the new rows with the stored ones and replaces them. Once a table is large, rewriting it
+for every load would be ruinous, as late events and returning users touch all of it. A merge then rewrites
+only the recent, small folders, and takes an older one in when those have grown to its size. Until then
+:func:`read_summary` combines the few folders.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock
+from eventmart.maintenance.compaction import SMALL_FOLDER_BYTES
 from eventmart.model import Table
-from eventmart.sources.warehouse import Load, Warehouse
+from eventmart.sources import files
+from eventmart.sources.warehouse import Folder, Load, Snapshot, Warehouse
 
 # 2^14 registers: 8 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -18,37 +26,31 @@ _SKETCH_BITS = 14
 
 @dataclass(frozen=True)
 class Summary:
-    """A partitioned table whose rows can be combined in any order and any grouping.
+    """A table whose rows can be combined in any order and any grouping.
 
     ``summarize`` turns input rows into rows of the table. ``combine`` merges rows of the table that stand
-    for the same thing. ``partition`` gives a row's partition. ``reach``, where a new row can also merge
-    with stored rows of other partitions, gives the array of all those partitions.
+    for the same thing.
     """
 
     table: Table
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
-    partition: Callable[[], Column]
-    reach: Callable[[], Column] | None = None
 
 
-def merge(load: Load, summary: Summary, rows: DataFrame) -> dict[str, int]:
+def read_summary(snapshot: Snapshot, summary: Summary) -> DataFrame:
+    """The summary of everything that has been merged into it."""
+    rows = snapshot.read(summary.table)
+    return summary.combine(rows) if len(snapshot.folders_of(summary.table)) > 1 else rows
+
+
+def merge(load: Load, summary: Summary, rows: DataFrame, small_bytes: int = SMALL_FOLDER_BYTES) -> dict[str, int]:
     """Upsert the summary of ``rows`` into the stored table, as part of a load."""
-    table = summary.table
     merged = summary.summarize(rows)
-    if not load.folders_of(table):
-        written = load.append(table, merged.withColumn(table.partition_by, summary.partition()))
-        return {"written_rows": written.metrics["rows"]}
-
-    new = merged.persist()
-    try:
-        reached = F.explode(summary.reach()) if summary.reach else summary.partition()
-        touched = [row[0] for row in new.select(reached).distinct().collect()]
-        stored = load.read_partitions(table, touched).drop(table.partition_by)
-        merged = summary.combine(stored.unionByName(new)).withColumn(table.partition_by, summary.partition())
-        return {"written_rows": load.replace_partitions(table, merged, also=touched).metrics["rows"]}
-    finally:
-        new.unpersist()
+    replaced = _worth_rewriting(load, summary.table, small_bytes)
+    if replaced:
+        merged = summary.combine(load.read_folders(summary.table, replaced).unionByName(merged))
+        load.detach(summary.table, replaced)
+    return {"written_rows": load.append(summary.table, merged).metrics["rows"]}
 
 
 def merge_once(warehouse: Warehouse, summary: Summary, rows: DataFrame, load_name: str) -> bool:
@@ -64,6 +66,19 @@ def merge_once(warehouse: Warehouse, summary: Summary, rows: DataFrame, load_nam
     return True
 
 
+def _worth_rewriting(snapshot: Snapshot, table: Table, small_bytes: int) -> list[Folder]:
+    """The oldest folder that is small or outweighed by the later ones, and all the later ones.
+
+    The folders that stay at least halve in size from one to the next, so there are never many.
+    """
+    folders = snapshot.folders_of(table)
+    sizes = [files.size_in_bytes(snapshot.spark, folder.path) for folder in folders]
+    for place, size in enumerate(sizes):
+        if size <= max(small_bytes, sum(sizes[place + 1 :])):
+            return folders[place:]
+    return []
+
+
 def _count_actions(events: DataFrame) -> DataFrame:
     return events.groupBy(clock.event_date(), "action_type").agg(F.count("*").alias("events"))
 
@@ -81,32 +96,18 @@ def _unite_sketches(days: DataFrame) -> DataFrame:
     return days.groupBy("event_date").agg(F.sum("events").alias("events"), F.hll_union_agg("users").alias("users"))
 
 
-def _event_year() -> Column:
-    return F.year("event_date")
-
-
 # Events per day and action type, from rows with ``event_timestamp`` and ``action_type``.
 DAILY_ACTION_COUNTS = Summary(
-    Table(
-        "daily_action_counts",
-        {"event_date": "date", "action_type": "string", "events": "bigint", "event_year": "int"},
-        partition_by="event_year",
-    ),
+    Table("daily_action_counts", {"event_date": "date", "action_type": "string", "events": "bigint"}),
     _count_actions,
     _add_action_counts,
-    _event_year,
 )
 
 # Events and a HyperLogLog sketch of the users per day, from facts.
 DAILY_USER_SKETCHES = Summary(
-    Table(
-        "daily_user_sketches",
-        {"event_date": "date", "events": "bigint", "users": "binary", "event_year": "int"},
-        partition_by="event_year",
-    ),
+    Table("daily_user_sketches", {"event_date": "date", "events": "bigint", "users": "binary"}),
     _sketch_users,
     _unite_sketches,
-    _event_year,
 )
 
 

@@ -9,7 +9,7 @@ from eventmart.model import Table
 from eventmart.operators.components import lowest_connected
 from eventmart.operators.skew import lookup
 from eventmart.session import run_together
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize, materialize_measured
 from eventmart.sources.warehouse import Warehouse
 
 
@@ -21,9 +21,8 @@ def merge_user_keys(warehouse: Warehouse, users: Table, facts: Table) -> DataFra
     """
     load = warehouse.begin("merge_user_keys")
     old_users, old_facts = load.read(users), load.read(facts)
-    retired = materialize(_retired_keys(old_users), "retired-keys")
-    retired_count = retired.count()
-    if retired_count:
+    retired, measured = materialize_measured(_retired_keys(old_users), "retired-keys")
+    if measured["rows"]:
         moves = retired.select("user_key", "kept_key")
         repointed = lookup(old_facts, moves, ["user_key"], "left")
         run_together(
@@ -31,7 +30,7 @@ def merge_user_keys(warehouse: Warehouse, users: Table, facts: Table) -> DataFra
             lambda: load.replace(users, lookup(old_users, moves, ["user_key"], "left_anti")),
             lambda: load.replace(facts, repointed.withColumn("user_key", F.coalesce("kept_key", "user_key"))),
         )
-        load.commit(retired_keys=retired_count)
+        load.commit(retired_keys=measured["rows"])
     counted = retired.join(old_facts.groupBy("user_key").count(), "user_key", "left")
     return counted.select(
         F.col("user_key").alias("retired_key"),

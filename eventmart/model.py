@@ -5,6 +5,10 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 
+def to_ddl(columns: dict[str, str]) -> str:
+    return ", ".join(f"{name} {sql_type}" for name, sql_type in columns.items())
+
+
 @dataclass(frozen=True, eq=False)
 class Table:
     """A named table. Files are always read with these columns, never with inferred ones.
@@ -20,7 +24,7 @@ class Table:
 
     @property
     def ddl(self) -> str:
-        return ", ".join(f"{name} {sql_type}" for name, sql_type in self.columns.items())
+        return to_ddl(self.columns)
 
 
 @dataclass(frozen=True)
@@ -42,7 +46,10 @@ EVENT = {
 }
 
 # Where a record came from: its file and place in the array, or its number in a line feed.
-ORIGIN = {"source_file": "string", "element_no": "int", "record_id": "bigint"}
+ORIGIN = {"source_file": "string", "element_no": "bigint", "record_id": "bigint"}
+
+# What tells one delivered file from another. Senders reuse their paths.
+DELIVERY = {"source_file": "string", "file_bytes": "bigint", "modified_ms": "bigint"}
 
 FACT = {
     "fact_key": "bigint",
@@ -53,6 +60,8 @@ FACT = {
     "location": "string",
 }
 
+SURROGATE_KEYS = ("fact_key", "user_key", "action_key")
+
 # Greatest length of each text column in the marts, in Unicode code points. Staging has no limits.
 MAX_CHARS = {"user_id": 50, "action_type": 50, "device": 100, "location": 100}
 
@@ -65,9 +74,7 @@ RAW_LOGS = Table(
     "raw_logs",
     {"record_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "payload": "string"},
 )
-ERROR_RECORDS = Table(
-    "error_records", {"error_id": "bigint", "rejected_at": "timestamp_ntz", "payload": "string"}
-)
+ERROR_RECORDS = Table("error_records", {"error_id": "bigint", "rejected_at": "timestamp_ntz", "payload": "string"})
 
 # Staging, and the records that did not get there.
 STAGING = Table(
@@ -80,6 +87,22 @@ QUARANTINE = Table(
     {"payload": "string", "status": "string", "error_reason": "string", "load_ts": "timestamp_ntz", **ORIGIN},
 )
 
+# One row per file that an extract has looked at. ``outcome`` is 'archived', or the reason why the file stays
+# in the landing folder: 'empty', 'bad_file', 'no_valid_rows' or 'refused'. Only strict runs give a ``verdict``.
+DELIVERY_LOG = Table(
+    "delivery_log",
+    {
+        **DELIVERY,
+        "outcome": "string",
+        "verdict": "string",
+        "raw_records": "bigint",
+        "valid_records": "bigint",
+        "staged_rows": "bigint",
+        "archive_name": "string",
+        "load_ts": "timestamp_ntz",
+    },
+)
+
 # The star. A fact keeps the number of the feed line it came from, if there is one.
 DIM_USERS = Table("dim_users", {"user_key": "bigint", "user_id": "string"})
 DIM_ACTIONS = Table("dim_actions", {"action_key": "bigint", "action_type": "string"})

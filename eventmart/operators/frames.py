@@ -3,20 +3,39 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import astuple, fields
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+_SQL_TYPES = {"int": "bigint", "str": "string", "date": "date"}
+
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right), frames)
 
 
+def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
+    """Add a column that is computed once per row, by passing it through a one-row generator.
+
+    Filters on a plain projected column are pushed below it with the expression pasted in, which would
+    parse each record again for every mention. They do not pass a generator.
+    """
+    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
+
+
 def from_rows(spark: SparkSession, rows: Iterable[tuple], ddl: str) -> DataFrame:
     """A DataFrame of a few values, such as a job's counters. Arrow spares it a Python task."""
     schema = StructType.fromDDL(ddl)
     listed = [dict(zip(schema.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(listed, to_arrow_schema(schema)), schema)
+
+
+def from_reports(spark: SparkSession, reports: Iterable, report_class: type) -> DataFrame:
+    """A DataFrame of the dataclass instances in which a job reports what it did."""
+    ddl = ", ".join(f"{field.name} {_SQL_TYPES[field.type]}" for field in fields(report_class))
+    return from_rows(spark, map(astuple, reports), ddl)

@@ -27,8 +27,11 @@ def exact_median(rows: DataFrame, keys: list[str], value: str, bits: int) -> Dat
         .drop("count")
     )
     within_bin = F.sum("count").over(Window.partitionBy(*keys, "bin").orderBy(value)) - F.col("count")
+    # Joining on the plain columns would add null filters to one side, and ``counts`` would be computed twice.
+    place = F.struct(*keys, "bin").alias("place")
     middle_values = (
-        counts.join(middle_bins, [*keys, "bin"])
+        counts.select("*", place)
+        .join(middle_bins.select(place, "rows", "before"), "place")
         .withColumn("before", F.col("before") + within_bin)
         .where(holds_middle)
     )

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import json_text, record_fields, timestamps
 from eventmart.functions.record_fields import MANDATORY_KEYS
 from eventmart.model import EVENT
+from eventmart.operators.frames import with_column_once
 
 # The reason stored with a rejected record, by status. The first is also used when only the timestamp
 # is missing, because tools that read the rejects match on this text.
@@ -32,34 +33,9 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     return _with_fields(lines, "payload")
 
 
-def split_arrays(files: DataFrame) -> DataFrame:
-    """Turn ``(source_file, body)`` into one row per array element: ``element_no`` and ``tagged``.
-
-    A file without elements keeps one row with a null ``element_no``. ``file_status`` is 'array', 'blank'
-    (other JSON that says nothing, such as ``{}``) or 'bad_file', whose text is kept in ``bad_body``.
-    """
-    body = F.col("body")
-    file_status = (
-        F.when(F.col("elements").isNotNull(), "array")
-        .when(json_text.is_blank_document(body), "blank")
-        .otherwise("bad_file")
-    )
-    return (
-        _evaluate_once(files, "elements", json_text.parse_array(json_text.tag(body)))
-        .withColumn("file_status", file_status)
-        .withColumn("bad_body", F.when(F.col("file_status") == "bad_file", body))
-        .select(
-            "source_file",
-            "file_status",
-            "bad_body",
-            F.posexplode_outer("elements").alias("element_no", "tagged"),
-        )
-    )
-
-
 def parse_elements(elements: DataFrame) -> DataFrame:
-    """Add ``is_plain``, ``fields`` and ``payload`` (the element's JSON) to the rows of :func:`split_arrays`."""
-    return _with_fields(elements, "tagged").withColumn("payload", _element_payload())
+    """Add ``is_plain`` and ``fields`` to the rows of :func:`eventmart.sources.arrays.read_elements`."""
+    return _with_fields(elements, "tagged")
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
@@ -76,7 +52,7 @@ def judge(parsed: DataFrame) -> DataFrame:
     The status is the first that applies of 'not_object', 'missing' (a mandatory value says nothing),
     'bad_ts' and 'ok'. Metadata, unknown keys and long values never count against a record.
     """
-    return flatten(_evaluate_once(parsed, "findings", _findings())).withColumns(_verdict()).drop("findings")
+    return flatten(with_column_once(parsed, "findings", _findings())).withColumns(_verdict()).drop("findings")
 
 
 def judge_lines(lines: DataFrame) -> DataFrame:
@@ -85,7 +61,7 @@ def judge_lines(lines: DataFrame) -> DataFrame:
 
 
 def judge_elements(elements: DataFrame) -> DataFrame:
-    """Parse and judge the rows of :func:`split_arrays`.
+    """Parse and judge the elements of array files, and add their JSON as ``payload``.
 
     The row of a file without elements gets the status 'bad_file' or, if nothing is wrong, 'no_records'.
     """
@@ -94,7 +70,7 @@ def judge_elements(elements: DataFrame) -> DataFrame:
         .when(F.col("file_status") == "bad_file", "bad_file")
         .otherwise("no_records")
     )
-    return judge(parse_elements(elements)).withColumn("status", status)
+    return judge(parse_elements(elements)).withColumns({"status": status, "payload": _element_payload()})
 
 
 def valid_events(lines: DataFrame) -> DataFrame:
@@ -119,16 +95,7 @@ def error_reason(status: Column) -> Column:
 def _with_fields(rows: DataFrame, text: str) -> DataFrame:
     tokenized = rows.withColumn("tokens", record_fields.plain_tokens(F.col(text)))
     marked = tokenized.withColumn("is_plain", record_fields.is_plain(F.col("tokens")))
-    return _evaluate_once(marked, "fields", _fields(text)).drop("tokens")
-
-
-def _evaluate_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Add a column and pass it through a one-row generator.
-
-    Filters on a plain projected column are pushed below it with the expression pasted in, which would
-    parse each record again for every mention. They do not pass a generator.
-    """
-    return rows.withColumn(name, costly).withColumn(name, F.explode(F.array(name)))
+    return with_column_once(marked, "fields", _fields(text)).drop("tokens")
 
 
 # The expressions below are large and never change, and each part of one is a call into the JVM.

@@ -22,24 +22,26 @@ def with_names(facts: DataFrame, users: DataFrame, actions: DataFrame, how: str
     return lookup(lookup(facts, actions, [ACTIONS.key], how), users, [USERS.key], how)
 
 
-def unseen_members(events: DataFrame, members: DataFrame, dimension: Dimension) -> DataFrame:
-    """The distinct business keys of ``events`` that the dimension lacks.
+def unseen_members(
+    events: DataFrame, members: DataFrame, dimension: Dimension, earliest: tuple[str, ...] = ()
+) -> DataFrame:
+    """The distinct business keys of ``events`` that the dimension lacks, with the ``earliest`` of some columns.
 
     One aggregation over both sides does it. An anti join would be moved below the ``distinct`` by the
     optimizer, and shuffle every event of a crowded user to one task.
     """
     name = dimension.business_key
-    both = events.select(name, F.lit(False).alias("known")).union(members.select(name, F.lit(True)))
-    return both.groupBy(name).agg(F.max("known").alias("known")).where(~F.col("known")).select(name)
+    known = members.select(name, F.lit(True).alias("known"))
+    both = events.select(name, F.lit(False).alias("known"), *earliest).unionByName(known, allowMissingColumns=True)
+    grouped = both.groupBy(name).agg(F.max("known").alias("known"), *[F.min(c).alias(c) for c in earliest])
+    return grouped.where(~F.col("known")).drop("known")
 
 
 def compare_events(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:
     """One row per distinct event of either side, with its number of rows on each. Null equals null."""
     both = left.select(*EVENT, F.lit(True).alias("is_left")).union(right.select(*EVENT, F.lit(False)))
     is_left = F.col("is_left")
-    return both.groupBy(*EVENT).agg(
-        F.count_if(is_left).alias(left_count), F.count_if(~is_left).alias(right_count)
-    )
+    return both.groupBy(*EVENT).agg(F.count_if(is_left).alias(left_count), F.count_if(~is_left).alias(right_count))
 
 
 def unseen_events(events: DataFrame, known: DataFrame) -> DataFrame:

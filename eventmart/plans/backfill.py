@@ -3,23 +3,27 @@
 from __future__ import annotations
 
 import logging
-from collections import Counter, defaultdict
+from collections import defaultdict
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import clock
+from eventmart.functions import clock, limits
 from eventmart.model import DIM_ACTIONS, DIM_USERS, FACTS, STAGING
 from eventmart.operators import records
 from eventmart.plans import marts, staging
+from eventmart.plans.day_batches import add_events_by_day
 from eventmart.quality import constraints
 from eventmart.session import run_together
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.warehouse import Load, Warehouse, read_split
 
 log = logging.getLogger(__name__)
 
+_STAR = (DIM_USERS, DIM_ACTIONS, FACTS)
+_LAST_DAY_CURSOR = "backlog_date"
+
 
 @dataclass(frozen=True)
 class DailyLoad:
@@ -41,8 +45,7 @@ def build_star(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
     load = warehouse.begin("build_star")
     counts = staging.stage_records(load, records.judge_lines(lines))
     counts.update(marts.prepare_mart_load(load))
-    star = (DIM_USERS, DIM_ACTIONS, FACTS)
-    report = constraints.check_rules({table: load.read(table) for table in star}, constraints.star_rules(*star))
+    report = constraints.check_rules({table: load.read(table) for table in _STAR}, constraints.star_rules(*_STAR))
     broken = report.where(~F.col("passed")).collect()
     if broken:
         raise marts.QualityError(f"The star breaks its constraints: {broken}")
@@ -54,41 +57,44 @@ def build_star(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DailyLoad]:
     """Load lines as one commit per calendar date of ``arrived_at``, oldest first.
 
-    The backlog is parsed once, into a folder per day, rather than scanned again for each. The last day
-    done is remembered, so after a stop the same call carries on with the day after it.
+    The last day done is remembered, so after a stop the same call carries on with the day after it. Pass
+    whole days only: lines of a day that is done are not looked at again.
     """
-    start = warehouse.snapshot()
+    load = warehouse.begin("backlog_day")
     lines = lines.withColumn("load_date", clock.day_of("arrived_at"))
-    if "backlog_date" in start.cursors:
-        lines = lines.where(F.col("load_date") > date.fromisoformat(start.cursors["backlog_date"]))
-    routed = staging.route(records.judge_lines(lines), clock.wall_clock(clock.now()), load_date="date")
-    (paths, _), line_counts, *sizes = run_together(
-        warehouse.spark,
-        lambda: warehouse.write_split("intake", routed, ["load_date", "table"]),
-        lines.groupBy("load_date").count().collect,
-        *[start.read(table).count for table in (DIM_USERS, DIM_ACTIONS, FACTS)],
+    if _LAST_DAY_CURSOR in load.cursors:
+        lines = lines.where(F.col("load_date") > date.fromisoformat(load.cursors[_LAST_DAY_CURSOR]))
+    paths_by_day = _write_by_day(load, lines)
+    if not paths_by_day:
+        return []
+
+    all_paths = [path for paths in paths_by_day.values() for path in paths.values()]
+    written = read_split(load.spark, all_paths, {**STAGING.columns, "load_date": "date", "table": "string"})
+    is_staged = F.col("table") == STAGING.name
+    per_day, users, actions, facts = run_together(
+        load.spark,
+        written.groupBy("load_date").agg(F.count("*"), F.count_if(is_staged)).collect,
+        *[load.read(table).count for table in _STAR],
     )
-    paths_by_day = defaultdict(dict)
-    for (day, table), path in paths.items():
-        paths_by_day[date.fromisoformat(day)][table] = path
+    read = {day: {"raw_records": raw, "staged_rows": staged} for day, raw, staged in per_day}
 
     loads = []
-    totals = Counter(dict(zip(("new_users", "new_actions", "new_facts"), sizes)))
-    for day, raw_records in sorted(line_counts):
-        staged_rows, added = _load_day(warehouse, day, raw_records, paths_by_day[day])
-        totals.update(added)
-        loads.append(DailyLoad(day, raw_records, staged_rows, *added.values(), *totals.values()))
+    for day, added in add_events_by_day(load, written.where(is_staged & limits.fits()), list(paths_by_day)):
+        staged_folders = staging.attach_routed(load, paths_by_day[day])
+        load.raise_flag(STAGING, staged_folders, staging.LOADABLE)
+        load.cursors[_LAST_DAY_CURSOR] = day.isoformat()
+        load.commit(**read[day], **added)
+        log.info("Loaded %s: %s", day, added)
+        users, actions, facts = users + added["new_users"], actions + added["new_actions"], facts + added["new_facts"]
+        loads.append(DailyLoad(day, **read[day], **added, total_users=users, total_actions=actions, total_facts=facts))
     return loads
 
 
-def _load_day(
-    warehouse: Warehouse, day: date, raw_records: int, paths: dict[str, str]
-) -> tuple[int, dict[str, int]]:
-    load = warehouse.begin("backlog_day")
-    staging.attach_routed(load, paths)
-    staged = load.read_added(STAGING, load.start)
-    added, staged_rows = run_together(load.spark, lambda: marts.load_own_rows(load), staged.count)
-    load.cursors["backlog_date"] = day.isoformat()
-    load.commit(raw_records=raw_records, staged_rows=staged_rows, **added)
-    log.info("Loaded %s: %s", day, added)
-    return staged_rows, added
+def _write_by_day(load: Load, lines: DataFrame) -> dict[date, dict[str, str]]:
+    """Parse the whole backlog once. Returns, per day and table name, the folder of the judged records."""
+    routed = staging.route(records.judge_lines(lines), clock.wall_clock(load.load_ts), load_date="date")
+    paths, _ = load.warehouse.write_split("intake", routed, ["load_date", "table"])
+    paths_by_day = defaultdict(dict)
+    for (day, table), path in paths.items():
+        paths_by_day[date.fromisoformat(day)][table] = path
+    return paths_by_day

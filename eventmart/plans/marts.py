@@ -7,8 +7,6 @@ nothing visible, and one that finds nothing pending changes nothing.
 from __future__ import annotations
 
 import logging
-from dataclasses import dataclass
-from datetime import date
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,7 +14,7 @@ from pyspark.sql import functions as F
 from eventmart.functions import clock, limits
 from eventmart.model import ACTIONS, DIM_ACTIONS, DIM_USERS, EVENT, FACTS, STAGING, USERS, Dimension, Table
 from eventmart.operators import keys, star
-from eventmart.plans import staging
+from eventmart.plans import key_cursors, staging
 from eventmart.quality.constraints import facts_with_null_keys
 from eventmart.session import run_together
 from eventmart.sources.scratch import materialize
@@ -24,26 +22,11 @@ from eventmart.sources.warehouse import Load, Snapshot, Warehouse
 
 log = logging.getLogger(__name__)
 
-_SURROGATE_KEYS = ("fact_key", "user_key", "action_key")
-
 
 class QualityError(RuntimeError):
     """The post-load check found facts with null keys, and the load was asked to fail on that."""
 
 
-@dataclass(frozen=True)
-class BatchOutcome:
-    """What became of one day's pending rows in a strict load."""
-
-    load_date: date
-    pending_rows: int
-    offending_rows: int
-    outcome: str
-    new_users: int
-    new_actions: int
-    total_facts: int
-
-
 def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[str, int]:
     """Load all pending rows that fit the marts, one fact each. Returns the load's counters."""
     load = warehouse.begin("mart_load")
@@ -90,7 +73,7 @@ def check_facts(snapshot: Snapshot, fail: bool = False) -> int:
 def update_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     """Add the unseen business keys of the pending rows to one dimension. Returns how many there were."""
     load = warehouse.begin(f"update_{dimension.table.name}")
-    remember_last_keys(load)
+    key_cursors.remember_highest(load)
     pending = staging.pending(load.read(STAGING)).where(limits.fits(dimension.business_key))
     added = _add_members(load, dimension, pending)
     if added:
@@ -98,35 +81,6 @@ def update_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     return added
 
 
-def load_marts_strictly(warehouse: Warehouse) -> list[BatchOutcome]:
-    """Load each day's pending rows all or nothing, oldest first.
-
-    A day that holds a value too long for the marts stays pending as a whole; later days still load.
-    """
-    start = warehouse.snapshot()
-    days = (
-        staging.pending(start.read(STAGING))
-        .groupBy(clock.day_of("load_ts").alias("load_date"))
-        .agg(F.count("*"), F.count_if(~limits.fits()))
-    )
-    batches, total_facts = run_together(warehouse.spark, days.collect, start.read(FACTS).count)
-    outcomes = []
-    for day, pending_rows, offending_rows in sorted(batches):
-        counts = {"new_users": 0, "new_actions": 0, "new_facts": 0}
-        if offending_rows:
-            log.warning("The batch of %s stays pending: %d rows are too long", day, offending_rows)
-        else:
-            load = warehouse.begin("strict_mart_load")
-            batch = staging.on_day("load_ts", day)
-            counts = add_events(load, staging.read_pending(load).where(batch))
-            staging.mark_processed(load, batch)
-            load.commit(**counts)
-        total_facts += counts.pop("new_facts")
-        outcome = "rolled_back" if offending_rows else "committed"
-        outcomes.append(BatchOutcome(day, pending_rows, offending_rows, outcome, **counts, total_facts=total_facts))
-    return outcomes
-
-
 def load_distinct_events(warehouse: Warehouse) -> DataFrame:
     """Load the pending rows so that no event becomes a fact twice, however often it was sent or staged.
 
@@ -135,7 +89,7 @@ def load_distinct_events(warehouse: Warehouse) -> DataFrame:
     load = warehouse.begin("deduplicated_load")
     taken = staging.read_pending(load).where(limits.fits())
     dates, _ = run_together(
-        load.spark, taken.select(clock.event_date()).distinct().collect, lambda: remember_last_keys(load)
+        load.spark, taken.select(clock.event_date()).distinct().collect, lambda: key_cursors.remember_highest(load)
     )
     # Only facts of the dates that this load touches can equal one of its events.
     nearby = load.read(FACTS).where(clock.day_of("event_timestamp").isin([row.event_date for row in dates]))
@@ -151,7 +105,7 @@ def load_distinct_events(warehouse: Warehouse) -> DataFrame:
 
 def add_events(load: Load, events: DataFrame) -> dict[str, int]:
     """Add the events' unseen users and actions, then one fact per row, numbered unless it is already."""
-    remember_last_keys(load)
+    key_cursors.remember_highest(load)
     new_users, new_actions = run_together(
         load.spark, lambda: _add_members(load, USERS, events), lambda: _add_members(load, ACTIONS, events)
     )
@@ -172,20 +126,6 @@ def read_new_facts(snapshot: Snapshot, since: Snapshot) -> DataFrame:
     )
 
 
-def remember_last_keys(load: Load) -> None:
-    """Note the highest value of each surrogate key in the cursors, unless an earlier load has.
-
-    Keys that only facts still hold count too, so that a new member never inherits orphaned facts.
-    """
-    if all(key in load.cursors for key in _SURROGATE_KEYS):
-        return
-    used = load.read(FACTS)
-    for table in (DIM_USERS, DIM_ACTIONS):
-        used = used.unionByName(load.read(table), allowMissingColumns=True)
-    highest = used.agg(*[F.greatest(F.max(key), F.lit(0)).alias(key) for key in _SURROGATE_KEYS])
-    load.cursors.update(highest.first().asDict())
-
-
 def _add_members(load: Load, dimension: Dimension, events: DataFrame) -> int:
     unseen = star.unseen_members(events, load.read(dimension.table), dimension)
     numbered = keys.number_members(unseen, dimension.business_key, dimension.key, load.cursors[dimension.key])
@@ -193,9 +133,6 @@ def _add_members(load: Load, dimension: Dimension, events: DataFrame) -> int:
 
 
 def _append_keyed(load: Load, table: Table, rows: DataFrame, key: str) -> int:
-    metrics = load.append(table, rows, lowest=F.min(key), highest=F.max(key)).metrics
-    if metrics["rows"]:
-        if metrics["lowest"] <= load.cursors[key]:
-            raise OverflowError(f"{table.name} has run out of values for {key}")
-        load.cursors[key] = metrics["highest"]
-    return metrics["rows"]
+    measured = load.append(table, rows, **key_cursors.range_metrics(key)).metrics
+    key_cursors.advance(load, key, measured)
+    return measured["rows"]

@@ -6,8 +6,6 @@ stored. The tables in ``data_dir`` are never changed.
 
 from __future__ import annotations
 
-from dataclasses import astuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +13,7 @@ from eventmart.functions import clock
 from eventmart.functions.json_text import json_type
 from eventmart.model import (
     ACTIONS,
+    DELIVERY_LOG,
     DIM_ACTIONS,
     DIM_USERS,
     EVENT,
@@ -23,24 +22,24 @@ from eventmart.model import (
     QUARANTINE,
     RAW_LOGS,
     STAGING,
+    SURROGATE_KEYS,
     USERS,
     Dimension,
     Table,
 )
 from eventmart.operators import records, star
-from eventmart.operators.frames import from_rows, union_all
+from eventmart.operators.frames import from_reports, union_all
 from eventmart.operators.skew import spread
-from eventmart.plans import backfill, daily, extract, marts, relational, staging
-from eventmart.sources import landing, lines, replay
+from eventmart.plans import backfill, daily, extract, marts, relational, staging, strict_marts
+from eventmart.sources import arrays, landing, lines, replay
 from eventmart.sources.database import embedded_database
 from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, sandbox
 from eventmart.sources.scratch import materialize, scratch_path
-from eventmart.sources.warehouse import Snapshot
+from eventmart.sources.warehouse import Snapshot, Warehouse
 
 _STAGING_AND_STAR = (STAGING, DIM_USERS, DIM_ACTIONS, FACTS)
 _STAGED_COLUMNS = (*EVENT, "is_processed", "load_ts")
 _FLAT_COLUMNS = ("user_id", "action_type", "timestamp_text", "device", "location")
-_FACT_KEYS = ("fact_key", "user_key", "action_key")
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,36 +66,34 @@ def reject_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the landed JSON array files with its place and JSON type, before validation."""
-    deliveries = landing.read_deliveries(spark, _land_files(spark, data_dir))
-    elements = records.split_arrays(deliveries).where(F.col("element_no").isNotNull())
+    deliveries = landing.list_deliveries(spark, _land_files(spark, data_dir))
+    elements = arrays.read_elements(deliveries).where(F.col("element_no").isNotNull())
     return records.flatten(records.parse_elements(elements)).select(
-        replay.landed_file_id(), "element_no", json_type(F.col("tagged")).alias("json_type"), *_FLAT_COLUMNS
+        *replay.landed_element(), json_type(F.col("tagged")).alias("json_type"), *_FLAT_COLUMNS
     )
 
 
 def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that the extract appends to staging from the landed files."""
-    warehouse = empty_sandbox(spark)
-    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
-    return warehouse.read(STAGING).select(*_STAGED_COLUMNS)
+    return _extracted(spark, data_dir).read(STAGING).select(*_STAGED_COLUMNS)
+
+
+def quarantine_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What the extract sets aside, with its place and reason: invalid records, and unreadable files whole."""
+    quarantined = _extracted(spark, data_dir).read(QUARANTINE)
+    return quarantined.select(*replay.landed_element(), "status", "error_reason", "payload")
 
 
 def archive_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file, the name that the extract archived it under, or why it stayed."""
-    warehouse = empty_sandbox(spark)
-    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
-    return warehouse.read(extract.DELIVERY_LOG).select(
-        replay.landed_file_id(), "outcome", "raw_records", "staged_rows", "archive_name"
-    )
+    logged = _extracted(spark, data_dir).read(DELIVERY_LOG)
+    return logged.select(replay.landed_file_id(), "outcome", "raw_records", "staged_rows", "archive_name")
 
 
 def strict_file_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each landed file, whether a strict extract accepted it whole or why it refused it."""
-    warehouse = empty_sandbox(spark)
-    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"), strict=True)
-    return warehouse.read(extract.DELIVERY_LOG).select(
-        replay.landed_file_id(), "verdict", "valid_records", "staged_rows"
-    )
+    logged = _extracted(spark, data_dir, strict=True).read(DELIVERY_LOG)
+    return logged.select(replay.landed_file_id(), "verdict", "valid_records", "staged_rows")
 
 
 def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,7 +114,7 @@ def extract_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     end = warehouse.snapshot()
     stored = union_all(
         [
-            end.read(extract.DELIVERY_LOG).select("source_file", F.lit("logged").alias("status")),
+            end.read(DELIVERY_LOG).select("source_file", F.lit("logged").alias("status")),
             end.read(STAGING).select("source_file", F.lit("ok").alias("status")),
             end.read(QUARANTINE).select("source_file", "status"),
         ]
@@ -173,7 +170,7 @@ def stage_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     after = warehouse.snapshot()
     facts = after.read_marking_added(FACTS, before, "is_new")
     named = star.with_names(facts, after.read(DIM_USERS), after.read(DIM_ACTIONS), "left")
-    return named.select(*_FACT_KEYS, *EVENT, "is_new")
+    return named.select(*SURROGATE_KEYS, *EVENT, "is_new")
 
 
 def daily_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,6 +182,13 @@ def daily_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return added.select("fact_key", *EVENT, "new_user", "new_action")
 
 
+def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The counters that the extract and the mart load of one daily run record with their commits."""
+    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
+    return warehouse.history().select("job", F.explode("counts").alias("counter", "value"))
+
+
 def mart_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: what readers see after a mart load stops short of its commit, restarts and reruns."""
     warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
@@ -198,13 +202,8 @@ def mart_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of pending rows: whether it was committed, or rolled back for a value that is too long."""
-    outcomes = marts.load_marts_strictly(sandbox(spark, data_dir, *_STAGING_AND_STAR))
-    return from_rows(
-        spark,
-        map(astuple, outcomes),
-        "load_date date, pending_rows bigint, offending_rows bigint, outcome string,"
-        " new_users bigint, new_actions bigint, total_facts bigint",
-    )
+    outcomes = strict_marts.load_marts_strictly(sandbox(spark, data_dir, *_STAGING_AND_STAR))
+    return from_reports(spark, outcomes, strict_marts.BatchOutcome)
 
 
 def deduplicated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -219,18 +218,13 @@ def build_star_from_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     backfill.build_star(warehouse, _raw_lines(spark, data_dir))
     built = warehouse.snapshot()
     named = star.with_names(built.read(FACTS), built.read(DIM_USERS), built.read(DIM_ACTIONS))
-    return named.select("record_id", *_FACT_KEYS, *EVENT)
+    return named.select("record_id", *SURROGATE_KEYS, *EVENT)
 
 
 def incremental_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """How an empty star grows when the raw lines are loaded one arrival day at a time."""
     loads = backfill.load_backlog(empty_sandbox(spark), _raw_lines(spark, data_dir))
-    return from_rows(
-        spark,
-        map(astuple, loads),
-        "load_date date, raw_records bigint, staged_rows bigint, new_users bigint, new_actions bigint,"
-        " new_facts bigint, total_users bigint, total_actions bigint, total_facts bigint",
-    )
+    return from_reports(spark, loads, backfill.DailyLoad)
 
 
 def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -245,7 +239,7 @@ def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     relational.publish(warehouse.snapshot(), database)
     targets = (relational.FACTS_TARGET, relational.USERS_TARGET, relational.ACTIONS_TARGET)
     stored = [materialize(relational.read_back(database, target), "read-back") for target in targets]
-    return star.with_names(*stored).select(*_FACT_KEYS, *EVENT)
+    return star.with_names(*stored).select(*SURROGATE_KEYS, *EVENT)
 
 
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,6 +252,12 @@ def _land_files(spark: SparkSession, data_dir: str) -> str:
     return landing_dir
 
 
+def _extracted(spark: SparkSession, data_dir: str, strict: bool = False) -> Warehouse:
+    warehouse = empty_sandbox(spark)
+    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"), strict)
+    return warehouse
+
+
 def _updated_dimension(spark: SparkSession, data_dir: str, dimension: Dimension) -> DataFrame:
     warehouse = sandbox(spark, data_dir, STAGING, dimension.table)
     before = warehouse.snapshot()

@@ -53,11 +53,12 @@ def route(judged: DataFrame, load_ts: Column, **carried: str) -> DataFrame:
     return conform(routed, {**STAGING.columns, **QUARANTINE.columns, **carried, "table": "string"})
 
 
-def attach_routed(load: Load, paths: dict[str, str]) -> None:
-    """Add the folders that hold routed records, given by table name, to staging and the quarantine."""
+def attach_routed(load: Load, paths: dict[str, str]) -> list[Folder]:
+    """Add folders of routed records, given by table name, to their tables. Returns those of staging."""
+    folders = {name: [Folder(path)] for name, path in paths.items()}
     for table in (STAGING, QUARANTINE):
-        if table.name in paths:
-            load.attach(table, [Folder(paths[table.name])])
+        load.attach(table, folders.get(table.name, []))
+    return folders.get(STAGING.name, [])
 
 
 def pending(staged: DataFrame) -> DataFrame:
@@ -75,14 +76,9 @@ def read_pending(snapshot: Snapshot) -> DataFrame:
     return snapshot.read_unflagged(STAGING, open_folders(snapshot))
 
 
-def read_held_back(snapshot: Snapshot) -> DataFrame:
-    """All rows that stay pending because a value is too long for the marts."""
-    return pending(snapshot.read(STAGING)).where(~limits.fits())
-
-
-def mark_processed(load: Load, taken: str = LOADABLE) -> None:
-    """Flag the pending rows that meet the SQL condition ``taken``. Rows staged later are not affected."""
-    load.raise_flag(STAGING, open_folders(load), taken)
+def mark_processed(load: Load) -> None:
+    """Flag the pending rows that a mart load takes. Rows staged later are not affected."""
+    load.raise_flag(STAGING, open_folders(load), LOADABLE)
 
 
 def on_day(column: str, day: date) -> str:

@@ -3,48 +3,51 @@
 from __future__ import annotations
 
 import uuid
+from typing import Any
 from urllib.parse import quote
 
 from pyarrow import fs as arrow_fs
-from pyspark.sql import SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Hadoop's URI schemes that Arrow knows under another name.
 _ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """Hadoop's file system for a path, and the path as that file system takes it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def qualify(spark: SparkSession, path: str) -> str:
     """The absolute form of a path with its scheme, as Spark's file sources report it."""
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     return storage.makeQualified(location).toString()
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    storage, location = _locate(spark, path)
-    return storage.exists(location)
+def size_in_bytes(spark: SparkSession, path: str) -> int:
+    storage, location = locate(spark, path)
+    return storage.getContentSummary(location).getLength()
 
 
 def make_folder(spark: SparkSession, path: str) -> None:
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     storage.mkdirs(location)
 
 
 def count_matches(spark: SparkSession, pattern: str) -> int:
-    storage, location = _locate(spark, pattern)
+    storage, location = locate(spark, pattern)
     return len(storage.globStatus(location) or ())
 
 
 def list_matches(spark: SparkSession, pattern: str) -> list[str]:
-    storage, location = _locate(spark, pattern)
+    storage, location = locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
 
 
 def read_text(spark: SparkSession, path: str) -> str:
-    storage, location = _locate(spark, path)
+    storage, location = locate(spark, path)
     stream = storage.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -54,16 +57,24 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
     """Make a small file appear whole, by renaming a hidden draft. False if the name is taken."""
-    storage, draft = _locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
+    storage, draft = locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = storage.create(draft, False)
     try:
         stream.write(text.encode())
     finally:
         stream.close()
-    _, target = _locate(spark, f"{folder}/{name}")
+    _, target = locate(spark, f"{folder}/{name}")
     return not storage.exists(target) and storage.rename(draft, target)
 
 
+def write_parquet(rows: DataFrame, path: str, by: list[str], **metrics: Column) -> dict[str, Any]:
+    """Write a new folder, partitioned ``by`` columns. The same pass takes ``metrics`` and counts the ``rows``."""
+    observation = Observation()
+    measures = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
+    rows.observe(observation, *measures).write.partitionBy(*by).parquet(path)
+    return observation.get
+
+
 def arrow_location(spark: SparkSession, path: str) -> tuple[arrow_fs.FileSystem, str]:
     """A file system and a path within it that can be sent to Python tasks, where Hadoop's cannot."""
     scheme, _, rest = qualify(spark, path).partition(":")

@@ -1,4 +1,4 @@
-"""The landing folder, where senders drop files that each hold one JSON array of records.
+"""The landing folder, where senders drop their files.
 
 A *delivery* is a file at a path with a size and a modification time, so a sender may reuse its path.
 Names that start with ``.`` or ``_`` are not seen: upload under such a name and rename when done.
@@ -6,58 +6,108 @@ Names that start with ``.`` or ``_`` are not seen: upload under such a name and
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from eventmart.model import DELIVERY, to_ddl
 from eventmart.sources import files
+from eventmart.sources.scratch import materialize_measured
 
-DELIVERY = {"source_file": "string", "file_bytes": "bigint", "modified_ms": "bigint"}
+# By default a file stream ignores files that are a week older than the newest one it has seen.
+ANY_FILE_AGE = {"maxFileAge": "36500d"}
 
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
-def read_deliveries(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file now in the folder or below: the ``DELIVERY`` columns and the text as ``body``.
+@dataclass(frozen=True)
+class Deliveries:
+    """A fixed list of files in a folder, and the totals by which work on them is divided."""
+
+    folder: str
+    rows: DataFrame
+    count: int
+    total_bytes: int
+    largest_bytes: int
+    oldest_ms: int | None
+
+    @classmethod
+    def of(cls, folder: str, rows: DataFrame) -> Deliveries:
+        """Write down rows of ``DELIVERY`` columns, so that files which land during a run do not change it."""
+        written, totals = materialize_measured(
+            rows,
+            "deliveries",
+            total_bytes=F.coalesce(F.sum("file_bytes"), F.lit(0)),
+            largest_bytes=F.coalesce(F.max("file_bytes"), F.lit(0)),
+            oldest_ms=F.min("modified_ms"),
+        )
+        return cls(folder, written, totals.pop("rows"), **totals)
+
+    def without(self, taken: DataFrame) -> Deliveries:
+        return Deliveries.of(self.folder, self.rows.join(taken, list(DELIVERY), "left_anti"))
 
-    Files are only opened if ``body`` is used. A missing folder holds no files.
+
+def list_deliveries(spark: SparkSession, folder: str) -> Deliveries:
+    """The files now in the folder or below. A missing folder holds none.
+
+    Spark's file sources would leave out files of zero length, but a failed upload should be noticed.
     """
-    if not files.exists(spark, folder):
-        return _as_deliveries(spark.createDataFrame([], _BINARY_FILE_SCHEMA).limit(0))
-    scanned = _as_deliveries(spark.read.load(folder, "binaryFile", recursiveFileLookup=True))
-    skipped = _zero_length_files(spark, folder)
-    return scanned.union(spark.createDataFrame(skipped)) if skipped.num_rows else scanned
+    storage, root = files.arrow_location(spark, folder)
+    qualified = files.qualify(spark, folder)
+
+    def listing(_):
+        found = []
+        for info in storage.get_file_info(arrow_fs.FileSelector(root, recursive=True, allow_not_found=True)):
+            below = info.path[len(root) :]
+            if info.is_file and "/." not in below and "/_" not in below:
+                found.append(dict(zip(DELIVERY, (qualified + below, info.size, info.mtime_ns // 1_000_000))))
+        return pa.Table.from_pylist(found).to_batches(10_000) if found else []
+
+    return Deliveries.of(folder, spark.range(1, numPartitions=1).mapInArrow(listing, to_ddl(DELIVERY)))
 
 
 def stream_deliveries(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """Like :func:`read_deliveries`, as a stream that takes each path once and passes over empty files."""
+    """A stream of ``DELIVERY`` rows that names each path once, and passes over files of zero length."""
     files.make_folder(spark, folder)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch}
-    # By default the source ignores files that are a week older than the newest one it has seen.
-    options["maxFileAge"] = "36500d"
-    return _as_deliveries(spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options))
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch, **ANY_FILE_AGE}
+    listed = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    return listed.select("path", "length", F.unix_millis("modificationTime")).toDF(*DELIVERY)
+
+
+def opener(deliveries: Deliveries) -> Callable[[dict], pa.NativeFile]:
+    """A function with which tasks open the file of a row. It fails if the file has changed its size."""
+    storage, locate = _task_access(deliveries.rows.sparkSession, deliveries.folder)
+
+    def open_file(row):
+        file = storage.open_input_file(locate(row["source_file"]))
+        if file.size() != row["file_bytes"]:
+            file.close()
+            raise OSError(f"{row['source_file']} has changed since it was listed")
+        return file
+
+    return open_file
 
 
 def move_deliveries(moves: DataFrame, landing_dir: str, target_dir: str) -> None:
-    """Move each ``source_file`` of the landing folder to ``target_dir`` as ``archive_name``, in tasks.
+    """Move deliveries to ``target_dir`` on the same file system, each as its ``archive_name``, in tasks.
 
-    Both folders must be on one file system. A file that an earlier try has moved is passed over.
+    A file that an earlier try has moved, or that its sender has replaced since, is passed over.
     """
-    spark = moves.sparkSession
-    storage, source_root = files.arrow_location(spark, landing_dir)
-    _, target_root = files.arrow_location(spark, target_dir)
-    prefix_length = len(files.qualify(spark, landing_dir))
+    storage, locate = _task_access(moves.sparkSession, landing_dir)
+    _, target_root = files.arrow_location(moves.sparkSession, target_dir)
 
     def move(rows):
-        if rows:
-            storage.create_dir(target_root)
+        storage.create_dir(target_root)
         for row in rows:
-            target = f"{target_root}/{row['archive_name']}"
-            if storage.get_file_info(target).type == arrow_fs.FileType.NotFound:
-                storage.move(source_root + row["source_file"][prefix_length:], target)
+            info = storage.get_file_info(locate(row["source_file"]))
+            if info.is_file and (info.size, info.mtime_ns // 1_000_000) == (row["file_bytes"], row["modified_ms"]):
+                storage.move(info.path, f"{target_root}/{row['archive_name']}")
 
-    _in_tasks(moves.select("source_file", "archive_name"), move)
+    _in_tasks(moves.select(*DELIVERY, "archive_name"), move)
 
 
 def write_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
@@ -73,34 +123,19 @@ def write_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
     _in_tasks(deliveries.select("name", "body"), write)
 
 
-def _as_deliveries(binary_files: DataFrame) -> DataFrame:
-    return binary_files.select(
-        F.col("path").alias("source_file"),
-        F.col("length").alias("file_bytes"),
-        F.unix_millis("modificationTime").alias("modified_ms"),
-        F.col("content").cast("string").alias("body"),
-    )
-
-
-def _zero_length_files(spark: SparkSession, folder: str) -> pa.Table:
-    """Spark's file sources leave these out, but a failed upload should show in the delivery log."""
+def _task_access(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, Callable[[str], str]]:
+    """The folder's file system, and a function from a ``source_file`` to its path in that file system."""
     storage, root = files.arrow_location(spark, folder)
     qualified = files.qualify(spark, folder)
-    found = []
-    for info in storage.get_file_info(arrow_fs.FileSelector(root, recursive=True)):
-        below = info.path[len(root) :]
-        if info.is_file and info.size == 0 and "/." not in below and "/_" not in below:
-            delivery = (qualified + below, 0, info.mtime_ns // 1_000_000)
-            found.append({**dict(zip(DELIVERY, delivery)), "body": ""})
-    return pa.Table.from_pylist(found)
+    return storage, lambda source_file: root + source_file.removeprefix(qualified)
 
 
-def _in_tasks(rows: DataFrame, action) -> None:
-    """Call ``action`` on the executors with the rows, a batch of dictionaries at a time."""
+def _in_tasks(rows: DataFrame, action: Callable[[list[dict]], None]) -> None:
+    """Call ``action`` on the executors with the rows, a batch at a time."""
 
     def consume(batches):
         for batch in batches:
             action(batch.to_pylist())
         return iter(())
 
-    rows.mapInArrow(consume, "done boolean").collect()
+    rows.mapInArrow(consume, "done boolean").write.format("noop").mode("overwrite").save()

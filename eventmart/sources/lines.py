@@ -1,17 +1,24 @@
-"""Line-delimited JSON files. They split into many tasks, which makes them the form for large feeds."""
+"""Line-delimited JSON files, which Spark splits into tasks by itself."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.operators.skew import lookup
+from eventmart.sources.landing import Deliveries
 
-def read_lines(spark: SparkSession, folder: str) -> DataFrame:
+
+def read_lines(deliveries: Deliveries) -> DataFrame:
     """One row per line, empty ones too: ``source_file`` and ``payload``. Compressed files are unpacked."""
+    scanned = deliveries.rows.sparkSession.read.text(deliveries.folder, lineSep="\n", recursiveFileLookup=True)
+    # Spark does not even open the older files, which earlier runs have taken.
+    recent = scanned.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(deliveries.oldest_ms)))
     # The path comes as a URI, in which a plus sign is just a plus sign.
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
-    return lines.select(path.alias("source_file"), F.col("value").alias("payload"))
+    uri = F.col("_metadata.file_path")
+    path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
+    lines = recent.select(path.alias("source_file"), F.col("value").alias("payload"))
+    return lookup(lines, deliveries.rows.select("source_file"), ["source_file"], "left_semi")
 
 
 def write_lines(records: DataFrame, folder: str) -> None:

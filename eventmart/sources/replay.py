@@ -19,6 +19,11 @@ def landed_file_id() -> Column:
     return F.regexp_extract("source_file", r"/(-?\d+)\.json$", 1).cast("bigint").alias("file_id")
 
 
+def landed_element() -> tuple[Column, Column]:
+    """``file_id`` and ``element_no``. A captured body is one value, so 32 bits can count its elements."""
+    return landed_file_id(), F.col("element_no").cast("int").alias("element_no")
+
+
 def instalments(captured: DataFrame, count: int) -> list[DataFrame]:
     """Cut all captured rows into ``count`` equally long periods of ``arrived_at``, oldest first."""
     first, last = captured.agg(F.min("arrived_at"), F.max("arrived_at")).first()

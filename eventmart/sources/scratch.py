@@ -1,15 +1,24 @@
 """Working space in the shared folder named by ``spark.checkpoint.dir``.
 
-Like Spark's own checkpoints, what is written here outlives any executor and is not removed by the job,
-because the DataFrames that a job returns still read from it.
+Like Spark's own checkpoints, what is written here outlives any executor. It also outlives the job, because
+the DataFrames that a job returns still read from it, unless the job runs within a :func:`scratch_scope`.
 """
 
 from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from eventmart.session import is_single_process
+from eventmart.sources import files
+
+_tables_in_scope: ContextVar[list[str]] = ContextVar("tables_in_scope")
 
 
 def scratch_path(spark: SparkSession, purpose: str) -> str:
@@ -23,9 +32,29 @@ def materialize(rows: DataFrame, purpose: str) -> DataFrame:
 
     This cuts the lineage, lets several steps share the work, and gives the optimizer their true size.
     """
+    return materialize_measured(rows, purpose)[0]
+
+
+def materialize_measured(rows: DataFrame, purpose: str, **metrics: Column) -> tuple[DataFrame, dict[str, Any]]:
+    """Like :func:`materialize`, also returning the number of ``rows`` and the aggregate ``metrics``."""
     path = scratch_path(rows.sparkSession, purpose)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    measured = files.write_parquet(rows, path, [], **metrics)
+    _tables_in_scope.get([]).append(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """On leaving the block, remove the scratch tables that were materialized within it, and nothing else."""
+    made: list[str] = []
+    token = _tables_in_scope.set(made)
+    try:
+        yield
+    finally:
+        _tables_in_scope.reset(token)
+        for path in made:
+            storage, location = files.locate(spark, path)
+            storage.delete(location, True)
 
 
 def _shared_folder(spark: SparkSession) -> str:
@@ -33,7 +62,7 @@ def _shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not context.master.startswith("local"):
+    if not is_single_process(spark):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
     context.setCheckpointDir(tempfile.mkdtemp(prefix="eventmart-"))
     return context.getCheckpointDir()

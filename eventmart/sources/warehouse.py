@@ -15,17 +15,18 @@ from __future__ import annotations
 
 import dataclasses
 import json
+import re
 import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import Any
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock
-from eventmart.model import Table
+from eventmart.model import Table, to_ddl
 from eventmart.operators.frames import union_all
 from eventmart.sources import files
 
@@ -127,13 +128,10 @@ class Snapshot:
     def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
         if not folders:
             return conform(self.spark.range(0).limit(0).drop("id"), table.columns)
-        parts = []
-        # A partition's value is in its folder's name, which Spark reads relative to the table's root.
-        for table_root, group in _grouped(folders, lambda f: f.partition and f.path.rsplit("/", 2)[0]):
-            options = {"basePath": table_root} if table_root else {}
-            rows = self.spark.read.load([folder.path for folder in group], "parquet", table.ddl, **options)
-            parts.append(rows.selectExpr(*table.columns))
-        return union_all(parts)
+        if not table.partition_by:
+            return self.spark.read.load([folder.path for folder in folders], "parquet", table.ddl)
+        by_write = _grouped(folders, lambda folder: _root_of_write(folder.path))
+        return union_all(read_split(self.spark, [f.path for f in group], table.columns) for _, group in by_write)
 
 
 class Load(Snapshot):
@@ -179,7 +177,7 @@ class Load(Snapshot):
         self.attach(table, [dataclasses.replace(f, flagged=(*f.flagged, condition)) for f in folders])
 
     def commit(self, **counts: int) -> None:
-        """Publish all changes at once, and record the load's ``counts`` with them."""
+        """Publish all changes so far at once, and record ``counts`` with them. The load may then go on."""
         entry = {
             "version": self.version + 1,
             "job": self.job,
@@ -191,6 +189,7 @@ class Load(Snapshot):
         name = _entry_name(self.version + 1)
         if not files.publish_text(self.spark, self.warehouse.ledger, name, json.dumps(entry)):
             raise ConcurrentLoadError(f"{self.warehouse.ledger}/{name} was written by another load")
+        self.version += 1
 
 
 class Warehouse:
@@ -242,12 +241,15 @@ class Warehouse:
     ) -> tuple[dict[tuple[str, ...], str], dict[str, Any]]:
         """Write rows in one pass to one new folder per value of ``by``. Returns paths and metrics."""
         target = f"{self.root}/{area}/load={clock.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
-        observation = Observation()
-        measures = [metric.alias(name) for name, metric in {"rows": F.count("*"), **metrics}.items()]
-        rows.observe(observation, *measures).write.partitionBy(*by).parquet(target)
+        measured = files.write_parquet(rows, target, by, **metrics)
         paths = files.list_matches(self.spark, target + "".join(f"/{column}=*" for column in by))
         values = [tuple(part.partition("=")[2] for part in p[len(target) :].split("/")[1:]) for p in paths]
-        return dict(zip(values, paths)), observation.get
+        return dict(zip(values, paths)), measured
+
+
+def read_split(spark: SparkSession, paths: list[str], columns: dict[str, str]) -> DataFrame:
+    """Read folders of one :meth:`Warehouse.write_split`. The columns it was split by come from their names."""
+    return spark.read.load(paths, "parquet", to_ddl(columns), basePath=_root_of_write(paths[0])).select(*columns)
 
 
 def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -258,6 +260,10 @@ def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def _root_of_write(path: str) -> str:
+    return re.match(r".*/load=[^/]+", path)[0]
+
+
 def _flag(table: Table, conditions: tuple[str, ...]) -> Column:
     raised = " OR ".join(f"({condition})" for condition in conditions) or "false"
     return F.expr(f"if(NOT {table.flag} AND ({raised}), true, {table.flag})")

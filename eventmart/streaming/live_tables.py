@@ -1,13 +1,13 @@
 """Tables that follow the feed: hourly counts, distinct events, sessions and each user's latest state.
 
 No record may be dropped for being late, so there is no watermark that would let Spark's state store
-forget anything. The state is therefore kept in the stored tables themselves. They are partitioned, and
-a batch reads and rewrites only the partitions that it can affect.
+forget anything: it would grow into a second copy of the result on the executors' disks. The stored
+tables are therefore the state themselves.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -15,15 +15,13 @@ from eventmart.functions import clock
 from eventmart.maintenance.summaries import Summary, merge
 from eventmart.model import EVENT, Table
 from eventmart.operators import records, sessions, star
+from eventmart.operators.skew import fits_broadcast
+from eventmart.sources.scratch import materialize_measured
 from eventmart.sources.warehouse import Load, Warehouse
 from eventmart.streaming import runner
 
 DISTINCT_EVENTS = Table("distinct_events", {**EVENT, "event_week": "date"}, partition_by="event_week")
 
-# Part of the stored layout of the users' latest states: changing it needs a rebuild of that table.
-_USER_BUCKETS = 16
-_LONG_SESSIONS = "long"
-
 
 def follow(warehouse: Warehouse, lines: DataFrame, summary: Summary, every: str | None = None) -> StreamingQuery:
     """Keep one of this module's summaries current from a stream of raw lines."""
@@ -37,14 +35,15 @@ def deduplicate(warehouse: Warehouse, lines: DataFrame, every: str | None = None
 
 
 def _append_unseen(load: Load, events: DataFrame) -> dict[str, int]:
+    """Compare a batch with the stored weeks that it touches. For a small batch they are scanned, not shuffled."""
     week = clock.week_start("event_timestamp")
-    events = events.select(*EVENT).persist()
-    try:
-        weeks = [row[0] for row in events.select(week).distinct().collect()]
-        unseen = star.unseen_events(events, load.read_partitions(DISTINCT_EVENTS, weeks))
-        return {"new_events": load.append(DISTINCT_EVENTS, unseen.withColumn("event_week", week)).metrics["rows"]}
-    finally:
-        events.unpersist()
+    batch, measured = materialize_measured(events.select(*EVENT), "batch", weeks=F.collect_set(week.cast("string")))
+    seen = load.read_partitions(DISTINCT_EVENTS, measured["weeks"])
+    moments = batch.select("event_timestamp")
+    if fits_broadcast(moments):
+        seen = seen.join(F.broadcast(moments.distinct()), "event_timestamp", "left_semi")
+    unseen = star.unseen_events(batch, seen)
+    return {"new_events": load.append(DISTINCT_EVENTS, unseen.withColumn("event_week", week)).metrics["rows"]}
 
 
 def _count_by_hour(events: DataFrame) -> DataFrame:
@@ -57,14 +56,9 @@ def _add_hourly_counts(counts: DataFrame) -> DataFrame:
 
 
 HOURLY_ACTIONS = Summary(
-    Table(
-        "hourly_actions",
-        {"hour_start": "timestamp_ntz", "action_type": "string", "events": "bigint", "event_month": "date"},
-        partition_by="event_month",
-    ),
+    Table("hourly_actions", {"hour_start": "timestamp_ntz", "action_type": "string", "events": "bigint"}),
     _count_by_hour,
     _add_hourly_counts,
-    lambda: clock.month_start("hour_start"),
 )
 
 
@@ -103,13 +97,10 @@ USER_LAST_SEEN = Summary(
             "last_action": "string",
             "last_device": "string",
             "last_location": "string",
-            "user_bucket": "int",
         },
-        partition_by="user_bucket",
     ),
     _states_of_users,
     _latest_states,
-    lambda: F.pmod(F.xxhash64("user_id"), F.lit(_USER_BUCKETS)),
 )
 
 
@@ -121,35 +112,13 @@ def _join_sessions(spans: DataFrame) -> DataFrame:
     return sessions.join_spans(spans, "user_id").drop("session_no")
 
 
-def _session_period() -> Column:
-    """The week in which a session starts. The rare ones that last over a day are kept together."""
-    is_long = F.col("session_end") > F.expr("session_start + INTERVAL '24' HOUR")
-    return F.when(is_long, _LONG_SESSIONS).otherwise(clock.week_start("session_start").cast("string"))
-
-
-def _periods_within_reach() -> Column:
-    """A stored session that a new one joins is a long one, or began at most a day and a pause earlier."""
-    pause = F.make_dt_interval(secs=F.lit(sessions.MAX_PAUSE_MICROS // clock.MICROS_PER_SECOND))
-    first, last = F.expr("session_start - INTERVAL '24' HOUR") - pause, F.col("session_end") + pause
-    first_week, last_week = (F.trunc(moment.cast("date"), "week") for moment in (first, last))
-    days = F.sequence(F.lit(0), F.datediff(last_week, first_week), F.lit(7))
-    return F.array_append(F.transform(days, lambda day: F.date_add(first_week, day).cast("string")), _LONG_SESSIONS)
-
-
 USER_SESSIONS = Summary(
     Table(
         "user_sessions",
-        {
-            "user_id": "string",
-            "session_start": "timestamp_ntz",
-            "session_end": "timestamp_ntz",
-            "events": "bigint",
-            "period": "string",
-        },
-        partition_by="period",
+        {"user_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "events": "bigint"},
     ),
     _sessions_of_events,
     _join_sessions,
-    _session_period,
-    _periods_within_reach,
 )
+
+SUMMARIES = {summary.table.name: summary for summary in (HOURLY_ACTIONS, USER_LAST_SEEN, USER_SESSIONS)}

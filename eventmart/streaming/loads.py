@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import limits
 from eventmart.operators import records
-from eventmart.plans import extract, marts, staging
-from eventmart.sources import landing
+from eventmart.plans import marts, staging
+from eventmart.sources import arrays, landing
 from eventmart.sources.warehouse import Load, Warehouse
 from eventmart.streaming import runner
 
@@ -24,9 +24,13 @@ def stage_landed_files(
 
     The checkpoint remembers the files taken, so nothing is moved, and each delivery needs a new name.
     """
+
+    def stage(load: Load, listed: DataFrame) -> dict[str, int]:
+        elements = arrays.read_elements(landing.Deliveries.of(landing_dir, listed.hint("rebalance")))
+        return staging.stage_records(load, records.judge_elements(elements))
+
     deliveries = landing.stream_deliveries(warehouse.spark, landing_dir, max_bytes_per_batch)
-    judged = extract.judge_files(deliveries, warehouse.spark.sparkContext.defaultParallelism)
-    return runner.start(warehouse, "landed_files", judged, staging.stage_records, every)
+    return runner.start(warehouse, "landed_files", deliveries, stage, every)
 
 
 def load_feed(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:

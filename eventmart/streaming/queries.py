@@ -11,25 +11,27 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.maintenance.summaries import Summary
+from eventmart.maintenance.summaries import Summary, read_summary
 from eventmart.model import DIM_ACTIONS, DIM_USERS, EVENT, FACTS, LANDING_FILES, RAW_LOGS, STAGING
 from eventmart.operators.skew import spread
 from eventmart.plans.marts import read_new_facts
+from eventmart.session import settings_applied
 from eventmart.sources import replay
 from eventmart.sources.datasets import empty_sandbox, read_table, sandbox
 from eventmart.sources.scratch import scratch_path
 from eventmart.streaming import live_tables, loads, runner
 
-_INSTALMENTS = 2
+_INSTALMENTS = 3
 
 
 def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
     """Staging after the landed files were picked up as a stream, each valid record exactly once."""
     warehouse, landing_dir = empty_sandbox(spark), scratch_path(spark, "landing")
-    for instalment in replay.instalments(read_table(spark, data_dir, LANDING_FILES), _INSTALMENTS):
-        replay.land_files(instalment, landing_dir)
-        loads.stage_landed_files(warehouse, landing_dir).awaitTermination()
-    return warehouse.read(STAGING).select(replay.landed_file_id(), "element_no", *EVENT)
+    with settings_applied(spark, runner.file_stream_settings(spark)):
+        for instalment in replay.instalments(read_table(spark, data_dir, LANDING_FILES), _INSTALMENTS):
+            replay.land_files(instalment, landing_dir)
+            loads.stage_landed_files(warehouse, landing_dir).awaitTermination()
+    return warehouse.read(STAGING).select(*replay.landed_element(), *EVENT)
 
 
 def stream_raw_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +68,7 @@ def stream_deduplicate_events(spark: SparkSession, data_dir: str) -> DataFrame:
 def _followed(spark: SparkSession, data_dir: str, summary: Summary) -> DataFrame:
     warehouse = empty_sandbox(spark)
     _replay_feed(spark, data_dir, lambda lines: live_tables.follow(warehouse, lines, summary))
-    return warehouse.read(summary.table).drop(summary.table.partition_by)
+    return read_summary(warehouse.snapshot(), summary)
 
 
 def _replay_feed(spark: SparkSession, data_dir: str, start: Callable[[DataFrame], StreamingQuery]) -> None:

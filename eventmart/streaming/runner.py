@@ -15,6 +15,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.model import RAW_LOGS
 from eventmart.sources import files
+from eventmart.sources.landing import ANY_FILE_AGE
+from eventmart.sources.scratch import scratch_scope
 from eventmart.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -25,11 +27,15 @@ MAX_BYTES_PER_BATCH = 64 << 30
 BatchStep = Callable[[Load, DataFrame], dict[str, int]]
 
 
+def file_stream_settings(spark: SparkSession) -> dict[str, str]:
+    """Session settings for streams of many files. By default, Spark looks each file up in a task of its own."""
+    return {"spark.sql.sources.parallelPartitionDiscovery.parallelism": str(spark.sparkContext.defaultParallelism)}
+
+
 def read_feed(spark: SparkSession, feed_dir: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files of raw lines that arrive in a folder."""
     files.make_folder(spark, feed_dir)
-    # By default the source ignores files that are a week older than the newest one it has seen.
-    options = {"maxBytesPerTrigger": max_bytes_per_batch, "maxFileAge": "36500d"}
+    options = {"maxBytesPerTrigger": max_bytes_per_batch, **ANY_FILE_AGE}
     return spark.readStream.load(feed_dir, "parquet", RAW_LOGS.ddl, **options)
 
 
@@ -46,11 +52,13 @@ def start(
 
 
 def apply_batch(warehouse: Warehouse, name: str, step: BatchStep, rows: DataFrame, number: int) -> None:
+    """Apply ``step`` to a batch and commit, unless a batch of that number is committed already."""
     load = warehouse.begin(f"stream_{name}")
     cursor = f"stream.{name}"
     if number <= load.cursors.get(cursor, -1):
         log.info("Batch %d of %s is committed already", number, name)
         return
-    counts = step(load, rows)
+    with scratch_scope(load.spark):
+        counts = step(load, rows)
     load.cursors[cursor] = number
     load.commit(batch=number, **counts)
