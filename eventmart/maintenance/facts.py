@@ -10,9 +10,9 @@ from eventmart.model import FACT, FACTS, Table
 from eventmart.operators.frames import union_all
 from eventmart.operators.skew import lookup
 from eventmart.plans import key_cursors
-from eventmart.quality.constraints import FACT_KEYS_AND_TIME, any_null
+from eventmart.quality.constraints import FACT_KEYS_AND_TIME, any_null, repeated_values
 from eventmart.session import run_together
-from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.sources.scratch import materialize_measured
 from eventmart.sources.warehouse import Folder, Warehouse
 
 FACTS_BY_DAY = Table("facts_by_day", {**FACTS.columns, "event_date": "date"}, partition_by="event_date")
@@ -111,10 +111,8 @@ def publish_checked(warehouse: Warehouse, facts: DataFrame, users: DataFrame, ac
 
 def with_verdicts(facts: DataFrame, users: DataFrame, actions: DataFrame) -> DataFrame:
     """Add the first that applies of 'null_value', 'too_long', 'duplicate_key', 'orphan' and 'published'."""
-    # Once written, the repeated keys are known to be few, and the facts need no shuffle to meet them.
-    repeated = facts.groupBy("fact_key").count().where(F.col("count") > 1).select("fact_key")
     marks = {
-        "is_repeated": materialize(repeated, "repeated-keys"),
+        "is_repeated": repeated_values(facts, "fact_key"),
         "has_user": users.select("user_key").distinct(),
         "has_action": actions.select("action_key").distinct(),
     }

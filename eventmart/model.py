@@ -107,6 +107,7 @@ DELIVERY_LOG = Table(
 DIM_USERS = Table("dim_users", {"user_key": "bigint", "user_id": "string"})
 DIM_ACTIONS = Table("dim_actions", {"action_key": "bigint", "action_type": "string"})
 FACTS = Table("fact_user_actions", {**FACT, "record_id": "bigint"})
+STAR = (DIM_USERS, DIM_ACTIONS, FACTS)
 
 USERS = Dimension(DIM_USERS, key="user_key", business_key="user_id")
 ACTIONS = Dimension(DIM_ACTIONS, key="action_key", business_key="action_type")

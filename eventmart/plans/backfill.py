@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
-from eventmart.model import DIM_ACTIONS, DIM_USERS, FACTS, STAGING
+from eventmart.model import STAGING, STAR
 from eventmart.operators import records
 from eventmart.plans import marts, staging
 from eventmart.plans.day_batches import add_events_by_day
@@ -21,7 +21,6 @@ from eventmart.sources.warehouse import Load, Warehouse, read_split
 
 log = logging.getLogger(__name__)
 
-_STAR = (DIM_USERS, DIM_ACTIONS, FACTS)
 _LAST_DAY_CURSOR = "backlog_date"
 
 
@@ -41,14 +40,12 @@ class DailyLoad:
 
 
 def build_star(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
-    """Stage raw lines and load them in one commit, which is withheld if the star breaks a constraint."""
-    load = warehouse.begin("build_star")
+    """Fill an empty warehouse from raw lines in one commit, which is withheld if a constraint is broken."""
+    load = warehouse.begin_first("build_star")
     counts = staging.stage_records(load, records.judge_lines(lines))
     counts.update(marts.prepare_mart_load(load))
-    report = constraints.check_rules({table: load.read(table) for table in _STAR}, constraints.star_rules(*_STAR))
-    broken = report.where(~F.col("passed")).collect()
-    if broken:
-        raise marts.QualityError(f"The star breaks its constraints: {broken}")
+    built = {table: load.read(table) for table in STAR}
+    constraints.require_passed(constraints.check_rules(built, constraints.star_rules(*STAR)))
     load.commit(**counts)
     log.info("Star built: %s", counts)
     return counts
@@ -74,7 +71,7 @@ def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DailyLoad]:
     per_day, users, actions, facts = run_together(
         load.spark,
         written.groupBy("load_date").agg(F.count("*"), F.count_if(is_staged)).collect,
-        *[load.read(table).count for table in _STAR],
+        *[load.read(table).count for table in STAR],
     )
     read = {day: {"raw_records": raw, "staged_rows": staged} for day, raw, staged in per_day}
 

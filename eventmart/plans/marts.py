@@ -15,7 +15,7 @@ from eventmart.functions import clock, limits
 from eventmart.model import ACTIONS, DIM_ACTIONS, DIM_USERS, EVENT, FACTS, STAGING, USERS, Dimension, Table
 from eventmart.operators import keys, star
 from eventmart.plans import key_cursors, staging
-from eventmart.quality.constraints import facts_with_null_keys
+from eventmart.quality.constraints import QualityError, facts_with_null_keys
 from eventmart.session import run_together
 from eventmart.sources.scratch import materialize
 from eventmart.sources.warehouse import Load, Snapshot, Warehouse
@@ -23,10 +23,6 @@ from eventmart.sources.warehouse import Load, Snapshot, Warehouse
 log = logging.getLogger(__name__)
 
 
-class QualityError(RuntimeError):
-    """The post-load check found facts with null keys, and the load was asked to fail on that."""
-
-
 def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[str, int]:
     """Load all pending rows that fit the marts, one fact each. Returns the load's counters."""
     load = warehouse.begin("mart_load")

@@ -22,6 +22,7 @@ from eventmart.model import (
     QUARANTINE,
     RAW_LOGS,
     STAGING,
+    STAR,
     SURROGATE_KEYS,
     USERS,
     Dimension,
@@ -37,7 +38,6 @@ from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, s
 from eventmart.sources.scratch import materialize, scratch_path
 from eventmart.sources.warehouse import Snapshot, Warehouse
 
-_STAGING_AND_STAR = (STAGING, DIM_USERS, DIM_ACTIONS, FACTS)
 _STAGED_COLUMNS = (*EVENT, "is_processed", "load_ts")
 _FLAT_COLUMNS = ("user_id", "action_type", "timestamp_text", "device", "location")
 
@@ -164,7 +164,7 @@ def mark_processed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stage_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole fact table with its business keys after the mart load; ``is_new`` marks what it added."""
-    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     before = warehouse.snapshot()
     marts.load_marts(warehouse)
     after = warehouse.snapshot()
@@ -175,7 +175,7 @@ def stage_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that one daily run adds, from the landed files and from rows that were pending before."""
-    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     before = warehouse.snapshot()
     daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
     added = marts.read_new_facts(warehouse.snapshot(), before)
@@ -184,14 +184,14 @@ def daily_activity_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def daily_run_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The counters that the extract and the mart load of one daily run record with their commits."""
-    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
     return warehouse.history().select("job", F.explode("counts").alias("counter", "value"))
 
 
 def mart_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Recovery drill: what readers see after a mart load stops short of its commit, restarts and reruns."""
-    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     marts.prepare_mart_load(warehouse.begin("mart_load"))
     phases = [_table_sizes("stopped", warehouse.snapshot())]
     for phase in ("restarted", "rerun"):
@@ -202,13 +202,13 @@ def mart_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def strict_mart_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day of pending rows: whether it was committed, or rolled back for a value that is too long."""
-    outcomes = strict_marts.load_marts_strictly(sandbox(spark, data_dir, *_STAGING_AND_STAR))
+    outcomes = strict_marts.load_marts_strictly(sandbox(spark, data_dir, STAGING, *STAR))
     return from_reports(spark, outcomes, strict_marts.BatchOutcome)
 
 
 def deduplicated_fact_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts added by a load that takes each event once and skips those that are facts already."""
-    added = marts.load_distinct_events(sandbox(spark, data_dir, *_STAGING_AND_STAR))
+    added = marts.load_distinct_events(sandbox(spark, data_dir, STAGING, *STAR))
     return added.select("fact_key", *EVENT, "staged_copies")
 
 
@@ -234,7 +234,7 @@ def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
     :func:`eventmart.plans.relational.publish` with the JDBC URL of a database server.
     """
     database = embedded_database(spark)
-    warehouse = sandbox(spark, data_dir, *_STAGING_AND_STAR)
+    warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
     relational.publish(warehouse.snapshot(), database)
     targets = (relational.FACTS_TARGET, relational.USERS_TARGET, relational.ACTIONS_TARGET)

@@ -1,6 +1,7 @@
 """The constraints that a database would enforce on the star, as checks over plain files.
 
-Checks only report. Null breaks nothing but a not-null rule, and text compares exactly.
+Checks only report, unless their report is passed to :func:`require_passed`. Null breaks nothing but a
+not-null rule, and text compares exactly.
 """
 
 from __future__ import annotations
@@ -13,10 +14,16 @@ from pyspark.sql import functions as F
 from eventmart.functions import limits
 from eventmart.model import MAX_CHARS, STAGING, Table
 from eventmart.operators.frames import union_all
+from eventmart.operators.skew import fits_broadcast, lookup
+from eventmart.sources.scratch import materialize, materialize_measured
 
 FACT_KEYS_AND_TIME = ("event_timestamp", "user_key", "action_key")
 
 
+class QualityError(RuntimeError):
+    """A check found violations, and the job was asked to fail on that."""
+
+
 @dataclass(frozen=True)
 class Rule:
     """One constraint on one column: 'not_null', 'max_length', 'unique' or 'foreign_key' to ``parent``."""
@@ -61,6 +68,17 @@ def check_rules(tables: dict[Table, DataFrame], rules: list[Rule]) -> DataFrame:
     return union_all(reports).select(F.inline("lines")).withColumn("passed", F.col("violations") == 0)
 
 
+def require_passed(report: DataFrame) -> DataFrame:
+    """Compute a report of :func:`check_rules` and return it, or raise if any rule is broken."""
+    finding = F.format_string("%s.%s breaks %s in %d rows", "table_name", "column_name", "rule_name", "violations")
+    computed, measured = materialize_measured(
+        report, "checks", findings=F.collect_list(F.when(~F.col("passed"), finding))
+    )
+    if measured["findings"]:
+        raise QualityError("; ".join(sorted(measured["findings"])))
+    return computed
+
+
 def any_null(*columns: str) -> Column:
     return F.expr(" OR ".join(f"{column} IS NULL" for column in columns))
 
@@ -100,11 +118,21 @@ def orphan_keys(facts: DataFrame, members: DataFrame, key: str) -> DataFrame:
     )
 
 
+def repeated_values(rows: DataFrame, column: str) -> DataFrame:
+    """The values that occur more than once in a column. They are written, so that their size is known."""
+    return materialize(rows.groupBy(column).count().where(F.col("count") > 1).select(column), "repeated-values")
+
+
 def duplicate_values(table_name: str, rows: DataFrame, column: str) -> DataFrame:
     """The values that occur more than once in a column, and in how many different whole rows."""
-    versions = rows.where(F.col(column).isNotNull()).groupBy(*rows.columns).count()
+    rows = rows.where(F.col(column).isNotNull())
+    if not fits_broadcast(rows):
+        # Only the column itself is shuffled to find the few values whose whole rows have to be compared.
+        rows = lookup(rows, repeated_values(rows, column), [column], "left_semi")
     return (
-        versions.groupBy(column)
+        rows.groupBy(*rows.columns)
+        .count()
+        .groupBy(column)
         .agg(F.sum("count").alias("occurrences"), F.count("*").alias("distinct_rows"))
         .where(F.col("occurrences") > 1)
         .select(

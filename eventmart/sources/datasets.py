@@ -30,9 +30,7 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
 
 def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Start an empty warehouse from existing tables. Their files are used where they lie, not copied."""
-    load = warehouse.begin("adopt")
-    if load.version:
-        raise ValueError(f"{warehouse.root} holds data already")
+    load = warehouse.begin_first("adopt")
     source = open_snapshot(warehouse.spark, data_dir, *tables)
     for table in tables:
         load.attach(table, source.folders_of(table))

@@ -219,6 +219,13 @@ class Warehouse:
     def begin(self, job: str) -> Load:
         return Load(self, job, self.snapshot())
 
+    def begin_first(self, job: str) -> Load:
+        """Begin a load that must be the warehouse's first, because repeating it would repeat rows."""
+        load = self.begin(job)
+        if load.version:
+            raise ValueError(f"{self.root} holds data already")
+        return load
+
     def history(self) -> DataFrame:
         """One row per commit: ``version``, ``job``, ``load_ts`` and the ``counts`` it recorded."""
         files.make_folder(self.spark, self.ledger)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.maintenance.summaries import Summary, read_summary
-from eventmart.model import DIM_ACTIONS, DIM_USERS, EVENT, FACTS, LANDING_FILES, RAW_LOGS, STAGING
+from eventmart.model import EVENT, LANDING_FILES, RAW_LOGS, STAGING, STAR
 from eventmart.operators.skew import spread
 from eventmart.plans.marts import read_new_facts
 from eventmart.session import settings_applied
@@ -36,7 +36,7 @@ def stream_files_to_staging(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_to_marts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The facts that streaming the raw lines adds to the existing star, each record exactly once."""
-    warehouse = sandbox(spark, data_dir, DIM_USERS, DIM_ACTIONS, FACTS)
+    warehouse = sandbox(spark, data_dir, *STAR)
     before = warehouse.snapshot()
     _replay_feed(spark, data_dir, lambda lines: loads.load_feed(warehouse, lines))
     added = read_new_facts(warehouse.snapshot(), before)

@@ -3,20 +3,22 @@ from pathlib import Path
 
 import pytest
 
-from eventmart.operators.skew import MIN_CROWD_ROWS_SETTING
-from eventmart.session import start_session
+from eventmart.session import settings_applied, start_session
 from eventmart.sources.warehouse import Warehouse
+from tests import awkward_tables
+from tests.support import AS_IF_HUGE, Landing, write_export
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
-    """A session in a zone with daylight saving time, which no result may depend on."""
+    """A session in a zone with daylight saving time, which no result may depend on. A task gets two tries."""
     settings = {
+        "spark.driver.memory": "4g",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "America/New_York",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
     }
-    session = start_session("local[*]", settings)
+    session = start_session("local[*, 2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
@@ -27,17 +29,37 @@ def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(data_root) -> str:
+    return str(data_root / "sf0.1")
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_export(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
-    return Warehouse(spark, str(tmp_path / "warehouse"))
+    return Warehouse(spark, str(tmp_path / "ware house"))
+
+
+@pytest.fixture
+def landing(tmp_path) -> Landing:
+    return Landing(tmp_path / "landing zone", tmp_path / "processed")
 
 
 @pytest.fixture
 def as_if_huge(spark):
-    """Make small data take the plans meant for huge data: nothing is broadcast, and frequent keys are split."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWD_ROWS_SETTING: "5"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
+    with settings_applied(spark, AS_IF_HUGE):
+        yield

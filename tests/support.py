@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import io
 import json
 from collections import Counter
+from contextlib import redirect_stdout
+from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
 
@@ -15,6 +18,9 @@ from pyspark.sql import DataFrame
 from eventmart import model
 from eventmart.model import Table
 from eventmart.operators.frames import from_rows
+from eventmart.operators.skew import MIN_CROWD_ROWS_SETTING
+from eventmart.sources.arrays import MIN_CHUNK_BYTES_SETTING
+from eventmart.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
     model.LANDING_FILES,
@@ -32,7 +38,32 @@ INPUT_TABLES = (
 # Two hours before the clocks of the test session's time zone jump forward.
 START = datetime(2024, 3, 10)
 
-_ARROW_TYPES = {"bigint": pa.int64(), "string": pa.string(), "boolean": pa.bool_(), "timestamp_ntz": pa.timestamp("us")}
+# Small data then takes the plans meant for huge data: no broadcasts, frequent keys split, files cut up.
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWD_ROWS_SETTING: "5", MIN_CHUNK_BYTES_SETTING: "1"}
+
+_ARROW_TYPES = {"bigint": "int64", "string": "string", "boolean": "bool", "timestamp_ntz": "timestamp[us]"}
+
+
+@dataclass(frozen=True)
+class Landing:
+    """A landing folder and its processed folder, neither of which exists at first."""
+
+    path: Path
+    processed: Path
+
+    @property
+    def folders(self) -> tuple[str, str]:
+        return str(self.path), str(self.processed)
+
+    def deliver(self, name: str, content: list | str | bytes) -> Path:
+        text = json.dumps(content) if isinstance(content, list) else content
+        file = self.path / name
+        file.parent.mkdir(parents=True, exist_ok=True)
+        file.write_bytes(text.encode() if isinstance(text, str) else text)
+        return file
+
+    def waiting(self) -> set[str]:
+        return {str(file.relative_to(self.path)) for file in self.path.rglob("*") if file.is_file()}
 
 
 def at(**offset: float) -> datetime:
@@ -56,7 +87,37 @@ def input_columns(table: Table) -> dict[str, str]:
 
 
 def frame(spark, table: Table, rows: list[tuple]) -> DataFrame:
-    return from_rows(spark, rows, Table(table.name, input_columns(table)).ddl)
+    return from_rows(spark, rows, model.to_ddl(input_columns(table)))
+
+
+def staged(user="ann", action="click", time=START, device="web", flag=False, load_ts=START) -> tuple:
+    """A staging row."""
+    return user, action, time, device, "Oslo", flag, load_ts
+
+
+def fact(key, user=1, action=1, time=START, device="web") -> tuple:
+    return key, user, action, time, device, "Oslo"
+
+
+def store(warehouse: Warehouse, **rows_by_table: list[tuple]) -> None:
+    """Append rows to tables of a warehouse, in one commit."""
+    load = warehouse.begin("test")
+    for table in INPUT_TABLES:
+        if table.name in rows_by_table:
+            load.append(table, frame(warehouse.spark, table, rows_by_table.pop(table.name)).coalesce(1))
+    assert not rows_by_table
+    load.commit()
+
+
+def values(rows: DataFrame, column: str) -> list:
+    """A column's values in order, nulls first."""
+    return [row[0] for row in rows.select(column).orderBy(column).collect()]
+
+
+def physical_plan(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
 
 
 def write_export(folder: Path, **rows_by_table: list[tuple]) -> str:

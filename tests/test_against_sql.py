@@ -1,45 +1,58 @@
 """Every query that can be restated in plain SQL must return the same rows as that statement."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from eventmart.catalog import QUERIES
 from eventmart.plain_sql import statement, statements
-from tests import awkward_tables
-from tests.support import assert_same_rows, run_sql, write_export
+from eventmart.session import settings_applied
+from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, run_sql
 
 STATED = [name for name in QUERIES if name in statements()]
 # A database refuses the awkward star for its orphans, which has a test of its own.
 TAKING_ORPHANS = [name for name in STATED if name != "load_relational_database"]
 
 
-@pytest.fixture(scope="module")
-def awkward_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("awkward"), **awkward_tables.build())
-
-
-@pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_export(tmp_path_factory.mktemp("empty"))
-
-
 def compare(spark, name, data_dir) -> int:
     columns, expected = run_sql(data_dir, statement(name))
-    result = QUERIES[name](spark, str(data_dir))
+    result = QUERIES[name](spark, data_dir)
     assert [column for column in result.columns if column in columns] == columns
     assert_same_rows(result.select(*columns), expected)
+    plan = physical_plan(result)
+    assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     return len(expected)
 
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_sample_tables(spark, data_root, name):
-    assert compare(spark, name, data_root / "sf0.01") > 0
+@pytest.fixture(scope="class")
+def compared(spark, request):
+    """The comparisons of a class's selected tests as futures. Small jobs finish sooner side by side."""
+    names = [item.callspec.params["name"] for item in request.session.items if item.cls is request.cls]
+    data_dir = request.getfixturevalue(request.cls.tables)
+    with settings_applied(spark, request.cls.settings), ThreadPoolExecutor(6) as pool:
+        yield {name: pool.submit(compare, spark, name, data_dir) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestSampleTables:
+    tables, settings = "sample_dir", {}
+
+    @pytest.mark.parametrize("name", STATED)
+    def test_same_rows(self, compared, name):
+        assert compared[name].result() > 0
+
+
+class TestAwkwardRowsWithThePlansForHugeData:
+    tables, settings = "awkward_dir", AS_IF_HUGE
 
+    @pytest.mark.parametrize("name", TAKING_ORPHANS)
+    def test_same_rows(self, compared, name):
+        assert compared[name].result() > 0
 
-@pytest.mark.parametrize("name", TAKING_ORPHANS)
-def test_on_awkward_rows_with_the_plans_for_huge_data(spark, as_if_huge, awkward_dir, name):
-    assert compare(spark, name, awkward_dir) > 0
 
+class TestEmptyTables:
+    tables, settings = "empty_dir", {}
 
-@pytest.mark.parametrize("name", STATED)
-def test_on_empty_tables(spark, empty_dir, name):
-    compare(spark, name, empty_dir)
+    @pytest.mark.parametrize("name", STATED)
+    def test_same_rows(self, compared, name):
+        compared[name].result()
