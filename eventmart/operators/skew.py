@@ -7,6 +7,9 @@ Every row is always processed: knowing the crowded keys changes the plan, never
 
 from __future__ import annotations
 
+import math
+from dataclasses import dataclass
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -15,9 +18,9 @@ from eventmart.sources.scratch import materialize
 
 # A key with fewer rows than this setting is no burden for one task, whatever its share.
 MIN_CROWD_ROWS_SETTING = "spark.eventmart.skew.minRows"
-_MIN_CROWD_ROWS = 50_000
+_MIN_CROWD_ROWS = 10_000
 # How many rows of the smallest possible crowd the probe should see.
-_PROBE_HITS = 500
+_PROBE_HITS = 100
 # Any key beyond the largest thousand holds less than a thousandth of the rows.
 _MAX_CROWDS = 1000
 _SLICES_PER_TASK = 4
@@ -41,8 +44,24 @@ def spread(rows: DataFrame) -> DataFrame:
     return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split // 2 else rows
 
 
-def find_crowds(rows: DataFrame, keys: list[str]) -> Column | None:
-    """A condition that holds for the keys with more than one task's share of rows; None without any."""
+def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """Spare a later shuffle the rows whose key ``wanted`` lacks, provided that a broadcast can do that."""
+    keys = wanted.select(key)
+    if fits_broadcast(rows) or not fits_broadcast(keys):
+        return rows
+    return rows.join(F.broadcast(keys.distinct()), key, "left_semi")
+
+
+@dataclass(frozen=True)
+class Crowds:
+    """The keys with more than one task's share of rows, and into how many ``slices`` to cut their rows."""
+
+    condition: Column
+    slices: int
+
+
+def find_crowds(rows: DataFrame, keys: list[str]) -> Crowds | None:
+    """Probe a sample of the key columns for crowded keys."""
     spark = rows.sparkSession
     min_rows = int(spark.conf.get(MIN_CROWD_ROWS_SETTING, str(_MIN_CROWD_ROWS)))
     fraction = min(1.0, _PROBE_HITS / min_rows)
@@ -57,10 +76,12 @@ def find_crowds(rows: DataFrame, keys: list[str]) -> Column | None:
         .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
         .limit(_MAX_CROWDS + 1)
     )
-    counts = dict(largest.collect())
-    fair_share = counts.pop(None, 0) / shuffle_partitions(spark)
-    crowded = [value for value, count in counts.items() if count > fair_share]
-    return key_hash.isin(crowded) if crowded else None
+    hits = dict(largest.collect())
+    task_share = max(hits.pop(None, 0) / shuffle_partitions(spark), min_rows * fraction)
+    crowded = {value: count for value, count in hits.items() if count > task_share}
+    if not crowded:
+        return None
+    return Crowds(key_hash.isin(*crowded), math.ceil(sum(crowded.values()) / task_share * _SLICES_PER_TASK))
 
 
 def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -71,9 +92,10 @@ def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    crowded = find_crowds(rows, keys)
-    if crowded is None:
+    crowds = find_crowds(rows, keys)
+    if crowds is None:
         return rows.join(table, keys, how)
+    crowded = crowds.condition
     salts = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
     # The partition number parts even identical rows and, unlike a random number, survives a task retry.
     salt = F.pmod(F.hash(F.spark_partition_id(), *rows.columns), F.lit(salts))
@@ -115,13 +137,12 @@ def with_position(rows: DataFrame, keys: list[str], order: list[str]) -> DataFra
 
 def _slice_crowds(rows: DataFrame, keys: list[str], order: list[str]) -> tuple[DataFrame, DataFrame | None]:
     """Return the rows of ordinary keys, and those of crowded keys cut into consecutive ``_slice`` ranges."""
-    crowded = find_crowds(rows, keys)
-    if crowded is None:
+    crowds = find_crowds(rows, keys)
+    if crowds is None:
         return rows, None
-    slices = shuffle_partitions(rows.sparkSession) * _SLICES_PER_TASK
-    ranged = rows.where(crowded).repartitionByRange(slices, *keys, *order)
+    ranged = rows.where(crowds.condition).repartitionByRange(crowds.slices, *keys, *order)
     # Range bounds differ between evaluations, so the slices are written before they are used twice.
-    return rows.where(~crowded), materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
+    return rows.where(~crowds.condition), materialize(ranged.withColumn("_slice", F.spark_partition_id()), "slices")
 
 
 def _with_handover(sliced: DataFrame, keys: list[str], inside: Column, handed_over: Column) -> DataFrame:

@@ -6,15 +6,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.model import ACTIONS, EVENT, USERS, Dimension
-from eventmart.operators.skew import lookup
+from eventmart.operators.skew import lookup, narrow_to
 
 
 def with_keys(events: DataFrame, users: DataFrame, actions: DataFrame, how: str = "inner") -> DataFrame:
-    """Add ``user_key`` and ``action_key``. A member listed twice gives its lowest key, not two rows."""
-    for dimension, members in ((USERS, users), (ACTIONS, actions)):
-        lowest = members.groupBy(dimension.business_key).agg(F.min(dimension.key).alias(dimension.key))
-        events = lookup(events, lowest, [dimension.business_key], how)
-    return events
+    """Add ``user_key`` and ``action_key`` from members that are listed once each."""
+    return lookup(lookup(events, users, [USERS.business_key], how), actions, [ACTIONS.business_key], how)
+
+
+def listed_once(members: DataFrame, dimension: Dimension) -> DataFrame:
+    """A dimension that nothing has checked, with the lowest key of any member that it lists twice."""
+    return members.groupBy(dimension.business_key).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def with_names(facts: DataFrame, users: DataFrame, actions: DataFrame, how: str = "inner") -> DataFrame:
@@ -22,19 +24,19 @@ def with_names(facts: DataFrame, users: DataFrame, actions: DataFrame, how: str
     return lookup(lookup(facts, actions, [ACTIONS.key], how), users, [USERS.key], how)
 
 
-def unseen_members(
+def match_members(
     events: DataFrame, members: DataFrame, dimension: Dimension, earliest: tuple[str, ...] = ()
 ) -> DataFrame:
-    """The distinct business keys of ``events`` that the dimension lacks, with the ``earliest`` of some columns.
+    """Each distinct business key of ``events`` with its key, which is null if the dimension lacks it.
 
-    One aggregation over both sides does it. An anti join would be moved below the ``distinct`` by the
-    optimizer, and shuffle every event of a crowded user to one task.
+    One aggregation over both sides does it, which a crowded user cannot upset. It also gives the lowest
+    key of a member that is listed twice, and the lowest value of the events' ``earliest`` columns.
     """
     name = dimension.business_key
-    known = members.select(name, F.lit(True).alias("known"))
-    both = events.select(name, F.lit(False).alias("known"), *earliest).unionByName(known, allowMissingColumns=True)
-    grouped = both.groupBy(name).agg(F.max("known").alias("known"), *[F.min(c).alias(c) for c in earliest])
-    return grouped.where(~F.col("known")).drop("known")
+    used = events.select(name, *earliest, F.lit(True).alias("is_used"))
+    both = used.unionByName(narrow_to(members, events, name), allowMissingColumns=True)
+    lowest = [F.min(column).alias(column) for column in (dimension.key, *earliest, "is_used")]
+    return both.groupBy(name).agg(*lowest).where("is_used").drop("is_used")
 
 
 def compare_events(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:

@@ -10,14 +10,17 @@ from __future__ import annotations
 from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.model import ACTIONS, EVENT, FACTS, USERS, Dimension, Table
+from eventmart.model import EVENT, FACTS, Table
 from eventmart.operators import keys, star
 from eventmart.plans import key_cursors
+from eventmart.plans.dimensions import NeededMembers, find_needed
 from eventmart.session import run_together
+from eventmart.sources.scratch import scratch_scope
 from eventmart.sources.warehouse import Folder, Load, conform
 
 # A failure costs no more than one pass.
@@ -50,19 +53,20 @@ def add_events_by_day(load: Load, events: DataFrame, days: list[date]) -> Iterat
 
 
 def _write_pass(load: Load, events: DataFrame, days: list[date]) -> dict[str, _WrittenDays]:
-    def write_members(dimension: Dimension) -> _WrittenDays:
-        unseen = star.unseen_members(events, load.read(dimension.table), dimension, earliest=("load_date",))
-        numbered = keys.number_members(unseen, dimension.business_key, dimension.key, load.cursors[dimension.key])
-        return _write_days(load, dimension.table, numbered, dimension.key, days)
-
-    def grown(members: _WrittenDays) -> DataFrame:
-        return load.read_folders(members.table, [*load.folders_of(members.table), *members.folders.values()])
-
-    key_cursors.remember_highest(load)
-    users, actions = run_together(load.spark, lambda: write_members(USERS), lambda: write_members(ACTIONS))
-    keyed = star.with_keys(events.select(*EVENT, "record_id", "load_date"), grown(users), grown(actions))
-    facts = _write_days(load, FACTS, keys.number_rows(keyed, "fact_key", load.cursors["fact_key"]), "fact_key", days)
-    return {"new_users": users, "new_actions": actions, "new_facts": facts}
+    def write_unseen(members: NeededMembers) -> _WrittenDays:
+        return _write_days(load, members.dimension.table, members.unseen, members.dimension.key, days)
+
+    with scratch_scope(load.spark):
+        users, actions = find_needed(load, events, earliest=("load_date",))
+        new_users, new_actions = run_together(load.spark, partial(write_unseen, users), partial(write_unseen, actions))
+        keyed = star.with_keys(
+            events.select(*EVENT, "record_id", "load_date"),
+            users.stored(load, list(new_users.folders.values())),
+            actions.stored(load, list(new_actions.folders.values())),
+        )
+        facts = keys.number_rows(keyed, "fact_key", load.cursors["fact_key"])
+        new_facts = _write_days(load, FACTS, facts, "fact_key", days)
+    return {"new_users": new_users, "new_actions": new_actions, "new_facts": new_facts}
 
 
 def _write_days(load: Load, table: Table, rows: DataFrame, key: str, days: list[date]) -> _WrittenDays:

@@ -7,21 +7,25 @@ nothing visible, and one that finds nothing pending changes nothing.
 from __future__ import annotations
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
-from eventmart.model import ACTIONS, DIM_ACTIONS, DIM_USERS, EVENT, FACTS, STAGING, USERS, Dimension, Table
+from eventmart.model import DIM_ACTIONS, DIM_USERS, EVENT, FACTS, STAGING, Dimension, Table
 from eventmart.operators import keys, star
+from eventmart.operators.skew import narrow_to
 from eventmart.plans import key_cursors, staging
+from eventmart.plans.dimensions import NeededMembers, find_needed
 from eventmart.quality.constraints import QualityError, facts_with_null_keys
 from eventmart.session import run_together
-from eventmart.sources.scratch import materialize
-from eventmart.sources.warehouse import Load, Snapshot, Warehouse
+from eventmart.sources.scratch import materialize, scratch_scope
+from eventmart.sources.warehouse import Load, Snapshot, Warehouse, Written
 
 log = logging.getLogger(__name__)
 
+_LAST_CLEAN_CURSOR = "last_clean_fact_folder"
+
 
 def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[str, int]:
     """Load all pending rows that fit the marts, one fact each. Returns the load's counters."""
@@ -39,9 +43,9 @@ def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[st
 def prepare_mart_load(load: Load) -> dict[str, int]:
     """Write the members and facts for the pending rows and flag those rows, short of committing."""
     pending = staging.read_pending(load)
-    counts, held_back = run_together(
-        load.spark, lambda: add_events(load, pending.where(limits.fits())), pending.where(~limits.fits()).count
-    )
+    loadable = pending.where(limits.fits())
+    counts, pending_rows = run_together(load.spark, partial(add_events, load, loadable), pending.count)
+    held_back = pending_rows - counts["new_facts"]
     if held_back:
         log.warning("%d rows stay pending because a value is too long for the marts", held_back)
     staging.mark_processed(load)
@@ -56,25 +60,33 @@ def load_own_rows(load: Load) -> dict[str, int]:
     return counts
 
 
-def check_facts(snapshot: Snapshot, fail: bool = False) -> int:
-    """Count the facts with a null key or time. Parquet's null counts spare reading the clean files."""
-    bad_rows = facts_with_null_keys(snapshot.read(FACTS)).count()
-    if bad_rows and fail:
-        raise QualityError(f"{bad_rows} facts have a null event time, user key or action key")
+def check_facts(load: Load, fail: bool = False) -> int:
+    """Count the facts with a null key or time. Folders never change, so clean ones are checked only once."""
+    folders = load.folders_of(FACTS)
+    paths = [folder.path for folder in folders]
+    last_clean = load.cursors.get(_LAST_CLEAN_CURSOR)
+    unchecked = folders[paths.index(last_clean) + 1 :] if last_clean in paths else folders
+    bad_rows = facts_with_null_keys(load.read_folders(FACTS, unchecked)).count()
     if bad_rows:
-        log.warning("%d facts have a null event time, user key or action key", bad_rows)
+        finding = f"{bad_rows} facts have a null event time, user key or action key"
+        if fail:
+            raise QualityError(finding)
+        log.warning(finding)
+    elif paths:
+        load.cursors[_LAST_CLEAN_CURSOR] = paths[-1]
     return bad_rows
 
 
 def update_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     """Add the unseen business keys of the pending rows to one dimension. Returns how many there were."""
     load = warehouse.begin(f"update_{dimension.table.name}")
-    key_cursors.remember_highest(load)
     pending = staging.pending(load.read(STAGING)).where(limits.fits(dimension.business_key))
-    added = _add_members(load, dimension, pending)
-    if added:
-        load.commit(new_members=added)
-    return added
+    with scratch_scope(load.spark):
+        [needed] = find_needed(load, pending, (dimension,))
+        _add_unseen(load, needed)
+    if needed.unseen_count:
+        load.commit(new_members=needed.unseen_count)
+    return needed.unseen_count
 
 
 def load_distinct_events(warehouse: Warehouse) -> DataFrame:
@@ -85,11 +97,11 @@ def load_distinct_events(warehouse: Warehouse) -> DataFrame:
     load = warehouse.begin("deduplicated_load")
     taken = staging.read_pending(load).where(limits.fits())
     dates, _ = run_together(
-        load.spark, taken.select(clock.event_date()).distinct().collect, lambda: key_cursors.remember_highest(load)
+        load.spark, taken.select(clock.event_date()).distinct().collect, partial(key_cursors.remember_highest, load)
     )
-    # Only facts of the dates that this load touches can equal one of its events.
+    # Only facts of the dates and times that this load touches can equal one of its events.
     nearby = load.read(FACTS).where(clock.day_of("event_timestamp").isin([row.event_date for row in dates]))
-    known = star.with_names(nearby, load.read(DIM_USERS), load.read(DIM_ACTIONS))
+    known = star.with_names(narrow_to(nearby, taken, "event_timestamp"), load.read(DIM_USERS), load.read(DIM_ACTIONS))
     events = star.unseen_events(taken, known).withColumnRenamed("copies", "staged_copies")
     events = materialize(keys.number_rows(events, "fact_key", load.cursors["fact_key"]), "new-events")
     if staging.open_folders(load):
@@ -101,16 +113,15 @@ def load_distinct_events(warehouse: Warehouse) -> DataFrame:
 
 def add_events(load: Load, events: DataFrame) -> dict[str, int]:
     """Add the events' unseen users and actions, then one fact per row, numbered unless it is already."""
-    key_cursors.remember_highest(load)
-    new_users, new_actions = run_together(
-        load.spark, lambda: _add_members(load, USERS, events), lambda: _add_members(load, ACTIONS, events)
-    )
-    stored = [name for name in events.columns if name in EVENT or name in FACTS.columns]
-    facts = star.with_keys(events.select(*stored), load.read(DIM_USERS), load.read(DIM_ACTIONS))
-    if "fact_key" not in stored:
-        facts = keys.number_rows(facts, "fact_key", load.cursors["fact_key"])
-    new_facts = _append_keyed(load, FACTS, facts, "fact_key")
-    return {"new_users": new_users, "new_actions": new_actions, "new_facts": new_facts}
+    events = events.select(*[name for name in events.columns if name in EVENT or name in FACTS.columns])
+    with scratch_scope(load.spark):
+        users, actions = find_needed(load, events)
+        members = run_together(load.spark, partial(_add_unseen, load, users), partial(_add_unseen, load, actions))
+        facts = star.with_keys(events, *members)
+        if "fact_key" not in events.columns:
+            facts = keys.number_rows(facts, "fact_key", load.cursors["fact_key"])
+        new_facts = _append_keyed(load, FACTS, facts, "fact_key").metrics["rows"]
+    return {"new_users": users.unseen_count, "new_actions": actions.unseen_count, "new_facts": new_facts}
 
 
 def read_new_facts(snapshot: Snapshot, since: Snapshot) -> DataFrame:
@@ -122,13 +133,13 @@ def read_new_facts(snapshot: Snapshot, since: Snapshot) -> DataFrame:
     )
 
 
-def _add_members(load: Load, dimension: Dimension, events: DataFrame) -> int:
-    unseen = star.unseen_members(events, load.read(dimension.table), dimension)
-    numbered = keys.number_members(unseen, dimension.business_key, dimension.key, load.cursors[dimension.key])
-    return _append_keyed(load, dimension.table, numbered, dimension.key)
+def _add_unseen(load: Load, needed: NeededMembers) -> DataFrame:
+    """Append the unseen members to their dimension, and return all the needed ones as they are stored."""
+    table, key = needed.dimension.table, needed.dimension.key
+    return needed.stored(load, _append_keyed(load, table, needed.unseen, key).folders if needed.unseen_count else [])
 
 
-def _append_keyed(load: Load, table: Table, rows: DataFrame, key: str) -> int:
-    measured = load.append(table, rows, **key_cursors.range_metrics(key)).metrics
-    key_cursors.advance(load, key, measured)
-    return measured["rows"]
+def _append_keyed(load: Load, table: Table, rows: DataFrame, key: str) -> Written:
+    written = load.append(table, rows, **key_cursors.range_metrics(key))
+    key_cursors.advance(load, key, written.metrics)
+    return written

@@ -147,7 +147,8 @@ def upsert_dim_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the fact load: each pending row with the keys that the dimensions have for it now."""
     staged, users, actions = read_tables(spark, data_dir, STAGING, DIM_USERS, DIM_ACTIONS)
-    keyed = star.with_keys(staging.pending(staged).select(*EVENT), users, actions, "left")
+    members = star.listed_once(users, USERS), star.listed_once(actions, ACTIONS)
+    keyed = star.with_keys(staging.pending(staged).select(*EVENT), *members, "left")
     resolved = F.col("user_key").isNotNull() & F.col("action_key").isNotNull()
     return keyed.select(*EVENT, "user_key", "action_key", resolved.alias("resolved"))
 

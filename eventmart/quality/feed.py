@@ -30,7 +30,8 @@ def unknown_keys(lines: DataFrame) -> DataFrame:
         names = F.array_except(keys, F.lit(list(known)))
         return F.transform(names, lambda name: F.struct(F.lit(scope).alias("scope"), name.alias("key_name")))
 
-    found = F.concat(unknown("record", _record_keys(), RECORD_KEYS), unknown("metadata", _metadata_keys(), METADATA_KEYS))
+    in_record = unknown("record", _record_keys(), RECORD_KEYS)
+    found = F.concat(in_record, unknown("metadata", _metadata_keys(), METADATA_KEYS))
     sightings = _objects(lines).where(~F.col("is_plain")).select("arrived_at", F.inline(found))
     return sightings.groupBy("scope", "key_name").agg(
         F.count("*").alias("records"),

@@ -47,7 +47,7 @@ def redelivered_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_error_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored rejects by problem and device, to find the faulty clients."""
-    return feed.rejects_by_problem(read_table(spark, data_dir, ERROR_RECORDS))
+    return feed.rejects_by_problem(spread(read_table(spark, data_dir, ERROR_RECORDS)))
 
 
 def pending_backlog(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.model import Table
+from eventmart.model import SURROGATE_KEYS, Table
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.warehouse import Folder, Snapshot, Warehouse
 
@@ -34,7 +34,7 @@ def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     source = open_snapshot(warehouse.spark, data_dir, *tables)
     for table in tables:
         load.attach(table, source.folders_of(table))
-    load.cursors.update(source.cursors)
+    load.cursors.update({key: source.cursors[key] for key in SURROGATE_KEYS if key in source.cursors})
     load.commit()
 
 

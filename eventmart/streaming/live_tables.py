@@ -15,7 +15,7 @@ from eventmart.functions import clock
 from eventmart.maintenance.summaries import Summary, merge
 from eventmart.model import EVENT, Table
 from eventmart.operators import records, sessions, star
-from eventmart.operators.skew import fits_broadcast
+from eventmart.operators.skew import narrow_to
 from eventmart.sources.scratch import materialize_measured
 from eventmart.sources.warehouse import Load, Warehouse
 from eventmart.streaming import runner
@@ -39,10 +39,7 @@ def _append_unseen(load: Load, events: DataFrame) -> dict[str, int]:
     week = clock.week_start("event_timestamp")
     batch, measured = materialize_measured(events.select(*EVENT), "batch", weeks=F.collect_set(week.cast("string")))
     seen = load.read_partitions(DISTINCT_EVENTS, measured["weeks"])
-    moments = batch.select("event_timestamp")
-    if fits_broadcast(moments):
-        seen = seen.join(F.broadcast(moments.distinct()), "event_timestamp", "left_semi")
-    unseen = star.unseen_events(batch, seen)
+    unseen = star.unseen_events(batch, narrow_to(seen, batch, "event_timestamp"))
     return {"new_events": load.append(DISTINCT_EVENTS, unseen.withColumn("event_week", week)).metrics["rows"]}
 
 

@@ -92,6 +92,20 @@ def test_null_keys_warn_unless_the_load_is_asked_to_fail(existing):
     assert marts.load_marts(existing)["null_key_facts"] == 1
 
 
+def test_null_keys_are_counted_over_the_whole_table_by_every_load(existing):
+    found = []
+    for facts in ([], [fact(1, time=None)], []):
+        store(existing, stg_logs=[staged()], fact_user_actions=facts)
+        found.append(marts.load_marts(existing)["null_key_facts"])
+    assert found == [0, 1, 1]
+
+
+def test_a_member_that_is_listed_twice_does_not_double_its_facts(existing):
+    store(existing, stg_logs=[staged("bob")], dim_users=[(8, "bob"), (7, "bob")])
+    marts.load_marts(existing)
+    assert values(existing.read(FACTS), "user_key") == [7, 2**35]
+
+
 def test_a_new_member_never_inherits_orphaned_facts(warehouse):
     store(warehouse, stg_logs=[staged()], fact_user_actions=[fact(1, user=500, action=700)])
     marts.load_marts(warehouse)

@@ -53,6 +53,12 @@ def test_sliced_windows_equal_plain_windows_and_spread_a_crowded_key(crowded):
     assert largest_task_share(numbered.where("position > 0")) < 0.2
 
 
+def test_large_tables_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
+    large = spark.range(5_000_000)
+    assert values(skew.narrow_to(large, spark.range(6).selectExpr("id % 2 AS id"), "id"), "id") == [0, 1]
+    assert skew.narrow_to(large, spark.range(4_000_000), "id") is large
+
+
 def test_new_keys_are_unique_and_above_the_given_one(spark):
     names = spark.range(5000, numPartitions=7).selectExpr("CAST(id AS string) AS name")
     member_keys = values(keys.number_members(names, "name", "key", 2**33), "key")

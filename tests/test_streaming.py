@@ -8,7 +8,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from eventmart.maintenance.summaries import read_summary
-from eventmart.model import DIM_USERS, FACTS, QUARANTINE, RAW_LOGS, STAGING
+from eventmart.model import DIM_USERS, FACTS, QUARANTINE, RAW_LOGS, STAGING, STAR
+from eventmart.sources.datasets import sandbox
 from eventmart.sources.warehouse import Load
 from eventmart.streaming import live_tables, loads, runner
 from tests.support import assert_same_rows, at, frame, line, record, store, values
@@ -77,6 +78,13 @@ def test_a_batch_that_crashes_takes_effect_once(warehouse, feed, monkeypatch, co
     assert values(warehouse.read(QUARANTINE), "status") == ["missing", "too_long"]
 
 
+def test_a_stream_in_a_sandbox_does_not_inherit_the_progress_of_the_real_one(spark, warehouse, feed):
+    loads.load_feed(warehouse, feed.send(line())).awaitTermination()
+    trial = sandbox(spark, warehouse.root, *STAR)
+    loads.load_feed(trial, feed.send()).awaitTermination()
+    assert len(set(values(trial.read(FACTS), "fact_key"))) == 2
+
+
 def test_an_event_is_passed_on_once_however_it_is_spelled_and_whenever_it_is_resent(warehouse, feed):
     first = line(timestamp="2024-01-02T15:04:00", metadata=None)
     respelled = line(timestamp="01/02/2024 3:04 PM", metadata={}, extra=1)
