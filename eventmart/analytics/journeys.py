@@ -18,7 +18,7 @@ FUNNEL_STEPS = ("login", "view_item", "add_to_cart", PURCHASE)
 
 def sessions_of_users(facts: DataFrame, users: DataFrame, actions: DataFrame) -> DataFrame:
     """One row per session, with its times, its size, and its first and last action."""
-    used = lookup(facts.select("user_key", "event_timestamp", "fact_key", "action_key"), actions, ["action_key"])
+    used = _timeline(facts, actions)
     event = F.struct("event_timestamp", "fact_key", "action_type")
     spans = sessions.to_spans(used, "user_key", F.min(event).alias("first"), F.max(event).alias("last"))
     joined = sessions.join_spans(
@@ -71,8 +71,7 @@ def daily_funnel(facts: DataFrame, actions: DataFrame) -> DataFrame:
 def transitions(facts: DataFrame, actions: DataFrame) -> DataFrame:
     """Which action follows which within a session: how often, how likely, and the exact median gap."""
     steps = _steps(facts, actions).where(F.col("gap_micros").isNotNull())
-    named = _name_steps(steps.select("previous_action_key", "action_key", "gap_micros"), actions)
-    pairs = exact_median(named, ["from_action", "to_action"], "gap_micros", sessions.MAX_PAUSE_MICROS.bit_length())
+    pairs = exact_median(steps, ["from_action", "to_action"], "gap_micros", sessions.MAX_PAUSE_MICROS.bit_length())
     return pairs.select(
         "from_action",
         "to_action",
@@ -84,8 +83,7 @@ def transitions(facts: DataFrame, actions: DataFrame) -> DataFrame:
 
 def reach_probabilities(facts: DataFrame, actions: DataFrame, goal: str = PURCHASE) -> DataFrame:
     """Per action: the chance that a session goes on from it to the ``goal``, by the observed transitions."""
-    per_key = _steps(facts, actions).groupBy("previous_action_key", "action_key").count()
-    counts = materialize(_name_steps(per_key, actions), "transitions")
+    counts = materialize(_steps(facts, actions).groupBy("from_action", "to_action").count(), "transitions")
     events = counts.groupBy(F.col("to_action").alias("state")).agg(F.sum("count").alias("events"))
     moves = counts.select(F.col("from_action").alias("state"), F.col("to_action").alias("next_state"), "count")
     chain = moves.join(events, "state").withColumn("probability", F.col("count") / F.col("events"))
@@ -101,13 +99,11 @@ def reach_probabilities(facts: DataFrame, actions: DataFrame, goal: str = PURCHA
 
 
 def _steps(facts: DataFrame, actions: DataFrame) -> DataFrame:
-    narrow = facts.select("user_key", "event_timestamp", "fact_key", "action_key")
-    return sessions.with_step_before(lookup(narrow, actions, ["action_key"], "left_semi"))
+    """Each fact as a step ``to_action``. ``from_action`` and ``gap_micros`` are null at a session's start."""
+    return sessions.with_step_before(_timeline(facts, actions), "action_type").selectExpr(
+        "previous_action_type AS from_action", "action_type AS to_action", "gap_micros"
+    )
 
 
-def _name_steps(steps: DataFrame, actions: DataFrame) -> DataFrame:
-    """Replace the two action keys by ``from_action``, null at a session's start, and ``to_action``."""
-    members = actions.select("action_key", "action_type")
-    named = lookup(steps, members.toDF("previous_action_key", "from_action"), ["previous_action_key"], "left")
-    named = lookup(named, members.toDF("action_key", "to_action"), ["action_key"])
-    return named.drop("previous_action_key", "action_key")
+def _timeline(facts: DataFrame, actions: DataFrame) -> DataFrame:
+    return lookup(facts.select("user_key", "event_timestamp", "fact_key", "action_key"), actions, ["action_key"])

@@ -38,19 +38,19 @@ def join_spans(spans: DataFrame, user: str, *measures: Column) -> DataFrame:
     )
 
 
-def with_step_before(facts: DataFrame) -> DataFrame:
-    """Add ``previous_action_key`` and ``gap_micros`` from the fact before; both null at a session's start.
+def with_step_before(facts: DataFrame, action: str = "action_key") -> DataFrame:
+    """Add ``previous_<action>`` and ``gap_micros`` from the fact before; both null at a session's start.
 
     A user's facts are in order of ``event_timestamp``, then ``fact_key``.
     """
     order = ["event_timestamp", "fact_key"]
-    narrow = facts.select("user_key", *order, "action_key")
-    linked = with_previous(narrow, ["user_key"], order, ["event_timestamp", "action_key"])
+    narrow = facts.select("user_key", *order, action)
+    linked = with_previous(narrow, ["user_key"], order, ["event_timestamp", action])
     gap = clock.micros_between(F.col("previous.event_timestamp"), F.col("event_timestamp"))
     in_session = gap <= MAX_PAUSE_MICROS
     return linked.select(
         *narrow.columns,
-        F.when(in_session, F.col("previous.action_key")).alias("previous_action_key"),
+        F.when(in_session, F.col("previous")[action]).alias(f"previous_{action}"),
         F.when(in_session, gap).alias("gap_micros"),
     )
 

@@ -33,7 +33,7 @@ from eventmart.operators.frames import from_reports, union_all
 from eventmart.operators.skew import spread
 from eventmart.plans import backfill, daily, extract, marts, relational, staging, strict_marts
 from eventmart.sources import arrays, landing, lines, replay
-from eventmart.sources.database import embedded_database
+from eventmart.sources.database import Database, embedded_database
 from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, sandbox
 from eventmart.sources.scratch import materialize, scratch_path
 from eventmart.sources.warehouse import Snapshot, Warehouse
@@ -228,13 +228,12 @@ def incremental_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     return from_reports(spark, loads, backfill.DailyLoad)
 
 
-def load_relational_database(spark: SparkSession, data_dir: str) -> DataFrame:
+def load_relational_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """All facts with their business keys, as a database holds them once a daily run is published to it.
 
-    The sandbox's database is an embedded one, so this query needs a local master. On a cluster, call
-    :func:`eventmart.plans.relational.publish` with the JDBC URL of a database server.
+    Give a ``database`` that is meant for trials. The default is an embedded one, which needs a local master.
     """
-    database = embedded_database(spark)
+    database = database or embedded_database(spark)
     warehouse = sandbox(spark, data_dir, STAGING, *STAR)
     daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
     relational.publish(warehouse.snapshot(), database)

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from eventmart.functions import clock
 from eventmart.operators.skew import lookup
+from eventmart.sources.scratch import materialize
 
 _BASELINE_DAYS = 7
 _WINDOWS_PER_STRETCH = 10
@@ -19,7 +20,8 @@ def volume_anomalies(facts: DataFrame, actions: DataFrame) -> DataFrame:
     which others occur gets a count of zero, since that is how a lost load shows.
     """
     per_key = facts.groupBy(clock.event_date(), "action_key").agg(F.count("*").alias("events"))
-    counts = lookup(per_key, actions, ["action_key"]).select("event_date", "action_type", "events")
+    named = lookup(materialize(per_key, "daily-counts"), actions, ["action_key"])
+    counts = named.select("event_date", "action_type", "events")
     # Both the list of dates and each action's window are bounded by the calendar, not by the facts.
     dates = counts.agg(F.collect_set("event_date")).scalar()
     zeros = (
