@@ -14,12 +14,12 @@ from eventmart.sources.datasets import read_table, read_tables
 # The forecasts learn from the facts before this time, unless they are given another.
 DEFAULT_CUTOFF = datetime(2024, 3, 11)
 
-_STAR = (FACTS, DIM_USERS, DIM_ACTIONS)
+_FACTS_AND_DIMENSIONS = (FACTS, DIM_USERS, DIM_ACTIONS)
 
 
 def star_readback(spark: SparkSession, data_dir: str) -> DataFrame:
     """All facts as one wide table, with business keys in place of surrogate keys."""
-    return star.with_names(*read_tables(spark, data_dir, *_STAR)).select("fact_key", *EVENT)
+    return star.with_names(*read_tables(spark, data_dir, *_FACTS_AND_DIMENSIONS)).select("fact_key", *EVENT)
 
 
 def daily_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,17 +44,17 @@ def action_device_location_cube(spark: SparkSession, data_dir: str) -> DataFrame
 
 def top_users_per_action(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most active users of each action type, with their share of it."""
-    return breakdowns.top_users(*read_tables(spark, data_dir, *_STAR))
+    return breakdowns.top_users(*read_tables(spark, data_dir, *_FACTS_AND_DIMENSIONS))
 
 
 def user_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """One summary row per user: how much, when, what mostly, and the last known device and location."""
-    return breakdowns.profiles(*read_tables(spark, data_dir, *_STAR))
+    return breakdowns.profiles(*read_tables(spark, data_dir, *_FACTS_AND_DIMENSIONS))
 
 
 def user_sessions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's actions cut into sessions at pauses of more than 30 minutes."""
-    return journeys.sessions_of_users(*read_tables(spark, data_dir, *_STAR))
+    return journeys.sessions_of_users(*read_tables(spark, data_dir, *_FACTS_AND_DIMENSIONS))
 
 
 def conversion_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

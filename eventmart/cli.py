@@ -9,6 +9,7 @@ import json
 import logging
 from argparse import ArgumentParser, Namespace, RawDescriptionHelpFormatter
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -105,6 +106,7 @@ def _add_streams(add: Callable[..., ArgumentParser]) -> None:
     files = add("stream-files", commands.stream_files, "warehouse", "landing")
     feed = add("stream-feed", commands.stream_feed, "warehouse", "feed")
     feed.add_argument("--into", choices=commands.FEED_TARGETS, default="marts")
+    feed.add_argument("--json-lines", action="store_true", help="the feed folder holds line-delimited JSON files")
     for stream in (files, feed):
         stream.add_argument("--every", help="keep running at this interval, such as '5 minutes'; else stop when done")
 
@@ -123,8 +125,12 @@ def _add_reports(add: Callable[..., ArgumentParser]) -> None:
     history = add("history", commands.show_history, "warehouse")
     query = add("query", commands.run_query, "data")
     query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.add_argument("--cutoff", type=datetime.fromisoformat, help="for a forecast: learn from the facts before")
     query.epilog = "\n".join(f"{name}\n    {_summary(function)}" for name, function in QUERIES.items())
-    for report in (check, history, query):
+    sql = add("sql", commands.run_sql, "warehouse")
+    sql.add_argument("statement")
+    sql.add_argument("--version", type=int, help="read the state after this commit, not the latest")
+    for report in (check, history, query, sql):
         report.add_argument("--output", help="write the whole result to this new Parquet folder")
         report.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
 

@@ -12,9 +12,10 @@ from dataclasses import asdict
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from eventmart import views
 from eventmart.catalog import QUERIES
 from eventmart.maintenance import compaction, facts, rejects
-from eventmart.model import DELIVERY_LOG, ERROR_RECORDS, QUARANTINE, RAW_LOGS, STAGING, STAR
+from eventmart.model import RAW_LOGS, STAGING, STAR
 from eventmart.plans import backfill, daily, extract, marts, relational, strict_marts
 from eventmart.quality import constraints
 from eventmart.session import settings_applied
@@ -41,10 +42,7 @@ def run_extract(spark: SparkSession, options: Namespace) -> dict:
 
 def run_line_extract(spark: SparkSession, options: Namespace) -> dict:
     """Stage the landed line-delimited JSON files and archive them."""
-    warehouse = _warehouse(spark, options)
-    counts = extract.stage_line_files(warehouse, options.landing)
-    extract.archive_files(warehouse, options.landing, options.processed)
-    return counts
+    return extract.run_line_extract(_warehouse(spark, options), options.landing, options.processed)
 
 
 def load_marts(spark: SparkSession, options: Namespace) -> dict | list:
@@ -77,9 +75,9 @@ def stream_files(spark: SparkSession, options: Namespace) -> None:
 
 
 def stream_feed(spark: SparkSession, options: Namespace) -> None:
-    """Follow a folder of captured raw lines, into the star or into a live table."""
+    """Follow a folder of raw lines, into the star or into a live table."""
     with settings_applied(spark, runner.file_stream_settings(spark)):
-        lines = runner.read_feed(spark, options.feed)
+        lines = (runner.read_line_feed if options.json_lines else runner.read_feed)(spark, options.feed)
         _start_feed(_warehouse(spark, options), lines, options.into, options.every).awaitTermination()
 
 
@@ -116,8 +114,7 @@ def remove_duplicates(spark: SparkSession, options: Namespace) -> dict:
 
 def compact(spark: SparkSession, options: Namespace) -> list:
     """Merge the small folders that frequent loads leave behind."""
-    tables = (STAGING, QUARANTINE, DELIVERY_LOG, ERROR_RECORDS, *STAR, live_tables.DISTINCT_EVENTS)
-    return [asdict(result) for result in compaction.compact(_warehouse(spark, options), tables)]
+    return [asdict(result) for result in compaction.compact(_warehouse(spark, options), views.LOADED_TABLES)]
 
 
 def publish(spark: SparkSession, options: Namespace) -> dict:
@@ -129,7 +126,14 @@ def publish(spark: SparkSession, options: Namespace) -> dict:
 
 def run_query(spark: SparkSession, options: Namespace) -> DataFrame:
     """Run a report, or try a job out in a sandbox, without changing the data."""
-    return QUERIES[options.name](spark, options.data)
+    cutoff = {"cutoff": options.cutoff} if options.cutoff else {}
+    return QUERIES[options.name](spark, options.data, **cutoff)
+
+
+def run_sql(spark: SparkSession, options: Namespace) -> DataFrame:
+    """Run a Spark SQL query over the warehouse's tables."""
+    views.register_views(_warehouse(spark, options).snapshot(options.version))
+    return spark.sql(options.statement)
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:

@@ -13,14 +13,12 @@ import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from eventmart.model import DELIVERY, to_ddl
 from eventmart.sources import files
 from eventmart.sources.scratch import materialize_measured
 
-# By default a file stream ignores files that are a week older than the newest one it has seen.
-ANY_FILE_AGE = {"maxFileAge": "36500d"}
-
 _BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 
 
@@ -70,11 +68,23 @@ def list_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     return Deliveries.of(folder, spark.range(1, numPartitions=1).mapInArrow(listing, to_ddl(DELIVERY)))
 
 
+def require_outside(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
+    """Refuse an output folder whose files the next run would take for new deliveries."""
+    if f"{files.qualify(spark, output_dir)}/".startswith(f"{files.qualify(spark, landing_dir)}/"):
+        raise ValueError(f"{output_dir} must lie outside the landing folder {landing_dir}")
+
+
+def stream_reader(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataStreamReader:
+    """A reader for the files that arrive in a folder or below. The folder is created if it is missing."""
+    files.make_folder(spark, folder)
+    # By default a stream ignores files that are a week older than the newest one it has seen.
+    any_age = spark.readStream.option("maxFileAge", "36500d")
+    return any_age.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
+
+
 def stream_deliveries(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
     """A stream of ``DELIVERY`` rows that names each path once, and passes over files of zero length."""
-    files.make_folder(spark, folder)
-    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": max_bytes_per_batch, **ANY_FILE_AGE}
-    listed = spark.readStream.load(folder, "binaryFile", _BINARY_FILE_SCHEMA, **options)
+    listed = stream_reader(spark, folder, max_bytes_per_batch).load(folder, "binaryFile", _BINARY_FILE_SCHEMA)
     return listed.select("path", "length", F.unix_millis("modificationTime")).toDF(*DELIVERY)
 
 

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.operators.skew import lookup
 from eventmart.sources.landing import Deliveries
 
 
 def read_lines(deliveries: Deliveries) -> DataFrame:
     """One row per line, empty ones too: ``source_file`` and ``payload``. Compressed files are unpacked."""
-    scanned = deliveries.rows.sparkSession.read.text(deliveries.folder, lineSep="\n", recursiveFileLookup=True)
-    # Spark does not even open the older files, which earlier runs have taken.
-    recent = scanned.where(F.col("_metadata.file_modification_time") >= F.timestamp_millis(F.lit(deliveries.oldest_ms)))
+    # Spark plans every scan from a list of its files' names, and takes each name as a glob pattern.
+    paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in deliveries.rows.select("source_file").collect()]
+    return as_lines(deliveries.rows.sparkSession.read.text(paths, lineSep="\n"))
+
+
+def as_lines(text_scan: DataFrame) -> DataFrame:
+    """The rows of Spark's text source as ``source_file`` and ``payload``."""
     # The path comes as a URI, in which a plus sign is just a plus sign.
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    lines = recent.select(path.alias("source_file"), F.col("value").alias("payload"))
-    return lookup(lines, deliveries.rows.select("source_file"), ["source_file"], "left_semi")
+    return text_scan.select(path.alias("source_file"), F.col("value").alias("payload"))
 
 
 def write_lines(records: DataFrame, folder: str) -> None:

@@ -13,6 +13,7 @@ Run one writer at a time: a load that finds its entry's number taken fails inste
 
 from __future__ import annotations
 
+import bisect
 import dataclasses
 import json
 import re
@@ -200,10 +201,21 @@ class Warehouse:
         self.root = files.qualify(spark, root)
         self.ledger = f"{self.root}/_ledger"
 
+    def latest_version(self) -> int:
+        """The number of commits so far. Entries are numbered without gaps, so the ledger need not be listed."""
+
+        def is_unused(version: int) -> bool:
+            return not files.exists(self.spark, f"{self.ledger}/{_entry_name(version)}")
+
+        unused = 1
+        while not is_unused(unused):
+            unused *= 2
+        return bisect.bisect_left(range(1, unused), True, lo=unused // 2, key=is_unused)
+
     def snapshot(self, version: int | None = None) -> Snapshot:
         """The state after the given commit, by default the latest."""
         if version is None:
-            version = files.count_matches(self.spark, f"{self.ledger}/*.json")
+            version = self.latest_version()
         if version == 0:
             return Snapshot(self.spark, {})
         entry = json.loads(files.read_text(self.spark, f"{self.ledger}/{_entry_name(version)}"))

@@ -25,13 +25,14 @@ DISTINCT_EVENTS = Table("distinct_events", {**EVENT, "event_week": "date"}, part
 
 def follow(warehouse: Warehouse, lines: DataFrame, summary: Summary, every: str | None = None) -> StreamingQuery:
     """Keep one of this module's summaries current from a stream of raw lines."""
-    events = records.valid_events(lines)
-    return runner.start(warehouse, summary.table.name, events, lambda load, rows: merge(load, summary, rows), every)
+    sink = runner.Sink(summary.table.name, lambda load, events: merge(load, summary, events))
+    return runner.start(warehouse, sink, records.valid_events(lines), every)
 
 
 def deduplicate(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Append each event of a stream of raw lines to ``distinct_events`` once, however late it is resent."""
-    return runner.start(warehouse, DISTINCT_EVENTS.name, records.valid_events(lines), _append_unseen, every)
+    sink = runner.Sink(DISTINCT_EVENTS.name, _append_unseen, (DISTINCT_EVENTS,))
+    return runner.start(warehouse, sink, records.valid_events(lines), every)
 
 
 def _append_unseen(load: Load, events: DataFrame) -> dict[str, int]:

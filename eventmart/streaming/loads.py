@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import limits
+from eventmart.model import QUARANTINE, STAGING, STAR
 from eventmart.operators import records
 from eventmart.plans import marts, staging
 from eventmart.sources import arrays, landing
@@ -30,17 +31,18 @@ def stage_landed_files(
         return staging.stage_records(load, records.judge_elements(elements))
 
     deliveries = landing.stream_deliveries(warehouse.spark, landing_dir, max_bytes_per_batch)
-    return runner.start(warehouse, "landed_files", deliveries, stage, every)
+    return runner.start(warehouse, runner.Sink("landed_files", stage, (STAGING, QUARANTINE)), deliveries, every)
 
 
 def load_feed(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:
     """Load a stream of raw lines into the star. Invalid and over-long records go to the quarantine."""
-    too_long = (F.col("status") == "ok") & ~limits.fits()
-    judged = records.judge_lines(lines).withColumn("status", F.when(too_long, "too_long").otherwise(F.col("status")))
-    return runner.start(warehouse, "feed_to_marts", judged, _stage_and_load, every)
+    sink = runner.Sink("feed_to_marts", _stage_and_load, (STAGING, QUARANTINE, *STAR))
+    return runner.start(warehouse, sink, lines, every)
 
 
-def _stage_and_load(load: Load, judged: DataFrame) -> dict[str, int]:
+def _stage_and_load(load: Load, lines: DataFrame) -> dict[str, int]:
     """Staging the batch first parses it once, and keeps staging and the facts reconcilable."""
+    too_long = (F.col("status") == "ok") & ~limits.fits()
+    judged = records.judge_lines(lines).withColumn("status", F.when(too_long, "too_long").otherwise(F.col("status")))
     counts = staging.stage_records(load, judged)
     return {**counts, **marts.load_own_rows(load)}

@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from eventmart.model import RAW_LOGS
-from eventmart.sources import files
-from eventmart.sources.landing import ANY_FILE_AGE
+from eventmart.maintenance.compaction import compact
+from eventmart.model import RAW_LOGS, Table
+from eventmart.sources import landing, lines
 from eventmart.sources.scratch import scratch_scope
 from eventmart.sources.warehouse import Load, Warehouse
 
@@ -23,8 +26,17 @@ log = logging.getLogger(__name__)
 
 # A backlog is worked off in batches of this much input, so that a failure costs no more than one.
 MAX_BYTES_PER_BATCH = 64 << 30
+# A running stream is its warehouse's only writer, so it has to merge its small folders itself.
+_BATCHES_PER_COMPACTION = 30
 
-BatchStep = Callable[[Load, DataFrame], dict[str, int]]
+
+@dataclass(frozen=True)
+class Sink:
+    """What a stream does with each batch, as one load. Its progress is kept under its ``name``."""
+
+    name: str
+    apply: Callable[[Load, DataFrame], dict[str, int]]
+    appended_tables: tuple[Table, ...] = ()
 
 
 def file_stream_settings(spark: SparkSession) -> dict[str, str]:
@@ -33,32 +45,39 @@ def file_stream_settings(spark: SparkSession) -> dict[str, str]:
 
 
 def read_feed(spark: SparkSession, feed_dir: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
-    """A stream of the Parquet files of raw lines that arrive in a folder."""
-    files.make_folder(spark, feed_dir)
-    options = {"maxBytesPerTrigger": max_bytes_per_batch, **ANY_FILE_AGE}
-    return spark.readStream.load(feed_dir, "parquet", RAW_LOGS.ddl, **options)
+    """A stream of the Parquet files of captured raw lines that arrive in a folder."""
+    return landing.stream_reader(spark, feed_dir, max_bytes_per_batch).schema(RAW_LOGS.ddl).parquet(feed_dir)
 
 
-def start(
-    warehouse: Warehouse, name: str, stream: DataFrame, step: BatchStep, every: str | None = None
-) -> StreamingQuery:
-    """Start or resume the stream called ``name``, applying ``step`` to each batch as one load.
+def read_line_feed(spark: SparkSession, feed_dir: str, max_bytes_per_batch: int = MAX_BYTES_PER_BATCH) -> DataFrame:
+    """A stream of the line-delimited JSON files that arrive in a folder. Their lines have no ``record_id``."""
+    scanned = landing.stream_reader(spark, feed_dir, max_bytes_per_batch).text(feed_dir, lineSep="\n")
+    return lines.as_lines(scanned).withColumn("record_id", F.lit(None).cast("bigint"))
 
-    The stream ends when it has caught up, or with ``every`` (such as "1 minute") runs until it is stopped.
-    """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
-    writer = stream.writeStream.foreachBatch(lambda rows, number: apply_batch(warehouse, name, step, rows, number))
-    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{name}")
 
+def start(warehouse: Warehouse, sink: Sink, stream: DataFrame, every: str | None = None) -> StreamingQuery:
+    """Start or resume a stream.
 
-def apply_batch(warehouse: Warehouse, name: str, step: BatchStep, rows: DataFrame, number: int) -> None:
-    """Apply ``step`` to a batch and commit, unless a batch of that number is committed already."""
-    load = warehouse.begin(f"stream_{name}")
-    cursor = f"stream.{name}"
-    if number <= load.cursors.get(cursor, -1):
-        log.info("Batch %d of %s is committed already", number, name)
+    It ends when it has caught up, or with ``every`` (such as "1 minute") runs until it is stopped.
+    """
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    writer = stream.writeStream.foreachBatch(partial(_apply_batch, warehouse, sink))
+    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{sink.name}")
+
+
+def _apply_batch(warehouse: Warehouse, sink: Sink, rows: DataFrame, number: int) -> None:
+    load = warehouse.begin(f"stream_{sink.name}")
+    cursor = f"stream.{sink.name}"
+    last_committed = load.cursors.get(cursor, -1)
+    if number < last_committed:
+        raise RuntimeError(f"The checkpoint of {sink.name} is at batch {number}, the warehouse at {last_committed}")
+    if number == last_committed:
+        log.info("Batch %d of %s is committed already", number, sink.name)
         return
     with scratch_scope(load.spark):
-        counts = step(load, rows)
+        counts = sink.apply(load, rows)
     load.cursors[cursor] = number
     load.commit(batch=number, **counts)
+    log.info("Batch %d of %s committed: %s", number, sink.name, counts)
+    if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+        compact(warehouse, sink.appended_tables)

@@ -39,6 +39,8 @@ def test_from_landed_files_to_a_report(spark, run, landing, tmp_path):
     assert max(table["folders_after"] for table in json.loads(run("compact"))) == 1
 
     assert "false" not in run("check", "--fail")
+    report = "SELECT DISTINCT user_id FROM fact_user_actions JOIN dim_users USING (user_key)"
+    assert "bob" in run("sql", report) and "bob" not in run("sql", report, "--version", 2)
     assert "compact" in run("history", "--show", 1)
     run("query", "daily_kpis", "--output", tmp_path / "report")
     assert values(spark.read.parquet(str(tmp_path / "report")), "active_users") == [2]
@@ -57,8 +59,11 @@ def test_backfill_and_streams(run, warehouse, landing, tmp_path):
     feed = Path(write_export(tmp_path / "export", raw_logs=[(1, "a.jsonl", at(), line())]), "raw_logs.parquet")
     assert json.loads(run("backfill", "--feed", feed, "--by-day"))[0]["new_facts"] == 1
     feed_dir = landing.deliver("feed/lines.parquet", feed.read_bytes()).parent
-    for target in ("marts", "distinct_events", "hourly_actions"):
-        run("stream-feed", "--feed", feed_dir, "--into", target)
+    run("stream-feed", "--feed", feed_dir, "--into", "distinct_events")
+    lines_dir = landing.deliver("lines/a.jsonl", line()).parent
+    for target in ("marts", "hourly_actions"):
+        run("stream-feed", "--feed", lines_dir, "--json-lines", "--into", target)
+    assert "2024-03-10 02:00:00" in run("sql", "SELECT hour_start FROM hourly_actions NATURAL JOIN distinct_events")
     run("stream-files", "--landing", landing.deliver("files/a.json", [record()]).parent)
     assert (warehouse.read(STAGING).count(), warehouse.read(FACTS).count(), warehouse.snapshot().version) == (3, 2, 5)
 

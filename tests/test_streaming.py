@@ -94,6 +94,27 @@ def test_an_event_is_passed_on_once_however_it_is_spelled_and_whenever_it_is_res
     assert values(warehouse.read(live_tables.DISTINCT_EVENTS), "device") == [None, "", "web"]
 
 
+def test_a_running_stream_takes_new_files_and_compacts_what_it_has_appended(warehouse, feed, monkeypatch):
+    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
+    stream = live_tables.deduplicate(warehouse, feed.send(), every="100 milliseconds")
+    try:
+        for minute in (1, 2):
+            feed.send(line_at(minute))
+            stream.processAllAvailable()
+    finally:
+        stream.stop()
+    assert warehouse.read(live_tables.DISTINCT_EVENTS).count() == 2
+    assert len(warehouse.snapshot().folders_of(live_tables.DISTINCT_EVENTS)) == 1
+
+
+def test_a_stream_whose_checkpoint_is_behind_fails_rather_than_skip_input(warehouse, feed):
+    load = warehouse.begin("an earlier stream")
+    load.cursors["stream.distinct_events"] = 5
+    load.commit()
+    with pytest.raises(StreamingQueryException, match="is at batch 0, the warehouse at 5"):
+        live_tables.deduplicate(warehouse, feed.send(line())).awaitTermination()
+
+
 def follow(warehouse, summary, lines) -> DataFrame:
     live_tables.follow(warehouse, lines, summary).awaitTermination()
     return read_summary(warehouse.snapshot(), summary)

@@ -46,6 +46,13 @@ def test_of_two_overlapping_loads_only_the_first_commits(warehouse):
     assert values(warehouse.history(), "job") == ["first"]
 
 
+def test_the_latest_version_is_found_after_every_commit(warehouse):
+    load = warehouse.begin("many")
+    for version in range(19):
+        assert warehouse.latest_version() == version
+        load.commit()
+
+
 def test_a_sandbox_starts_from_an_export_or_a_warehouse_and_changes_neither(spark, warehouse, tmp_path):
     export = write_export(tmp_path / "export", fact_user_actions=[fact(1)])
     datasets.adopt(warehouse, export, FACTS)
