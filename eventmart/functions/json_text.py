@@ -31,6 +31,7 @@ _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|NaN|-?I
 _AMBIGUOUS_START = r"[#\[{]|\\u00(?:23|[57][bB])"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_REPORTING = {**_STRICT, "columnNameOfCorruptRecord": "malformed"}
 
 
 def _skip_to(string_start: str) -> str:
@@ -51,6 +52,30 @@ def untag(tagged: Column) -> Column:
     return F.regexp_replace(tagged, _skip_to("#") + token, "$1$2$3$4")
 
 
+def needs_no_tag(value: Column) -> Column:
+    """Whether a value that was read from untagged text is surely what tagged text would have given."""
+    # Digits and the minus sign sort before the colon, which rules out most values without a pattern.
+    is_numeric = (value < ":") & ~value.contains(":") & value.rlike(r"^-?[\d.]+(?:E-?\d+)?\z")
+    is_word = value.isin("true", "false", '"Infinity"', '"-Infinity"')
+    return value.isNull() | ~(is_numeric | is_word | F.ascii(value).isin(*b"#[{"))
+
+
+def parse_typed(text: Column, schema: str) -> Column:
+    """An object's text read with a declared schema. The values count only if :func:`fits_schema` holds.
+
+    A marker goes in front of the last brace, where it is found only if that brace closes the first value.
+    """
+    could_hold_marker = text.contains('"#"') | text.contains(r"\u0023")
+    unclosed = F.substr(text.cast("binary"), F.lit(1), F.octet_length(text) - 1).cast("string")
+    marked = F.when(text.endswith("}") & ~could_hold_marker, F.concat(unclosed, F.lit(',"#":true}')))
+    return F.from_json(marked, f"{schema}, `#` boolean, malformed string", _REPORTING)
+
+
+def fits_schema(parsed: Column) -> Column:
+    """Whether :func:`parse_typed` found exactly one well-formed object, with the declared nesting."""
+    return parsed["#"] & parsed["malformed"].isNull()
+
+
 def parse_object(tagged: Column, keys: tuple[str, ...]) -> Column:
     """Struct of the tagged values of ``keys``; null unless the whole text is one well-formed object."""
     fields = ", ".join(f"`{key}`: string" for key in (*keys, "#end"))
@@ -70,7 +95,7 @@ def _parse_whole(tagged: Column, sql_type: str, end_marker: str, read_marker: Ca
     parsed = F.from_json(
         F.concat(F.lit('{"#values":['), tagged, F.lit(f",{end_marker}]}}")),
         f"`#values` array<{sql_type}>, malformed string",
-        {**_STRICT, "columnNameOfCorruptRecord": "malformed"},
+        _REPORTING,
     )
 
     def value_if_whole(result: Column) -> Column:
@@ -92,9 +117,10 @@ def members(value: Column, keys: tuple[str, ...]) -> Column:
     return F.from_json(F.when(is_object(value), value), schema, _STRICT)
 
 
-def object_keys(tagged_object: Column) -> Column:
-    """The distinct, decoded keys of a well-formed tagged object."""
-    return F.transform(F.array_distinct(F.json_object_keys(tagged_object)), _drop_tag)
+def object_keys(value: Column) -> Column:
+    """The distinct, decoded keys of a tagged value. It has none unless it is an object."""
+    keys = F.transform(F.array_distinct(F.json_object_keys(value)), _drop_tag)
+    return F.when(is_object(value), keys).otherwise(F.array())
 
 
 def is_object(value: Column) -> Column:

@@ -1,72 +1,64 @@
 """Getting the known values out of a record's JSON text. This is where a load spends most of its time.
 
-Nine records in ten are *plain*: they have only known keys, and values that are null or strings without
-escapes. One pattern proves such a record well-formed and captures its values, in a quarter of the time
-that the JSON parser takes. All other text goes to the parser. Both ways give the same result.
+One ``from_json`` with the declared schema is enough for a record whose values are ordinary strings, as
+nearly all are. The other records are read a second time, in the lossless way of
+:mod:`eventmart.functions.json_text`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from eventmart.functions import json_text
 
+RECORD_SCHEMA = "user_id string, action_type string, timestamp string, metadata struct<device string, location string>"
+
 MANDATORY_KEYS = ("user_id", "action_type", "timestamp")
 RECORD_KEYS = (*MANDATORY_KEYS, "metadata")
 METADATA_KEYS = ("device", "location")
 
-# Null, or a string that needs neither decoding nor a tag.
-_PLAIN_VALUE = r'("(?![#\[{])[^"\\\x00-\x1f]*"|null)'
-# The captures of the pattern, in the order of their opening parentheses.
-_CAPTURES = (*RECORD_KEYS, *METADATA_KEYS, "closing_brace")
-_SEPARATOR = "\x01"
-
-
-def _members(values: dict[str, str]) -> str:
-    """Pattern for an object's members in any order. Of a repeated key, the last value stays captured."""
-    member = "|".join(f'{key}": *{value}' for key, value in values.items())
-    return rf'(?:"(?:{member})(?:, *(?=")|(?=\}})))*+'
 
+def first_reading(text: Column) -> Column:
+    """The record as the declared schema sees it, which is the input of the other functions here."""
+    return json_text.parse_typed(text, RECORD_SCHEMA)
 
-# A second "metadata" would have to cancel the captures from the first, so that is left to the parser.
-_PLAIN_METADATA = rf'(\{{{_members(dict.fromkeys(METADATA_KEYS, _PLAIN_VALUE))}\}})(?!.*"metadata")'
-_PLAIN_MEMBERS = _members({**dict.fromkeys(MANDATORY_KEYS, _PLAIN_VALUE), "metadata": _PLAIN_METADATA})
-_PLAIN_OR_ANYTHING = rf"(?s)^(?:\{{{_PLAIN_MEMBERS}(\}})\r?\z|.*)"
 
+def read_fields(reading: Column, tagged: Column) -> Column:
+    """A struct of the tagged values of ``MANDATORY_KEYS`` and ``METADATA_KEYS``; null if the text is no object.
 
-def plain_tokens(text: Column) -> Column:
-    """What the pattern captures in a record's text, as input for the other two functions."""
-    captures = _SEPARATOR.join(f"${number}" for number in range(1, len(_CAPTURES) + 1))
-    return F.split(F.regexp_replace(text, _PLAIN_OR_ANYTHING, captures), _SEPARATOR)
+    ``tagged``, the tagged text of the record, is evaluated only if the first reading will not do.
+    """
+    values = F.struct(*[value.alias(key) for key, value in _values(reading).items()])
+    second_reading = json_text.using(json_text.parse_object(tagged, RECORD_KEYS), _with_metadata_opened)
+    return F.when(_is_exact(reading), values).otherwise(second_reading)
 
 
-def is_plain(tokens: Column) -> Column:
-    return _token(tokens, "closing_brace") == "}"
+def is_plain(reading: Column, text: Column) -> Column:
+    """Whether the record has no keys but the known ones that it gives a string for. Never null.
 
+    Every further key would bring two more quotes, so counting them spares parsing the record for its keys.
+    """
+    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit('"')))
+    for_values = sum(F.when(value.isNotNull(), 4).otherwise(0) for value in _values(reading).values())
+    for_metadata = F.when(F.coalesce(*[reading["metadata"][key] for key in METADATA_KEYS]).isNotNull(), 2).otherwise(0)
+    return F.when(_is_exact(reading), quotes == for_values + for_metadata).otherwise(False)
 
-def read_fields(tokens: Column, tagged: Column) -> Column:
-    """A struct of the tagged values of ``RECORD_KEYS``, and of ``METADATA_KEYS`` within ``details``.
 
-    Null unless the record is a well-formed object. ``tagged`` is evaluated only if it is not plain.
-    """
+def _values(reading: Column) -> dict[str, Column]:
+    return {key: reading[key] for key in MANDATORY_KEYS} | {key: reading["metadata"][key] for key in METADATA_KEYS}
 
-    def value(key: str) -> Column:
-        token = _token(tokens, key)
-        return F.when(token.startswith('"'), F.substr(token, F.lit(2), F.char_length(token) - 2)).alias(key)
 
-    def with_details(parsed: Column) -> Column:
-        return parsed.dropFields("`#end`").withField("details", json_text.members(parsed["metadata"], METADATA_KEYS))
+def _is_exact(reading: Column) -> Column:
+    return reduce(and_, map(json_text.needs_no_tag, _values(reading).values()), json_text.fits_schema(reading))
 
-    metadata = _token(tokens, "metadata")
-    captured = F.struct(
-        *map(value, MANDATORY_KEYS),
-        F.when(metadata != "", metadata).alias("metadata"),
-        F.struct(*map(value, METADATA_KEYS)).alias("details"),
-    )
-    parsed = json_text.using(json_text.parse_object(tagged, RECORD_KEYS), with_details)
-    return F.when(is_plain(tokens), captured).otherwise(parsed)
 
+def _with_metadata_opened(record: Column) -> Column:
+    def flat(metadata: Column) -> Column:
+        sources = dict.fromkeys(MANDATORY_KEYS, record) | dict.fromkeys(METADATA_KEYS, metadata)
+        return F.struct(*[source[key].alias(key) for key, source in sources.items()])
 
-def _token(tokens: Column, name: str) -> Column:
-    return F.get(tokens, _CAPTURES.index(name))
+    return F.when(record.isNotNull(), json_text.using(json_text.members(record["metadata"], METADATA_KEYS), flat))

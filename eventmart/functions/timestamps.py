@@ -43,13 +43,13 @@ def if_plausible(moment: Column) -> Column:
 
 def _as_iso_text(text: Column) -> Column:
     """Rewrite the accepted forms for one cast. The cast alone would also take '2024' or '10:00'."""
-    return (
-        F.when(text.rlike(_ISO), F.regexp_extract(text, _ISO, 0))
-        .when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
+    rewritten = (
+        F.when(text.rlike(_COMPACT), F.regexp_replace(text, _COMPACT, "$1-$2-$3"))
         .when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
         .when(text.rlike(_MONTH_FIRST_WITH_TIME), _from_twelve_hour_clock(text))
         .when(text.rlike(_MONTH_NAME), _from_month_name(text))
     )
+    return F.coalesce(F.regexp_substr(text, F.lit(_ISO)), rewritten)
 
 
 def _from_twelve_hour_clock(text: Column) -> Column:

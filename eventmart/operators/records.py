@@ -1,8 +1,8 @@
 """Validating and flattening raw activity records, from JSON lines or from JSON array files.
 
 Parsing adds ``fields``: the record's known values (see :mod:`eventmart.functions.record_fields`), or null
-if the record is not a JSON object. :func:`flatten` and :func:`judge` work from that column. Each row is
-handled alone, so nothing here shuffles.
+if the record is not a JSON object. :func:`flatten` and :func:`judge` work from that column. Where
+``is_plain`` is true, the record holds nothing else. Each row is handled alone, so nothing here shuffles.
 """
 
 from __future__ import annotations
@@ -93,18 +93,27 @@ def error_reason(status: Column) -> Column:
 
 
 def _with_fields(rows: DataFrame, text: str) -> DataFrame:
-    tokenized = rows.withColumn("tokens", record_fields.plain_tokens(F.col(text)))
-    marked = tokenized.withColumn("is_plain", record_fields.is_plain(F.col("tokens")))
-    return with_column_once(marked, "fields", _fields(text)).drop("tokens")
+    read = rows.withColumn("reading", _first_reading(text)).withColumn("is_plain", _is_plain(text))
+    return with_column_once(read, "fields", _fields(text)).drop("reading")
 
 
 # The expressions below are large and never change, and each part of one is a call into the JVM.
 
 
+@cache
+def _first_reading(text: str) -> Column:
+    return record_fields.first_reading(F.col(text))
+
+
+@cache
+def _is_plain(text: str) -> Column:
+    return record_fields.is_plain(F.col("reading"), F.col(text))
+
+
 @cache
 def _fields(text: str) -> Column:
     tagged = F.col(text) if text == "tagged" else json_text.tag(F.col(text))
-    return record_fields.read_fields(F.col("tokens"), tagged)
+    return record_fields.read_fields(F.col("reading"), tagged)
 
 
 @cache
@@ -118,8 +127,8 @@ def _flat_columns() -> dict[str, Column]:
         "user_id": "fields.user_id",
         "action_type": "fields.action_type",
         "timestamp_text": "fields.timestamp",
-        "device": "fields.details.device",
-        "location": "fields.details.location",
+        "device": "fields.device",
+        "location": "fields.location",
     }
     return {name: json_text.text_of(F.col(path)) for name, path in sources.items()}
 

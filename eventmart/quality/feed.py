@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, json_text
-from eventmart.functions.record_fields import METADATA_KEYS, RECORD_KEYS
+from eventmart.functions.record_fields import MANDATORY_KEYS, METADATA_KEYS, RECORD_KEYS
 from eventmart.operators import records
 from eventmart.operators.skew import lookup, with_position
 from eventmart.sources.scratch import materialize
@@ -26,12 +26,11 @@ def counters_by_file(lines: DataFrame) -> DataFrame:
 def unknown_keys(lines: DataFrame) -> DataFrame:
     """The keys of records and of their metadata that the schema ignores, and when they were seen."""
 
-    def unknown(scope: str, keys: Column, known: tuple[str, ...]) -> Column:
-        names = F.array_except(keys, F.lit(list(known)))
+    def unknown(scope: str, known: tuple[str, ...]) -> Column:
+        names = F.array_except(f"{scope}_keys", F.lit(list(known)))
         return F.transform(names, lambda name: F.struct(F.lit(scope).alias("scope"), name.alias("key_name")))
 
-    in_record = unknown("record", _record_keys(), RECORD_KEYS)
-    found = F.concat(in_record, unknown("metadata", _metadata_keys(), METADATA_KEYS))
+    found = F.concat(unknown("record", RECORD_KEYS), unknown("metadata", METADATA_KEYS))
     sightings = _objects(lines).where(~F.col("is_plain")).select("arrived_at", F.inline(found))
     return sightings.groupBy("scope", "key_name").agg(
         F.count("*").alias("records"),
@@ -43,12 +42,16 @@ def unknown_keys(lines: DataFrame) -> DataFrame:
 def field_types(lines: DataFrame) -> DataFrame:
     """Per arrival date and known field: the JSON types it came in, with their share of that day's records."""
 
-    def typed(value: Column, key: str, keys: Column) -> Column:
-        return F.when(value.isNull() & ~F.array_contains(keys, key), "absent").otherwise(json_text.json_type(value))
+    def typed(value: Column, key: str, keys: str) -> Column:
+        is_present = value.isNotNull() | F.array_contains(keys, key)
+        return F.when(is_present, json_text.json_type(value)).otherwise("absent")
 
-    fields, record_keys, metadata_keys = F.col("fields"), _record_keys(), _metadata_keys()
-    types = [typed(fields[key], key, record_keys).alias(key) for key in RECORD_KEYS]
-    types += [typed(fields["details"][key], key, metadata_keys).alias(f"metadata.{key}") for key in METADATA_KEYS]
+    fields = F.col("fields")
+    types = [
+        *[typed(fields[key], key, "record_keys").alias(key) for key in MANDATORY_KEYS],
+        typed(F.col("metadata"), "metadata", "record_keys").alias("metadata"),
+        *[typed(fields[key], key, "metadata_keys").alias(f"metadata.{key}") for key in METADATA_KEYS],
+    ]
     # Records come in few combinations of types, so those are counted before they are taken apart by field.
     combinations = _objects(lines).groupBy(clock.day_of("arrived_at").alias("arrival_date"), *types).count()
     counted = (
@@ -87,13 +90,19 @@ def rejects_by_problem(error_records: DataFrame) -> DataFrame:
 
 
 def _objects(lines: DataFrame) -> DataFrame:
-    return records.parse_lines(lines).where(F.col("fields").isNotNull())
-
-
-def _record_keys() -> Column:
-    return json_text.object_keys(json_text.tag(F.col("payload")))
-
-
-def _metadata_keys() -> Column:
-    metadata = F.col("fields.metadata")
-    return F.when(json_text.is_object(metadata), json_text.object_keys(metadata)).otherwise(F.array())
+    """The lines that are objects, with their tagged ``metadata``, ``record_keys`` and ``metadata_keys``.
+
+    A plain record is not parsed again: its lists of keys stay empty, and so does its metadata object.
+    """
+    objects = records.parse_lines(lines).where(F.col("fields").isNotNull())
+    unpadded = F.btrim("payload", F.lit(" \t\r\n"))
+    tagged = objects.withColumn("tagged", F.when(~F.col("is_plain"), json_text.tag(unpadded)))
+    opened = tagged.withColumn("metadata", json_text.members(F.col("tagged"), ("metadata",))["metadata"])
+    has_details = F.coalesce(*[F.col("fields")[key] for key in METADATA_KEYS]).isNotNull()
+    return opened.withColumns(
+        {
+            "record_keys": json_text.object_keys(F.col("tagged")),
+            "metadata_keys": json_text.object_keys(F.col("metadata")),
+            "metadata": F.coalesce("metadata", F.when(has_details, "{}")),
+        }
+    )

@@ -71,7 +71,9 @@ def _stated_time(stated) -> datetime | None:
 
 
 def _is_blank(value) -> bool:
-    return value == "NaN" or Decimal(value) == 0 if isinstance(value, Number) else not value
+    if isinstance(value, Number):
+        return value == "NaN" or Decimal(value.lower().partition("e")[0]) == 0
+    return not value
 
 
 def _text(value) -> str | None:

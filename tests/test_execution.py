@@ -24,7 +24,8 @@ def test_records_are_judged_without_python_or_a_shuffle_and_parsed_once(spark, s
     plan = physical_plan(records.valid_events(read_table(spark, sample_dir, RAW_LOGS)))
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter"}
     assert "ReadSchema: struct<record_id:bigint,payload:string>" in plan
-    assert plan.count("columnNameOfCorruptRecord") == 1
+    first_readings, second_readings = plan.count(',"#":true}'), plan.count('{"#values":[')
+    assert (first_readings, second_readings) == (1, 1)
 
 
 def test_array_files_are_opened_only_after_the_last_shuffle(spark, landing):

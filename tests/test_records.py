@@ -38,6 +38,7 @@ STATUSES = {
     "not_object": [
         *["", "null", "17", "timed out", f"[{line()}]", '"{}"', "{'user_id': 'ann'}"],
         *[line()[:-1], line() + "x", line() + line(), f"{line()},{line()}", line()[:-1] + ",}", line() + "]}"],
+        *[f'{{"{key}":true}}}}' for key in ("#", r"\u0023", "#end")],
         *[with_json("user_id", v) for v in ("012", "+1", "1.", "tru", '"tab\there"', r'"\x"')],
     ],
 }
@@ -47,6 +48,8 @@ USER_IDS = {
     "1.0": "1.0",
     "1.50e+3": "1.50e+3",
     "123456789012345678901234567890": "123456789012345678901234567890",
+    "-1e999": "-1e999",
+    "1E-7": "1E-7",
     "true": "true",
     '" Ann "': " Ann ",
     r'"e\u0301\n\"\\"': 'e\u0301\n"\\',
