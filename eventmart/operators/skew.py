@@ -13,7 +13,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventmart.session import shuffle_partitions
+from eventmart.session import shuffle_partitions, task_count
 from eventmart.sources.scratch import materialize
 
 # A key with fewer rows than this setting is no burden for one task, whatever its share.
@@ -24,6 +24,8 @@ _PROBE_HITS = 100
 # Any key beyond the largest thousand holds less than a thousandth of the rows.
 _MAX_CROWDS = 1000
 _SLICES_PER_TASK = 4
+# Beyond this much input per core, Spark splits a scan finely enough by itself.
+_SPREAD_BYTES_PER_TASK = (64 << 10, 2 << 20)
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -39,9 +41,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def spread(rows: DataFrame) -> DataFrame:
     """Give all cores a share of a scan that is too small to split, ahead of costly per-row work."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    smallest_split = 4 << 20
-    return rows.repartition(cores) if estimated_bytes(rows) < cores * smallest_split // 2 else rows
+    size, spark = estimated_bytes(rows), rows.sparkSession
+    if size >= spark.sparkContext.defaultParallelism * max(_SPREAD_BYTES_PER_TASK):
+        return rows
+    tasks = task_count(spark, size, *_SPREAD_BYTES_PER_TASK)
+    return rows.repartition(tasks) if tasks > 1 else rows
 
 
 def narrow_to(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import contextvars
+import math
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ DEFAULT_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Staged rows and rejects are written side by side, rather than sorted apart first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     # A load is many short queries. These save work on each, and let them share their generated code.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
@@ -36,6 +39,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def task_count(spark: SparkSession, work: int, least_per_task: int, most_per_task: int) -> int:
+    """How many tasks to divide some work into: the same number for every core, unless there is too little."""
+    cores = spark.sparkContext.defaultParallelism
+    in_full_waves = cores * math.ceil(work / (cores * most_per_task))
+    return max(1, min(in_full_waves, math.ceil(work / least_per_task)))
+
+
 @contextmanager
 def settings_applied(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
     """Change settings of the session for the length of a block."""

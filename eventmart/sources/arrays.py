@@ -14,7 +14,6 @@ A small file is a single piece and skips all this. Only byte ranges are shuffled
 
 from __future__ import annotations
 
-import math
 import sys
 from collections.abc import Callable
 
@@ -28,18 +27,17 @@ from pyspark.sql.types import StructType
 
 from eventmart.functions import json_text
 from eventmart.operators.frames import with_column_once
+from eventmart.session import task_count
 from eventmart.sources import landing
 from eventmart.sources.landing import Deliveries
 
-# Files up to the size in this setting are never cut.
-MIN_CHUNK_BYTES_SETTING = "spark.eventmart.arrays.minChunkBytes"
-_MIN_CHUNK_BYTES = 1 << 20
-_MAX_CHUNK_BYTES = 16 << 20
-_CHUNKS_PER_CORE = 4
+# A piece is copied some twenty times on its way through a task, so this setting has to stay small.
+CHUNK_BYTES_SETTING = "spark.eventmart.arrays.chunkBytes"
+_CHUNK_BYTES = 2 << 20
 # This much text without a top-level comma is no array of records, and would not fit a Spark value.
 _MAX_PIECE_BYTES = 512 << 20
-_BYTES_PER_TASK = 256 << 20
-_OPEN_COST_BYTES = 128 << 10
+_BYTES_PER_TASK = (256 << 10, 256 << 20)
+_OPEN_COST_BYTES = 64 << 10
 
 _OUTLINE = "quotes bigint, cases array<struct<depth_change: bigint, comma_depth: bigint, comma_at: bigint>>"
 
@@ -53,7 +51,7 @@ def read_elements(deliveries: Deliveries) -> DataFrame:
     A file without elements keeps one row with a null ``element_no``. ``file_status`` is 'array', 'blank'
     (other JSON that says nothing, such as ``{}``) or 'bad_file', whose text is ``bad_body`` if it is uncut.
     """
-    chunk_bytes = _chunk_bytes(deliveries)
+    chunk_bytes = int(deliveries.rows.sparkSession.conf.get(CHUNK_BYTES_SETTING, str(_CHUNK_BYTES)))
     listed = deliveries.rows.select("source_file", "file_bytes")
     is_large = F.col("file_bytes") > chunk_bytes
     pieces = listed.where(~is_large).selectExpr("*", "0L AS start", "file_bytes AS stop", "0L AS first_element")
@@ -75,13 +73,6 @@ def read_elements(deliveries: Deliveries) -> DataFrame:
     )
 
 
-def _chunk_bytes(deliveries: Deliveries) -> int:
-    spark = deliveries.rows.sparkSession
-    even_share = deliveries.total_bytes // (spark.sparkContext.defaultParallelism * _CHUNKS_PER_CORE)
-    smallest = int(spark.conf.get(MIN_CHUNK_BYTES_SETTING, str(_MIN_CHUNK_BYTES)))
-    return max(smallest, min(even_share, _MAX_CHUNK_BYTES))
-
-
 def _cut_at_commas(deliveries: Deliveries, large_files: DataFrame, chunk_bytes: int) -> DataFrame:
     """Byte ranges from ``start`` to ``stop``, which cover each file but for the commas between them."""
     starts = F.sequence(F.lit(0).cast("bigint"), F.col("file_bytes") - 1, F.lit(chunk_bytes).cast("bigint"))
@@ -136,7 +127,7 @@ def _sum_before(column: str) -> Column:
 def _map_ranges(deliveries: Deliveries, ranges: DataFrame, read: Callable[..., dict], added: str) -> DataFrame:
     """Deal byte ranges out to tasks, which call ``read(file, start, stop)`` for the ``added`` columns."""
     work_bytes = deliveries.total_bytes + deliveries.count * _OPEN_COST_BYTES
-    tasks = max(ranges.sparkSession.sparkContext.defaultParallelism, math.ceil(work_bytes / _BYTES_PER_TASK))
+    tasks = task_count(ranges.sparkSession, work_bytes, *_BYTES_PER_TASK)
     schema = StructType([*ranges.schema, *StructType.fromDDL(added)])
     arrow_schema, open_file = to_arrow_schema(schema), landing.opener(deliveries)
 
@@ -146,7 +137,7 @@ def _map_ranges(deliveries: Deliveries, ranges: DataFrame, read: Callable[..., d
             with open_file(row) as file:
                 done.append({**row, **read(file, row["start"], row["stop"])})
             held_bytes += (row["stop"] or 0) - row["start"]
-            if held_bytes >= _MAX_CHUNK_BYTES:
+            if held_bytes >= _CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(done, arrow_schema)
                 done, held_bytes = [], 0
         if done:

@@ -31,7 +31,6 @@ class Deliveries:
     count: int
     total_bytes: int
     largest_bytes: int
-    oldest_ms: int | None
 
     @classmethod
     def of(cls, folder: str, rows: DataFrame) -> Deliveries:
@@ -41,7 +40,6 @@ class Deliveries:
             "deliveries",
             total_bytes=F.coalesce(F.sum("file_bytes"), F.lit(0)),
             largest_bytes=F.coalesce(F.max("file_bytes"), F.lit(0)),
-            oldest_ms=F.min("modified_ms"),
         )
         return cls(folder, written, totals.pop("rows"), **totals)
 

@@ -2,10 +2,8 @@
 
 from __future__ import annotations
 
-import io
 import json
 from collections import Counter
-from contextlib import redirect_stdout
 from dataclasses import dataclass
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -19,7 +17,7 @@ from eventmart import model
 from eventmart.model import Table
 from eventmart.operators.frames import from_rows
 from eventmart.operators.skew import MIN_CROWD_ROWS_SETTING
-from eventmart.sources.arrays import MIN_CHUNK_BYTES_SETTING
+from eventmart.sources.arrays import CHUNK_BYTES_SETTING
 from eventmart.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
@@ -39,7 +37,7 @@ INPUT_TABLES = (
 START = datetime(2024, 3, 10)
 
 # Small data then takes the plans meant for huge data: no broadcasts, frequent keys split, files cut up.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWD_ROWS_SETTING: "5", MIN_CHUNK_BYTES_SETTING: "1"}
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", MIN_CROWD_ROWS_SETTING: "5", CHUNK_BYTES_SETTING: "200"}
 
 _ARROW_TYPES = {"bigint": "int64", "string": "string", "boolean": "bool", "timestamp_ntz": "timestamp[us]"}
 
@@ -115,9 +113,8 @@ def values(rows: DataFrame, column: str) -> list:
 
 
 def physical_plan(rows: DataFrame) -> str:
-    with redirect_stdout(io.StringIO()) as printed:
-        rows.explain("formatted")
-    return printed.getvalue()
+    """What ``explain("formatted")`` prints. Capturing the print would mix up the plans of several threads."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def write_export(folder: Path, **rows_by_table: list[tuple]) -> str:

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from eventmart.operators import records
+from eventmart.session import settings_applied
 from eventmart.sources import arrays
 from eventmart.sources.landing import list_deliveries
 from tests import record_rules
@@ -37,8 +38,7 @@ def read_files(spark, landing) -> dict[str, list | str]:
 
 
 @pytest.mark.parametrize("chunk_bytes", [1, 7, 100, 1_000_000])
-def test_files_are_read_as_python_reads_them_wherever_they_are_cut(spark, landing, monkeypatch, chunk_bytes):
-    monkeypatch.setattr(arrays, "_chunk_bytes", lambda deliveries: chunk_bytes)
+def test_files_are_read_as_python_reads_them_wherever_they_are_cut(spark, landing, chunk_bytes):
     rng = random.Random(chunk_bytes)
     bodies = [
         json.dumps(rng.choices(TRICKY_ELEMENTS, k=rng.randint(1, 6)), indent=rng.choice([None, 1]), ensure_ascii=False)
@@ -50,7 +50,8 @@ def test_files_are_read_as_python_reads_them_wherever_they_are_cut(spark, landin
     for number, body in enumerate(bodies):
         parsed = record_rules.parse(body)
         expected[landing.deliver(f"{number}.json", body).name] = parsed if isinstance(parsed, list) else "bad_file"
-    assert read_files(spark, landing) == expected
+    with settings_applied(spark, {arrays.CHUNK_BYTES_SETTING: str(chunk_bytes)}):
+        assert read_files(spark, landing) == expected
 
 
 def test_files_without_an_array_are_blank_or_bad(spark, landing):
@@ -69,7 +70,7 @@ def test_one_large_file_is_shared_evenly_among_the_tasks(spark, landing, as_if_h
     in_place = F.col("tagged").contains(F.format_string('"user %d"', "element_no"))
     shares = [row[1] for row in elements.groupBy(F.spark_partition_id()).agg(F.count_if(in_place)).collect()]
     assert sum(shares) == 20_000
-    assert max(shares) < 1.5 * 20_000 / spark.sparkContext.defaultParallelism
+    assert max(shares) < 1.5 * 20_000 / min(spark.sparkContext.defaultParallelism, 8)
 
 
 def test_a_file_that_changes_after_it_was_listed_fails_the_read(spark, landing):

@@ -10,6 +10,7 @@ from eventmart.catalog import QUERIES
 from eventmart.model import FACTS, RAW_LOGS, STAGING
 from eventmart.operators import records
 from eventmart.plans import backfill, marts, staging
+from eventmart.session import task_count
 from eventmart.sources import arrays
 from eventmart.sources.datasets import read_table
 from eventmart.sources.landing import list_deliveries
@@ -34,6 +35,12 @@ def test_array_files_are_opened_only_after_the_last_shuffle(spark, landing):
     assert found.count("Exchange") == 1 and found.index("Exchange") < found.index("MapInArrow")
 
 
+def test_work_is_divided_into_full_waves_of_tasks_that_are_worth_starting(spark):
+    cores = spark.sparkContext.defaultParallelism
+    counts = [task_count(spark, work, 10, 100) for work in (0, 10, 100 * cores, 100 * cores + 1)]
+    assert counts == [1, 1, cores, 2 * cores]
+
+
 def test_a_mart_load_reads_only_the_backlog_and_pushes_its_filter_down(warehouse):
     store(warehouse, stg_logs=[staged("ann")])
     marts.load_marts(warehouse)
