@@ -113,7 +113,7 @@ def _add_streams(add: Callable[..., ArgumentParser]) -> None:
 
 def _add_upkeep(add: Callable[..., ArgumentParser]) -> None:
     export = add("export-rejects", commands.export_rejects, "warehouse", "folder")
-    export.add_argument("--after-version", type=int, default=0, help="leave out what was rejected up to this commit")
+    export.add_argument("--since", type=datetime.fromisoformat, help="leave out what was rejected before this UTC time")
     add("replay-rejects", commands.replay_rejects, "warehouse", "folder")
     add("remove-duplicates", commands.remove_duplicates, "warehouse")
     add("compact", commands.compact, "warehouse")

@@ -65,6 +65,7 @@ def backfill_star(spark: SparkSession, options: Namespace) -> dict | list:
 
 def adopt_tables(spark: SparkSession, options: Namespace) -> None:
     """Start a warehouse from Parquet exports of an existing staging table and star."""
+    datasets.check_export(spark, options.data, STAGING, *STAR)
     datasets.adopt(_warehouse(spark, options), options.data, STAGING, *STAR)
 
 
@@ -96,7 +97,7 @@ def show_history(spark: SparkSession, options: Namespace) -> DataFrame:
 
 def export_rejects(spark: SparkSession, options: Namespace) -> dict:
     """Write the quarantined records to JSON files for review."""
-    exported = rejects.export_rejects(_warehouse(spark, options), options.folder, options.after_version)
+    exported = rejects.export_rejects(_warehouse(spark, options), options.folder, options.since)
     return {"exported_rows": exported.count()}
 
 

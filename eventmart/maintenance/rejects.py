@@ -6,6 +6,8 @@ the error store, and a replay stages those that are valid now.
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -22,9 +24,12 @@ from eventmart.sources.warehouse import Warehouse
 _SUBMITTED_CURSOR = "submitted_corrections"
 
 
-def export_rejects(warehouse: Warehouse, folder: str, after_version: int = 0) -> DataFrame:
-    """Write the records quarantined after a commit to a new folder as JSON, unless there are none."""
-    return write_json_if_any(warehouse.snapshot().read_added(QUARANTINE, warehouse.snapshot(after_version)), folder)
+def export_rejects(warehouse: Warehouse, folder: str, since: datetime | None = None) -> DataFrame:
+    """Write the records quarantined ever, or ``since`` a UTC time, to a new folder as JSON, if there are any."""
+    rejected = warehouse.read(QUARANTINE)
+    if since:
+        rejected = rejected.where(F.col("load_ts") >= clock.wall_clock(since))
+    return write_json_if_any(rejected, folder)
 
 
 def submit_corrections(warehouse: Warehouse, folder: str) -> int:

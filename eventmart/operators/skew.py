@@ -21,8 +21,6 @@ MIN_CROWD_ROWS_SETTING = "spark.eventmart.skew.minRows"
 _MIN_CROWD_ROWS = 10_000
 # How many rows of the smallest possible crowd the probe should see.
 _PROBE_HITS = 100
-# Any key beyond the largest thousand holds less than a thousandth of the rows.
-_MAX_CROWDS = 1000
 _SLICES_PER_TASK = 4
 # Beyond this much input per core, Spark splits a scan finely enough by itself.
 _SPREAD_BYTES_PER_TASK = (64 << 10, 2 << 20)
@@ -65,8 +63,9 @@ class Crowds:
 
 
 def find_crowds(rows: DataFrame, keys: list[str]) -> Crowds | None:
-    """Probe a sample of the key columns for crowded keys."""
+    """Probe a sample of the key columns for crowded keys. There cannot be more of them than there are tasks."""
     spark = rows.sparkSession
+    tasks = shuffle_partitions(spark)
     min_rows = int(spark.conf.get(MIN_CROWD_ROWS_SETTING, str(_MIN_CROWD_ROWS)))
     fraction = min(1.0, _PROBE_HITS / min_rows)
     key_hash = F.xxhash64(*keys)
@@ -78,10 +77,11 @@ def find_crowds(rows: DataFrame, keys: list[str]) -> Crowds | None:
         .count()
         .where(F.col("count") >= min_rows * fraction)
         .orderBy(F.desc("count"), F.asc_nulls_first("key_hash"))
-        .limit(_MAX_CROWDS + 1)
+        .limit(tasks + 1)
     )
     hits = dict(largest.collect())
-    task_share = max(hits.pop(None, 0) / shuffle_partitions(spark), min_rows * fraction)
+    sampled_rows = hits.pop(None, 0)
+    task_share = max(sampled_rows / tasks, min_rows * fraction)
     crowded = {value: count for value, count in hits.items() if count > task_share}
     if not crowded:
         return None

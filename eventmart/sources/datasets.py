@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.model import SURROGATE_KEYS, Table
+from eventmart.model import ORIGIN, SURROGATE_KEYS, Table
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.warehouse import Folder, Snapshot, Warehouse
 
@@ -28,6 +28,15 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return open_snapshot(spark, data_dir, table).read(table)
 
 
+def check_export(spark: SparkSession, data_dir: str, *tables: Table) -> None:
+    """Raise unless an export has the tables with their columns. A missing column would read as null."""
+    for table in tables:
+        found = spark.read.parquet(f"{data_dir}/{table.name}.parquet").columns
+        missing = [column for column in table.columns if column not in found and column not in ORIGIN]
+        if missing:
+            raise ValueError(f"The export of {table.name} lacks the columns {', '.join(missing)}")
+
+
 def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
     """Start an empty warehouse from existing tables. Their files are used where they lie, not copied."""
     load = warehouse.begin_first("adopt")

@@ -164,10 +164,10 @@ class Load(Snapshot):
         self.folders[table.name] = written.folders
         return written
 
-    def replace_partitions(self, table: Table, rows: DataFrame, also: Iterable[object] = ()) -> Written:
-        """Replace the partitions that ``rows`` fall into. Those in ``also`` go even if no row does."""
+    def replace_partitions(self, table: Table, rows: DataFrame) -> Written:
+        """Replace the partitions that ``rows`` fall into. All others stay as they are."""
         written = self.warehouse.write(table, rows)
-        replaced = {folder.partition for folder in written.folders} | set(map(str, also))
+        replaced = {folder.partition for folder in written.folders}
         self.detach(table, [f for f in self.folders_of(table) if f.partition in replaced])
         self.attach(table, written.folders)
         return written

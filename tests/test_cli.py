@@ -83,6 +83,6 @@ def test_as_a_program_it_reports_by_exit_status_and_logs(landing, tmp_path):
     landing.deliver("a.json", [record()])
     extracted = start("extract", "--landing", landing.path, "--processed", landing.processed)
     assert (extracted.returncode, json.loads(extracted.stdout)["staged_rows"]) == (0, 1)
-    assert start("adopt", "--data", tmp_path).returncode == 1
+    assert start("adopt", "--data", write_export(tmp_path / "export")).returncode == 1
     assert "Extract committed" in (tmp_path / "logs/debug.log").read_text()
     assert "holds data already" in (tmp_path / "logs/error.log").read_text()

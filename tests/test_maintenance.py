@@ -3,6 +3,7 @@
 import json
 from datetime import date
 
+from eventmart.functions import clock
 from eventmart.maintenance import compaction, facts, rejects, summaries, users
 from eventmart.model import (
     DIM_USERS,
@@ -79,7 +80,7 @@ def test_a_reject_can_be_exported_corrected_and_staged(warehouse, landing, tmp_p
     assert rejects.export_rejects(warehouse, str(review)).isEmpty() and not review.exists()
     landing.deliver("a.json", [record(user_id=None)])
     extract.run_extract(warehouse, *landing.folders)
-    assert rejects.export_rejects(warehouse, str(review), after_version=1).isEmpty()
+    assert rejects.export_rejects(warehouse, str(review), since=clock.now()).isEmpty()
     rejects.export_rejects(warehouse, str(review))
 
     [entry] = [json.loads(text) for file in review.glob("*.json") for text in file.read_text().splitlines()]
