@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections.abc import Iterable
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -48,6 +49,11 @@ def uniform(value: Column | str, seed: int) -> Column:
     return (F.shiftrightunsigned(F.xxhash64(value, F.lit(seed)), 12) + 0.5) / float(1 << 52)
 
 
+def numbers(values: Iterable[float]) -> Column:
+    """A constant array of doubles, such as a model's weights, made with one call to the JVM."""
+    return F.expr(f"array({', '.join(f'{float(value)!r}D' for value in values)})")
+
+
 def part_count(spark: SparkSession, work: float, most_per_part: float) -> int:
     """Into how many parts to hash some work, so that a part fits in memory and all tasks have one."""
     needed = work / most_per_part

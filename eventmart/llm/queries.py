@@ -6,12 +6,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.llm.corpus import read_table
+from eventmart.llm.decontamination import find_contamination
+from eventmart.llm.html_text import extract_text
 from eventmart.llm.language import identify_languages, train_language_model
 from eventmart.llm.line_dedup import remove_repeated_lines
 from eventmart.llm.mixing import mix_sources
+from eventmart.llm.near_dedup import near_duplicate_classes
+from eventmart.llm.pii import find_personal_data
+from eventmart.llm.pii_labelers import BASE_KINDS, KINDS
 from eventmart.llm.search import quantize, top_inner_products
+from eventmart.llm.substring_dedup import remove_repeated_substrings
+from eventmart.llm.toxicity import score_toxicity
 
 SOURCE_WEIGHTS = (5, 2, 1)
+TOXIC_FROM = 0.3
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +42,52 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors, vectors.where(F.col("vec_id") % 50 == 0), k=5)
 
 
+def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in a 13-word window of a benchmark item, and of which items."""
+    found = find_contamination(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+    n_items, digest = F.size("item_ids").cast("bigint"), F.sha2(F.array_join("item_ids", ","), 256)
+    return found.select(
+        "doc_id", "n_words", "n_hit", n_items.alias("n_items"), digest.alias("items_sha256"), "contaminated"
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document. The labels of a quarter of the documents are ``held_out`` of the training."""
+    held_out = _in_fold(2, of=4)
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores, _ = score_toxicity(read_table(spark, data_dir, "documents"), labels)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, counts and a digest of the base matches of personal data, and the list of all ``spans``."""
+    found, _ = find_personal_data(read_table(spark, data_dir, "documents"))
+    base = F.filter("spans", lambda span: span["base"])
+
+    def count(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint").alias(f"n_{kind}")
+
+    digest = F.sha2(_listed(base), 256).alias("base_sha256")
+    return found.select("doc_id", *map(count, BASE_KINDS), digest, _listed(F.col("spans")).alias("spans"))
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The title and all visible text of each web page, laid out in lines."""
+    return extract_text(read_table(spark, data_dir, "pages"))
+
+
+def repeated_substrings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many of each document's words lie in 13 words that an earlier document has, and a digest of the rest."""
+    cleaned = remove_repeated_substrings(read_table(spark, data_dir, "documents"), min_words=13)
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of each document under a Jaccard similarity of at least 0.8 between sets of four-word shingles."""
+    return near_duplicate_classes(read_table(spark, data_dir, "documents"), shingle_words=4, percent=80)
+
+
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's text without the runs of three or more lines that occur earlier in the corpus."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_run=3)
@@ -43,3 +97,13 @@ def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _in_fold(fold: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == fold
+
+
+def _listed(spans: Column) -> Column:
+    """Spans as ``kind:start:end``, ordered by kind and then by start, and joined by commas."""
+
+    def sortable(span: Column) -> Column:
+        kind_no = F.array_position(F.lit(list(KINDS)), span["kind"])
+        return F.struct(kind_no, span["start"], F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("text"))
+
+    return F.array_join(F.sort_array(F.transform(spans, sortable))["text"], ",")
