@@ -12,6 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 
 _PSEUDO_COUNT = 0.5
+_UNKNOWN_WEIGHT = 0.25
 
 
 @dataclass(frozen=True)
@@ -27,10 +28,14 @@ class LabelModel:
         """Fit to rows of votes that occur ``counts`` times. Where ``labels`` is NaN, start from the ``guess``.
 
         The first half of the iterations treats voters as independent, so that their agreement is put down to the
-        label before the rest of it is put down to correlation.
+        label before the rest of it is put down to correlation. Where rows of both labels are given, the others are
+        weighted down (Nigam et al., 2000), or their sheer number could bend the label into any other grouping.
         """
+        unknown = np.isnan(labels)
+        if (labels == 0).any() and (labels == 1).any() and unknown.any():
+            counts = counts * np.where(unknown, min(1, _UNKNOWN_WEIGHT * counts[~unknown].sum() / counts[unknown].sum()), 1)
         for iteration in range(iterations):
-            positive = np.where(np.isnan(labels), guess, labels)
+            positive = np.where(unknown, guess, labels)
             weights = np.stack([1 - positive, positive]) * counts
             prior = (weights[1].sum() + _PSEUDO_COUNT) / (counts.sum() + 2 * _PSEUDO_COUNT)
             joint = _pair_probabilities(votes, weights)

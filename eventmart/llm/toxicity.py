@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmart.llm.arrays import as_lists, from_lists, owners
 from eventmart.llm.corpus import numbers, store_measured, texts_of, uniform
 from eventmart.llm.label_model import LabelModel, sigmoid
-from eventmart.llm.toxicity_voters import Voters, induce_voters
+from eventmart.llm.toxicity_voters import POOLED_VOTERS, Voters, induce_voters
 from eventmart.llm.words import text_batches
 from eventmart.operators.skew import spread
 
@@ -67,7 +67,8 @@ def score_toxicity(
     # Bounded by the number of possible patterns, whatever the size of the corpus.
     patterns = features.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
     votes, given = _votes_and_labels(patterns, voters)
-    label_model = LabelModel.fit(votes, patterns["count"].to_numpy(), given, guess=votes[:, -2:].mean(axis=1))
+    guess = votes[:, -len(POOLED_VOTERS) :].mean(axis=1)
+    label_model = LabelModel.fit(votes, patterns["count"].to_numpy(), given, guess)
 
     sampled = features.where(uniform("doc_id", 2) * corpus["rows"] < classifier_documents)
     sample = sampled.distinct().toArrow().sort_by([("doc_id", "ascending"), ("votes", "ascending")])

@@ -1,6 +1,6 @@
 """Lexicon and pattern voters for toxic text: hand-written ones, and lexicons induced from labelled examples.
 
-A lexicon is a list of *cues*. A cue is a lower-case word, or a stem and ``*`` for all words that start with it.
+A lexicon is a list of *cues*. A cue is a lower-case word, or a stem and ``*`` for all longer words that start with it.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from eventmart.llm.arrays import as_lists, bounds_of, expand, from_lists, owners
 from eventmart.llm.words import NON_ALPHANUMERIC, Words, text_batches
 
-# Everyday abuse by type and language. Slurs and local usage are left to the induced lexicons.
+# Everyday abuse by type and language; these stems count as words too. Local usage is left to the induced lexicons.
 LEXICONS = {
     "stupidity": "brainless cretin* dimwit* dumb dumbass* halfwit* idiot* imbecile* moron* nitwit* stupid*",
     "name_calling": "bastard* clown clowns coward* creep freak jerk jerks liar liars loser losers lowlife* scum*",
@@ -37,22 +37,24 @@ PATTERNS = {
     "shouting": r"(?:\b[A-Z]{3,}[ !,]+){4}",
     "exclamations": r"[!?]{3}",
 }
+# The least number of hits, and their least share of the words.
+POOLED_VOTERS = {"any_abuse": (1, 0.0), "repeated_abuse": (2, 0.0), "dense_abuse": (1, 0.004)}
 
-_STEM_LENGTHS = range(3, 11)
+_STEM_LENGTHS = range(3, 13)
 _INDUCED_LEXICONS = 8
 # One document counts as at most this many sightings of a cue.
 _MOST_SIGHTINGS = 4
 # The log likelihood ratio that admits a cue to a lexicon, and how much a document counts once a cue explains it.
-_MIN_EVIDENCE, _EXPLAINED_WEIGHT = 7.0, 0.6
+_MIN_EVIDENCE, _EXPLAINED_WEIGHT = 7.0, 0.8
 # A cue that marks toxic text is taken to fall into clean text this much less often than by chance.
-_CLEAN_RATIO = 0.02
+_CLEAN_RATIO = 0.05
 
 
 @dataclass(frozen=True)
 class Voters:
     """``membership`` says which of the ``cues`` each lexicon has. Further cues serve the classifier only.
 
-    Each lexicon and each pattern is a voter. The last two voters fire on one and on two hits of any lexicon.
+    Each lexicon and each pattern is a voter. The ``POOLED_VOTERS`` come last, and count the hits of all lexicons.
     """
 
     cues: list[str]
@@ -61,7 +63,7 @@ class Voters:
 
     @classmethod
     def of(cls, induced: list[str], further_cues: list[str]) -> Voters:
-        lexicons = {name: cues.split() for name, cues in LEXICONS.items()}
+        lexicons = {name: sorted({*cues.split(), *cues.replace("*", "").split()}) for name, cues in LEXICONS.items()}
         for number in range(min(len(induced), _INDUCED_LEXICONS)):
             lexicons[f"induced_{number}"] = induced[number::_INDUCED_LEXICONS]
         cues = sorted({*further_cues, *(cue for lexicon in lexicons.values() for cue in lexicon)})
@@ -69,7 +71,7 @@ class Voters:
 
     @property
     def names(self) -> list[str]:
-        return [*self.lexicons, *PATTERNS, "any_abuse", "repeated_abuse"]
+        return [*self.lexicons, *PATTERNS, *POOLED_VOTERS]
 
     def apply(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """A row of votes per text, and the pairs of text number and cue number for all cues that occur."""
@@ -78,7 +80,9 @@ class Voters:
         listed = np.array([np.bincount(cue_word, has[cue], len(spellings)) > 0 for has in self.membership])
         hits = [np.bincount(text, has[word] * occurrences, len(texts)) for has in (*listed, listed.any(axis=0))]
         matched = [np.asarray(pc.match_substring_regex(texts, rule).fill_null(False)) for rule in PATTERNS.values()]
-        votes = np.column_stack([*(count > 0 for count in hits[:-1]), *matched, hits[-1] > 0, hits[-1] > 1])
+        lengths = np.bincount(text, occurrences, len(texts))
+        pooled = [hits[-1] >= np.maximum(least, share * lengths) for least, share in POOLED_VOTERS.values()]
+        votes = np.column_stack([*(count > 0 for count in hits[:-1]), *matched, *pooled])
         return votes, *_sightings(text, word, cue_word, cue)[:2]
 
 
@@ -117,7 +121,8 @@ def _telling_cues(examples: DataFrame, toxic_share: float, max_cues: int) -> lis
     counts = counts.agg(*(F.sum(name).alias(name) for name in ("documents", "toxic", "clean")))
     evidence = _evidence(F.col("toxic"), F.col("clean"), toxic_share)
     telling = counts.where((F.col("documents") > 1) & (evidence >= _MIN_EVIDENCE / 2))
-    return [row.cue for row in telling.orderBy(evidence.desc(), "cue").take(max_cues)]
+    narrowest_first = F.col("cue").endswith("*"), F.length("cue").desc(), "cue"
+    return [row.cue for row in telling.orderBy(evidence.desc(), *narrowest_first).take(max_cues)]
 
 
 def _evidence(toxic, clean, toxic_share: float):
@@ -126,7 +131,7 @@ def _evidence(toxic, clean, toxic_share: float):
 
 
 def _greedy_cover(found: pa.Table, candidates: list[str], toxic_share: float) -> list[str]:
-    """Pick the cue with the most evidence, let the documents it explains count less, and repeat with unrelated cues."""
+    """Pick the cue with the most evidence, let the documents it explains count less, and repeat with the other cues."""
     (cue, lengths), (sightings, _) = from_lists(found["cues"]), from_lists(found["sightings"])
     text, weights = owners(lengths), np.asarray(found["toxic"]).astype(float)
     clean = np.bincount(cue, sightings * (1 - weights[text]), len(candidates))
@@ -139,8 +144,11 @@ def _greedy_cover(found: pa.Table, candidates: list[str], toxic_share: float) ->
         if evidence[best] < _MIN_EVIDENCE:
             break
         chosen.append(candidates[best])
-        available &= ~(np.strings.startswith(stems, stems[best]) | np.strings.startswith(stems[best], stems))
-        weights[text[cue == best]] *= _EXPLAINED_WEIGHT
+        available &= ~np.strings.startswith(stems, stems[best])
+        explained = np.bincount(text, cue == best, len(weights)) > 0
+        weights[explained] *= _EXPLAINED_WEIGHT
+        # A shorter stem has to earn its place in other documents.
+        sightings = sightings * ~(explained[text] & np.strings.startswith(stems[best], stems)[cue])
     return chosen
 
 
@@ -159,7 +167,7 @@ def _all_cues(spellings: pa.Array, stem_lengths=_STEM_LENGTHS) -> tuple[np.ndarr
     lengths = pc.utf8_length(spellings).to_numpy()
     numbers, cues = [np.arange(len(spellings))], [spellings]
     for length in stem_lengths:
-        numbers.append(np.flatnonzero(lengths >= length))
+        numbers.append(np.flatnonzero(lengths > length))
         cues.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings.take(numbers[-1]), 0, length), "*", ""))
     return np.concatenate(numbers), pa.concat_arrays(cues)
 
