@@ -32,7 +32,7 @@ BASE_KINDS = ("email", "ip", "card", "phone")
 KINDS = {
     "email": Kind(rf"(?:\G|(?<!{_MAILBOX})){_MAILBOX}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++", "@", _MAIL_CUES),
     "ip": Kind(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++", _DIGIT, _HOST_CUES),
-    "card": Kind(r"[0-9](?:[ -]?[0-9])++", _DIGIT, _CARD_CUES),
+    "card": Kind(r"(?<![0-9])(?<![0-9][ -])[0-9](?:[ -]?[0-9]){15,}+", _DIGIT, _CARD_CUES),
     "phone": Kind(r"\+[0-9][ ().0-9-]+[0-9]", _DIGIT, _PHONE_CUES),
     "spelled_email": Kind(
         r"(?<![\w.])[\w.]++ ?[\[(]at[\])] ?[\w-]++(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)++", r"[\[(]at[\])]", _MAIL_CUES
@@ -110,7 +110,7 @@ def labelers() -> dict[str, Column]:
         "gazetteer_place_or_body": ~_only_for((kind == "name") & _has_word(_NOT_NAMES)),
         "gazetteer_street_type": _by_kind(address=_has_word(_STREET_TYPES)),
         "gazetteer_mail_domain": _only_for(kind.endswith("email") & _has_word(_MAIL_DOMAINS)),
-        "gazetteer_card_issuer": F.when(kind.endswith("card"), digits.rlike(_CARD_ISSUERS) & (F.length(digits) > 12)),
+        "gazetteer_card_issuer": F.when(kind.endswith("card"), digits.rlike(_CARD_ISSUERS)),
         "context_announced": F.when(announced | kind.isin("name", "secret", "short_card"), announced),
         "context_technical": ~_only_for(_follows(_TECHNICAL_CUES)),
     }

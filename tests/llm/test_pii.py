@@ -46,7 +46,7 @@ def base_spans(text):
 
 def test_base_matches_equal_plain_regular_expressions(spark):
     draw, parts = random.Random(0), [*"0123456789....@@+ -(_é😀a", "255", "256", "4111 1111 1111 1111", "x.y", "+49 "]
-    texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 0001.2.3.000255 9.9.9.9999999999999999999999", "7" * 50_000]
+    texts = [None, "", "a@b.c_d@e.f", "1.2.3.4.5.6.7.8 0001.2.3.000255 9.9.9.9999999999999999999999", "7 " * 50_000]
     texts += ["a@" + "b." * 20_000, "1.2.3.4 " * 5000, prose(0, 20_000) + " end@example.com"]
     texts += ["".join(draw.choices(parts, k=80)) for _ in range(400)]
     rows = [*enumerate(texts), (2, texts[2]), (None, "me@example.com")]
