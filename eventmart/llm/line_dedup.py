@@ -31,7 +31,9 @@ def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
     """
     runs = _repeated_runs(store(fingerprints(docs, min_run), "fingerprints"), min_run)
     lines = runs.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
-    removed = store(lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("removed")), "removed")
+    removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
+    # The lists grow with the corpus and take far more memory than their files suggest, so they are never broadcast.
+    removed = store(removed, "removed").hint("merge")
 
     rows = docs.select(F.struct("*").alias("document"), row_key().alias("key")).join(removed, "key", "left")
     rows = with_column_once(rows, "lines", F.split("document.text", "\n"))
