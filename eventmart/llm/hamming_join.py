@@ -28,7 +28,9 @@ _COMPARISONS_PER_BATCH = 1 << 21
 
 def shared_buckets(sets: DataFrame) -> DataFrame:
     """The members of all buckets that have several: ``key``, ``node``, the smallest node ``leader``, and ``size``."""
-    keys = minhash.index_keys(sets)
+    # A signature has so many keys that its size in bytes is no guide to the work.
+    tasks = part_count(sets.sparkSession, sets.count(), _ROWS_PER_PART)
+    keys = minhash.index_keys(sets.select("node", "signature").repartition(tasks, "node"))
     buckets = keys.groupBy("key").agg(F.min("node").alias("leader"), F.count("*").alias("size"))
     return store(lookup(keys, store(buckets.where(F.col("size") > 1), "buckets"), ["key"]), "members")
 

@@ -23,7 +23,7 @@ from eventmart.llm.arrays import bounds_of, expand, from_lists, run_bounds
 from eventmart.llm.corpus import part_count, store, store_measured, texts_of
 from eventmart.llm.hamming_join import near_pairs, shared_buckets
 from eventmart.operators.components import lowest_connected
-from eventmart.operators.skew import lookup, spread
+from eventmart.operators.skew import lookup
 
 MAX_MISS_PROBABILITY = 1e-3
 # A node weighs at least this share of a cell, which bounds the pairs between two cells.
@@ -71,7 +71,7 @@ def near_duplicate_classes(
 
 def _candidates(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
     """The members of shared buckets, and their nodes with the ``leaders`` of their buckets and a ``cell``."""
-    members = shared_buckets(spread(sets.select("node", "signature")))
+    members = shared_buckets(sets)
     leaders = members.groupBy("node").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("home"))
     weight = F.greatest("n_shingles", F.lit(cell_shingles // _NODES_PER_CELL))
     nodes, totals = store_measured(leaders.join(sets, "node"), "nodes", weight=F.sum(weight))
