@@ -109,7 +109,8 @@ def _confirm(pairs: DataFrame, node_texts: DataFrame, shingle_words: int, percen
         return pa.table({"node": ids[linked], "low": ids[lowest[linked]]})
 
     pairs, cells = store(pairs, "pairs"), ["left_cell", "right_cell"]
-    needed = pairs.select(*cells, F.explode(F.array_union("lefts", "rights")).alias("node")).distinct()
+    involved = F.array_distinct(F.flatten(F.collect_list(F.array_union("lefts", "rights"))))
+    needed = pairs.groupBy(*cells).agg(involved.alias("nodes")).select(*cells, F.explode("nodes").alias("node"))
     together = pairs.groupBy(*cells).cogroup(store(needed, "needed").join(node_texts, "node").groupBy(*cells))
     return store(together.applyInArrow(spanning_forest, "node bigint, low bigint"), "links")
 
