@@ -63,7 +63,8 @@ def find_contamination(
 
     tokens = windows.select("window_id", F.posexplode("tokens").alias("offset", "token"))
     frequencies = store(_frequencies(texts, BloomFilter.of(tokens, "token"), widths), "frequencies")
-    prefixes = store(_prefixes(windows, lookup(tokens, frequencies, ["token"], "left"), containment_percent), "prefixes")
+    counted_tokens = lookup(tokens, frequencies, ["token"], "left")
+    prefixes = store(_prefixes(windows, counted_tokens, containment_percent), "prefixes")
     scanned = store(_probe(texts, BloomFilter.of(prefixes, "token"), widths, window_words), "probes")
 
     start, length = F.col("position") - F.col("offset"), F.size("words")
@@ -158,7 +159,8 @@ def _probe(texts: DataFrame, wanted: BloomFilter, widths: list[int], window_word
             lengths = np.minimum(firsts + window_words, words.bounds[text + 1]) - starts
             contexts = as_lists(bounds_of(lengths), words.strings(expand(starts, lengths)))
             probes = pa.StructArray.from_arrays(
-                [tokens, firsts - origins, starts - origins, contexts], ["token", "position", "context_start", "context"]
+                [tokens, firsts - origins, starts - origins, contexts],
+                ["token", "position", "context_start", "context"],
             )
             by_text = as_lists(np.searchsorted(firsts, words.bounds), probes)
             yield pa.record_batch({"key": batch["key"], "n_words": words.counts, "probes": by_text})
@@ -169,8 +171,10 @@ def _probe(texts: DataFrame, wanted: BloomFilter, widths: list[int], window_word
 def _overlap(skipped: Column, width: Column) -> Column:
     """How many shingles of the window ``words`` the ``context`` has in place, once ``skipped`` words are passed."""
     places = F.sequence(F.lit(1), F.size("words") - width + 1)
-    shift = skipped.cast("int")
-    return F.size(F.filter(places, lambda at: F.slice("words", at, width) == F.slice("context", at + F.abs(shift), width)))
+    # Spark may evaluate this for candidates that the position bound rejects, and a slice must not start at 0.
+    shift = F.greatest(skipped, F.lit(0)).cast("int")
+    in_place = F.filter(places, lambda at: F.slice("words", at, width) == F.slice("context", at + shift, width))
+    return F.size(in_place)
 
 
 def _covered_words(spans: str) -> Column:
@@ -178,6 +182,7 @@ def _covered_words(spans: str) -> Column:
 
     def add(state: Column, span: Column) -> Column:
         end = F.greatest(state["end"], span["end"])
-        return F.struct((state["words"] + end - F.greatest(state["end"], span["start"])).alias("words"), end.alias("end"))
+        added = end - F.greatest(state["end"], span["start"])
+        return F.struct((state["words"] + added).alias("words"), end.alias("end"))
 
     return F.aggregate(spans, F.expr("named_struct('words', 0L, 'end', 0L)"), add)["words"]

@@ -171,7 +171,7 @@ class FMIndex:
 
 
 def _sort_rotations(text: np.ndarray, depth: int) -> tuple[np.ndarray, np.ndarray]:
-    """Sort the rotations by at least ``depth`` symbols, by prefix doubling. Also what each shares with the one before."""
+    """The rotations sorted by at least ``depth`` symbols, by prefix doubling, and what each shares with the last."""
     size, ranks, span = len(text), [text.astype(np.int32)], 1
     while span < depth:
         pairs = ranks[-1].astype(np.int64) * size + np.roll(ranks[-1], -span)

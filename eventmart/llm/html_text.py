@@ -28,7 +28,7 @@ _MAX_COLSPAN = 1000
 
 
 def extract_text(pages: DataFrame) -> DataFrame:
-    """One row per row of ``page_id`` and ``html``: ``page_id``, ``title`` and the visible ``text``. Nothing is shuffled.
+    """One row per row of ``page_id`` and ``html``, without a shuffle: ``page_id``, ``title`` and the visible ``text``.
 
     Left out are scripts, styles, comments, templates, folded details, and whatever is hidden by the ``hidden``
     attribute, an inline style, or a style rule for a single tag, class or id. Broken or cut-off markup is repaired as
@@ -106,7 +106,8 @@ class _Flow:
 
     def _add_table(self, table: Element, preformatted: bool) -> None:
         """The caption and any content outside the cells come first, and the footer comes last."""
-        parts = sorted(_children(table, ROW_GROUPS | {"tr"}), key=lambda part: {"thead": 0, "tfoot": 2}.get(part.tag, 1))
+        places = {"thead": -1, "tfoot": 1}
+        parts = sorted(_children(table, ROW_GROUPS | {"tr"}), key=lambda part: places.get(part.tag, 0))
         rows = [row for part in parts for row in ([part] if part.tag == "tr" else _children(part, {"tr"}))]
         self.add_children(Element("", children=list(_outside_cells(table))), preformatted)
         self._add_lines(_aligned(_grid(rows, preformatted)), "")

@@ -65,7 +65,7 @@ class Element:
 
 def build_tree(html: str) -> tuple[Element, str | None]:
     """The visible elements and text of a page, and its title."""
-    tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("﻿")))
+    tokens = list(_tokens(html.replace("\r\n", "\n").replace("\r", "\n").replace("\0", "").lstrip("\ufeff")))
     builder = _Builder(_simple_rules("".join(text for kind, tag, text in tokens if (kind, tag) == ("text", "style"))))
     for kind, tag, text in tokens:
         if kind == "start":
@@ -160,7 +160,8 @@ class _Builder:
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
         hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
         style = {"display": "none"} if hidden else {}
-        for selector in (tag, *(f".{name}" for name in attributes.get("class", "").split()), f"#{attributes.get('id')}"):
+        classes = [f".{name}" for name in attributes.get("class", "").split()]
+        for selector in (tag, *classes, "#" + attributes.get("id", "")):
             style.update(self._rules.get(selector, ()))
         style.update(_declarations(attributes["style"]) if "style" in attributes else ())
 

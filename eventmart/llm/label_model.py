@@ -17,7 +17,7 @@ _UNKNOWN_WEIGHT = 0.25
 
 @dataclass(frozen=True)
 class LabelModel:
-    """``joint[label, i, j, a, b]`` is the probability that voter ``i`` says ``a`` and ``j`` says ``b``, given the label."""
+    """``joint[label, i, j, a, b]``: given the label, the chance that voter ``i`` says ``a`` and ``j`` says ``b``."""
 
     prior: float
     joint: np.ndarray
@@ -33,7 +33,8 @@ class LabelModel:
         """
         unknown = np.isnan(labels)
         if (labels == 0).any() and (labels == 1).any() and unknown.any():
-            counts = counts * np.where(unknown, min(1, _UNKNOWN_WEIGHT * counts[~unknown].sum() / counts[unknown].sum()), 1)
+            weight = min(1, _UNKNOWN_WEIGHT * counts[~unknown].sum() / counts[unknown].sum())
+            counts = counts * np.where(unknown, weight, 1)
         for iteration in range(iterations):
             positive = np.where(unknown, guess, labels)
             weights = np.stack([1 - positive, positive]) * counts

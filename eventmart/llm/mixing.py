@@ -144,7 +144,8 @@ def _cuts(sizes: DataFrame, designs: DataFrame) -> DataFrame:
     )
     last_bins = histogram.where((F.col("lacking") > 0) & (F.col("lacking") <= F.col("words"))).drop("words")
 
-    ties = lookup(ranked, store(last_bins, "bins"), ["origin", "bin"]).groupBy("origin", "lacking", "rank_before", "rank")
+    near_the_cut = lookup(ranked, store(last_bins, "bins"), ["origin", "bin"])
+    ties = near_the_cut.groupBy("origin", "lacking", "rank_before", "rank")
     midpoint = F.sum("words").over(Window.partitionBy("origin").orderBy("rank")) - F.col("words") / 2
     reached = F.when(midpoint <= F.col("lacking"), F.col("rank")).otherwise(F.col("rank_before"))
     last_ranks = ties.agg(F.sum("size").alias("words")).select("origin", reached.alias("last_rank"))

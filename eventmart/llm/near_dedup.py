@@ -88,7 +88,8 @@ def _leader_pairs(nodes: DataFrame) -> DataFrame:
     followers = nodes.select("node", "cell", "signature", F.explode("leaders").alias("leader"))
     leaders = nodes.select(F.col("node").alias("leader"), F.struct("cell", "signature").alias("its"))
     met = lookup(followers.where(F.col("leader") != F.col("node")), leaders, ["leader"])
-    offer = F.struct(minhash.distance(F.col("signature"), F.col("its.signature")).alias("distance"), "leader", "its.cell")
+    distance = minhash.distance(F.col("signature"), F.col("its.signature"))
+    offer = F.struct(distance.alias("distance"), "leader", "its.cell")
     nearest = met.select("node", "cell", offer.alias("offer")).groupBy("node", "cell").agg(F.min("offer").alias("best"))
     return nearest.where(F.col("best.distance") <= minhash.RADIUS).select(
         F.least("cell", "best.cell").alias("left_cell"),

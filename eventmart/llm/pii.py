@@ -104,7 +104,8 @@ def _candidates(texts: DataFrame) -> DataFrame:
 
     listed = rows.select("key", "kind", F.inline(F.transform("values", described))).repartition("key").distinct()
     end = F.sum("advance").over(Window.partitionBy("key", "kind").orderBy("number"))
-    return listed.select("key", "kind", "value", "before", "after", (end - F.length("value")).alias("start"), end.alias("end"))
+    placed = listed.withColumns({"start": end - F.length("value"), "end": end})
+    return placed.drop("number", "advance")
 
 
 def _train(patterns: DataFrame, em_iterations: int, newton_steps: int) -> SpanModel:

@@ -77,6 +77,7 @@ _MAIL_DOMAINS = "com de edu es fr gmail gov hotmail net org outlook uk yahoo"
 _CARD_ISSUERS = "^(?:4|5[1-5]|2[2-7]|3[0468]|37|35|6011|65)"
 _TECHNICAL_CUES = "build|checksum|commit|doi|invoice|isbn|order|part|release|serial|sha[0-9]*|sku|tracking|version"
 
+_CUSTOMARY_GROUPS = r"\([0-9]{3}\) ?[0-9]{3}-|^[0-9]{3}-[0-9]{2,3}-|^([0-9]{4}[ -]){3}"
 _OCTET = "0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
 
 
@@ -102,7 +103,7 @@ def labelers() -> dict[str, Column]:
     announced = _by_kind(**{name: _follows(spec.cues) for name, spec in KINDS.items()})
     opinions = {
         "regex_check_digits": F.col("valid"),
-        "regex_customary_layout": _only_for(value.rlike(r"\([0-9]{3}\) ?[0-9]{3}-|^[0-9]{3}-[0-9]{2,3}-|^([0-9]{4}[ -]){3}")),
+        "regex_customary_layout": _only_for(value.rlike(_CUSTOMARY_GROUPS)),
         "regex_inside_a_token": ~_only_for(F.col("before").rlike(r"\w\z") | F.col("after").rlike(r"^\w")),
         "regex_filler": ~_only_for(digits.rlike(r"^([0-9])\1{7}|^0?123456789")),
         "gazetteer_given_name": _only_for((kind == "name") & _has_word(_GIVEN_NAMES)),
@@ -119,7 +120,9 @@ def labelers() -> dict[str, Column]:
 
 def shape_features() -> list[Column]:
     """What the classifier sees besides the votes: the kind, and hints of form that no labeler judges."""
-    hints = [F.col("before").rlike(r"[:=]\W{0,3}\z"), F.col("before").rlike(r"(?:^|[.!?\n])\s*\z"), F.length("value") > 12]
+    follows_a_label = F.col("before").rlike(r"[:=]\W{0,3}\z")
+    opens_a_sentence = F.col("before").rlike(r"(?:^|[.!?\n])\s*\z")
+    hints = [follows_a_label, opens_a_sentence, F.length("value") > 12]
     return [flag.cast("int") for flag in (*(F.col("kind") == name for name in KINDS), *hints)]
 
 

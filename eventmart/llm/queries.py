@@ -104,6 +104,7 @@ def _listed(spans: Column) -> Column:
 
     def sortable(span: Column) -> Column:
         kind_no = F.array_position(F.lit(list(KINDS)), span["kind"])
-        return F.struct(kind_no, span["start"], F.concat_ws(":", span["kind"], span["start"], span["end"]).alias("text"))
+        text = F.concat_ws(":", span["kind"], span["start"], span["end"])
+        return F.struct(kind_no, span["start"], text.alias("text"))
 
     return F.array_join(F.sort_array(F.transform(spans, sortable))["text"], ",")

@@ -65,21 +65,23 @@ def score_toxicity(
     features, corpus = store_measured(_features(docs, voters).join(labels, "doc_id", "left"), "features")
 
     # Bounded by the number of possible patterns, whatever the size of the corpus.
-    patterns = features.groupBy("votes", "toxic").count().toArrow().sort_by([("votes", "ascending"), ("toxic", "ascending")])
+    patterns = _in_fixed_order(features.groupBy("votes", "toxic").count(), "votes", "toxic")
     votes, given = _votes_and_labels(patterns, voters)
     guess = votes[:, -len(POOLED_VOTERS) :].mean(axis=1)
     label_model = LabelModel.fit(votes, patterns["count"].to_numpy(), given, guess)
 
     sampled = features.where(uniform("doc_id", 2) * corpus["rows"] < classifier_documents)
-    sample = sampled.distinct().toArrow().sort_by([("doc_id", "ascending"), ("votes", "ascending")])
+    sample = _in_fixed_order(sampled.distinct(), "doc_id", "votes")
     votes, given = _votes_and_labels(sample, voters)
     penalties = np.repeat([_VOTE_PENALTY, _CUE_PENALTY], [1 + len(voters.names), len(voters.cues)])
-    weights = _fit_logistic(sample["features"], np.where(np.isnan(given), label_model.posterior(votes), given), penalties)
+    targets = np.where(np.isnan(given), label_model.posterior(votes), given)
+    weights = _fit_logistic(sample["features"], targets, penalties)
     return _scores(features, weights), ToxicityModel(voters, label_model, weights)
 
 
 def _induce(docs: DataFrame, labels: DataFrame, counts: list[int], examples_per_label: int, max_cues: int) -> Voters:
-    chosen = labels.where(uniform("doc_id", 1) * F.when(F.col("toxic"), counts[1]).otherwise(counts[0]) < examples_per_label)
+    of_its_label = F.when(F.col("toxic"), counts[1]).otherwise(counts[0])
+    chosen = labels.where(uniform("doc_id", 1) * of_its_label < examples_per_label)
     examples = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").select("text", "toxic").distinct()
     length = F.length("text")
     share = F.try_divide(F.sum(F.when(F.col("toxic"), length)), F.sum(length))
@@ -96,13 +98,19 @@ def _features(docs: DataFrame, voters: Voters) -> DataFrame:
             text, feature = np.nonzero(np.column_stack([np.ones(len(batch), bool), votes]))
             text, feature = np.append(text, cue_text), np.append(feature, 1 + votes.shape[1] + cue)
             order = np.argsort(text, kind="stable")
-            features = as_lists(np.searchsorted(text[order], np.arange(len(batch) + 1)), feature[order].astype(np.int32))
+            bounds = np.searchsorted(text[order], np.arange(len(batch) + 1))
+            features = as_lists(bounds, feature[order].astype(np.int32))
             bits = votes @ (1 << np.arange(votes.shape[1]))
             yield pa.record_batch({"doc_id": batch["doc_id"], "votes": bits, "features": features})
 
     return texts_of(docs).mapInArrow(describe, "doc_id bigint, votes bigint, features array<int>")
 
 
+def _in_fixed_order(bounded: DataFrame, *by: str) -> pa.Table:
+    """Sums of floating-point numbers depend on their order, and reruns should agree."""
+    return bounded.toArrow().sort_by([(column, "ascending") for column in by])
+
+
 def _votes_and_labels(rows: pa.Table, voters: Voters) -> tuple[np.ndarray, np.ndarray]:
     votes = (rows["votes"].to_numpy()[:, None] >> np.arange(len(voters.names))) & 1
     return votes.astype(bool), rows["toxic"].cast(pa.float64()).fill_null(np.nan).to_numpy()

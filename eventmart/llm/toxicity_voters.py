@@ -168,7 +168,8 @@ def _all_cues(spellings: pa.Array, stem_lengths=_STEM_LENGTHS) -> tuple[np.ndarr
     numbers, cues = [np.arange(len(spellings))], [spellings]
     for length in stem_lengths:
         numbers.append(np.flatnonzero(lengths > length))
-        cues.append(pc.binary_join_element_wise(pc.utf8_slice_codeunits(spellings.take(numbers[-1]), 0, length), "*", ""))
+        stems = pc.utf8_slice_codeunits(spellings.take(numbers[-1]), 0, length)
+        cues.append(pc.binary_join_element_wise(stems, "*", ""))
     return np.concatenate(numbers), pa.concat_arrays(cues)
 
 

@@ -57,4 +57,5 @@ def test_the_sample_equals_the_sql(spark, sample_dir):
 
 def test_empty_tables(spark):
     assert find_contamination(documents(spark, []), benchmark(spark, ITEMS)).collect() == []
-    assert find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, [])).collect() == [(1, 2, [], 0, [], False)]
+    clean = find_contamination(documents(spark, [(1, "a b")]), benchmark(spark, []))
+    assert clean.collect() == [(1, 2, [], 0, [], False)]

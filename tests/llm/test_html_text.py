@@ -11,19 +11,25 @@ from tests.llm.corpora import in_order, sample_rows
 
 # The markup here is made up, and much of it is broken on purpose.
 LAYOUTS = {
-    "<h1>Title</h1>one <b> two</b>three<p>four<p>five<div>six</div>seven": "Title\n\none twothree\n\nfour\n\nfive\n\nsix\nseven",
+    "<h1>Title</h1>one <b> two</b>three<p>four<p>five<div>six</div>seven": (
+        "Title\n\none twothree\n\nfour\n\nfive\n\nsix\nseven"
+    ),
     "a<br>b<br><br>c</br>d</p>e": "a\nb\n\nc\nd\n\ne",
     "<ul><li>a<br>b<li>c<ol start=9><li>d<li>e</ol></ul>f": "- a\n  b\n- c\n  9. d\n  10. e\n\nf",
     "<ol reversed><li>a<li>b</ol><dl><dt>term<dd>meaning<dt>next</dl>": "2. a\n1. b\n\nterm\n  meaning\nnext",
     "<pre>\n  a  b\n\n c</pre>d   e": "  a  b\n\n c\n\nd e",
     "<table><th>Name<th>Qty<tr><td>Watermelon<td align=right>7</table>": "Name        Qty\nWatermelon    7",
-    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide<tr><td>語<td>x<br>y<td>z": "a   b  c\n    wide\n語  x  z\n    y",
+    "<table><tr><td rowspan=2>a<td>b<td>c<tr><td colspan=2>wide<tr><td>語<td>x<br>y<td>z": (
+        "a   b  c\n    wide\n語  x  z\n    y"
+    ),
     "<table>stray<tfoot><td>end<tbody><td><table><td>in<td>ner</table><td>b</table>": "stray\nin  ner  b\nend",
     "<head><title>t</title><script>'</p>'</script><p>shown<!-- <p>no --><template><p>no</template>": "shown",
-    "a<span hidden>no</span><p style='Display: NONE'>no<p>b<i style=visibility:hidden>no<u style=visibility:visible>c": "a\n\nbc",
+    "a<span hidden>no</span><p style='Display: NONE'>no<p>b<i style=visibility:hidden>no<u style=visibility:visible>c": (
+        "a\n\nbc"
+    ),
     "<style>.ad,#x{display:none} @media print{p{display:none}}</style><p class='big ad'>no<p id=x>no<p>yes": "yes",
     "<details><summary>More</summary>no</details><details open>yes</details><dialog>no</dialog>": "More\nyes",
-    "1 < 2 &amp; 3 &gt; 2 &copy &#x41;&nbsp;b <a title='>'>link</a> <img src=x": "1 < 2 & 3 > 2 © A b link",
+    "1 < 2 &amp; 3 &gt; 2 &copy &#x41;&nbsp;b <a title='>'>link</a> <img src=x": "1 < 2 & 3 > 2 © A\u00a0b link",
     "<td>no table</td></div></table> here<svg><path/><text> drawn</text></svg><!-- cut": "no table here drawn",
 }
 
@@ -47,9 +53,10 @@ def test_tag_soup_loses_no_word():
 
 
 def test_odd_pages(spark):
-    rows = [(1, None), (2, ""), (3, "<title> A\nB </title>"), (4, "x"), (4, "x"), (None, "<p>y" * 50_000), (5, "&#" + "9" * 5000)]
+    rows = [(1, None), (2, ""), (3, "<title> A\nB </title>"), (4, "x"), (4, "x"), (5, "&#" + "9" * 5000)]
+    rows += [(None, "<p>y" * 50_000)]
     pages = from_rows(spark, rows, "page_id bigint, html string").selectExpr("*", "1 AS text", "2 AS title")
-    expected = [(1, None, None), (2, None, ""), (3, "A B", ""), (4, None, "x"), (4, None, "x"), (5, None, "�")]
+    expected = [(1, None, None), (2, None, ""), (3, "A B", ""), (4, None, "x"), (4, None, "x"), (5, None, "\ufffd")]
     assert in_order(extract_text(pages).collect()) == in_order([*expected, (None, None, "\n\n".join("y" * 50_000))])
     assert extract_text(pages.where("false")).collect() == []
 

@@ -25,7 +25,8 @@ def test_the_forward_algorithm_sums_all_segmentations():
     model = LanguageModel(VOCABULARY, list("0123456789"), np.zeros(10), LOG_PROBS)
     for text, found in zip(texts, log_likelihoods(model, pa.array(texts)).T):
         spaced = "".join(f" {word}" for word in text.split()).encode()
-        assert found == pytest.approx(np.log(sum(np.exp(LOG_PROBS[:, cut].sum(axis=1)) for cut in segmentations(spaced))))
+        chances = [np.exp(LOG_PROBS[:, cut].sum(axis=1)) for cut in segmentations(spaced)]
+        assert found == pytest.approx(np.log(sum(chances)))
 
 
 def test_expected_counts_weigh_all_segmentations():
@@ -41,7 +42,7 @@ def test_expected_counts_weigh_all_segmentations():
 
 def test_odd_documents(spark):
     english, russian = "the quick brown fox jumps over the lazy dog", "съешь же ещё этих мягких французских булок"
-    taught = [(1, english, "en"), (1, english, "en"), (2, russian, "ru"), (3, None, "xx"), (4, "qq", None), (5, "", "ru")]
+    taught = [*[(1, english, "en")] * 2, (2, russian, "ru"), (3, None, "xx"), (4, "qq", None), (5, "", "ru")]
     model = train_language_model(documents(spark, taught))
     cases = {None: "und", "": "und", "12 + 3 = 15 ²": "und", "the dog": "en", "этих булок": "ru"}
     cases |= {"the fox " * 30_000: "en", "булок" * 1000: "ru", "the " * 50 + russian * 400: "ru"}
@@ -54,7 +55,8 @@ def test_odd_documents(spark):
 
 def test_a_tie_goes_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "b"), (2, "same text", "a")])
-    assert {row[1:] for row in identify_languages(docs, train_language_model(docs, iterations=1)).collect()} == {("a", 0.5)}
+    found = identify_languages(docs, train_language_model(docs, iterations=1)).collect()
+    assert {row[1:] for row in found} == {("a", 0.5)}
 
 
 def test_without_examples_everything_is_undetermined(spark):

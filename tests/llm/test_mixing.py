@@ -38,9 +38,10 @@ def assert_mixed(rows):
 
 
 def test_odd_documents_meet_their_targets_and_reruns_agree(spark, as_if_huge):
-    draw, sources = random.Random(0), [None, "", "B", "a", "é", "￿", "😀", *["hot"] * 5]
+    draw, sources = random.Random(0), [None, "", "B", "a", "é", "\uffff", "😀", *["hot"] * 5]
     rows = [(number, "w " * int(draw.paretovariate(1.2)), None, draw.choice(sources)) for number in range(900)]
-    rows += [(900, None, None, "a"), (901, "", None, "blank"), (902, "w\n" * 30_000, None, "one"), (None, "w", None, "a")]
+    rows += [(900, None, None, "a"), (901, "", None, "blank"), (902, "w\n" * 30_000, None, "one")]
+    rows += [(None, "w", None, "a")]
     rows += [rows[0]]
     first, second = (mix_sources(documents(spark, rows, partitions), (5, 2, 1)).collect() for partitions in (1, 5))
     assert in_order(first) == in_order(second) and len(first) == len(rows)
@@ -73,7 +74,8 @@ def test_the_sample_is_a_prefix_of_the_pareto_order(spark):
 def test_a_table_of_weights_and_the_repeated_documents(spark):
     docs = documents(spark, [(1, "a b", None, "wanted"), (2, "c d", None, "unlisted")])
     mix = mix_sources(docs, from_rows(spark, [("wanted", 1.0)], "source string, weight double"), max_epochs=3)
-    assert sorted(repeat_documents(mix).select("doc_id", "copy_no", "size").collect()) == [(1, n, "extra") for n in (1, 2, 3)]
+    copies = repeat_documents(mix).select("doc_id", "copy_no", "size").collect()
+    assert sorted(copies) == [(1, number, "extra") for number in (1, 2, 3)]
 
 
 def test_the_sample_meets_its_targets(spark, sample_dir):

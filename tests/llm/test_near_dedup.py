@@ -72,7 +72,8 @@ def test_the_join_reports_every_pair_within_the_radius_once(spark):
     spread_evenly = np.arange(minhash.SYMBOLS).reshape(minhash.CHUNKS, -1)[:, 1:3].ravel()
     symbols[1, spread_evenly[: minhash.RADIUS]] += 1
     symbols[2, spread_evenly] += 2
-    packed = (symbols.reshape(60, minhash.CHUNKS, -1) << minhash.BITS * np.arange(minhash.SYMBOLS_PER_CHUNK)).sum(axis=2)
+    shifts = minhash.BITS * np.arange(minhash.SYMBOLS_PER_CHUNK)
+    packed = (symbols.reshape(60, minhash.CHUNKS, -1) << shifts).sum(axis=2)
     nodes = from_rows(spark, enumerate(packed.tolist()), "node bigint, signature array<bigint>")
     nodes = nodes.withColumns({"label": F.col("node"), "cell": F.col("node") % 3})
 

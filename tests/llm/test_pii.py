@@ -12,7 +12,9 @@ from tests.llm.corpora import documents, prose, sample_rows
 ADDED = {
     "Please call (212) 555-0187 today.": "Please call [local_phone] today.",
     "😀 write to jo.doe [at] example [dot] com now": "😀 write to [spelled_email] now",
-    "The SSN is 123-45-6780, the IBAN GB82 WEST 1234 5698 7654 32.": "The SSN is [national_id], the IBAN [bank_account].",
+    "The SSN is 123-45-6780, the IBAN GB82 WEST 1234 5698 7654 32.": (
+        "The SSN is [national_id], the IBAN [bank_account]."
+    ),
     "Dear Maria Schmidt, ask Dr. Zork Quux at 12 Elm Tree Road.": "Dear [name], ask Dr. [name] at [address].",
     "Amex card 3782 822463 10005 from host 2001:db8::ff00:42": "Amex card [short_card] from host [ipv6]",
     'token = "abcdef0123abcdef4567abcdef89"': 'token = "[secret]"',
@@ -53,13 +55,15 @@ def test_base_matches_equal_plain_regular_expressions(spark):
     found = find_personal_data(documents(spark, rows))[0].collect()
     assert len(found) == len(rows)
     for doc_id, spans in found:
-        assert sorted((span.kind, span.start, span.end) for span in spans if span.base) == sorted(base_spans(dict(rows)[doc_id]))
+        base = [(span.kind, span.start, span.end) for span in spans if span.base]
+        assert sorted(base) == sorted(base_spans(dict(rows)[doc_id]))
 
 
 def test_the_classifier_adds_spans_and_leaves_lookalikes(spark):
     docs = documents(spark, list(enumerate([*ADDED, *CLEAN])))
     marked = find_personal_data(docs)[0].join(docs.select("doc_id", "text"), "doc_id")
-    assert dict(marked.select("text", redact(F.col("text"), F.col("spans"))).collect()) == ADDED | dict(zip(CLEAN, CLEAN))
+    redacted = dict(marked.select("text", redact(F.col("text"), F.col("spans"))).collect())
+    assert redacted == ADDED | dict(zip(CLEAN, CLEAN))
 
 
 def test_a_labeler_that_others_contradict_is_found_unreliable(spark):

@@ -45,7 +45,8 @@ def test_odd_vectors_equal_brute_force(spark):
         }
         best = sorted(products, key=lambda vec_id: (-products[vec_id], vec_id))[:5]
         expected += [(query_id, rank, vec_id, products[vec_id]) for rank, vec_id in enumerate(best, 1)]
-    assert sorted(top_inner_products(vectors, vectors, 5, shard_rows=20, block_rows=30, page_size=4).collect()) == expected
+    found = top_inner_products(vectors, vectors, 5, shard_rows=20, block_rows=30, page_size=4)
+    assert sorted(found.collect()) == expected
 
 
 def test_fewer_candidates_than_asked_for(spark):
@@ -56,4 +57,5 @@ def test_fewer_candidates_than_asked_for(spark):
 
 
 def test_the_sample_equals_the_sql(spark, large_sample_dir):
-    assert sorted(nearest_embeddings(spark, large_sample_dir).collect()) == rows_by_sql(large_sample_dir, "nearest_embeddings")
+    expected = rows_by_sql(large_sample_dir, "nearest_embeddings")
+    assert sorted(nearest_embeddings(spark, large_sample_dir).collect()) == expected

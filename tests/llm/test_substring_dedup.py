@@ -56,10 +56,11 @@ def test_the_wavelet_tree_ranks_like_a_stable_sort():
 @pytest.mark.parametrize(("width", "settings"), [(13, {}), (13, {"block_bytes": 9000, "crowd": 3}), (4, {"crowd": 9})])
 def test_odd_documents_equal_brute_force(spark, width, settings):
     shared = prose("shared", 60)
-    texts = [None, "", " \t\n", "one", prose(0, 12), prose(0, 13), prose(0, 14), "la " * 300, "la " * 40, prose(1, 20_000)]
+    texts = [None, "", " \t\n", "one", prose(0, 12), prose(0, 13), prose(0, 14)]
+    texts += ["la " * 300, "la " * 40, prose(1, 20_000)]
     texts += [f"{prose(n, n % 9)}\n{shared}\v{prose(-n, 7)}" for n in range(2, 60)]
     texts += [prose(n, 150, vocabulary=2) for n in range(20)]
-    texts += [prose(1, 9000), shared.upper(), "é ü 語 " * 30, "é ü 語 " * 9, f"{prose(77, 20)} {prose(77, 20)}"]
+    texts += [prose(1, 9000), shared.upper(), "é\u00a0ü 語 " * 30, "é\u00a0ü 語 " * 9, f"{prose(77, 20)} {prose(77, 20)}"]
     rows = [*enumerate(texts, start=-3), (500, prose(500, 30)), (500, prose(500, 30)), (None, shared)]
     result = remove_repeated_substrings(documents(spark, rows), width, **settings).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, row.kept_text) for row in result]
@@ -70,7 +71,7 @@ def test_odd_documents_equal_brute_force(spark, width, settings):
 def test_a_passage_from_more_blocks_than_a_shard_holds(spark):
     rows = [(number, prose("same", 14)) for number in range(200)]
     result = remove_repeated_substrings(documents(spark, rows), block_bytes=400)
-    assert in_order(result.select("doc_id", "n_words", "n_removed", "kept_text").collect()) == in_order(brute_force(rows, 13))
+    assert in_order(result.drop("removed").collect()) == in_order(brute_force(rows, 13))
 
 
 def test_texts_are_shuffled_once(spark, sample_dir):

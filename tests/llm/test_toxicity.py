@@ -29,7 +29,8 @@ def test_the_label_model_recovers_accuracies_and_a_copying_voter():
 
 def test_odd_documents_without_any_labels(spark):
     clean = [None, "", "?", "x" * 50_000, *(prose(number, 40) for number in range(150))]
-    toxic = [f"{prose(number, 30)} STUPID loser, shut up" for number in range(20)] + [prose(0, 30_000) + " pathetic idiot"]
+    toxic = [f"{prose(number, 30)} STUPID loser, shut up" for number in range(20)]
+    toxic += [prose(0, 30_000) + " pathetic idiot"]
     rows = [*enumerate(clean), *enumerate(toxic, start=1000), (1000, toxic[0]), (None, "fine")]
     scores, model = score_toxicity(documents(spark, rows), labels(spark, []))
     scores = scores.collect()
@@ -43,13 +44,15 @@ def test_an_unknown_stem_is_learned_from_a_few_labels(spark):
         return prose(number, 60) + (f" Grömbl{number}a grömbl{number}b" if number % 8 == 0 else "")
 
     given = [(number, int(number % 8 == 0)) for number in range(80)] + [(0, 0), (1, None), (None, 1), (9999, 1)]
-    scores, _ = score_toxicity(documents(spark, [(number, text(number)) for number in range(300)]), labels(spark, given))
+    docs = documents(spark, [(number, text(number)) for number in range(300)])
+    scores, _ = score_toxicity(docs, labels(spark, given))
     assert all((score >= 0.3) == (doc_id % 8 == 0) for doc_id, score in scores.collect())
 
 
 def test_held_out_accuracy(spark, large_sample_dir):
     truth = dict(sample_rows(large_sample_dir, "labels", "doc_id", "toxic"))
-    held_out = [row for row in toxicity_scores(spark, large_sample_dir).where("held_out").collect() if row.doc_id in truth]
+    scored = toxicity_scores(spark, large_sample_dir).collect()
+    held_out = [row for row in scored if row.held_out and row.doc_id in truth]
     # Six of the 120 toxic documents are junk in which no abusive word is left, so no more than this can be found.
     assert np.mean([row.predicted for row in held_out if truth[row.doc_id]]) >= 0.95
     assert np.mean([row.predicted for row in held_out if not truth[row.doc_id]]) < 0.02
