@@ -14,10 +14,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.frames import from_rows
+from eventmart.operators.skew import lookup
 from eventmart.sources.scratch import materialize
 
-# A centre has one number per action type and is sent to every task, so their number must be bounded.
-MAX_ACTION_TYPES = 100_000
 # Learning stops once no more than this share of the users would still change segment.
 _SETTLED_SHARE = 0.02
 # Squared distances below this are floating-point noise.
@@ -41,17 +40,15 @@ def segment_users(facts: DataFrame, segments: int = 4) -> DataFrame:
 
 
 def _actions_by_frequency(facts: DataFrame) -> list[int]:
+    """The axes of the model: one per member of the action dimension, which does not grow with the facts."""
     ranked = facts.groupBy("action_key").count().orderBy(F.desc("count"), "action_key")
-    action_keys = [row.action_key for row in ranked.take(MAX_ACTION_TYPES + 1)]
-    if len(action_keys) > MAX_ACTION_TYPES:
-        raise ValueError(f"Profiles over more than {MAX_ACTION_TYPES} action types cannot be segmented")
-    return action_keys
+    return [row.action_key for row in ranked.collect()]
 
 
 def _profiles(facts: DataFrame, action_keys: list[int]) -> DataFrame:
     """Each user's ``profile`` as a sparse vector: an array of ``axis`` and ``share``."""
     axes = from_rows(facts.sparkSession, enumerate(action_keys), "axis int, action_key bigint")
-    counts = facts.groupBy("user_key", "action_key").count().join(F.broadcast(axes), "action_key")
+    counts = lookup(facts.groupBy("user_key", "action_key").count(), axes, ["action_key"], probed=facts)
     users = counts.groupBy("user_key").agg(
         F.sum("count").alias("events"), F.sort_array(F.collect_list(F.struct("axis", "count"))).alias("counts")
     )

@@ -2,51 +2,31 @@
 
 from __future__ import annotations
 
-import numpy as np
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.operators.frames import from_rows
-from eventmart.operators.skew import lookup
-from eventmart.sources.scratch import materialize
+from eventmart.sources.scratch import materialize_measured
 
-# Up to this many transitions, and so at most as many states, the equations are solved directly.
-MAX_DIRECT_TRANSITIONS = 4096
-_TOLERANCE = 1e-13
-_RESULT = "state string, reach double"
+_TOLERANCE = 1e-14
+# Walks of 2^64 steps outlast any chance of ending that a double can tell from none.
+_MAX_PASSES = 64
 
 
-def hitting_probabilities(chain: DataFrame, goal: str, max_direct: int = MAX_DIRECT_TRANSITIONS) -> DataFrame:
+def hitting_probabilities(chain: DataFrame, goal: str) -> DataFrame:
     """For a chain of ``(state, next_state, probability)``: each ``state`` with its chance, ``reach``.
 
-    What a state's probabilities lack of 1 is the chance that the walk ends there, and every walk must be
-    able to end. States that cannot reach the goal may be left out.
+    What a state's probabilities lack of 1 is the chance that the walk ends there. States that cannot reach the
+    goal are left out. The goal is made absorbing and the table of transitions is squared, which doubles the length
+    of the walks with every pass, until no walk is under way any more.
     """
-    onward = chain.where(F.col("state") != goal)
-    transitions = onward.limit(max_direct + 1).collect()
-    if len(transitions) <= max_direct:
-        return from_rows(chain.sparkSession, _solve(transitions, goal), _RESULT)
-    return _iterate(materialize(onward, "chain"), goal)
-
-
-def _solve(transitions: list[Row], goal: str) -> list[tuple[str, float]]:
-    states = sorted({goal, *(row.state for row in transitions)})
-    index = {state: position for position, state in enumerate(states)}
-    equations = np.identity(len(states))
-    for state, next_state, probability in transitions:
-        if next_state in index:
-            equations[index[state], index[next_state]] -= probability
-    reach = np.linalg.solve(equations, np.array([state == goal for state in states], dtype=float))
-    return list(zip(states, np.abs(reach).tolist()))
-
-
-def _iterate(chain: DataFrame, goal: str) -> DataFrame:
-    """Add the walks of one more step at a time, until longer walks no longer add anything."""
-    known = from_rows(chain.sparkSession, [(goal, 1.0)], _RESULT).withColumn("gain", F.col("reach"))
-    while known.agg(F.max("gain")).first()[0] > _TOLERANCE:
-        gains = known.select(F.col("state").alias("next_state"), "gain").where(F.col("gain") > 0)
-        gain = F.col("probability") * F.col("gain")
-        longer = lookup(chain, gains, ["next_state"]).select("state", gain.alias("reach"), gain.alias("gain"))
-        summed = longer.union(known.withColumn("gain", F.lit(0.0))).groupBy("state")
-        known = materialize(summed.agg(F.sum("reach").alias("reach"), F.sum("gain").alias("gain")), "reach")
-    return known.drop("gain")
+    stay = from_rows(chain.sparkSession, [(goal, goal, 1.0)], "state string, next_state string, probability double")
+    walks = chain.where(F.col("state") != goal).unionByName(stay)
+    under_way = F.sum(F.when(F.col("next_state") != goal, F.col("probability")).otherwise(0.0))
+    for _ in range(_MAX_PASSES):
+        so_far, measured = materialize_measured(walks, "walks", under_way=under_way)
+        if measured["under_way"] <= _TOLERANCE:
+            break
+        twice = so_far.toDF("state", "middle", "first").join(so_far.toDF("middle", "next_state", "second"), "middle")
+        walks = twice.groupBy("state", "next_state").agg(F.sum(F.col("first") * F.col("second")).alias("probability"))
+    return so_far.where(F.col("next_state") == goal).select("state", F.col("probability").alias("reach"))

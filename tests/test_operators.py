@@ -3,15 +3,15 @@
 import random
 import statistics
 from collections import defaultdict
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from eventmart.operators import keys, skew
+from eventmart.operators import keys, markov, skew
 from eventmart.operators.components import lowest_connected
 from eventmart.operators.frames import from_rows
-from eventmart.operators.markov import hitting_probabilities
 from eventmart.operators.median import exact_median
 from eventmart.session import settings_applied
 from tests.support import assert_same_rows, values
@@ -86,9 +86,11 @@ def test_components_follow_long_chains_and_dense_stars(spark):
     assert_same_rows(lowest_connected(links), expected)
 
 
-@pytest.mark.parametrize("max_direct", [100, 0], ids=["solved", "iterated"])
-def test_hitting_probabilities_cover_walks_that_loop(spark, max_direct):
-    steps = [("a", "a", 0.01), ("a", "b", 0.495), ("b", "goal", 0.5), ("goal", "a", 1.0), ("lost", "dead end", 1.0)]
+@pytest.mark.parametrize("loop", [0.01, 0.999])
+def test_hitting_probabilities_cover_walks_that_loop_in_few_passes(spark, monkeypatch, loop):
+    steps = [("a", "a", loop), ("a", "b", (1 - loop) / 2), ("b", "goal", 0.5), ("goal", "a", 1.0), ("lost", "end", 1.0)]
     chain = from_rows(spark, steps, "state string, next_state string, probability double")
-    reach = dict(hitting_probabilities(chain, "goal", max_direct).where("reach > 0").collect())
-    assert reach == pytest.approx({"a": 0.25, "b": 0.5, "goal": 1.0}, abs=1e-12)
+    passes = Mock(wraps=markov.materialize_measured)
+    monkeypatch.setattr(markov, "materialize_measured", passes)
+    reach = dict(markov.hitting_probabilities(chain, "goal").collect())
+    assert reach == pytest.approx({"a": 0.25, "b": 0.5, "goal": 1.0}, abs=1e-12) and passes.call_count <= 18
