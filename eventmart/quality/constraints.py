@@ -54,17 +54,13 @@ def star_rules(users: Table, actions: Table, facts: Table) -> list[Rule]:
 def check_rules(tables: dict[Table, DataFrame], rules: list[Rule]) -> DataFrame:
     """One row per rule with the rows checked, the rows that break it, and whether it passed.
 
-    The rules that look at one row at a time share a single scan of their table. The others work on
-    counts per key, so no shuffle carries more than one row per key and task.
+    A table's foreign keys and the rules that look at one row at a time share a single scan, and each unique key
+    takes one more. All work on counts per key, so no shuffle carries more than one row per key and task.
     """
-    reports = []
-    for table, rows in tables.items():
-        own = [rule for rule in rules if rule.table is table]
-        single_row = [rule for rule in own if rule.name in ("not_null", "max_length")]
-        if single_row:
-            lines = [_report_line(rule, F.count("*"), F.count_if(_broken_by_row(rule))) for rule in single_row]
-            reports.append(rows.agg(F.array(*lines).alias("lines")))
-        reports += [_check_key_rule(rule, tables) for rule in own if rule not in single_row]
+    reports = [_check_unique(rule, tables[rule.table]) for rule in rules if rule.name == "unique"]
+    for table in tables:
+        if shared := [rule for rule in rules if rule.table is table and rule.name != "unique"]:
+            reports.append(_check_in_one_scan(shared, tables[table], tables))
     return union_all(reports).select(F.inline("lines")).withColumn("passed", F.col("violations") == 0)
 
 
@@ -161,22 +157,46 @@ def overlong_values(rows: DataFrame, *keep: str) -> DataFrame:
 
 
 def _broken_by_row(rule: Rule) -> Column:
+    if rule.name not in ("not_null", "max_length"):
+        raise ValueError(f"Unknown rule {rule.name!r}")
     return F.col(rule.column).isNull() if rule.name == "not_null" else ~limits.fits(rule.column)
 
 
-def _check_key_rule(rule: Rule, tables: dict[Table, DataFrame]) -> DataFrame:
-    values = tables[rule.table].select(rule.column)
-    if rule.name == "unique":
-        per_key = values.groupBy(rule.column).agg(F.count("*").alias("rows"))
-        broken = F.col("rows") > 1
-    elif rule.name == "foreign_key":
-        per_key = _per_key_with_membership(values, tables[rule.parent], rule.column)
-        broken = ~F.col("is_member")
-    else:
-        raise ValueError(f"Unknown rule {rule.name!r}")
-    violations = F.sum(F.when(F.col(rule.column).isNotNull() & broken, F.col("rows")))
-    line = _report_line(rule, F.coalesce(F.sum("rows"), F.lit(0)), F.coalesce(violations, F.lit(0)))
-    return per_key.agg(F.array(line).alias("lines"))
+def _check_unique(rule: Rule, rows: DataFrame) -> DataFrame:
+    repeated = F.when(F.col(rule.column).isNotNull() & (F.col("count") > 1), F.col("count"))
+    line = _report_line(rule, _total("count"), _total(repeated))
+    return rows.groupBy(rule.column).count().agg(F.array(line).alias("lines"))
+
+
+def _check_in_one_scan(rules: list[Rule], rows: DataFrame, tables: dict[Table, DataFrame]) -> DataFrame:
+    foreign = [rule for rule in rules if rule.name == "foreign_key"]
+    by_row = {f"broken_{number}": rule for number, rule in enumerate(rules) if rule not in foreign}
+    if not foreign:
+        lines = [_report_line(rule, F.count("*"), F.count_if(_broken_by_row(rule))) for rule in rules]
+        return rows.agg(F.array(*lines).alias("lines"))
+
+    # Each row is counted under each of its foreign keys. The other rules take their totals from the first.
+    references = F.posexplode(F.array(*[rule.column for rule in foreign])).alias("rule_no", "key")
+    sides = rows.select(references, *[_broken_by_row(rule).alias(name) for name, rule in by_row.items()])
+    for number, rule in enumerate(foreign):
+        members = tables[rule.parent].selectExpr(f"{number} AS rule_no", f"{rule.column} AS key", "true AS is_member")
+        sides = sides.unionByName(members, allowMissingColumns=True)
+    per_key = sides.groupBy("rule_no", "key").agg(
+        F.count_if(F.isnull("is_member")).alias("rows"),
+        (F.col("key").isNotNull() & (F.count("is_member") == 0)).alias("is_orphan"),
+        *[F.count_if(name).alias(name) for name in by_row],
+    )
+
+    def total(column: str, number: int = 0, only: Column | bool = True) -> Column:
+        return _total(F.when((F.col("rule_no") == number) & only, F.col(column)))
+
+    lines = [_report_line(rule, total("rows"), total(name)) for name, rule in by_row.items()]
+    lines += [_report_line(rule, total("rows"), total("rows", n, F.col("is_orphan"))) for n, rule in enumerate(foreign)]
+    return per_key.agg(F.array(*lines).alias("lines"))
+
+
+def _total(counts: Column | str) -> Column:
+    return F.coalesce(F.sum(counts), F.lit(0))
 
 
 def _per_key_with_membership(rows: DataFrame, members: DataFrame, key: str, *measures: Column) -> DataFrame:
