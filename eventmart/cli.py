@@ -85,7 +85,9 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
 
     extract = add("extract", commands.run_extract, "warehouse", "landing", "processed")
     extract.add_argument("--strict", action="store_true", help="refuse files with any record of an unexpected shape")
-    add("extract-lines", commands.run_line_extract, "warehouse", "landing", "processed")
+    lines = add("extract-lines", commands.run_line_extract, "warehouse", "landing", "processed")
+    for command in (daily, extract, lines):
+        _add_extract_options(command)
 
     mode = add("load-marts", commands.load_marts, "warehouse").add_mutually_exclusive_group()
     mode.add_argument("--strict", action="store_true", help="hold back each whole day that has an over-long value")
@@ -104,6 +106,8 @@ def _add_loads(add: Callable[..., ArgumentParser]) -> None:
 
 def _add_streams(add: Callable[..., ArgumentParser]) -> None:
     files = add("stream-files", commands.stream_files, "warehouse", "landing")
+    files.add_argument("--processed", help=_FOLDER_OPTIONS["processed"])
+    _add_extract_options(files)
     feed = add("stream-feed", commands.stream_feed, "warehouse", "feed")
     feed.add_argument("--into", choices=commands.FEED_TARGETS, default="marts")
     feed.add_argument("--json-lines", action="store_true", help="the feed folder holds line-delimited JSON files")
@@ -114,7 +118,14 @@ def _add_streams(add: Callable[..., ArgumentParser]) -> None:
 def _add_upkeep(add: Callable[..., ArgumentParser]) -> None:
     export = add("export-rejects", commands.export_rejects, "warehouse", "folder")
     export.add_argument("--since", type=datetime.fromisoformat, help="leave out what was rejected before this UTC time")
-    add("replay-rejects", commands.replay_rejects, "warehouse", "folder")
+    replay = add("replay-rejects", commands.replay_rejects, "warehouse", "folder")
+    replay.add_argument("--error-files", action="store_true", help="the folder holds JSON arrays of records")
+    _add_time_forms(add("recover-timestamps", commands.recover_timestamps, "warehouse"))
+    purge = add("purge-staging", commands.purge_staging, "warehouse")
+    purge.add_argument("--days", type=int, default=30, help="keep what was staged this long before the latest load")
+    erase = add("erase-users", commands.erase_users, "warehouse")
+    erase.add_argument("--cutoff", type=datetime.fromisoformat, required=True, help="keep users with an event since")
+    add("merge-locations", commands.merge_locations, "warehouse")
     add("remove-duplicates", commands.remove_duplicates, "warehouse")
     add("compact", commands.compact, "warehouse")
 
@@ -135,6 +146,15 @@ def _add_reports(add: Callable[..., ArgumentParser]) -> None:
         report.add_argument("--show", type=int, default=30, help="rows to print if there is no --output")
 
 
+def _add_extract_options(command: ArgumentParser) -> None:
+    command.add_argument("--errors", help="folder in which to leave the incomplete records for reviewers")
+    _add_time_forms(command)
+
+
+def _add_time_forms(command: ArgumentParser) -> None:
+    command.add_argument("--time-form", action="append", default=[], help="a further timestamp form, like %%Y/%%m/%%d")
+
+
 def _summary(function: Callable) -> str:
     return function.__doc__.splitlines()[0]
 

@@ -14,12 +14,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from eventmart import views
 from eventmart.catalog import QUERIES
-from eventmart.maintenance import compaction, facts, rejects
+from eventmart.maintenance import compaction, facts, locations, rejects, retention
 from eventmart.model import RAW_LOGS, STAGING, STAR
-from eventmart.plans import backfill, daily, extract, marts, relational, strict_marts
+from eventmart.plans import adoption, backfill, daily, extract, marts, relational, strict_marts
 from eventmart.quality import constraints
 from eventmart.session import settings_applied
-from eventmart.sources import datasets
 from eventmart.sources.database import Database
 from eventmart.sources.warehouse import Warehouse
 from eventmart.streaming import live_tables, loads, runner
@@ -32,17 +31,20 @@ FEED_TARGETS = ("marts", live_tables.DISTINCT_EVENTS.name, *live_tables.SUMMARIE
 
 def run_daily(spark: SparkSession, options: Namespace) -> dict:
     """Stage the landed JSON array files, then load everything pending into the star."""
-    return daily.run_daily_load(_warehouse(spark, options), options.landing, options.processed, options.retries)
+    folders = _warehouse(spark, options), options.landing, options.processed
+    return daily.run_daily_load(*folders, options.retries, **_extract_options(options))
 
 
 def run_extract(spark: SparkSession, options: Namespace) -> dict:
     """Stage the landed JSON array files and archive them."""
-    return extract.run_extract(_warehouse(spark, options), options.landing, options.processed, options.strict)
+    folders = _warehouse(spark, options), options.landing, options.processed
+    return extract.run_extract(*folders, strict=options.strict, **_extract_options(options))
 
 
 def run_line_extract(spark: SparkSession, options: Namespace) -> dict:
     """Stage the landed line-delimited JSON files and archive them."""
-    return extract.run_line_extract(_warehouse(spark, options), options.landing, options.processed)
+    folders = _warehouse(spark, options), options.landing, options.processed
+    return extract.run_line_extract(*folders, **_extract_options(options))
 
 
 def load_marts(spark: SparkSession, options: Namespace) -> dict | list:
@@ -63,16 +65,15 @@ def backfill_star(spark: SparkSession, options: Namespace) -> dict | list:
     return backfill.build_star(warehouse, lines)
 
 
-def adopt_tables(spark: SparkSession, options: Namespace) -> None:
-    """Start a warehouse from Parquet exports of an existing staging table and star."""
-    datasets.check_export(spark, options.data, STAGING, *STAR)
-    datasets.adopt(_warehouse(spark, options), options.data, STAGING, *STAR)
+def adopt_tables(spark: SparkSession, options: Namespace) -> dict:
+    """Start a warehouse from CSV or Parquet exports of an existing staging table and star."""
+    return {"adopted": adoption.adopt_export(_warehouse(spark, options), options.data)}
 
 
 def stream_files(spark: SparkSession, options: Namespace) -> None:
     """Stage JSON array files as they land."""
-    with settings_applied(spark, runner.file_stream_settings(spark)):
-        loads.stage_landed_files(_warehouse(spark, options), options.landing, options.every).awaitTermination()
+    settings = {"processed_dir": options.processed, **_extract_options(options)}
+    loads.stage_landed_files(_warehouse(spark, options), options.landing, options.every, **settings).awaitTermination()
 
 
 def stream_feed(spark: SparkSession, options: Namespace) -> None:
@@ -104,10 +105,33 @@ def export_rejects(spark: SparkSession, options: Namespace) -> dict:
 def replay_rejects(spark: SparkSession, options: Namespace) -> dict:
     """Stage the reviewed rejects that are valid now."""
     warehouse = _warehouse(spark, options)
-    rejects.submit_corrections(warehouse, options.folder)
+    (rejects.take_error_files if options.error_files else rejects.submit_corrections)(warehouse, options.folder)
     return dict(rejects.replay_rejects(warehouse).groupBy("outcome").count().collect())
 
 
+def recover_timestamps(spark: SparkSession, options: Namespace) -> dict:
+    """Stage the quarantined records that further timestamp forms make readable."""
+    outcomes = rejects.recover_timestamps(_warehouse(spark, options), tuple(options.time_form))
+    return dict(outcomes.groupBy("outcome").count().collect())
+
+
+def purge_staging(spark: SparkSession, options: Namespace) -> dict:
+    """Delete old processed rows from staging, and list the superseded folders to remove."""
+    done = retention.purge_staging(_warehouse(spark, options), options.days)
+    return {"purged_rows": done.report.groupBy().sum("purged_rows").first()[0] or 0, "remove": done.folders_to_remove}
+
+
+def erase_users(spark: SparkSession, options: Namespace) -> dict:
+    """Erase the users who have done nothing since a cutoff, and list the superseded folders to remove."""
+    done = retention.erase_users_idle_since(_warehouse(spark, options), options.cutoff)
+    return {"erased_users": done.report.count(), "remove": done.folders_to_remove}
+
+
+def merge_locations(spark: SparkSession, options: Namespace) -> dict:
+    """Merge the facts that were loaded since the last merge into the history of users' locations."""
+    return {"new_sightings": locations.merge_new_facts(_warehouse(spark, options))}
+
+
 def remove_duplicates(spark: SparkSession, options: Namespace) -> dict:
     """Keep only the first fact of each event that was loaded more than once."""
     return {"kept_facts": facts.remove_duplicates(_warehouse(spark, options)).count()}
@@ -119,7 +143,7 @@ def compact(spark: SparkSession, options: Namespace) -> list:
 
 
 def publish(spark: SparkSession, options: Namespace) -> dict:
-    """Bring staging and the star in a relational database up to date, in one transaction."""
+    """Append the new staged rows to a relational database and load its star, in one transaction."""
     login = {name: os.environ[variable] for name, variable in LOGIN_VARIABLES.items() if variable in os.environ}
     database = Database(spark, options.url, login, options.connections)
     return relational.publish(_warehouse(spark, options).snapshot(), database)
@@ -141,6 +165,10 @@ def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
     return Warehouse(spark, options.warehouse)
 
 
+def _extract_options(options: Namespace) -> dict:
+    return {"errors_dir": options.errors, "time_forms": tuple(options.time_form)}
+
+
 def _start_feed(warehouse: Warehouse, lines: DataFrame, target: str, every: str | None) -> StreamingQuery:
     if target == "marts":
         return loads.load_feed(warehouse, lines, every)

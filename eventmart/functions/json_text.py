@@ -30,7 +30,10 @@ _ZERO = r"-?0(?:\.0+)?(?:[eE][+-]?\d+)?"
 _LITERAL = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?+(?:[eE][+-]?\d++)?+|true|false|NaN|-?Infinity"
 _AMBIGUOUS_START = r"[#\[{]|\\u00(?:23|[57][bB])"
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+# The parser's limits on depth and on digits can be lifted, but not its limit of 50,000 characters on a key.
+_NO_LIMITS = dict.fromkeys(("maxNestingDepth", "maxNumLen"), str(2**31 - 1))
+_MAX_KEY_CHARS = 25_000
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", **_NO_LIMITS}
 _REPORTING = {**_STRICT, "columnNameOfCorruptRecord": "malformed"}
 
 
@@ -52,6 +55,24 @@ def untag(tagged: Column) -> Column:
     return F.regexp_replace(tagged, _skip_to("#") + token, "$1$2$3$4")
 
 
+def shorten_keys(text: Column) -> Column:
+    """Cut keys that are too long for the parser. Well-formed text stays well-formed, and malformed text stays so."""
+    char = r'(?:[^"\\\x00-\x1f]|\\["\\/bfnrt]|\\u\p{XDigit}{4})'
+    passed = rf'[^"]*+(?:"(?:{char}{{0,{_MAX_KEY_CHARS}}}+"|{_STRING_BODY}"(?!\s*+:))[^"]*+)*+'
+    shortened = F.regexp_replace(text, rf'\G({passed}"{char}{{{_MAX_KEY_CHARS}}}+){char}++"', '$1"')
+    return F.when(F.octet_length(text) > _MAX_KEY_CHARS, shortened).otherwise(text)
+
+
+def is_well_formed(balanced: Column) -> Column:
+    """Whether text whose first bracket is closed by its last is JSON. The parser skims it and builds no values."""
+
+    def skims(text: Column) -> Column:
+        wrapped = F.concat(F.lit('{"skipped":'), text, F.lit(',"#":true}'))
+        return F.from_json(wrapped, "`#` boolean", {**_STRICT, "allowNonNumericNumbers": "true"})["#"]
+
+    return F.coalesce(skims(balanced), skims(shorten_keys(balanced)), F.lit(False))
+
+
 def needs_no_tag(value: Column) -> Column:
     """Whether a value that was read from untagged text is surely what tagged text would have given."""
     # Digits and the minus sign sort before the colon, which rules out most values without a pattern.
@@ -77,31 +98,21 @@ def fits_schema(parsed: Column) -> Column:
 
 
 def parse_object(tagged: Column, keys: tuple[str, ...]) -> Column:
-    """Struct of the tagged values of ``keys``; null unless the whole text is one well-formed object."""
-    fields = ", ".join(f"`{key}`: string" for key in (*keys, "#end"))
-    return _parse_whole(tagged, f"struct<{fields}>", '{"#end":"#end"}', lambda last: last["#end"])
+    """Struct of the tagged values of ``keys``; null unless the whole text is one well-formed object.
 
-
-def parse_array(tagged: Column) -> Column:
-    """Array of the elements' tagged values; null unless the whole text is one well-formed array."""
-    return _parse_whole(tagged, "array<string>", '["#end"]', lambda last: F.get(last, 0))
-
-
-def _parse_whole(tagged: Column, sql_type: str, end_marker: str, read_marker: Callable[[Column], Column]) -> Column:
-    """Parse the text with a marker behind it, which comes second only if the text is exactly one value.
-
-    Tagged text cannot imitate the marker, because its own ``"#end"`` has become ``"##end"``.
+    The text is parsed with a marker behind it, which comes second only if the text is exactly one value. Tagged
+    text cannot imitate the marker, because its own ``"#end"`` has become ``"##end"``.
     """
+    fields = ", ".join(f"`{key}`: string" for key in (*keys, "#end"))
     parsed = F.from_json(
-        F.concat(F.lit('{"#values":['), tagged, F.lit(f",{end_marker}]}}")),
-        f"`#values` array<{sql_type}>, malformed string",
+        F.concat(F.lit('{"#values":['), tagged, F.lit(',{"#end":"#end"}]}')),
+        f"`#values` array<struct<{fields}>>, malformed string",
         _REPORTING,
     )
 
     def value_if_whole(result: Column) -> Column:
         values = result["#values"]
-        whole = result["malformed"].isNull() & (read_marker(F.get(values, 1)) == "#end")
-        return F.when(whole, F.get(values, 0))
+        return F.when(result["malformed"].isNull() & (F.get(values, 1)["#end"] == "#end"), F.get(values, 0))
 
     return using(parsed, value_if_whole)
 
@@ -117,6 +128,12 @@ def members(value: Column, keys: tuple[str, ...]) -> Column:
     return F.from_json(F.when(is_object(value), value), schema, _STRICT)
 
 
+def inner_members(value: Column, key: str, keys: tuple[str, ...]) -> Column:
+    """Like :func:`members` for the object under ``key``, whose other values are skipped however deep they are."""
+    fields = ", ".join(f"`{inner}`: string" for inner in keys)
+    return F.from_json(value, f"`{key}` struct<{fields}>", _STRICT)[key]
+
+
 def object_keys(value: Column) -> Column:
     """The distinct, decoded keys of a tagged value. It has none unless it is an object."""
     keys = F.transform(F.array_distinct(F.json_object_keys(value)), _drop_tag)
@@ -144,10 +161,11 @@ def text_of(value: Column) -> Column:
     return F.when(is_object(value) | value.startswith("["), untag(value)).otherwise(_drop_tag(value))
 
 
-def json_of(value: Column) -> Column:
-    """A tagged value as JSON text again."""
-    quoted = F.regexp_replace(F.to_json(F.array(_drop_tag(value))), r"^\[|\]\z", "")
-    return F.when(json_type(value).isin("string", "null"), quoted).otherwise(text_of(value))
+def type_of_text(text: Column) -> Column:
+    """Like :func:`json_type`, for untagged JSON text without outer spaces."""
+    types = {"{": "object", "[": "array", '"': "string", "t": "boolean", "f": "boolean", "n": "null"}
+    by_first_char = F.create_map(*[F.lit(part) for entry in types.items() for part in entry])
+    return F.coalesce(F.try_element_at(by_first_char, F.substring(text, 1, 1)), F.lit("number"))
 
 
 def integer_of(value: Column) -> Column:

@@ -21,19 +21,22 @@ MANDATORY_KEYS = ("user_id", "action_type", "timestamp")
 RECORD_KEYS = (*MANDATORY_KEYS, "metadata")
 METADATA_KEYS = ("device", "location")
 
+# Spark cannot give a value as text if it is nested deeper than this.
+_MAX_TEXT_DEPTH = 1000
+
 
 def first_reading(text: Column) -> Column:
     """The record as the declared schema sees it, which is the input of the other functions here."""
     return json_text.parse_typed(text, RECORD_SCHEMA)
 
 
-def read_fields(reading: Column, tagged: Column) -> Column:
+def read_fields(reading: Column, text: Column) -> Column:
     """A struct of the tagged values of ``MANDATORY_KEYS`` and ``METADATA_KEYS``; null if the text is no object.
 
-    ``tagged``, the tagged text of the record, is evaluated only if the first reading will not do.
+    The text is looked at again only if the first reading will not do.
     """
     values = F.struct(*[value.alias(key) for key, value in _values(reading).items()])
-    second_reading = json_text.using(json_text.parse_object(tagged, RECORD_KEYS), _with_metadata_opened)
+    second_reading = json_text.using(json_text.tag(json_text.shorten_keys(text)), _lossless_reading)
     return F.when(_is_exact(reading), values).otherwise(second_reading)
 
 
@@ -56,9 +59,21 @@ def _is_exact(reading: Column) -> Column:
     return reduce(and_, map(json_text.needs_no_tag, _values(reading).values()), json_text.fits_schema(reading))
 
 
-def _with_metadata_opened(record: Column) -> Column:
-    def flat(metadata: Column) -> Column:
-        sources = dict.fromkeys(MANDATORY_KEYS, record) | dict.fromkeys(METADATA_KEYS, metadata)
+def _lossless_reading(tagged: Column) -> Column:
+    def as_usual(record: Column) -> Column:
+        return _flat(record, json_text.members(record["metadata"], METADATA_KEYS))
+
+    def past_deep_metadata(record: Column) -> Column:
+        return _flat(record, json_text.inner_members(tagged, "metadata", METADATA_KEYS))
+
+    usual = json_text.using(json_text.parse_object(tagged, RECORD_KEYS), as_usual)
+    fallback = json_text.using(json_text.parse_object(tagged, MANDATORY_KEYS), past_deep_metadata)
+    return F.coalesce(usual, F.when(F.octet_length(tagged) > 2 * _MAX_TEXT_DEPTH, fallback))
+
+
+def _flat(record: Column, metadata: Column) -> Column:
+    def flat(opened: Column) -> Column:
+        sources = dict.fromkeys(MANDATORY_KEYS, record) | dict.fromkeys(METADATA_KEYS, opened)
         return F.struct(*[source[key].alias(key) for key, source in sources.items()])
 
-    return F.when(record.isNotNull(), json_text.using(json_text.members(record["metadata"], METADATA_KEYS), flat))
+    return F.when(record.isNotNull(), json_text.using(metadata, flat))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from datetime import datetime
 
 from pyspark.sql import Column
@@ -23,17 +24,32 @@ _MONTH_FIRST_WITH_TIME = r"^(\d\d)/(\d\d)/(\d{4}) (0?[1-9]|1[0-2]):(\d\d) [AP]M\
 _MONTH_NAME = rf"^(?:{'|'.join(_MONTHS)}) (\d\d?), \d{{4}}\z"
 _COMPACT = r"^(\d{4})(\d\d)(\d\d)\z"
 
+# What a further form may be written with. Any other character stands for itself.
+_FORM_PARTS = {
+    "%Y": r"(\d{4})",
+    **dict.fromkeys(("%m", "%d", "%H", "%M", "%S"), r"(\d\d)"),
+    **dict.fromkeys(("%-m", "%-d", "%-H"), r"(\d\d?)"),
+    "%f": r"(\d{1,9})",
+    "%z": r"([+-](?:[01]\d|2[0-3])[0-5]\d)",
+    "[": "(?:",
+    "]": ")?",
+}
 
-def read_timestamp(value: Column) -> Column:
+
+def read_timestamp(value: Column, further_forms: tuple[str, ...] = ()) -> Column:
     """The wall-clock time that a tagged JSON value states, or null if it is unreadable.
 
     A non-zero integer counts nanoseconds since 1970. A string, outer spaces aside, is one of
     ``2024-01-02[T15:04[:05[.123456789]][Z|+05:30]]``, ``01/02/2024[ 3:04 PM]``, ``Jan 2, 2024`` and
     ``20240102``. A zone is dropped, not applied, and digits below a microsecond are cut off.
+
+    ``further_forms`` are tried after those, in order. They are written as for ``strftime``, with optional parts in
+    square brackets, such as ``%-m/%-d/%Y[ %H:%M]``.
     """
-    return F.coalesce(
-        _as_iso_text(F.trim(value)).try_cast("timestamp_ntz"), _from_nanoseconds(json_text.integer_of(value))
-    )
+    text = F.trim(value)
+    as_iso = [_as_iso_text(text), *(_from_form(text, form) for form in further_forms)]
+    counted = _from_nanoseconds(json_text.integer_of(value))
+    return F.coalesce(*(iso.try_cast("timestamp_ntz") for iso in as_iso), counted)
 
 
 def if_plausible(moment: Column) -> Column:
@@ -52,6 +68,17 @@ def _as_iso_text(text: Column) -> Column:
     return F.coalesce(F.regexp_substr(text, F.lit(_ISO)), rewritten)
 
 
+def _from_form(text: Column, form: str) -> Column:
+    parts = re.findall(r"%-?.|.", form)
+    fields = [part[-1] for part in parts if part.startswith("%")]
+    if not {*"Ymd"} <= {*fields} or any(part.startswith("%") and part not in _FORM_PARTS for part in parts):
+        raise ValueError(f"The timestamp form {form!r} needs year, month and day, and may use {' '.join(_FORM_PARTS)}")
+    pattern = "^" + "".join(_FORM_PARTS.get(part, re.escape(part)) for part in parts) + r"\z"
+    year, month, day, *time = (f"${fields.index(field) + 1}" if field in fields else "" for field in "YmdHMSf")
+    with_gaps = F.regexp_replace(text, pattern, "{}-{}-{} {}:{}:{}.{}".format(year, month, day, *time))
+    return F.when(text.rlike(pattern), F.regexp_replace(with_gaps, r"(?<=[ :.])(?!\d)", "0"))
+
+
 def _from_twelve_hour_clock(text: Column) -> Column:
     day = F.regexp_replace(text, _MONTH_FIRST_WITH_TIME, "$3-$1-$2")
     hour = F.regexp_extract(text, _MONTH_FIRST_WITH_TIME, 4).try_cast("int") % 12

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
+from eventmart.maintenance import rewrites
 from eventmart.model import FACT, FACTS, Table
-from eventmart.operators.frames import union_all
 from eventmart.operators.skew import lookup
 from eventmart.plans import key_cursors
 from eventmart.quality.constraints import FACT_KEYS_AND_TIME, any_null, repeated_values
@@ -25,26 +25,27 @@ _VALUES = [column for column in FACT if column != "fact_key"]
 def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     """Of facts that are equal but for their key, keep the one with the lowest.
 
-    Returns the kept facts with their ``copies_removed``. Without duplicates, the table is left as it is.
+    Returns the kept facts with their ``copies_removed``. Only the folders that hold a surplus copy are rewritten.
     """
     load = warehouse.begin("remove_duplicates")
     groups = load.read(FACTS).groupBy(*_VALUES).agg(
-        F.min("fact_key").alias("fact_key"),
-        F.min_by("record_id", "fact_key").alias("record_id"),
-        (F.count("*") - 1).alias("copies_removed"),
+        F.min("fact_key").alias("kept_key"), (F.count("*") - 1).alias("copies_removed")
     )
-    # The new files also hold each fact's count, which readers of the fact table do not see.
-    counted = Table(FACTS.name, {**FACTS.columns, "copies_removed": "bigint"})
-    written, _ = run_together(
-        load.spark,
-        lambda: warehouse.write(counted, groups, removed=F.sum("copies_removed")),
-        lambda: key_cursors.remember_highest(load),
-    )
-    if written.metrics["removed"]:
-        load.detach(FACTS, load.folders_of(FACTS))
-        load.attach(FACTS, written.folders)
-        load.commit(kept_facts=written.metrics["rows"], removed_facts=written.metrics["removed"])
-    return load.read_folders(counted, written.folders)
+    event = F.struct(*_VALUES).alias("event")
+    repeated = groups.where(F.col("copies_removed") > 0).select(event, "kept_key", "copies_removed")
+    repeated, measured = materialize_measured(repeated, "repeated", removed=F.sum("copies_removed"))
+
+    def with_kept_key(rows: DataFrame) -> DataFrame:
+        return lookup(rows.select("*", event), repeated, ["event"], "left")
+
+    if measured["rows"]:
+        is_surplus = F.col("fact_key") > F.coalesce("kept_key", "fact_key")
+        surplus = with_kept_key(rewrites.read_located(load, FACTS)).where(is_surplus).agg(rewrites.directories())
+        (found_in,), _ = run_together(load.spark, surplus.first, lambda: key_cursors.remember_highest(load))
+        rewrites.rewrite(load, FACTS, found_in, lambda rows: with_kept_key(rows).where(~is_surplus))
+        load.commit(removed_facts=measured["removed"])
+    counts = repeated.select(F.col("kept_key").alias("fact_key"), "copies_removed")
+    return load.read(FACTS).join(counts, "fact_key", "left").fillna({"copies_removed": 0})
 
 
 def store_by_day(warehouse: Warehouse, facts: DataFrame) -> None:
@@ -55,15 +56,21 @@ def store_by_day(warehouse: Warehouse, facts: DataFrame) -> None:
 
 
 def sync_copy(warehouse: Warehouse, truth: DataFrame, copy: Table) -> DataFrame:
-    """Bring a stored copy of the facts in line with ``truth``. Returns the changes, by ``fact_key``."""
+    """Bring a stored copy of the facts in line with ``truth``. Returns the changes, by ``fact_key``.
+
+    Only the folders that hold a wrong row are rewritten, and the right rows are appended.
+    """
     load = warehouse.begin("sync_copy")
-    stale = load.read(copy)
-    changes, measured = materialize_measured(differences(truth, stale), "changes")
+    changes, measured = materialize_measured(differences(truth, load.read(copy)), "changes")
+
+    def compared(rows: DataFrame, how: str) -> DataFrame:
+        key = F.struct("fact_key").alias("key")
+        return lookup(rows.select("*", key), changes.select(key), ["key"], how)
+
     if measured["rows"]:
-        keyed = stale.where(F.col("fact_key").isNotNull())
-        untouched = lookup(keyed, changes.select("fact_key"), ["fact_key"], "left_anti")
-        corrected = changes.where(F.col("change_kind") != "delete").select(*FACT)
-        load.replace(copy, union_all([untouched, corrected]))
+        (found_in,) = compared(rewrites.read_located(load, copy), "left_semi").agg(rewrites.directories()).first()
+        rewrites.rewrite(load, copy, found_in, lambda rows: compared(rows, "left_anti"))
+        load.append(copy, changes.where(F.col("change_kind") != "delete"))
         load.commit(changed_keys=measured["rows"])
     return changes.drop(*_VALUES)
 

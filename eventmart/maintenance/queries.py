@@ -5,29 +5,42 @@ Each runs the real job in a sandbox that starts from the tables in ``data_dir``,
 
 from __future__ import annotations
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import limits
-from eventmart.maintenance import compaction, facts, rejects, summaries, users
+from eventmart.functions import clock, limits
+from eventmart.maintenance import compaction, facts, locations, rejects, retention, summaries, users
 from eventmart.model import (
+    BULK_FILES,
     DIM_ACTIONS,
     DIM_USERS,
     ERROR_RECORDS,
+    EVENT,
     FACT,
     FACTS,
     LAKE_ACTIONS,
     LAKE_FACTS,
     LAKE_USERS,
+    LANDING_FILES,
     QUARANTINE,
     RAW_LOGS,
     STAGING,
+    STAR,
 )
+from eventmart.operators import records
 from eventmart.operators.frames import from_reports
 from eventmart.operators.skew import lookup, spread
+from eventmart.plans import extract
 from eventmart.plans.backfill import load_backlog
-from eventmart.plans.staging import pending
-from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, sandbox
+from eventmart.plans.staging import on_day, read_pending
+from eventmart.sources import error_files, replay
+from eventmart.sources.datasets import empty_sandbox, open_snapshot, read_table, read_tables, sandbox
+from eventmart.sources.scratch import scratch_path
+
+# Timestamp forms that some senders use but that are not read by default.
+FURTHER_TIME_FORMS = ("%Y-%m-%dT%H:%M[:%S[.%f]]%z", "%Y-%m-%d %H:%M[:%S[.%f]]%z", "%-m/%-d/%Y", "%Y/%m/%d[ %H:%M:%S]")
 
 
 def remove_duplicate_facts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,12 +77,12 @@ def compact_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merge_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored daily counts per action of the facts, before and after the pending rows are merged in."""
-    loaded, actions, staged = read_tables(spark, data_dir, FACTS, DIM_ACTIONS, STAGING)
+    given = open_snapshot(spark, data_dir, FACTS, DIM_ACTIONS, STAGING)
     warehouse, counts = empty_sandbox(spark), summaries.DAILY_ACTION_COUNTS
-    named = lookup(loaded.select("event_timestamp", "action_key"), actions, ["action_key"])
+    named = lookup(given.read(FACTS).select("event_timestamp", "action_key"), given.read(DIM_ACTIONS), ["action_key"])
     summaries.merge_once(warehouse, counts, named, "facts")
     before = summaries.read_summary(warehouse.snapshot(), counts)
-    summaries.merge_once(warehouse, counts, pending(staged).where(limits.fits()), "pending")
+    summaries.merge_once(warehouse, counts, read_pending(given).where(limits.fits()), "pending")
     return summaries.count_changes(before, summaries.read_summary(warehouse.snapshot(), counts))
 
 
@@ -102,3 +115,52 @@ def merge_duplicate_users(spark: SparkSession, data_dir: str) -> DataFrame:
 def tangled_user_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The users of the file copy, grouped by the shared keys that tie them together."""
     return users.tangles(read_table(spark, data_dir, LAKE_USERS))
+
+
+def purge_loaded_staging(spark: SparkSession, data_dir: str, retention_days: int = 30) -> DataFrame:
+    """Per ingestion run, the staged rows that a purge deletes as old and loaded, and why the others stay."""
+    return retention.purge_staging(sandbox(spark, data_dir, STAGING, *STAR, copy=[STAGING]), retention_days).report
+
+
+def erase_dormant_users(spark: SparkSession, data_dir: str, cutoff: datetime = datetime(2024, 2, 8)) -> DataFrame:
+    """The users who are erased for having done nothing since the cutoff, with their rows in each table."""
+    tables = (DIM_USERS, FACTS, STAGING, ERROR_RECORDS)
+    erased = retention.erase_users_idle_since(sandbox(spark, data_dir, *tables, copy=tables), cutoff)
+    return erased.report.drop("quarantined_erased")
+
+
+def user_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each user was from when to when: built from the facts, then corrected by the pending rows."""
+    given, warehouse = open_snapshot(spark, data_dir, FACTS, DIM_USERS, STAGING), empty_sandbox(spark)
+    locations.merge_locations(warehouse, lookup(given.read(FACTS), given.read(DIM_USERS), ["user_key"]))
+    locations.merge_locations(warehouse, read_pending(given).where(limits.fits()))
+    return warehouse.read(locations.HISTORY).select(*locations.VERSION)
+
+
+def hand_over_error_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The error store, filled from the error files that one extract per arrival date leaves for reviewers."""
+    warehouse, captured = empty_sandbox(spark), read_table(spark, data_dir, LANDING_FILES)
+    landing_dir, processed_dir, errors_dir = (scratch_path(spark, name) for name in ("landing", "processed", "errors"))
+    arrival_day = clock.day_of("arrived_at")
+    for day, last_arrival in sorted(captured.groupBy(arrival_day).agg(F.max("arrived_at")).collect()):
+        replay.land_files(captured.where(on_day("arrived_at", day)), landing_dir)
+        extract.run_extract(warehouse, landing_dir, processed_dir, errors_dir=errors_dir, run_ts=last_arrival)
+
+    review = empty_sandbox(spark)
+    rejects.take_error_files(review, errors_dir)
+    return records.flatten(records.parse_lines(review.read(ERROR_RECORDS))).select(
+        clock.day_of("rejected_at").alias("run_date"),
+        *records.FLAT_COLUMNS,
+        error_files.reason_of(F.col("payload")).alias("error_reason"),
+        "payload",
+    )
+
+
+def recover_bad_timestamps(
+    spark: SparkSession, data_dir: str, time_forms: tuple[str, ...] = FURTHER_TIME_FORMS
+) -> DataFrame:
+    """The records of the bulk files with an unreadable timestamp, and whether further forms get them staged."""
+    warehouse, landing_dir = empty_sandbox(spark), scratch_path(spark, "landing")
+    replay.land_files(read_table(spark, data_dir, BULK_FILES), landing_dir)
+    extract.run_extract(warehouse, landing_dir, scratch_path(spark, "processed"))
+    return rejects.recover_timestamps(warehouse, time_forms).select(*replay.landed_element(), "outcome", *EVENT)

@@ -1,7 +1,8 @@
 """Giving rejected records another chance after someone has corrected them.
 
-The quarantine is exported as JSON files. The entries that someone has corrected there are submitted to
-the error store, and a replay stages those that are valid now.
+Reviewers get the error files of the extracts, or an export of the whole quarantine. What they have corrected there
+is submitted to the error store, and a replay stages the entries that are valid now. Records whose timestamp merely
+had an unknown form need no reviewer, and are recovered from the quarantine itself.
 """
 
 from __future__ import annotations
@@ -12,14 +13,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock
-from eventmart.model import ERROR_RECORDS, EVENT, QUARANTINE, STAGING
+from eventmart.maintenance import rewrites
+from eventmart.model import DELIVERY, ERROR_RECORDS, EVENT, ORIGIN, QUARANTINE, STAGING, Table
 from eventmart.operators import keys, records
 from eventmart.operators.skew import lookup, spread
 from eventmart.session import run_together
-from eventmart.sources import files
+from eventmart.sources import arrays, error_files, files, landing
 from eventmart.sources.lines import write_json_if_any
-from eventmart.sources.scratch import materialize
-from eventmart.sources.warehouse import Warehouse
+from eventmart.sources.scratch import materialize, materialize_measured, scratch_scope
+from eventmart.sources.warehouse import Load, Warehouse, Written
+
+TAKEN_ERROR_FILES = Table("taken_error_files", DELIVERY)
 
 _SUBMITTED_CURSOR = "submitted_corrections"
 
@@ -42,14 +46,62 @@ def submit_corrections(warehouse: Warehouse, folder: str) -> int:
     if folder in submitted:
         return 0
     entries = load.spark.read.json(folder, "payload string", mode="FAILFAST").fillna("")
-    highest_id = load.read(ERROR_RECORDS).agg(F.greatest(F.max("error_id"), F.lit(0))).first()[0]
-    numbered = keys.number_rows(entries, "error_id", highest_id)
-    added = load.append(ERROR_RECORDS, numbered.withColumn("rejected_at", clock.wall_clock(load.load_ts)))
+    added = _add_entries(load, entries.withColumn("rejected_at", clock.wall_clock(load.load_ts)))
     load.cursors[_SUBMITTED_CURSOR] = [*submitted, folder]
     load.commit(submitted_rows=added.metrics["rows"])
     return added.metrics["rows"]
 
 
+def take_error_files(warehouse: Warehouse, folder: str) -> int:
+    """Add every record of a folder's JSON array files to the error store, whatever their layout. Returns how many.
+
+    A file is taken again only if it has been edited. One that is no array fails the run, so that no correction is lost.
+    """
+    load = warehouse.begin("take_error_files")
+    with scratch_scope(load.spark):
+        present = landing.list_deliveries(load.spark, folder).rows
+        new = landing.Deliveries.of(folder, present.join(load.read(TAKEN_ERROR_FILES), list(DELIVERY), "left_anti"))
+        if not new.count:
+            return 0
+        read = arrays.read_elements(new).where(F.coalesce("element_no", "part_no").isNotNull())
+        unread = F.min(F.when(F.col("part_no").isNotNull(), F.col("source_file")))
+        entries, measured = materialize_measured(read, "entries", unread=unread)
+        if measured["unread"]:
+            raise ValueError(f"{measured['unread']} is not a readable JSON array")
+        dated = new.rows.select("source_file", error_files.rejected_at().alias("rejected_at"))
+        _add_entries(load, lookup(entries, dated, ["source_file"]))
+        load.append(TAKEN_ERROR_FILES, new.rows)
+    load.commit(files=new.count, submitted_rows=measured["rows"])
+    return measured["rows"]
+
+
+def recover_timestamps(warehouse: Warehouse, time_forms: tuple[str, ...] = ()) -> DataFrame:
+    """Move the quarantined records that further ``time_forms`` make readable to staging, as pending, in one commit.
+
+    Returns every record that was quarantined for its timestamp, with the ``outcome`` 'staged' or 'bad_ts'.
+    """
+    load, has_bad_time = warehouse.begin("recover_timestamps"), F.col("status") == "bad_ts"
+    is_staged = F.col("outcome") == "staged"
+
+    def read_again(rows: DataFrame) -> DataFrame:
+        return records.judge_lines(spread(rows.where(has_bad_time)), time_forms)
+
+    def still_rejected(rows: DataFrame) -> DataFrame:
+        return rows.where(~has_bad_time).union(read_again(rows).where(has_bad_time).select(*rows.columns))
+
+    outcome = F.when(has_bad_time, "bad_ts").otherwise("staged").alias("outcome")
+    judged = read_again(rewrites.read_located(load, QUARANTINE)).select(*ORIGIN, outcome, *EVENT, "directory")
+    outcomes, found = materialize_measured(judged, "recovery", at=rewrites.directories(is_staged))
+    if found["at"]:
+        staged, _ = run_together(
+            load.spark,
+            lambda: load.append(STAGING, _as_pending(load, outcomes.where(is_staged))),
+            lambda: rewrites.rewrite(load, QUARANTINE, found["at"], still_rejected),
+        )
+        load.commit(staged_rows=staged.metrics["rows"])
+    return outcomes.drop("directory")
+
+
 def replay_rejects(warehouse: Warehouse) -> DataFrame:
     """Move the rejects that are valid now from the error store to staging, in one commit.
 
@@ -58,9 +110,7 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
     """
     load = warehouse.begin("replay_rejects")
     outcomes = materialize(_with_outcomes(load.read(ERROR_RECORDS)), "replay")
-    corrected = outcomes.where(F.col("outcome") == "staged").withColumns(
-        {"is_processed": F.lit(False), "load_ts": clock.wall_clock(load.load_ts)}
-    )
+    corrected = _as_pending(load, outcomes.where(F.col("outcome") == "staged"))
     staged, kept = run_together(
         load.spark,
         lambda: load.append(STAGING, corrected),
@@ -71,6 +121,15 @@ def replay_rejects(warehouse: Warehouse) -> DataFrame:
     return outcomes.select("error_id", "outcome", *EVENT)
 
 
+def _add_entries(load: Load, entries: DataFrame) -> Written:
+    highest_id = load.read(ERROR_RECORDS).agg(F.greatest(F.max("error_id"), F.lit(0))).first()[0]
+    return load.append(ERROR_RECORDS, keys.number_rows(entries, "error_id", highest_id))
+
+
+def _as_pending(load: Load, events: DataFrame) -> DataFrame:
+    return events.withColumns({"is_processed": F.lit(False), "load_ts": clock.wall_clock(load.load_ts)})
+
+
 def _with_outcomes(entries: DataFrame) -> DataFrame:
     digested = entries.withColumn("digest", F.unhex(F.sha2("payload", 256)))
     firsts = digested.groupBy("digest").agg(F.min("error_id").alias("first_id"))

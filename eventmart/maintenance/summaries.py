@@ -1,24 +1,22 @@
 """Stored summaries that later loads are merged into, at a cost that follows the load and not the history.
 
-A merge combines the new rows with the stored ones and replaces them. Once a table is large, rewriting it
-for every load would be ruinous, as late events and returning users touch all of it. A merge then rewrites
-only the recent, small folders, and takes an older one in when those have grown to its size. Until then
-:func:`read_summary` combines the few folders.
+A summary is partitioned by week or by a hash bucket of its key. A merge combines the new rows with the partitions
+that they touch and replaces those, so the stored table always has exactly one row for each thing that it counts.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.functions import clock
-from eventmart.maintenance.compaction import SMALL_FOLDER_BYTES
+from eventmart.functions import clock, periods
 from eventmart.model import Table
-from eventmart.sources import files
-from eventmart.sources.warehouse import Folder, Load, Snapshot, Warehouse
+from eventmart.sources.scratch import materialize_measured, scratch_scope
+from eventmart.sources.warehouse import Load, Snapshot, Warehouse
 
 # 2^14 registers: 8 KB per sketch, and a standard error of 0.8%.
 _SKETCH_BITS = 14
@@ -29,28 +27,43 @@ class Summary:
     """A table whose rows can be combined in any order and any grouping.
 
     ``summarize`` turns input rows into rows of the table. ``combine`` merges rows of the table that stand
-    for the same thing.
+    for the same thing. ``extent`` is SQL for the first and last week or bucket that a row belongs to. Rows combine
+    only if their extents overlap, and each extent is a partition, named in the column ``extent``.
     """
 
-    table: Table
+    name: str
+    columns: dict[str, str]
     summarize: Callable[[DataFrame], DataFrame]
     combine: Callable[[DataFrame], DataFrame]
+    extent: tuple[str, str]
+
+    @cached_property
+    def table(self) -> Table:
+        return Table(self.name, {**self.columns, "extent": "string"}, partition_by="extent")
+
+
+def weeks(first: str, last: str | None = None) -> tuple[str, str]:
+    """The extent from the week of one time or date to that of another, by default the same."""
+    return f"trunc(date({first}), 'week')", f"trunc(date({last or first}), 'week')"
 
 
 def read_summary(snapshot: Snapshot, summary: Summary) -> DataFrame:
     """The summary of everything that has been merged into it."""
-    rows = snapshot.read(summary.table)
-    return summary.combine(rows) if len(snapshot.folders_of(summary.table)) > 1 else rows
+    return snapshot.read(summary.table).drop("extent")
 
 
-def merge(load: Load, summary: Summary, rows: DataFrame, small_bytes: int = SMALL_FOLDER_BYTES) -> dict[str, int]:
+def merge(load: Load, summary: Summary, rows: DataFrame) -> dict[str, int]:
     """Upsert the summary of ``rows`` into the stored table, as part of a load."""
-    merged = summary.summarize(rows)
-    replaced = _worth_rewriting(load, summary.table, small_bytes)
-    if replaced:
-        merged = summary.combine(load.read_folders(summary.table, replaced).unionByName(merged))
-        load.detach(summary.table, replaced)
-    return {"written_rows": load.append(summary.table, merged).metrics["rows"]}
+    extent, stored = F.concat_ws("_", *map(F.expr, summary.extent)), load.folders_of(summary.table)
+    with scratch_scope(load.spark):
+        merged = summary.summarize(rows)
+        if stored:
+            new, measured = materialize_measured(merged, "summary", extents=F.collect_set(extent))
+            touched = [name.split("_") for name in measured["extents"]]
+            replaced = [folder for folder in stored if periods.overlap([folder.partition.split("_")], touched)]
+            merged = summary.combine(load.read_folders(summary.table, replaced).drop("extent").unionByName(new))
+            load.detach(summary.table, replaced)
+        return {"written_rows": load.append(summary.table, merged.withColumn("extent", extent)).metrics["rows"]}
 
 
 def merge_once(warehouse: Warehouse, summary: Summary, rows: DataFrame, load_name: str) -> bool:
@@ -66,19 +79,6 @@ def merge_once(warehouse: Warehouse, summary: Summary, rows: DataFrame, load_nam
     return True
 
 
-def _worth_rewriting(snapshot: Snapshot, table: Table, small_bytes: int) -> list[Folder]:
-    """The oldest folder that is small or outweighed by the later ones, and all the later ones.
-
-    The folders that stay at least halve in size from one to the next, so there are never many.
-    """
-    folders = snapshot.folders_of(table)
-    sizes = [files.size_in_bytes(snapshot.spark, folder.path) for folder in folders]
-    for place, size in enumerate(sizes):
-        if size <= max(small_bytes, sum(sizes[place + 1 :])):
-            return folders[place:]
-    return []
-
-
 def _count_actions(events: DataFrame) -> DataFrame:
     return events.groupBy(clock.event_date(), "action_type").agg(F.count("*").alias("events"))
 
@@ -98,16 +98,20 @@ def _unite_sketches(days: DataFrame) -> DataFrame:
 
 # Events per day and action type, from rows with ``event_timestamp`` and ``action_type``.
 DAILY_ACTION_COUNTS = Summary(
-    Table("daily_action_counts", {"event_date": "date", "action_type": "string", "events": "bigint"}),
+    "daily_action_counts",
+    {"event_date": "date", "action_type": "string", "events": "bigint"},
     _count_actions,
     _add_action_counts,
+    weeks("event_date"),
 )
 
 # Events and a HyperLogLog sketch of the users per day, from facts.
 DAILY_USER_SKETCHES = Summary(
-    Table("daily_user_sketches", {"event_date": "date", "events": "bigint", "users": "binary"}),
+    "daily_user_sketches",
+    {"event_date": "date", "events": "bigint", "users": "binary"},
     _sketch_users,
     _unite_sketches,
+    weeks("event_date"),
 )
 
 

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.maintenance import rewrites
 from eventmart.model import Table
 from eventmart.operators.components import lowest_connected
 from eventmart.operators.skew import lookup
@@ -17,21 +20,31 @@ def merge_user_keys(warehouse: Warehouse, users: Table, facts: Table) -> DataFra
     """Leave each user with several keys only the lowest, and point that user's facts to it, in one commit.
 
     A key that several users share is left alone, as nothing tells whose its facts are. Returns each
-    ``retired_key`` with its ``user_id``, the ``kept_key`` and the number of ``facts_moved``.
+    ``retired_key`` with its ``user_id``, the ``kept_key`` and the number of ``facts_moved``. Only the folders that
+    hold a retired key are rewritten.
     """
     load = warehouse.begin("merge_user_keys")
-    old_users, old_facts = load.read(users), load.read(facts)
-    retired, measured = materialize_measured(_retired_keys(old_users), "retired-keys")
+    retired, measured = materialize_measured(_retired_keys(load.read(users)), "retired-keys")
+    moves = retired.select("user_key", "kept_key")
+
+    def repointed(rows: DataFrame) -> DataFrame:
+        return lookup(rows, moves, ["user_key"], "left").withColumn("user_key", F.coalesce("kept_key", "user_key"))
+
+    def rewrite_holders(table: Table, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        per_key = rewrites.read_located(load, table).groupBy("user_key", "directory").count()
+        held = per_key.join(moves, "user_key", "left_semi")
+        held, found = materialize_measured(held, "held", at=rewrites.directories())
+        rewrites.rewrite(load, table, found["at"], change)
+        return held.groupBy("user_key").agg(F.sum("count").alias("count"))
+
+    _, moved = run_together(
+        load.spark,
+        lambda: rewrite_holders(users, lambda rows: lookup(rows, moves, ["user_key"], "left_anti")),
+        lambda: rewrite_holders(facts, repointed),
+    )
     if measured["rows"]:
-        moves = retired.select("user_key", "kept_key")
-        repointed = lookup(old_facts, moves, ["user_key"], "left")
-        run_together(
-            load.spark,
-            lambda: load.replace(users, lookup(old_users, moves, ["user_key"], "left_anti")),
-            lambda: load.replace(facts, repointed.withColumn("user_key", F.coalesce("kept_key", "user_key"))),
-        )
         load.commit(retired_keys=measured["rows"])
-    counted = retired.join(old_facts.groupBy("user_key").count(), "user_key", "left")
+    counted = retired.join(moved, "user_key", "left")
     return counted.select(
         F.col("user_key").alias("retired_key"),
         "user_id",

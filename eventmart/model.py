@@ -14,13 +14,15 @@ class Table:
     """A named table. Files are always read with these columns, never with inferred ones.
 
     A column that a file lacks reads as null. ``flag`` names a boolean column that loads switch from
-    false to true through the ledger, without rewriting any file.
+    false to true through the ledger, without rewriting any file. ``cluster_by`` names a time column by which
+    each file is sorted, and whose dates the ledger lists per folder.
     """
 
     name: str
     columns: dict[str, str]
     partition_by: str | None = None
     flag: str | None = None
+    cluster_by: str | None = None
 
     @property
     def ddl(self) -> str:
@@ -65,11 +67,15 @@ SURROGATE_KEYS = ("fact_key", "user_key", "action_key")
 # Greatest length of each text column in the marts, in Unicode code points. Staging has no limits.
 MAX_CHARS = {"user_id": 50, "action_type": 50, "device": 100, "location": 100}
 
+# What the staging table of a database, and an export of it, calls our columns.
+EXPORTED_NAMES = {"event_timestamp": "timestamp"}
+
 # Captured input.
 LANDING_FILES = Table(
     "landing_files",
     {"file_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "body": "string"},
 )
+BULK_FILES = Table("bulk_files", LANDING_FILES.columns)
 RAW_LOGS = Table(
     "raw_logs",
     {"record_id": "bigint", "file_name": "string", "arrived_at": "timestamp_ntz", "payload": "string"},
@@ -82,9 +88,13 @@ STAGING = Table(
     {**EVENT, "is_processed": "boolean", "load_ts": "timestamp_ntz", **ORIGIN},
     flag="is_processed",
 )
+# A copy of the over-long rows that mart loads have left pending, so that nothing has to search staging for them.
+HELD_BACK = Table("held_back", STAGING.columns)
+# Bad files and oversized elements are kept as numbered ranges of bytes, in ``payload_bytes`` where they are not UTF-8.
+TEXT_PART = {"part_no": "bigint", "byte_start": "bigint", "byte_stop": "bigint", "payload_bytes": "binary"}
 QUARANTINE = Table(
     "quarantine",
-    {"payload": "string", "status": "string", "error_reason": "string", "load_ts": "timestamp_ntz", **ORIGIN},
+    {**dict.fromkeys(("payload", "status", "error_reason"), "string"), "load_ts": "timestamp_ntz"} | ORIGIN | TEXT_PART,
 )
 
 # One row per file that an extract has looked at. ``outcome`` is 'archived', or the reason why the file stays
@@ -106,7 +116,7 @@ DELIVERY_LOG = Table(
 # The star. A fact keeps the number of the feed line it came from, if there is one.
 DIM_USERS = Table("dim_users", {"user_key": "bigint", "user_id": "string"})
 DIM_ACTIONS = Table("dim_actions", {"action_key": "bigint", "action_type": "string"})
-FACTS = Table("fact_user_actions", {**FACT, "record_id": "bigint"})
+FACTS = Table("fact_user_actions", {**FACT, "record_id": "bigint"}, cluster_by="event_timestamp")
 STAR = (DIM_USERS, DIM_ACTIONS, FACTS)
 
 USERS = Dimension(DIM_USERS, key="user_key", business_key="user_id")

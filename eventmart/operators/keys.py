@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventmart.session import shuffle_partitions
 
 _LANES_PER_TASK = 4
+_ROW_BITS = 33
 
 
 def number_members(members: DataFrame, business_key: str, key: str, above: int) -> DataFrame:
@@ -16,7 +17,7 @@ def number_members(members: DataFrame, business_key: str, key: str, above: int)
     Members are hashed into lanes that are numbered side by side: lane ``i`` of ``n`` hands out ``i``,
     ``i + n``, ``i + 2n`` and so on. Distinct values fill the lanes evenly, so few numbers go unused.
     """
-    lanes = shuffle_partitions(members.sparkSession) * _LANES_PER_TASK
+    lanes = _lanes(members.sparkSession)
     lane = F.pmod(F.xxhash64(business_key), F.lit(lanes))
     place = F.row_number().over(Window.partitionBy(lane).orderBy(business_key)).cast("bigint") - 1
     return members.withColumn(key, place * lanes + lane + (above + 1))
@@ -28,3 +29,19 @@ def number_rows(rows: DataFrame, key: str, above: int) -> DataFrame:
     Every task draws from its own range of 2^33 numbers, so 64 bits last for a billion write tasks.
     """
     return rows.withColumn(key, F.monotonically_increasing_id() + (above + 1))
+
+
+def members_in_batches(numbered: DataFrame, key: str, count: int, batch_no: Column) -> DataFrame:
+    """Move the keys of ``count`` members from :func:`number_members` so that each batch lies above the ones before."""
+    return numbered.withColumn(key, F.col(key) + batch_no.cast("bigint") * (count * _lanes(numbered.sparkSession)))
+
+
+def number_rows_in_batches(rows: DataFrame, key: str, above: int, batch_no: Column) -> DataFrame:
+    """Like :func:`number_rows`, with the keys of each batch above those of the batches before."""
+    tasks = max(_lanes(rows.sparkSession), rows.sparkSession.sparkContext.defaultParallelism)
+    numbered = number_rows(rows.coalesce(tasks), key, above)
+    return numbered.withColumn(key, F.col(key) + batch_no.cast("bigint") * (tasks << _ROW_BITS))
+
+
+def _lanes(spark: SparkSession) -> int:
+    return shuffle_partitions(spark) * _LANES_PER_TASK

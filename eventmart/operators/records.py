@@ -1,7 +1,7 @@
 """Validating and flattening raw activity records, from JSON lines or from JSON array files.
 
 Parsing adds ``fields``: the record's known values (see :mod:`eventmart.functions.record_fields`), or null
-if the record is not a JSON object. :func:`flatten` and :func:`judge` work from that column. Where
+if the record is not a JSON object. :func:`flatten` and :func:`judge_lines` work from that column. Where
 ``is_plain`` is true, the record holds nothing else. Each row is handled alone, so nothing here shuffles.
 """
 
@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import json_text, record_fields, timestamps
-from eventmart.functions.record_fields import MANDATORY_KEYS
+from eventmart.functions.record_fields import MANDATORY_KEYS, METADATA_KEYS
 from eventmart.model import EVENT
 from eventmart.operators.frames import with_column_once
 
@@ -24,18 +24,21 @@ ERROR_REASONS = {
     "bad_ts": "Unreadable timestamp",
     "not_object": "Not a JSON object",
     "bad_file": "Not a JSON array file",
+    "too_large": "Element too large to read",
     "too_long": "Value too long for the marts",
 }
 
+FLAT_COLUMNS = ("user_id", "action_type", "timestamp_text", "device", "location")
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Add ``is_plain`` and ``fields`` to rows that hold one record's text in ``payload``."""
-    return _with_fields(lines, "payload")
+# Further timestamp forms for every job of a session, separated by semicolons.
+TIME_FORMS_SETTING = "spark.eventmart.timestamps.furtherForms"
 
 
-def parse_elements(elements: DataFrame) -> DataFrame:
-    """Add ``is_plain`` and ``fields`` to the rows of :func:`eventmart.sources.arrays.read_elements`."""
-    return _with_fields(elements, "tagged")
+def parse_lines(lines: DataFrame) -> DataFrame:
+    """Add ``is_plain`` and ``fields`` to rows that hold one record's text in ``payload``."""
+    reading, is_plain, fields = _readings()
+    read = lines.withColumn("reading", reading).withColumn("is_plain", is_plain)
+    return with_column_once(read, "fields", fields).drop("reading")
 
 
 def flatten(parsed: DataFrame) -> DataFrame:
@@ -46,31 +49,34 @@ def flatten(parsed: DataFrame) -> DataFrame:
     return parsed.withColumns(_flat_columns())
 
 
-def judge(parsed: DataFrame) -> DataFrame:
-    """Flatten, and add ``event_timestamp``, ``missing_fields`` and ``status``.
+def judge_lines(lines: DataFrame, time_forms: tuple[str, ...] = ()) -> DataFrame:
+    """Parse and flatten each ``payload``, and add ``event_timestamp``, ``missing_fields`` and ``status``.
 
     The status is the first that applies of 'not_object', 'missing' (a mandatory value says nothing),
-    'bad_ts' and 'ok'. Metadata, unknown keys and long values never count against a record.
+    'bad_ts' and 'ok'. Metadata, unknown keys and long values never count against a record. ``time_forms`` are
+    read besides the usual ones and those of the session.
     """
-    return flatten(with_column_once(parsed, "findings", _findings())).withColumns(_verdict()).drop("findings")
-
+    configured = filter(None, lines.sparkSession.conf.get(TIME_FORMS_SETTING, "").split(";"))
+    examined = with_column_once(parse_lines(lines), "findings", _findings((*time_forms, *configured)))
+    return flatten(examined).withColumns(_verdict()).drop("findings")
 
-def judge_lines(lines: DataFrame) -> DataFrame:
-    """Parse and judge rows that hold one record's text in ``payload``."""
-    return judge(parse_lines(lines))
 
+def judge_elements(elements: DataFrame, time_forms: tuple[str, ...] = ()) -> DataFrame:
+    """Judge the rows of :func:`eventmart.sources.arrays.read_elements`.
 
-def judge_elements(elements: DataFrame) -> DataFrame:
-    """Parse and judge the elements of array files, and add their JSON as ``payload``.
-
-    The row of a file without elements gets the status 'bad_file' or, if nothing is wrong, 'no_records'.
+    Rows that are no whole element get the status 'bad_file', 'too_large' or, if nothing is wrong, 'no_records'.
     """
     status = (
-        F.when(F.col("element_no").isNotNull(), F.col("status"))
-        .when(F.col("file_status") == "bad_file", "bad_file")
+        F.when(F.col("part_no").isNotNull(), F.col("file_status"))
+        .when(F.col("element_no").isNotNull(), F.col("status"))
         .otherwise("no_records")
     )
-    return judge(parse_elements(elements)).withColumns({"status": status, "payload": _element_payload()})
+    return judge_lines(elements, time_forms).withColumn("status", status)
+
+
+def is_first_part() -> Column:
+    """Text that is stored in several parts counts as one record."""
+    return F.coalesce("part_no", F.lit(0)) == 0
 
 
 def valid_events(lines: DataFrame) -> DataFrame:
@@ -92,45 +98,20 @@ def error_reason(status: Column) -> Column:
     return F.try_element_at(reasons, status)
 
 
-def _with_fields(rows: DataFrame, text: str) -> DataFrame:
-    read = rows.withColumn("reading", _first_reading(text)).withColumn("is_plain", _is_plain(text))
-    return with_column_once(read, "fields", _fields(text)).drop("reading")
-
-
 # The expressions below are large and never change, and each part of one is a call into the JVM.
 
 
 @cache
-def _first_reading(text: str) -> Column:
-    return record_fields.first_reading(F.col(text))
-
-
-@cache
-def _is_plain(text: str) -> Column:
-    return record_fields.is_plain(F.col("reading"), F.col(text))
-
-
-@cache
-def _fields(text: str) -> Column:
-    tagged = F.col(text) if text == "tagged" else json_text.tag(F.col(text))
-    return record_fields.read_fields(F.col("reading"), tagged)
-
-
-@cache
-def _element_payload() -> Column:
-    return F.coalesce("bad_body", json_text.json_of(F.col("tagged")))
+def _readings() -> tuple[Column, Column, Column]:
+    text, reading = F.col("payload"), F.col("reading")
+    first_reading = record_fields.first_reading(text)
+    return first_reading, record_fields.is_plain(reading, text), record_fields.read_fields(reading, text)
 
 
 @cache
 def _flat_columns() -> dict[str, Column]:
-    sources = {
-        "user_id": "fields.user_id",
-        "action_type": "fields.action_type",
-        "timestamp_text": "fields.timestamp",
-        "device": "fields.device",
-        "location": "fields.location",
-    }
-    return {name: json_text.text_of(F.col(path)) for name, path in sources.items()}
+    keys = zip(FLAT_COLUMNS, (*MANDATORY_KEYS, *METADATA_KEYS))
+    return {name: json_text.text_of(F.col("fields")[key]) for name, key in keys}
 
 
 @cache
@@ -139,8 +120,8 @@ def _missing_fields() -> Column:
 
 
 @cache
-def _findings() -> Column:
-    stated = timestamps.read_timestamp(F.col("fields.timestamp"))
+def _findings(time_forms: tuple[str, ...]) -> Column:
+    stated = timestamps.read_timestamp(F.col("fields.timestamp"), time_forms)
     return F.struct(stated.alias("stated_time"), _missing_fields().alias("missing_fields"))
 
 

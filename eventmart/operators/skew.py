@@ -88,15 +88,18 @@ def find_crowds(rows: DataFrame, keys: list[str]) -> Crowds | None:
     return Crowds(key_hash.isin(*crowded), math.ceil(sum(crowded.values()) / task_share * _SLICES_PER_TASK))
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str = "inner", probed: DataFrame | None = None
+) -> DataFrame:
     """Join ``rows`` to a table with one row per key (inner, left, left_semi or left_anti).
 
     A table that is small enough is broadcast. Otherwise both sides are shuffled, with the rows of a
-    crowded key salted over all tasks and that key's one table row copied to each of them.
+    crowded key salted over all tasks and that key's one table row copied to each of them. Where ``rows`` come
+    out of earlier joins, name their base table as ``probed``, so that the search for such keys repeats no join.
     """
     if fits_broadcast(table):
         return rows.join(F.broadcast(table), keys, how)
-    crowds = find_crowds(rows, keys)
+    crowds = find_crowds(rows if probed is None else probed, keys)
     if crowds is None:
         return rows.join(table, keys, how)
     crowded = crowds.condition

@@ -11,7 +11,7 @@ from eventmart.operators.skew import lookup, narrow_to
 
 def with_keys(events: DataFrame, users: DataFrame, actions: DataFrame, how: str = "inner") -> DataFrame:
     """Add ``user_key`` and ``action_key`` from members that are listed once each."""
-    return lookup(lookup(events, users, [USERS.business_key], how), actions, [ACTIONS.business_key], how)
+    return lookup(lookup(events, users, [USERS.business_key], how), actions, [ACTIONS.business_key], how, probed=events)
 
 
 def listed_once(members: DataFrame, dimension: Dimension) -> DataFrame:
@@ -21,22 +21,23 @@ def listed_once(members: DataFrame, dimension: Dimension) -> DataFrame:
 
 def with_names(facts: DataFrame, users: DataFrame, actions: DataFrame, how: str = "inner") -> DataFrame:
     """Add the columns of both dimensions to rows that hold their keys."""
-    return lookup(lookup(facts, actions, [ACTIONS.key], how), users, [USERS.key], how)
+    return lookup(lookup(facts, actions, [ACTIONS.key], how), users, [USERS.key], how, probed=facts)
 
 
-def match_members(
-    events: DataFrame, members: DataFrame, dimension: Dimension, earliest: tuple[str, ...] = ()
-) -> DataFrame:
-    """Each distinct business key of ``events`` with its key, which is null if the dimension lacks it.
+def match_members(events: DataFrame, members: dict[Dimension, DataFrame], earliest: tuple[str, ...] = ()) -> DataFrame:
+    """Per ``dimension``, each distinct business key of ``events`` as ``name`` with its ``key``, null if it is unseen.
 
-    One aggregation over both sides does it, which a crowded user cannot upset. It also gives the lowest
+    One aggregation over all sides does it, which a crowded user cannot upset. It also gives the lowest
     key of a member that is listed twice, and the lowest value of the events' ``earliest`` columns.
     """
-    name = dimension.business_key
-    used = events.select(name, *earliest, F.lit(True).alias("is_used"))
-    both = used.unionByName(narrow_to(members, events, name), allowMissingColumns=True)
-    lowest = [F.min(column).alias(column) for column in (dimension.key, *earliest, "is_used")]
-    return both.groupBy(name).agg(*lowest).where("is_used").drop("is_used")
+    names = [dimension.business_key for dimension in members]
+    sides = events.unpivot(list(earliest), names, "dimension", "name").withColumn("is_used", F.lit(True))
+    for name, (dimension, stored) in zip(names, members.items()):
+        needed = narrow_to(stored, events, name)
+        listed = needed.select(F.lit(name), name, dimension.key).toDF("dimension", "name", "key")
+        sides = sides.unionByName(listed, allowMissingColumns=True)
+    lowest = [F.min(column).alias(column) for column in ("key", *earliest, "is_used")]
+    return sides.groupBy("dimension", "name").agg(*lowest).where("is_used").drop("is_used")
 
 
 def compare_events(left: DataFrame, right: DataFrame, left_count: str, right_count: str) -> DataFrame:

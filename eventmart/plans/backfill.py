@@ -5,13 +5,13 @@ from __future__ import annotations
 import logging
 from collections import defaultdict
 from dataclasses import dataclass
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
-from eventmart.model import STAGING, STAR
+from eventmart.model import QUARANTINE, STAGING, STAR
 from eventmart.operators import records
 from eventmart.plans import marts, staging
 from eventmart.plans.day_batches import add_events_by_day
@@ -54,13 +54,13 @@ def build_star(warehouse: Warehouse, lines: DataFrame) -> dict[str, int]:
 def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DailyLoad]:
     """Load lines as one commit per calendar date of ``arrived_at``, oldest first.
 
-    The last day done is remembered, so after a stop the same call carries on with the day after it. Pass
-    whole days only: lines of a day that is done are not looked at again.
+    The last day done is remembered, so after a stop the same call carries on with the day after it. Lines of that
+    day or earlier are loaded too, unless their ``record_id`` is staged or quarantined already.
     """
     load = warehouse.begin("backlog_day")
     lines = lines.withColumn("load_date", clock.day_of("arrived_at"))
     if _LAST_DAY_CURSOR in load.cursors:
-        lines = lines.where(F.col("load_date") > date.fromisoformat(load.cursors[_LAST_DAY_CURSOR]))
+        lines = _not_yet_taken(load, lines)
     paths_by_day = _write_by_day(load, lines)
     if not paths_by_day:
         return []
@@ -70,16 +70,20 @@ def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DailyLoad]:
     is_staged = F.col("table") == STAGING.name
     per_day, users, actions, facts = run_together(
         load.spark,
-        written.groupBy("load_date").agg(F.count("*"), F.count_if(is_staged)).collect,
+        written.groupBy("load_date").agg(F.count("*"), F.count_if(is_staged), F.count_if(~limits.fits())).collect,
         *[load.read(table).count for table in STAR],
     )
-    read = {day: {"raw_records": raw, "staged_rows": staged} for day, raw, staged in per_day}
+    read = {day: {"raw_records": raw, "staged_rows": staged} for day, raw, staged, _ in per_day}
+    overlong = {day: rows for day, _, _, rows in per_day}
 
-    loads = []
+    loads, started = [], load.load_ts
     for day, added in add_events_by_day(load, written.where(is_staged & limits.fits()), list(paths_by_day)):
         staged_folders = staging.attach_routed(load, paths_by_day[day])
+        if overlong[day]:
+            staging.hold_back(load, staged_folders)
         load.raise_flag(STAGING, staged_folders, staging.LOADABLE)
-        load.cursors[_LAST_DAY_CURSOR] = day.isoformat()
+        load.cursors[_LAST_DAY_CURSOR] = max(day.isoformat(), load.cursors.get(_LAST_DAY_CURSOR, ""))
+        load.load_ts = started + timedelta(microseconds=(day - date(1970, 1, 1)).days)
         load.commit(**read[day], **added)
         log.info("Loaded %s: %s", day, added)
         users, actions, facts = users + added["new_users"], actions + added["new_actions"], facts + added["new_facts"]
@@ -87,9 +91,26 @@ def load_backlog(warehouse: Warehouse, lines: DataFrame) -> list[DailyLoad]:
     return loads
 
 
+def _not_yet_taken(load: Load, lines: DataFrame) -> DataFrame:
+    is_old = F.col("load_date") <= date.fromisoformat(load.cursors[_LAST_DAY_CURSOR])
+    old, number = lines.where(is_old), F.col("record_id")
+    unnumbered, lowest, highest = old.agg(F.count_if(number.isNull()), F.min(number), F.max(number)).first()
+    if unnumbered or lowest is not None and staging.DELETED_CURSOR in load.cursors:
+        raise ValueError("Lines of days that are done cannot be told from those loaded; pass only later days.")
+    if lowest is None:
+        return lines
+    taken = load.read(STAGING).select(number).union(load.read(QUARANTINE).select(number))
+    late = old.join(taken.where(number.between(lowest, highest)), "record_id", "left_anti")
+    return lines.where(~is_old).unionByName(late)
+
+
 def _write_by_day(load: Load, lines: DataFrame) -> dict[date, dict[str, str]]:
-    """Parse the whole backlog once. Returns, per day and table name, the folder of the judged records."""
-    routed = staging.route(records.judge_lines(lines), clock.wall_clock(load.load_ts), load_date="date")
+    """Parse the whole backlog once. Returns, per day and table name, the folder of the judged records.
+
+    Each day is a load with a time of its own, one microsecond after that of the day before.
+    """
+    load_ts = F.timestamp_add("MICROSECOND", F.unix_date("load_date"), clock.wall_clock(load.load_ts))
+    routed = staging.route(records.judge_lines(lines), load_ts, load_date="date")
     paths, _ = load.warehouse.write_split("intake", routed, ["load_date", "table"])
     paths_by_day = defaultdict(dict)
     for (day, table), path in paths.items():

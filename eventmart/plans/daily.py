@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from functools import partial
 
 from eventmart.plans import extract, marts
 from eventmart.sources.warehouse import Warehouse
@@ -12,14 +13,15 @@ log = logging.getLogger(__name__)
 
 
 def run_daily_load(
-    warehouse: Warehouse, landing_dir: str, processed_dir: str, retries: int = 1
+    warehouse: Warehouse, landing_dir: str, processed_dir: str, retries: int = 1, **options
 ) -> dict[str, int]:
     """Stage the landed files, then load everything that is pending. Returns the counters of both tasks.
 
     The tasks share nothing but the stored staging table. Each can safely run again after a failure, and
-    does so ``retries`` times before the error is raised.
+    does so ``retries`` times before the error is raised. ``options`` are those of the extract.
     """
-    staged = _with_retries("extract", lambda: extract.run_extract(warehouse, landing_dir, processed_dir), retries)
+    run_extract = partial(extract.run_extract, warehouse, landing_dir, processed_dir, **options)
+    staged = _with_retries("extract", run_extract, retries)
     loaded = _with_retries("mart load", lambda: marts.load_marts(warehouse), retries)
     return {**staged, **loaded}
 

@@ -1,8 +1,8 @@
 """Loading a backlog as one commit per day, without a separate set of Spark jobs for each day.
 
 A member belongs to the first day on which it occurs, and one aggregation finds that day for all of them. So
-the members and facts of many days are written in one pass, into a folder per day. Committing the days in
-order then takes nothing but ledger entries.
+the members and facts of many days are written in one pass, into a folder and a range of keys per day.
+Committing the days in order then takes nothing but ledger entries.
 """
 
 from __future__ import annotations
@@ -53,8 +53,12 @@ def add_events_by_day(load: Load, events: DataFrame, days: list[date]) -> Iterat
 
 
 def _write_pass(load: Load, events: DataFrame, days: list[date]) -> dict[str, _WrittenDays]:
+    day_no = F.array_position(F.lit(days), F.col("load_date")) - 1
+
     def write_unseen(members: NeededMembers) -> _WrittenDays:
-        return _write_days(load, members.dimension.table, members.unseen, members.dimension.key, days)
+        table, key = members.dimension.table, members.dimension.key
+        numbered = keys.members_in_batches(members.unseen, key, members.unseen_count, day_no)
+        return _write_days(load, table, numbered, key, days)
 
     with scratch_scope(load.spark):
         users, actions = find_needed(load, events, earliest=("load_date",))
@@ -64,7 +68,7 @@ def _write_pass(load: Load, events: DataFrame, days: list[date]) -> dict[str, _W
             users.stored(load, list(new_users.folders.values())),
             actions.stored(load, list(new_actions.folders.values())),
         )
-        facts = keys.number_rows(keyed, "fact_key", load.cursors["fact_key"])
+        facts = keys.number_rows_in_batches(keyed, "fact_key", load.cursors["fact_key"], day_no)
         new_facts = _write_days(load, FACTS, facts, "fact_key", days)
     return {"new_users": new_users, "new_actions": new_actions, "new_facts": new_facts}
 

@@ -15,7 +15,7 @@ from eventmart.model import ACTIONS, USERS, Dimension
 from eventmart.operators import keys, star
 from eventmart.plans import key_cursors
 from eventmart.session import run_together
-from eventmart.sources.scratch import materialize_measured
+from eventmart.sources.scratch import materialize_apart
 from eventmart.sources.warehouse import Folder, Load
 
 
@@ -38,17 +38,16 @@ def find_needed(
     load: Load, events: DataFrame, dimensions: tuple[Dimension, ...] = (USERS, ACTIONS), earliest: tuple[str, ...] = ()
 ) -> list[NeededMembers]:
     """Look the events up in each dimension. Members carry their lowest value of the ``earliest`` columns."""
-
-    def match(dimension: Dimension) -> tuple[DataFrame, dict]:
-        matched = star.match_members(events, load.read(dimension.table), dimension, earliest)
-        return materialize_measured(matched, "members", unseen=F.count_if(F.isnull(dimension.key)))
-
-    matching = [partial(match, dimension) for dimension in dimensions]
-    *matches, _ = run_together(load.spark, *matching, partial(key_cursors.remember_highest, load))
+    names = [dimension.business_key for dimension in dimensions]
+    matched = star.match_members(events, {dimension: load.read(dimension.table) for dimension in dimensions}, earliest)
+    counts = {name: F.count_if((F.col("dimension") == name) & F.isnull("key")) for name in names}
+    matching = partial(materialize_apart, matched, "members", "dimension", names, **counts)
+    (matches, unseen_counts), _ = run_together(load.spark, matching, partial(key_cursors.remember_highest, load))
 
     needed = []
-    for dimension, (matched, measured) in zip(dimensions, matches):
+    for dimension, name, members in zip(dimensions, names, matches):
         key = dimension.key
-        unseen = keys.number_members(matched.where(F.isnull(key)), dimension.business_key, key, load.cursors[key])
-        needed.append(NeededMembers(dimension, matched.where(F.isnotnull(key)), unseen, measured["unseen"]))
+        members = members.withColumnsRenamed({"name": name, "key": key})
+        unseen = keys.number_members(members.where(F.isnull(key)), name, key, load.cursors[key])
+        needed.append(NeededMembers(dimension, members.where(F.isnotnull(key)), unseen, unseen_counts[name]))
     return needed

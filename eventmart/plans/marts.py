@@ -11,7 +11,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
-from eventmart.functions import clock, limits
+from eventmart.functions import limits, periods
 from eventmart.model import DIM_ACTIONS, DIM_USERS, EVENT, FACTS, STAGING, Dimension, Table
 from eventmart.operators import keys, star
 from eventmart.operators.skew import narrow_to
@@ -31,8 +31,9 @@ def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[st
     """Load all pending rows that fit the marts, one fact each. Returns the load's counters."""
     load = warehouse.begin("mart_load")
     if not staging.open_folders(load):
-        log.info("Nothing is pending")
-        return {}
+        log.info("Nothing new is pending")
+        held_back = _report_held_back(load)
+        return {"held_back_rows": held_back} if held_back else {}
     counts = prepare_mart_load(load)
     counts["null_key_facts"] = check_facts(load, fail_on_null_keys)
     load.commit(**counts)
@@ -42,18 +43,13 @@ def load_marts(warehouse: Warehouse, fail_on_null_keys: bool = False) -> dict[st
 
 def prepare_mart_load(load: Load) -> dict[str, int]:
     """Write the members and facts for the pending rows and flag those rows, short of committing."""
-    pending = staging.read_pending(load)
-    loadable = pending.where(limits.fits())
-    counts, pending_rows = run_together(load.spark, partial(add_events, load, loadable), pending.count)
-    held_back = pending_rows - counts["new_facts"]
-    if held_back:
-        log.warning("%d rows stay pending because a value is too long for the marts", held_back)
-    staging.mark_processed(load)
-    return {**counts, "held_back_rows": held_back}
+    loadable = staging.read_pending(load).where(limits.fits())
+    counts, _ = run_together(load.spark, partial(add_events, load, loadable), partial(staging.mark_processed, load))
+    return {**counts, "held_back_rows": _report_held_back(load)}
 
 
 def load_own_rows(load: Load) -> dict[str, int]:
-    """Like :func:`prepare_mart_load`, for just the rows that this same load has staged."""
+    """Like :func:`prepare_mart_load`, for just the rows that this same load has staged, all of which fit."""
     folders = load.folders_added(STAGING, load.start)
     counts = add_events(load, load.read_folders(STAGING, folders).where(limits.fits()))
     load.raise_flag(STAGING, folders, staging.LOADABLE)
@@ -80,7 +76,7 @@ def check_facts(load: Load, fail: bool = False) -> int:
 def update_dimension(warehouse: Warehouse, dimension: Dimension) -> int:
     """Add the unseen business keys of the pending rows to one dimension. Returns how many there were."""
     load = warehouse.begin(f"update_{dimension.table.name}")
-    pending = staging.pending(load.read(STAGING)).where(limits.fits(dimension.business_key))
+    pending = staging.read_all_pending(load).where(limits.fits(dimension.business_key))
     with scratch_scope(load.spark):
         [needed] = find_needed(load, pending, (dimension,))
         _add_unseen(load, needed)
@@ -96,18 +92,17 @@ def load_distinct_events(warehouse: Warehouse) -> DataFrame:
     """
     load = warehouse.begin("deduplicated_load")
     taken = staging.read_pending(load).where(limits.fits())
-    dates, _ = run_together(
-        load.spark, taken.select(clock.event_date()).distinct().collect, partial(key_cursors.remember_highest, load)
+    (dates,), _ = run_together(
+        load.spark, taken.agg(periods.dates_of("event_timestamp")).first, partial(key_cursors.remember_highest, load)
     )
     # Only facts of the dates and times that this load touches can equal one of its events.
-    nearby = load.read(FACTS).where(clock.day_of("event_timestamp").isin([row.event_date for row in dates]))
+    nearby = load.read_dates(FACTS, dates)
     known = star.with_names(narrow_to(nearby, taken, "event_timestamp"), load.read(DIM_USERS), load.read(DIM_ACTIONS))
     events = star.unseen_events(taken, known).withColumnRenamed("copies", "staged_copies")
     events = materialize(keys.number_rows(events, "fact_key", load.cursors["fact_key"]), "new-events")
     if staging.open_folders(load):
-        counts = add_events(load, events)
-        staging.mark_processed(load)
-        load.commit(**counts)
+        counts, _ = run_together(load.spark, partial(add_events, load, events), partial(staging.mark_processed, load))
+        load.commit(**counts, held_back_rows=_report_held_back(load))
     return events
 
 
@@ -133,6 +128,13 @@ def read_new_facts(snapshot: Snapshot, since: Snapshot) -> DataFrame:
     )
 
 
+def _report_held_back(load: Load) -> int:
+    held_back = load.cursors.get(staging.HELD_BACK_CURSOR, 0)
+    if held_back:
+        log.warning("%d rows stay pending because a value is too long for the marts", held_back)
+    return held_back
+
+
 def _add_unseen(load: Load, needed: NeededMembers) -> DataFrame:
     """Append the unseen members to their dimension, and return all the needed ones as they are stored."""
     table, key = needed.dimension.table, needed.dimension.key

@@ -6,19 +6,23 @@ stored. The tables in ``data_dir`` are never changed.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock
-from eventmart.functions.json_text import json_type
+from eventmart.functions.json_text import type_of_text
 from eventmart.model import (
     ACTIONS,
     DELIVERY_LOG,
     DIM_ACTIONS,
     DIM_USERS,
     EVENT,
+    EXPORTED_NAMES,
     FACTS,
     LANDING_FILES,
+    ORIGIN,
     QUARANTINE,
     RAW_LOGS,
     STAGING,
@@ -31,21 +35,21 @@ from eventmart.model import (
 from eventmart.operators import records, star
 from eventmart.operators.frames import from_reports, union_all
 from eventmart.operators.skew import spread
-from eventmart.plans import backfill, daily, extract, marts, relational, staging, strict_marts
-from eventmart.sources import arrays, landing, lines, replay
+from eventmart.plans import adoption, backfill, daily, extract, marts, relational, staging, strict_marts
+from eventmart.session import run_together
+from eventmart.sources import arrays, csv_exports, landing, lines, replay
 from eventmart.sources.database import Database, embedded_database
-from eventmart.sources.datasets import empty_sandbox, read_table, read_tables, sandbox
+from eventmart.sources.datasets import empty_sandbox, open_snapshot, read_table, sandbox
 from eventmart.sources.scratch import materialize, scratch_path
-from eventmart.sources.warehouse import Snapshot, Warehouse
+from eventmart.sources.warehouse import Snapshot, Warehouse, conform
 
 _STAGED_COLUMNS = (*EVENT, "is_processed", "load_ts")
-_FLAT_COLUMNS = ("user_id", "action_type", "timestamp_text", "device", "location")
 
 
 def flatten_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw line that is a JSON object as flat text columns, with device and location lifted out."""
     objects = records.parse_lines(_raw_lines(spark, data_dir)).where(F.col("fields").isNotNull())
-    return records.flatten(objects).select("record_id", *_FLAT_COLUMNS)
+    return records.flatten(objects).select("record_id", *records.FLAT_COLUMNS)
 
 
 def standardize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -68,8 +72,8 @@ def scan_array_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the landed JSON array files with its place and JSON type, before validation."""
     deliveries = landing.list_deliveries(spark, _land_files(spark, data_dir))
     elements = arrays.read_elements(deliveries).where(F.col("element_no").isNotNull())
-    return records.flatten(records.parse_elements(elements)).select(
-        *replay.landed_element(), json_type(F.col("tagged")).alias("json_type"), *_FLAT_COLUMNS
+    return records.flatten(records.parse_lines(elements)).select(
+        *replay.landed_element(), type_of_text(F.col("payload")).alias("json_type"), *records.FLAT_COLUMNS
     )
 
 
@@ -79,9 +83,12 @@ def extract_and_stage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_landed_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What the extract sets aside, with its place and reason: invalid records, and unreadable files whole."""
+    """What the extract sets aside, as sent, with its place and reason: invalid records and unreadable files.
+
+    The text of a large file comes in several rows, which join up in the order of ``part_no``.
+    """
     quarantined = _extracted(spark, data_dir).read(QUARANTINE)
-    return quarantined.select(*replay.landed_element(), "status", "error_reason", "payload")
+    return quarantined.select(*replay.landed_element(), "status", "error_reason", "payload", "part_no")
 
 
 def archive_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +153,9 @@ def upsert_dim_actions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_fact_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Dry run of the fact load: each pending row with the keys that the dimensions have for it now."""
-    staged, users, actions = read_tables(spark, data_dir, STAGING, DIM_USERS, DIM_ACTIONS)
-    members = star.listed_once(users, USERS), star.listed_once(actions, ACTIONS)
-    keyed = star.with_keys(staging.pending(staged).select(*EVENT), *members, "left")
+    given = open_snapshot(spark, data_dir, STAGING, DIM_USERS, DIM_ACTIONS)
+    members = [star.listed_once(given.read(dimension.table), dimension) for dimension in (USERS, ACTIONS)]
+    keyed = star.with_keys(staging.read_all_pending(given).select(*EVENT), *members, "left")
     resolved = F.col("user_key").isNotNull() & F.col("action_key").isNotNull()
     return keyed.select(*EVENT, "user_key", "action_key", resolved.alias("resolved"))
 
@@ -229,19 +236,37 @@ def incremental_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_relational_database(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
-    """All facts with their business keys, as a database holds them once a daily run is published to it.
+    """All facts with their business keys, after a database has been sent the staged rows and has loaded its star.
 
     Give a ``database`` that is meant for trials. The default is an embedded one, which needs a local master.
     """
     database = database or embedded_database(spark)
     warehouse = sandbox(spark, data_dir, STAGING, *STAR)
-    daily.run_daily_load(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
+    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"))
     relational.publish(warehouse.snapshot(), database)
     targets = (relational.FACTS_TARGET, relational.USERS_TARGET, relational.ACTIONS_TARGET)
     stored = [materialize(relational.read_back(database, target), "read-back") for target in targets]
     return star.with_names(*stored).select(*SURROGATE_KEYS, *EVENT)
 
 
+def adopt_database_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every row of a warehouse that is filled from CSV exports of the staging table and the star."""
+    tables, export_dir = adoption.ADOPTED_TABLES, scratch_path(spark, "export")
+    given, warehouse = open_snapshot(spark, data_dir, *tables), empty_sandbox(spark)
+
+    def export(table: Table) -> None:
+        rows = given.read(table).drop(*ORIGIN).withColumnsRenamed(EXPORTED_NAMES if table is STAGING else {})
+        csv_exports.write_csv(spread(rows), f"{export_dir}/{table.name}.csv")
+
+    run_together(spark, *[partial(export, table) for table in tables])
+    adoption.adopt_export(warehouse, export_dir)
+    stored = warehouse.snapshot()
+    columns = {"table_name": "string"} | dict.fromkeys(SURROGATE_KEYS, "bigint")
+    columns |= {name: STAGING.columns[name] for name in _STAGED_COLUMNS}
+    named = (stored.read(table).withColumn("table_name", F.lit(table.name)) for table in tables)
+    return union_all(conform(rows, columns) for rows in named)
+
+
 def _raw_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_table(spark, data_dir, RAW_LOGS))
 
@@ -254,7 +279,7 @@ def _land_files(spark: SparkSession, data_dir: str) -> str:
 
 def _extracted(spark: SparkSession, data_dir: str, strict: bool = False) -> Warehouse:
     warehouse = empty_sandbox(spark)
-    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"), strict)
+    extract.run_extract(warehouse, _land_files(spark, data_dir), scratch_path(spark, "processed"), strict=strict)
     return warehouse
 
 

@@ -11,6 +11,7 @@ WITH taken AS (
         count(*) FILTER (status = 'bad_ts') AS bad_ts,
         count(*) FILTER (status = 'not_object') AS not_object,
         count(*) FILTER (status = 'bad_file') AS bad_file,
+        count(*) FILTER (status = 'too_large') AS too_large,
         count(*) FILTER (status = 'too_long') AS too_long
     FROM taken
     HAVING files > 0

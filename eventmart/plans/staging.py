@@ -8,12 +8,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
-from eventmart.model import EVENT, QUARANTINE, STAGING
+from eventmart.model import EVENT, HELD_BACK, QUARANTINE, STAGING
 from eventmart.operators import records
 from eventmart.sources.warehouse import Folder, Load, Snapshot, conform
 
 # Pending rows that a mart load takes. The others stay pending, and hold up nothing.
 LOADABLE = limits.fits_sql()
+# How many rows are held back, and when rows were last deleted from staging.
+HELD_BACK_CURSOR, DELETED_CURSOR = HELD_BACK.name, "staging_deleted_at"
 
 
 def stage_records(load: Load, judged: DataFrame) -> dict[str, int]:
@@ -21,17 +23,18 @@ def stage_records(load: Load, judged: DataFrame) -> dict[str, int]:
 
     Returns the run's counters: records read, staged and rejected, and the rejected ones by status.
     """
-    staged = F.col("table") == STAGING.name
+    staged, counts_once = F.col("table") == STAGING.name, records.is_first_part()
     paths, counted = load.warehouse.write_split(
         "intake",
         route(judged, clock.wall_clock(load.load_ts)),
         ["table"],
         staged_rows=F.count_if(staged),
-        rejected_rows=F.count_if(~staged),
-        **{status: F.count_if(F.col("status") == status) for status in records.ERROR_REASONS},
+        rejected_rows=F.count_if(~staged & counts_once),
+        **{status: F.count_if((F.col("status") == status) & counts_once) for status in records.ERROR_REASONS},
     )
     attach_routed(load, {table: path for (table,), path in paths.items()})
-    return {"raw_records": counted.pop("rows"), **counted}
+    del counted["rows"]
+    return {"raw_records": counted["staged_rows"] + counted["rejected_rows"], **counted}
 
 
 def route(judged: DataFrame, load_ts: Column, **carried: str) -> DataFrame:
@@ -61,11 +64,6 @@ def attach_routed(load: Load, paths: dict[str, str]) -> list[Folder]:
     return folders.get(STAGING.name, [])
 
 
-def pending(staged: DataFrame) -> DataFrame:
-    """The rows flagged false. A null flag is neither loaded nor pending."""
-    return staged.where(~F.col("is_processed"))
-
-
 def open_folders(snapshot: Snapshot) -> list[Folder]:
     """The staging folders that no full mart load has drained yet."""
     return [folder for folder in snapshot.folders_of(STAGING) if LOADABLE not in folder.flagged]
@@ -76,9 +74,22 @@ def read_pending(snapshot: Snapshot) -> DataFrame:
     return snapshot.read_unflagged(STAGING, open_folders(snapshot))
 
 
+def read_all_pending(snapshot: Snapshot) -> DataFrame:
+    """Every row flagged false, those held back included, without reading a drained folder."""
+    return read_pending(snapshot).unionByName(snapshot.read(HELD_BACK))
+
+
 def mark_processed(load: Load) -> None:
     """Flag the pending rows that a mart load takes. Rows staged later are not affected."""
-    load.raise_flag(STAGING, open_folders(load), LOADABLE)
+    folders = open_folders(load)
+    hold_back(load, folders)
+    load.raise_flag(STAGING, folders, LOADABLE)
+
+
+def hold_back(load: Load, folders: list[Folder]) -> None:
+    """Keep a copy of the over-long pending rows of folders that are about to count as drained."""
+    held = load.append(HELD_BACK, load.read_unflagged(STAGING, folders).where(~limits.fits()))
+    load.cursors[HELD_BACK_CURSOR] = load.cursors.get(HELD_BACK_CURSOR, 0) + held.metrics["rows"]
 
 
 def on_day(column: str, day: date) -> str:

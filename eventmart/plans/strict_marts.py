@@ -49,6 +49,7 @@ def load_marts_strictly(warehouse: Warehouse) -> list[BatchOutcome]:
     pending = staging.read_pending(load).withColumn("load_date", clock.day_of("load_ts"))
     for day, counts in add_events_by_day(load, pending, clean_days):
         _mark_day_processed(load, day, waiting.pop(day), still_pending=set().union(*waiting.values()))
+        load.load_ts = clock.now()
         load.commit(**counts)
         added[day] = counts
 

@@ -96,7 +96,7 @@ def _objects(lines: DataFrame) -> DataFrame:
     """
     objects = records.parse_lines(lines).where(F.col("fields").isNotNull())
     unpadded = F.btrim("payload", F.lit(" \t\r\n"))
-    tagged = objects.withColumn("tagged", F.when(~F.col("is_plain"), json_text.tag(unpadded)))
+    tagged = objects.withColumn("tagged", F.when(~F.col("is_plain"), json_text.tag(json_text.shorten_keys(unpadded))))
     opened = tagged.withColumn("metadata", json_text.members(F.col("tagged"), ("metadata",))["metadata"])
     has_details = F.coalesce(*[F.col("fields")[key] for key in METADATA_KEYS]).isNotNull()
     return opened.withColumns(

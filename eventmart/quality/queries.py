@@ -18,9 +18,9 @@ from eventmart.model import (
 )
 from eventmart.operators.frames import union_all
 from eventmart.operators.skew import spread
-from eventmart.plans.staging import pending
+from eventmart.plans.staging import read_all_pending
 from eventmart.quality import anomalies, constraints, feed, staging_reports
-from eventmart.sources.datasets import read_table, read_tables
+from eventmart.sources.datasets import open_snapshot, read_table, read_tables
 
 _LAKE = (LAKE_USERS, LAKE_ACTIONS, LAKE_FACTS)
 
@@ -112,7 +112,7 @@ def dq_duplicate_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_length_limits(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending values that are too long for their mart column."""
-    rows = pending(read_table(spark, data_dir, STAGING))
+    rows = read_all_pending(open_snapshot(spark, data_dir, STAGING))
     return constraints.overlong_values(rows, "user_id", "event_timestamp", "load_ts")
 
 

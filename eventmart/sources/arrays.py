@@ -7,7 +7,8 @@ large file is cut at top-level commas into *pieces*, which in brackets are small
    both cases (the idea of Ge et al., "Speculative Distributed CSV Data Parsing", 2019).
 2. Running sums over a file's outlines tell which case holds and how deeply each chunk starts, and so which
    commas lie between elements.
-3. The file is well-formed exactly if all its pieces are. If one is not, the file gives no elements.
+3. Each piece is counted and skimmed for syntax errors, which builds no values. The file is well-formed exactly if
+   all its pieces are. They are then split into their elements, so that each record is parsed just once.
 
 A small file is a single piece and skips all this. Only byte ranges are shuffled, never records.
 """
@@ -17,7 +18,6 @@ from __future__ import annotations
 import sys
 from collections.abc import Callable
 
-import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
@@ -28,92 +28,128 @@ from pyspark.sql.types import StructType
 from eventmart.functions import json_text
 from eventmart.operators.frames import with_column_once
 from eventmart.session import task_count
-from eventmart.sources import landing
+from eventmart.sources import json_bytes, landing
 from eventmart.sources.landing import Deliveries
+from eventmart.sources.scratch import materialize
 
-# A piece is copied some twenty times on its way through a task, so this setting has to stay small.
+# A piece is copied some ten times on its way through a task, so both settings have to stay small.
 CHUNK_BYTES_SETTING = "spark.eventmart.arrays.chunkBytes"
-_CHUNK_BYTES = 2 << 20
-# This much text without a top-level comma is no array of records, and would not fit a Spark value.
-_MAX_PIECE_BYTES = 512 << 20
+ELEMENT_BYTES_SETTING = "spark.eventmart.arrays.maxElementBytes"
+_CHUNK_BYTES, _ELEMENT_BYTES = 2 << 20, 128 << 20
 _BYTES_PER_TASK = (256 << 10, 256 << 20)
 _OPEN_COST_BYTES = 64 << 10
 
-_OUTLINE = "quotes bigint, cases array<struct<depth_change: bigint, comma_depth: bigint, comma_at: bigint>>"
-
 # Tasks get this module's functions with the job, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 def read_elements(deliveries: Deliveries) -> DataFrame:
-    """One row per array element: ``source_file``, ``element_no`` from 0, and its ``tagged`` JSON.
+    """One row per array element: ``source_file``, ``element_no`` from 0, and its text as sent in ``payload``.
 
-    A file without elements keeps one row with a null ``element_no``. ``file_status`` is 'array', 'blank'
-    (other JSON that says nothing, such as ``{}``) or 'bad_file', whose text is ``bad_body`` if it is uncut.
+    Such rows have the ``file_status`` 'array'. An empty array keeps one row with a null ``element_no``, and so does
+    other JSON that says nothing, such as ``{}``, which is 'blank'. No other text is lost. A 'bad_file', and an
+    element that is 'too_large' for a task, come as consecutive ranges from ``byte_start`` to ``byte_stop``,
+    numbered from 0 in ``part_no``. A range that is not UTF-8 is in ``payload_bytes`` instead of ``payload``.
     """
-    chunk_bytes = int(deliveries.rows.sparkSession.conf.get(CHUNK_BYTES_SETTING, str(_CHUNK_BYTES)))
-    listed = deliveries.rows.select("source_file", "file_bytes")
-    is_large = F.col("file_bytes") > chunk_bytes
-    pieces = listed.where(~is_large).selectExpr("*", "0L AS start", "file_bytes AS stop", "0L AS first_element")
-    if deliveries.largest_bytes > chunk_bytes:
-        cut = _cut_at_commas(deliveries, listed.where(is_large), chunk_bytes)
-        pieces = pieces.unionByName(_check_and_number(deliveries, cut))
-
+    spark = deliveries.rows.sparkSession
+    chunk_bytes = int(spark.conf.get(CHUNK_BYTES_SETTING, str(_CHUNK_BYTES)))
+    whole = deliveries.rows.selectExpr("source_file", "file_bytes", "0L AS start", "file_bytes AS stop")
+    small = _read_small(deliveries, whole.where(F.col("file_bytes") <= chunk_bytes))
+    if deliveries.largest_bytes <= chunk_bytes:
+        return small
+    element_bytes = max(int(spark.conf.get(ELEMENT_BYTES_SETTING, str(_ELEMENT_BYTES))), 2 * chunk_bytes)
+    pieces = _cut_at_commas(deliveries, whole.where(F.col("file_bytes") > chunk_bytes), chunk_bytes)
+    large = _read_pieces(deliveries, pieces.withColumn("too_large", _length() > element_bytes), chunk_bytes)
+    return small.unionByName(large, allowMissingColumns=True)
+
+
+def _read_small(deliveries: Deliveries, files: DataFrame) -> DataFrame:
     file_status = (
-        F.when(F.col("elements").isNotNull(), "array")
-        .when(json_text.is_blank_document(F.col("body")), "blank")
+        F.when(_is_well_formed("elements"), "array")
+        .when(json_text.is_blank_document(F.col("content").cast("string")), "blank")
         .otherwise("bad_file")
     )
-    return (
-        with_column_once(_with_body(deliveries, pieces), "elements", _elements())
-        .withColumn("file_status", file_status)
-        .withColumn("bad_body", F.when(F.col("file_status") == "bad_file", F.col("body")))
-        .select("*", F.posexplode_outer("elements").alias("place", "tagged"))
-        .selectExpr("source_file", "file_status", "bad_body", "first_element + place AS element_no", "tagged")
+    read = _map_ranges(deliveries, files, _split_piece, "elements array<string>, content binary")
+    read = with_column_once(read, "file_status", file_status)
+    is_bad = F.col("file_status") == "bad_file"
+    rows = read.select(
+        "source_file",
+        "file_status",
+        F.when(F.col("file_status") == "array", F.col("elements")).alias("elements"),
+        F.when(is_bad, F.struct(F.lit(0).cast("bigint").alias("part_no"), *_as_part())).alias("bad"),
+    )
+    return rows.select("*", F.posexplode_outer("elements").alias("place", "element")).select(
+        "source_file",
+        "file_status",
+        F.col("place").cast("bigint").alias("element_no"),
+        F.coalesce("element", "bad.payload").alias("payload"),
+        *[f"bad.{name}" for name in ("part_no", "byte_start", "byte_stop", "payload_bytes")],
     )
 
 
-def _cut_at_commas(deliveries: Deliveries, large_files: DataFrame, chunk_bytes: int) -> DataFrame:
-    """Byte ranges from ``start`` to ``stop``, which cover each file but for the commas between them."""
-    starts = F.sequence(F.lit(0).cast("bigint"), F.col("file_bytes") - 1, F.lit(chunk_bytes).cast("bigint"))
-    chunks = large_files.withColumn("start", F.explode(starts))
-    chunks = chunks.withColumn("stop", F.least(F.col("start") + chunk_bytes, "file_bytes"))
-    comma_depth = _sum_before("true_case.depth_change") + F.col("true_case.comma_depth")
-    piece_start = F.when(F.col("start") == 0, 0).when(comma_depth == 1, F.col("true_case.comma_at") + 1)
-    next_comma = F.lead("start").over(_in_file_order()) - 1
+def _cut_at_commas(deliveries: Deliveries, files: DataFrame, chunk_bytes: int) -> DataFrame:
+    """Byte ranges that cover each file but for the commas between them. One of over two chunks is a single element."""
+    in_order, of_file = _in_file_order(), Window.partitionBy("source_file")
+    has_cut = (_sum_before("true_case.depth_change") + F.col("true_case.comma_depth")).eqNullSafe(1)
+    starts = F.array(
+        F.when(F.col("start") == 0, F.col("start")),
+        F.when(F.col("has_cut"), F.col("true_case.first_comma") + 1),
+        F.when(F.col("has_cut") & ~F.lead("has_cut").over(in_order), F.col("true_case.last_comma") + 1),
+    )
+    is_closed = F.sum("true_case.depth_change").over(of_file) == 0
     return (
-        _map_ranges(deliveries, chunks, _outline, _OUTLINE)
+        _map_ranges(deliveries, _in_chunks(files, chunk_bytes), _outline, json_bytes.OUTLINE)
         .withColumn("true_case", F.get("cases", (_sum_before("quotes") % 2).cast("int")))
-        .withColumn("start", piece_start)
-        .where(F.col("start").isNotNull())
-        .select("source_file", "file_bytes", "start", F.coalesce(next_comma, "file_bytes").alias("stop"))
+        .withColumn("has_cut", has_cut)
+        .withColumns({"starts": F.array_distinct(F.array_compact(starts)), "is_closed": is_closed})
+        .select("source_file", "file_bytes", "is_closed", F.explode("starts").alias("start"))
+        .withColumn("stop", F.coalesce(F.lead("start").over(in_order) - 1, "file_bytes"))
     )
 
 
-def _check_and_number(deliveries: Deliveries, pieces: DataFrame) -> DataFrame:
-    """Add ``first_element``. Of a malformed file, only one piece with a null ``stop`` is left."""
-    is_whole_file = (F.col("start") == 0) & (F.col("stop") == F.col("file_bytes"))
+def _read_pieces(deliveries: Deliveries, pieces: DataFrame, chunk_bytes: int) -> DataFrame:
+    size = F.when(_is_well_formed("count") & F.col("is_closed"), F.col("count"))
+    counted = _map_ranges(deliveries, pieces, _count_elements, "count bigint, content binary")
     # An empty piece would hide a stray comma.
-    is_sound = F.bool_and(is_whole_file | (F.col("size") > 0)).over(Window.partitionBy("source_file"))
-    return (
-        _with_body(deliveries, pieces)
-        .select(*pieces.columns, F.coalesce(F.array_size(_elements()), F.lit(0)).alias("size"))
-        .withColumns({"stop": F.when(is_sound, F.col("stop")), "first_element": _sum_before("size")})
-        .where(F.col("stop").isNotNull() | (F.col("start") == 0))
-        .drop("size")
+    is_sound = F.coalesce(F.col("size") >= (_length() < F.col("file_bytes")).cast("int"), F.lit(False))
+    verdict = {"is_sound": F.bool_and(is_sound).over(Window.partitionBy("source_file")), "first": _sum_before("size")}
+    judged = materialize(counted.select(*pieces.columns, size.alias("size")).withColumns(verdict), "pieces")
+
+    sound = _map_ranges(deliveries, judged.where("is_sound AND NOT too_large"), _split_piece, "elements array<string>")
+    elements = sound.select("source_file", "first", F.posexplode_outer("elements")).selectExpr(
+        "source_file", "'array' AS file_status", "first + pos AS element_no", "col AS payload"
+    )
+    unread = judged.where("if(is_sound, too_large, start = 0)").selectExpr(
+        "source_file",
+        "file_bytes",
+        "start",
+        "if(is_sound, stop, file_bytes) AS stop",
+        "if(is_sound, 'too_large', 'bad_file') AS file_status",
+        "if(is_sound, first, NULL) AS element_no",
     )
+    parts = _map_ranges(deliveries, _in_chunks(unread, chunk_bytes), _read_part, "content binary")
+    parts = parts.select("source_file", "file_status", "element_no", "part_no", *_as_part())
+    return elements.unionByName(parts, allowMissingColumns=True)
 
 
-def _with_body(deliveries: Deliveries, pieces: DataFrame) -> DataFrame:
-    """Add ``body``: the piece's text with a bracket at each cut, or null if it cannot be read as UTF-8."""
-    opening = F.when(F.col("start") > 0, "[").otherwise("")
-    closing = F.when(F.col("stop") < F.col("file_bytes"), "]").otherwise("")
-    body = F.concat(opening, F.try_validate_utf8(F.col("content").cast("string")), closing)
-    return _map_ranges(deliveries, pieces, _content, "content binary").select(*pieces.columns, body.alias("body"))
+def _in_chunks(ranges: DataFrame, chunk_bytes: int) -> DataFrame:
+    starts = F.sequence("start", F.col("stop") - 1, F.lit(chunk_bytes).cast("bigint"))
+    chunks = ranges.select("*", F.posexplode(starts).alias("part_no", "at"))
+    return chunks.withColumns({"start": F.col("at"), "stop": F.least(F.col("at") + chunk_bytes, "stop")}).drop("at")
 
 
-def _elements() -> Column:
-    return json_text.parse_array(json_text.tag(F.col("body")))
+def _as_part() -> list[Column]:
+    text = F.try_validate_utf8(F.col("content").cast("string"))
+    undecoded = F.when(text.isNull(), F.col("content")).alias("payload_bytes")
+    return [text.alias("payload"), F.col("start").alias("byte_start"), F.col("stop").alias("byte_stop"), undecoded]
+
+
+def _is_well_formed(found_by_split: str) -> Column:
+    return F.col(found_by_split).isNotNull() & json_text.is_well_formed(F.col("content").cast("string"))
+
+
+def _length() -> Column:
+    return F.col("stop") - F.col("start")
 
 
 def _in_file_order():
@@ -125,7 +161,7 @@ def _sum_before(column: str) -> Column:
 
 
 def _map_ranges(deliveries: Deliveries, ranges: DataFrame, read: Callable[..., dict], added: str) -> DataFrame:
-    """Deal byte ranges out to tasks, which call ``read(file, start, stop)`` for the ``added`` columns."""
+    """Deal byte ranges out to tasks, which call ``read(file, row)`` for the ``added`` columns."""
     work_bytes = deliveries.total_bytes + deliveries.count * _OPEN_COST_BYTES
     tasks = task_count(ranges.sparkSession, work_bytes, *_BYTES_PER_TASK)
     schema = StructType([*ranges.schema, *StructType.fromDDL(added)])
@@ -135,8 +171,8 @@ def _map_ranges(deliveries: Deliveries, ranges: DataFrame, read: Callable[..., d
         done, held_bytes = [], 0
         for row in (row for batch in batches for row in batch.to_pylist()):
             with open_file(row) as file:
-                done.append({**row, **read(file, row["start"], row["stop"])})
-            held_bytes += (row["stop"] or 0) - row["start"]
+                done.append({**row, **read(file, row)})
+            held_bytes += row["stop"] - row["start"]
             if held_bytes >= _CHUNK_BYTES:
                 yield pa.RecordBatch.from_pylist(done, arrow_schema)
                 done, held_bytes = [], 0
@@ -146,34 +182,27 @@ def _map_ranges(deliveries: Deliveries, ranges: DataFrame, read: Callable[..., d
     return ranges.repartition(tasks).mapInArrow(read_all, schema)
 
 
-def _content(file: pa.NativeFile, start: int, stop: int | None) -> dict:
-    is_readable = stop is not None and stop - start <= _MAX_PIECE_BYTES
-    return {"content": file.read_at(stop - start, start) if is_readable else None}
+def _outline(file: pa.NativeFile, row: dict) -> dict:
+    return json_bytes.outline(file, row["start"], row["stop"])
 
 
-def _outline(file: pa.NativeFile, start: int, stop: int) -> dict:
-    """A chunk's number of unescaped quotes, and its structure if it starts outside and inside a string.
+def _split_piece(file: pa.NativeFile, row: dict) -> dict:
+    """A piece with a bracket at each cut. Of one that is too large, only the brackets of the file are read."""
+    start, stop = row["start"], row["stop"]
+    opening, closing = b"[" * (start > 0), b"]" * (stop < row["file_bytes"])
+    if row.get("too_large"):
+        edge = min(stop - start, _CHUNK_BYTES)
+        opening = opening or file.read_at(edge, start).lstrip(json_bytes.SPACE)[:1]
+        closing = closing or file.read_at(edge, stop - edge).rstrip(json_bytes.SPACE)[-1:]
+    content = opening + (b"null" if row.get("too_large") else file.read_at(stop - start, start)) + closing
+    return {"elements": json_bytes.split(content), "content": content}
 
-    The structure is how the depth of nesting changes, and the first of the commas that lie least deep.
-    """
-    # Backslashes just before the chunk decide whether its first character is escaped.
-    while start and file.read_at(1, start - 1) == b"\\":
-        start -= 1
-    text = file.read_at(stop - start, start).replace(b"\\\\", b"__").replace(b'\\"', b"__")
-    codes = np.frombuffer(text, np.uint8)
-    places = np.flatnonzero(np.isin(np.arange(256), list(b'",[]{}'))[codes])
-    marks = codes[places]
-    is_quote = marks == ord('"')
-    after_odd_quotes = np.logical_xor.accumulate(is_quote)
-    steps = np.isin(marks, list(b"[{")).astype(np.int8) - np.isin(marks, list(b"]}"))
-
-    cases = []
-    for outside_strings in (~after_odd_quotes, after_odd_quotes):
-        depths = np.cumsum(steps * outside_strings)
-        case = {"depth_change": depths[-1] if len(depths) else 0}
-        commas = np.flatnonzero(outside_strings & (marks == ord(",")))
-        if len(commas):
-            comma = commas[depths[commas].argmin()]
-            case.update(comma_depth=depths[comma], comma_at=start + places[comma])
-        cases.append(case)
-    return {"quotes": is_quote.sum(), "cases": cases}
+
+def _count_elements(file: pa.NativeFile, row: dict) -> dict:
+    piece = _split_piece(file, row)
+    return {} if piece["elements"] is None else {"count": len(piece["elements"]), "content": piece["content"]}
+
+
+def _read_part(file: pa.NativeFile, row: dict) -> dict:
+    start, stop = json_bytes.whole_characters(file, row["start"], row["stop"])
+    return {"start": start, "stop": stop, "content": file.read_at(stop - start, start)}

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Collection
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
-from eventmart.model import ORIGIN, SURROGATE_KEYS, Table
+from eventmart.model import HELD_BACK, STAGING, SURROGATE_KEYS, Table
+from eventmart.session import run_together
 from eventmart.sources.scratch import scratch_path
 from eventmart.sources.warehouse import Folder, Snapshot, Warehouse
 
@@ -28,22 +32,16 @@ def read_table(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return open_snapshot(spark, data_dir, table).read(table)
 
 
-def check_export(spark: SparkSession, data_dir: str, *tables: Table) -> None:
-    """Raise unless an export has the tables with their columns. A missing column would read as null."""
-    for table in tables:
-        found = spark.read.parquet(f"{data_dir}/{table.name}.parquet").columns
-        missing = [column for column in table.columns if column not in found and column not in ORIGIN]
-        if missing:
-            raise ValueError(f"The export of {table.name} lacks the columns {', '.join(missing)}")
-
-
-def adopt(warehouse: Warehouse, data_dir: str, *tables: Table) -> None:
-    """Start an empty warehouse from existing tables. Their files are used where they lie, not copied."""
+def adopt(warehouse: Warehouse, data_dir: str, *tables: Table, copy: Collection[Table] = ()) -> None:
+    """Start an empty warehouse from existing tables. All but those to ``copy`` are used where they lie."""
     load = warehouse.begin_first("adopt")
     source = open_snapshot(warehouse.spark, data_dir, *tables)
-    for table in tables:
-        load.attach(table, source.folders_of(table))
-    load.cursors.update({key: source.cursors[key] for key in SURROGATE_KEYS if key in source.cursors})
+    carried = [HELD_BACK] if STAGING in tables and STAGING not in copy else []
+    run_together(warehouse.spark, *[partial(load.append, table, source.read(table)) for table in copy])
+    for table in (*tables, *carried):
+        load.attach(table, [] if table in copy else source.folders_of(table))
+    cursors = (*SURROGATE_KEYS, *(table.name for table in carried))
+    load.cursors.update({key: source.cursors[key] for key in cursors if key in source.cursors})
     load.commit()
 
 
@@ -52,8 +50,8 @@ def empty_sandbox(spark: SparkSession) -> Warehouse:
     return Warehouse(spark, scratch_path(spark, "warehouse"))
 
 
-def sandbox(spark: SparkSession, data_dir: str, *tables: Table) -> Warehouse:
+def sandbox(spark: SparkSession, data_dir: str, *tables: Table, copy: Collection[Table] = ()) -> Warehouse:
     """A scratch warehouse that starts from the given tables, for running a job without changing them."""
     warehouse = empty_sandbox(spark)
-    adopt(warehouse, data_dir, *tables)
+    adopt(warehouse, data_dir, *tables, copy=copy)
     return warehouse

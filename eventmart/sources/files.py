@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 from typing import Any
 from urllib.parse import quote
@@ -41,6 +42,12 @@ def make_folder(spark: SparkSession, path: str) -> None:
     storage.mkdirs(location)
 
 
+def delete(spark: SparkSession, own_path: str) -> None:
+    """Remove a file or folder that this same run has made."""
+    storage, location = locate(spark, own_path)
+    storage.delete(location, True)
+
+
 def list_matches(spark: SparkSession, pattern: str) -> list[str]:
     storage, location = locate(spark, pattern)
     return [status.getPath().toString() for status in storage.globStatus(location) or ()]
@@ -56,7 +63,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool:
-    """Make a small file appear whole, by renaming a hidden draft. False if the name is taken."""
+    """Make a small file appear whole, from a hidden draft. False if the name is taken."""
     storage, draft = locate(spark, f"{folder}/.draft-{uuid.uuid4().hex}")
     stream = storage.create(draft, False)
     try:
@@ -64,7 +71,16 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     finally:
         stream.close()
     _, target = locate(spark, f"{folder}/{name}")
-    return not storage.exists(target) and storage.rename(draft, target)
+    if draft.toUri().getScheme() != "file":
+        return not storage.exists(target) and storage.rename(draft, target)
+    # A POSIX rename would replace a file that has just appeared, whereas a link fails.
+    try:
+        os.link(draft.toUri().getPath(), target.toUri().getPath())
+    except FileExistsError:
+        return False
+    finally:
+        storage.delete(draft, False)
+    return True
 
 
 def write_parquet(rows: DataFrame, path: str, by: list[str], **metrics: Column) -> dict[str, Any]:

@@ -6,20 +6,26 @@ Names that start with ``.`` or ``_`` are not seen: upload under such a name and
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import math
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from eventmart.model import DELIVERY, to_ddl
+from eventmart.operators.frames import union_all
+from eventmart.operators.skew import with_position
+from eventmart.session import task_count
 from eventmart.sources import files
-from eventmart.sources.scratch import materialize_measured
+from eventmart.sources.scratch import materialize, materialize_measured
 
-_BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+_ENTRIES_PER_BATCH = 10_000
+_FOLDERS_PER_TASK = (1, 1000)
 
 
 @dataclass(frozen=True)
@@ -35,35 +41,54 @@ class Deliveries:
     @classmethod
     def of(cls, folder: str, rows: DataFrame) -> Deliveries:
         """Write down rows of ``DELIVERY`` columns, so that files which land during a run do not change it."""
-        written, totals = materialize_measured(
-            rows,
-            "deliveries",
-            total_bytes=F.coalesce(F.sum("file_bytes"), F.lit(0)),
-            largest_bytes=F.coalesce(F.max("file_bytes"), F.lit(0)),
-        )
-        return cls(folder, written, totals.pop("rows"), **totals)
-
-    def without(self, taken: DataFrame) -> Deliveries:
-        return Deliveries.of(self.folder, self.rows.join(taken, list(DELIVERY), "left_anti"))
+        written, totals = materialize_measured(rows, "deliveries", **_totals())
+        return cls(folder, written, *(totals[name] for name in _totals()))
+
+    def in_groups(self, max_files: int, max_bytes: int) -> Iterator[Deliveries]:
+        """All the files, oldest first, in just enough equal groups to keep the average one within the limits."""
+        groups = min(self.count, max(math.ceil(self.count / max_files), math.ceil(self.total_bytes / max_bytes)))
+        if groups <= 1:
+            yield from [self] * groups
+            return
+        queue = with_position(self.rows.withColumn("all", F.lit(0)), ["all"], ["modified_ms", "source_file"])
+        queue, size = materialize(queue, "queue"), math.ceil(self.count / groups)
+        for first in range(1, self.count + 1, size):
+            group = queue.where(F.col("position").between(first, first + size - 1))
+            yield Deliveries.of(self.folder, group.select(*DELIVERY))
 
 
 def list_deliveries(spark: SparkSession, folder: str) -> Deliveries:
     """The files now in the folder or below. A missing folder holds none.
 
-    Spark's file sources would leave out files of zero length, but a failed upload should be noticed.
+    Spark's file sources would leave out files of zero length, but a failed upload should be noticed. The
+    subfolders of each level are listed in parallel, and a task holds the entries of one folder at a time.
     """
-    storage, root = files.arrow_location(spark, folder)
-    qualified = files.qualify(spark, folder)
-
-    def listing(_):
-        found = []
-        for info in storage.get_file_info(arrow_fs.FileSelector(root, recursive=True, allow_not_found=True)):
-            below = info.path[len(root) :]
-            if info.is_file and "/." not in below and "/_" not in below:
-                found.append(dict(zip(DELIVERY, (qualified + below, info.size, info.mtime_ns // 1_000_000))))
-        return pa.Table.from_pylist(found).to_batches(10_000) if found else []
-
-    return Deliveries.of(folder, spark.range(1, numPartitions=1).mapInArrow(listing, to_ddl(DELIVERY)))
+    storage, locate = _task_access(spark, folder)
+
+    def list_level(batches):
+        for parent in (parent for batch in batches for parent in batch["source_file"].to_pylist()):
+            infos = storage.get_file_info(arrow_fs.FileSelector(locate(parent), allow_not_found=True))
+            visible = (info for info in infos if not info.base_name.startswith((".", "_")))
+            while batch := list(islice(visible, _ENTRIES_PER_BATCH)):
+                yield pa.record_batch(
+                    {
+                        "source_file": [f"{parent}/{info.base_name}" for info in batch],
+                        "file_bytes": pa.array([info.size for info in batch], pa.int64()),
+                        "modified_ms": [(info.mtime_ns or 0) // 1_000_000 for info in batch],
+                        "is_folder": [info.type == arrow_fs.FileType.Directory for info in batch],
+                    }
+                )
+
+    parents = spark.range(1, numPartitions=1).select(F.lit(files.qualify(spark, folder)).alias("source_file"))
+    levels = []
+    while True:
+        listed = parents.mapInArrow(list_level, f"{to_ddl(DELIVERY)}, is_folder boolean")
+        entries, totals = materialize_measured(listed, "listing", folders=F.count_if("is_folder"), **_totals())
+        levels.append((entries.where(F.col("file_bytes").isNotNull()).select(*DELIVERY), totals))
+        if not totals["folders"]:
+            counts, sizes, largest = zip(*([totals[name] for name in _totals()] for _, totals in levels))
+            return Deliveries(folder, union_all(rows for rows, _ in levels), sum(counts), sum(sizes), max(largest))
+        parents = entries.where("is_folder").repartition(task_count(spark, totals["folders"], *_FOLDERS_PER_TASK))
 
 
 def require_outside(spark: SparkSession, landing_dir: str, output_dir: str) -> None:
@@ -80,12 +105,6 @@ def stream_reader(spark: SparkSession, folder: str, max_bytes_per_batch: int) ->
     return any_age.options(recursiveFileLookup=True, maxBytesPerTrigger=max_bytes_per_batch)
 
 
-def stream_deliveries(spark: SparkSession, folder: str, max_bytes_per_batch: int) -> DataFrame:
-    """A stream of ``DELIVERY`` rows that names each path once, and passes over files of zero length."""
-    listed = stream_reader(spark, folder, max_bytes_per_batch).load(folder, "binaryFile", _BINARY_FILE_SCHEMA)
-    return listed.select("path", "length", F.unix_millis("modificationTime")).toDF(*DELIVERY)
-
-
 def opener(deliveries: Deliveries) -> Callable[[dict], pa.NativeFile]:
     """A function with which tasks open the file of a row. It fails if the file has changed its size."""
     storage, locate = _task_access(deliveries.rows.sparkSession, deliveries.folder)
@@ -131,6 +150,14 @@ def write_deliveries(deliveries: DataFrame, landing_dir: str) -> None:
     _in_tasks(deliveries.select("name", "body"), write)
 
 
+def _totals() -> dict[str, Column]:
+    return {
+        "files": F.count("file_bytes"),
+        "total_bytes": F.coalesce(F.sum("file_bytes"), F.lit(0)),
+        "largest_bytes": F.coalesce(F.max("file_bytes"), F.lit(0)),
+    }
+
+
 def _task_access(spark: SparkSession, folder: str) -> tuple[arrow_fs.FileSystem, Callable[[str], str]]:
     """The folder's file system, and a function from a ``source_file`` to its path in that file system."""
     storage, root = files.arrow_location(spark, folder)

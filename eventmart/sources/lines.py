@@ -8,31 +8,48 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.sources.landing import Deliveries
+from eventmart.sources.scratch import materialize_measured
+
+_BYTE_ORDER_MARK = "\ufeff"
 
 
 def read_lines(deliveries: Deliveries) -> DataFrame:
-    """One row per line, empty ones too: ``source_file`` and ``payload``. Compressed files are unpacked."""
+    """One row per line, empty ones too: ``source_file`` and ``payload``. Compressed files are unpacked.
+
+    The names of the files are needed to plan the scan, so take a large backlog :meth:`Deliveries.in_groups`.
+    """
     # Spark plans every scan from a list of its files' names, and takes each name as a glob pattern.
     paths = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for (path,) in deliveries.rows.select("source_file").collect()]
     return as_lines(deliveries.rows.sparkSession.read.text(paths, lineSep="\n"))
 
 
 def as_lines(text_scan: DataFrame) -> DataFrame:
-    """The rows of Spark's text source as ``source_file`` and ``payload``."""
+    """The rows of Spark's text source as ``source_file`` and ``payload``.
+
+    Spark drops a byte-order mark from a file's first line. It is dropped from every line, as files may be concatenated.
+    """
     # The path comes as a URI, in which a plus sign is just a plus sign.
     uri = F.col("_metadata.file_path")
     path = F.when(uri.contains("%"), F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))).otherwise(uri)
-    return text_scan.select(path.alias("source_file"), F.col("value").alias("payload"))
+    line = F.col("value")
+    payload = F.when(line.startswith(_BYTE_ORDER_MARK), F.ltrim(line, F.lit(_BYTE_ORDER_MARK))).otherwise(line)
+    return text_scan.select(path.alias("source_file"), payload.alias("payload"))
 
 
 def write_lines(records: DataFrame, folder: str) -> None:
-    """Add files to the folder that hold each ``payload`` as one line."""
-    records.select("payload").write.mode("append").text(folder)
+    """Add files to the folder that hold each ``payload`` as one line.
+
+    A byte-order mark that is part of a payload gets a space in front, so that it is not taken for that of a file.
+    """
+    payload = F.col("payload")
+    line = F.when(payload.startswith(_BYTE_ORDER_MARK), F.concat(F.lit(" "), payload)).otherwise(payload)
+    records.select(line).write.mode("append").text(folder)
 
 
 def write_json_if_any(rows: DataFrame, folder: str) -> DataFrame:
     """Write rows to a new folder as JSON files and read them back. Without rows, nothing is created."""
-    if rows.isEmpty():
-        return rows.limit(0)
+    rows, measured = materialize_measured(rows, "export")
+    if not measured["rows"]:
+        return rows
     rows.write.json(folder)
     return rows.sparkSession.read.schema(rows.schema).json(folder)

@@ -42,6 +42,18 @@ def materialize_measured(rows: DataFrame, purpose: str, **metrics: Column) -> tu
     return rows.sparkSession.read.schema(rows.schema).parquet(path), measured
 
 
+def materialize_apart(
+    rows: DataFrame, purpose: str, by: str, values: list[str], **metrics: Column
+) -> tuple[list[DataFrame], dict[str, Any]]:
+    """Like :func:`materialize_measured`, with a table of its own size for each of the ``values`` of a column."""
+    spark, path = rows.sparkSession, scratch_path(rows.sparkSession, purpose)
+    measured = files.write_parquet(rows, path, [by], **metrics)
+    _tables_in_scope.get([]).append(path)
+    for value in values:
+        files.make_folder(spark, f"{path}/{by}={value}")
+    return [spark.read.schema(rows.drop(by).schema).parquet(f"{path}/{by}={value}") for value in values], measured
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """On leaving the block, remove the scratch tables that were materialized within it, and nothing else."""
@@ -52,8 +64,7 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
     finally:
         _tables_in_scope.reset(token)
         for path in made:
-            storage, location = files.locate(spark, path)
-            storage.delete(location, True)
+            files.delete(spark, path)
 
 
 def _shared_folder(spark: SparkSession) -> str:

@@ -7,7 +7,7 @@ listing the folders that now make up each table::
     <root>/fact_user_actions/load=<id>/part-....parquet
 
 Readers go by the latest entry. A load that stops earlier has changed nothing they can see, and its
-retry starts from the same state. No file is ever overwritten or deleted, so a reader is never disturbed.
+retry starts from the same state. No file is ever overwritten, and only :meth:`Warehouse.release` deletes any.
 Run one writer at a time: a load that finds its entry's number taken fails instead of committing.
 """
 
@@ -21,12 +21,13 @@ import uuid
 from collections import defaultdict
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from datetime import date
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventmart.functions import clock
+from eventmart.functions import clock, periods
 from eventmart.model import Table, to_ddl
 from eventmart.operators.frames import union_all
 from eventmart.sources import files
@@ -41,11 +42,13 @@ class Folder:
     """Parquet files that belong to a table.
 
     ``flagged`` holds SQL conditions: rows stored with a false flag that meet one of them read as true.
+    ``periods`` holds the first and last date of each run of days with rows, if the table is clustered by time.
     """
 
     path: str
     partition: str | None = None
     flagged: tuple[str, ...] = ()
+    periods: tuple[periods.Period, ...] | None = None
 
 
 @dataclass(frozen=True)
@@ -90,11 +93,23 @@ class Snapshot:
         wanted = set(map(str, partitions))
         return self.read_folders(table, [f for f in self.folders_of(table) if f.partition in wanted])
 
-    def read_folders(self, table: Table, folders: list[Folder]) -> DataFrame:
-        """Read some of a table's folders, with the flags that the ledger has raised."""
+    def read_dates(self, table: Table, dates: Iterable[date]) -> DataFrame:
+        """At least the rows of some dates. Other folders are not opened, and Parquet skips other parts of the files."""
+        wanted = periods.of_dates(dates)
+        touched = [f for f in self.folders_of(table) if f.periods is None or periods.overlap(f.periods, wanted)]
+        return self.read_folders(table, touched).where(periods.condition(table.cluster_by, wanted))
+
+    def read_folders(self, table: Table, folders: list[Folder], located: bool = False) -> DataFrame:
+        """Read some of a table's folders, with the flags that the ledger has raised.
+
+        ``located`` adds the ``directory`` of each row's file, as a URI.
+        """
         parts = []
         for flagged, group in _grouped(folders, lambda folder: folder.flagged, default=()):
             rows = self._scan(table, group)
+            if located:
+                file = F.col("_metadata.file_path") if group else F.lit("")
+                rows = rows.withColumn("directory", F.regexp_replace(file, "/[^/]*+$", ""))
             parts.append(rows.withColumn(table.flag, _flag(table, flagged)) if flagged else rows)
         return union_all(parts)
 
@@ -200,6 +215,7 @@ class Warehouse:
         self.spark = spark
         self.root = files.qualify(spark, root)
         self.ledger = f"{self.root}/_ledger"
+        self._own_writes: set[str] = set()
 
     def latest_version(self) -> int:
         """The number of commits so far. Entries are numbered without gaps, so the ledger need not be listed."""
@@ -220,7 +236,7 @@ class Warehouse:
             return Snapshot(self.spark, {})
         entry = json.loads(files.read_text(self.spark, f"{self.ledger}/{_entry_name(version)}"))
         folders = {
-            name: [Folder(f["path"], f["partition"], tuple(f["flagged"])) for f in listed]
+            name: [Folder(**{field: _frozen(value) for field, value in f.items()}) for f in listed]
             for name, listed in entry["folders"].items()
         }
         return Snapshot(self.spark, folders, entry["cursors"], version)
@@ -250,10 +266,15 @@ class Warehouse:
         if table.partition_by:
             # Rebalancing gives a small partition one file and spreads a large one over many tasks.
             rows = rows.hint("rebalance", table.partition_by)
+            if table.cluster_by:
+                rows = rows.sortWithinPartitions(table.partition_by, table.cluster_by)
             paths, measured = self.write_split(table.name, rows, [table.partition_by], **metrics)
             return Written([Folder(path, value) for (value,), path in paths.items()], measured)
+        if table.cluster_by:
+            rows, metrics["dates"] = rows.sortWithinPartitions(table.cluster_by), periods.dates_of(table.cluster_by)
         paths, measured = self.write_split(table.name, rows, [], **metrics)
-        return Written([Folder(paths[()])] if measured["rows"] else [], measured)
+        folder = Folder(paths[()], periods=periods.of_dates(measured["dates"]) if table.cluster_by else None)
+        return Written([folder] if measured["rows"] else [], measured)
 
     def write_split(
         self, area: str, rows: DataFrame, by: list[str], **metrics: Column
@@ -261,10 +282,32 @@ class Warehouse:
         """Write rows in one pass to one new folder per value of ``by``. Returns paths and metrics."""
         target = f"{self.root}/{area}/load={clock.now():%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
         measured = files.write_parquet(rows, target, by, **metrics)
+        self._own_writes.add(target)
         paths = files.list_matches(self.spark, target + "".join(f"/{column}=*" for column in by))
         values = [tuple(part.partition("=")[2] for part in p[len(target) :].split("/")[1:]) for p in paths]
         return dict(zip(values, paths)), measured
 
+    def release(self, tables: Iterable[Table]) -> list[str]:
+        """Free the superseded folders of unpartitioned tables. Earlier snapshots can then no longer be read.
+
+        Only folders that this same run has written are deleted. The paths of all others, those of adopted exports
+        included, are returned for their owner to delete.
+        """
+        latest, first = self.snapshot(), self.snapshot(min(self.latest_version(), 1))
+        in_use = {folder.path for folders in latest.folders.values() for folder in folders}
+        left = []
+        for table in tables:
+            name = table.name
+            layouts = (f"{name}/*", f"{name}/*/*=*", f"intake/*/table={name}", f"intake/*/*/table={name}")
+            found = {path for layout in layouts for path in files.list_matches(self.spark, f"{self.root}/{layout}")}
+            found |= {folder.path for folder in first.folders_of(table) if files.exists(self.spark, folder.path)}
+            for path in sorted(found - in_use - {path.rpartition("/")[0] for path in found}):
+                if any(f"{path}/".startswith(f"{written}/") for written in self._own_writes):
+                    files.delete(self.spark, path)
+                else:
+                    left.append(path)
+        return left
+
 
 def read_split(spark: SparkSession, paths: list[str], columns: dict[str, str]) -> DataFrame:
     """Read folders of one :meth:`Warehouse.write_split`. The columns it was split by come from their names."""
@@ -279,6 +322,10 @@ def conform(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
     )
 
 
+def _frozen(value: Any) -> Any:
+    return tuple(map(_frozen, value)) if isinstance(value, list) else value
+
+
 def _root_of_write(path: str) -> str:
     return re.match(r".*/load=[^/]+", path)[0]
 

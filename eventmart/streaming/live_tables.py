@@ -12,15 +12,21 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import clock
-from eventmart.maintenance.summaries import Summary, merge
+from eventmart.maintenance.summaries import Summary, merge, weeks
 from eventmart.model import EVENT, Table
-from eventmart.operators import records, sessions, star
+from eventmart.operators import records, sessions
 from eventmart.operators.skew import narrow_to
 from eventmart.sources.scratch import materialize_measured
 from eventmart.sources.warehouse import Load, Warehouse
 from eventmart.streaming import runner
 
-DISTINCT_EVENTS = Table("distinct_events", {**EVENT, "event_week": "date"}, partition_by="event_week")
+DISTINCT_EVENTS = Table(
+    "distinct_events",
+    {**EVENT, "event_digest": "binary", "event_date": "date"},
+    partition_by="event_date",
+    cluster_by="event_timestamp",
+)
+_USER_BUCKET = "pmod(xxhash64(user_id), 16)"
 
 
 def follow(warehouse: Warehouse, lines: DataFrame, summary: Summary, every: str | None = None) -> StreamingQuery:
@@ -36,12 +42,16 @@ def deduplicate(warehouse: Warehouse, lines: DataFrame, every: str | None = None
 
 
 def _append_unseen(load: Load, events: DataFrame) -> dict[str, int]:
-    """Compare a batch with the stored weeks that it touches. For a small batch they are scanned, not shuffled."""
-    week = clock.week_start("event_timestamp")
-    batch, measured = materialize_measured(events.select(*EVENT), "batch", weeks=F.collect_set(week.cast("string")))
-    seen = load.read_partitions(DISTINCT_EVENTS, measured["weeks"])
-    unseen = star.unseen_events(batch, narrow_to(seen, batch, "event_timestamp"))
-    return {"new_events": load.append(DISTINCT_EVENTS, unseen.withColumn("event_week", week)).metrics["rows"]}
+    """Compare a batch with the stored days that it touches, of which only the digests are read."""
+    values = [F.col(name).cast("string") for name in EVENT]
+    digest = F.unhex(F.sha2(F.to_json(F.array(*values)), 256)).alias("event_digest")
+    dated = events.select(*EVENT, clock.event_date(), digest)
+    days = F.collect_set(F.col("event_date").cast("string"))
+    batch, measured = materialize_measured(dated.distinct(), "batch", days=days)
+    stored = load.read_partitions(DISTINCT_EVENTS, measured["days"]).select("event_digest")
+    seen = narrow_to(stored, batch, "event_digest")
+    unseen = batch.join(seen, "event_digest", "left_anti")
+    return {"new_events": load.append(DISTINCT_EVENTS, unseen).metrics["rows"]}
 
 
 def _count_by_hour(events: DataFrame) -> DataFrame:
@@ -54,9 +64,11 @@ def _add_hourly_counts(counts: DataFrame) -> DataFrame:
 
 
 HOURLY_ACTIONS = Summary(
-    Table("hourly_actions", {"hour_start": "timestamp_ntz", "action_type": "string", "events": "bigint"}),
+    "hourly_actions",
+    {"hour_start": "timestamp_ntz", "action_type": "string", "events": "bigint"},
     _count_by_hour,
     _add_hourly_counts,
+    weeks("hour_start"),
 )
 
 
@@ -84,21 +96,20 @@ def _latest_states(states: DataFrame) -> DataFrame:
 
 
 USER_LAST_SEEN = Summary(
-    Table(
-        "user_last_seen",
-        {
-            "user_id": "string",
-            "events": "bigint",
-            "first_seen": "timestamp_ntz",
-            "last_seen": "timestamp_ntz",
-            "last_record_id": "bigint",
-            "last_action": "string",
-            "last_device": "string",
-            "last_location": "string",
-        },
-    ),
+    "user_last_seen",
+    {
+        "user_id": "string",
+        "events": "bigint",
+        "first_seen": "timestamp_ntz",
+        "last_seen": "timestamp_ntz",
+        "last_record_id": "bigint",
+        "last_action": "string",
+        "last_device": "string",
+        "last_location": "string",
+    },
     _states_of_users,
     _latest_states,
+    (_USER_BUCKET, _USER_BUCKET),
 )
 
 
@@ -111,12 +122,11 @@ def _join_sessions(spans: DataFrame) -> DataFrame:
 
 
 USER_SESSIONS = Summary(
-    Table(
-        "user_sessions",
-        {"user_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "events": "bigint"},
-    ),
+    "user_sessions",
+    {"user_id": "string", "session_start": "timestamp_ntz", "session_end": "timestamp_ntz", "events": "bigint"},
     _sessions_of_events,
     _join_sessions,
+    weeks("session_start", f"session_end + INTERVAL {sessions.MAX_PAUSE_MICROS} MICROSECONDS"),
 )
 
 SUMMARIES = {summary.table.name: summary for summary in (HOURLY_ACTIONS, USER_LAST_SEEN, USER_SESSIONS)}

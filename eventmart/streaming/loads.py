@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -9,8 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from eventmart.functions import limits
 from eventmart.model import QUARANTINE, STAGING, STAR
 from eventmart.operators import records
-from eventmart.plans import marts, staging
-from eventmart.sources import arrays, landing
+from eventmart.plans import extract, marts, staging
 from eventmart.sources.warehouse import Load, Warehouse
 from eventmart.streaming import runner
 
@@ -20,18 +21,18 @@ def stage_landed_files(
     landing_dir: str,
     every: str | None = None,
     max_bytes_per_batch: int = runner.MAX_BYTES_PER_BATCH,
+    processed_dir: str | None = None,
+    **options,
 ) -> StreamingQuery:
     """Stage the valid records of JSON array files as they land, and quarantine the rest.
 
-    The checkpoint remembers the files taken, so nothing is moved, and each delivery needs a new name.
+    Spark's file source takes each path only once and passes over empty files, whereas senders reuse their paths and
+    a failed upload must be noticed. So each trigger compares the folder with the delivery log, which is committed
+    together with the rows. Give a ``processed_dir`` to keep the folder small. ``options`` are those of the extract.
     """
-
-    def stage(load: Load, listed: DataFrame) -> dict[str, int]:
-        elements = arrays.read_elements(landing.Deliveries.of(landing_dir, listed.hint("rebalance")))
-        return staging.stage_records(load, records.judge_elements(elements))
-
-    deliveries = landing.stream_deliveries(warehouse.spark, landing_dir, max_bytes_per_batch)
-    return runner.start(warehouse, runner.Sink("landed_files", stage, (STAGING, QUARANTINE)), deliveries, every)
+    folders = warehouse, landing_dir, processed_dir
+    catch_up = partial(extract.run_extract, *folders, max_bytes=max_bytes_per_batch, **options)
+    return runner.poll(warehouse.spark, catch_up, every)
 
 
 def load_feed(warehouse: Warehouse, lines: DataFrame, every: str | None = None) -> StreamingQuery:

@@ -14,12 +14,12 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventmart.maintenance.compaction import compact
 from eventmart.model import RAW_LOGS, Table
 from eventmart.sources import landing, lines
-from eventmart.sources.scratch import scratch_scope
+from eventmart.sources.scratch import scratch_path, scratch_scope
 from eventmart.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,9 +60,20 @@ def start(warehouse: Warehouse, sink: Sink, stream: DataFrame, every: str | None
 
     It ends when it has caught up, or with ``every`` (such as "1 minute") runs until it is stopped.
     """
-    trigger = {"processingTime": every} if every else {"availableNow": True}
     writer = stream.writeStream.foreachBatch(partial(_apply_batch, warehouse, sink))
-    return writer.trigger(**trigger).start(checkpointLocation=f"{warehouse.root}/_streams/{sink.name}")
+    return _start(writer, f"{warehouse.root}/_streams/{sink.name}", every)
+
+
+def poll(spark: SparkSession, catch_up: Callable[[], object], every: str | None = None) -> StreamingQuery:
+    """Like :func:`start`, for a job that finds its new input by itself and may safely be repeated."""
+    ticks = spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    # The ticks carry no progress, so each start gets a new checkpoint.
+    return _start(ticks.writeStream.foreachBatch(lambda *_: catch_up()), scratch_path(spark, "ticks"), every)
+
+
+def _start(writer: DataStreamWriter, checkpoint: str, every: str | None) -> StreamingQuery:
+    trigger = {"processingTime": every} if every else {"availableNow": True}
+    return writer.trigger(**trigger).start(checkpointLocation=checkpoint)
 
 
 def _apply_batch(warehouse: Warehouse, sink: Sink, rows: DataFrame, number: int) -> None:

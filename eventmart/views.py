@@ -2,19 +2,19 @@
 
 from __future__ import annotations
 
-from eventmart.maintenance import facts, summaries
-from eventmart.model import DELIVERY_LOG, ERROR_RECORDS, QUARANTINE, STAGING, STAR
+from eventmart.maintenance import facts, locations, summaries
+from eventmart.model import DELIVERY_LOG, ERROR_RECORDS, HELD_BACK, QUARANTINE, STAGING, STAR
 from eventmart.sources.warehouse import Snapshot
 from eventmart.streaming import live_tables
 
-LOADED_TABLES = (STAGING, QUARANTINE, DELIVERY_LOG, ERROR_RECORDS, *STAR, live_tables.DISTINCT_EVENTS)
+LOADED_TABLES = (STAGING, HELD_BACK, QUARANTINE, DELIVERY_LOG, ERROR_RECORDS, *STAR, live_tables.DISTINCT_EVENTS)
 _FACT_COPIES = (facts.FACTS_BY_DAY, facts.PUBLISHED_FACTS, facts.WITHHELD_FACTS)
 _SUMMARIES = (summaries.DAILY_ACTION_COUNTS, summaries.DAILY_USER_SKETCHES, *live_tables.SUMMARIES.values())
 
 
 def register_views(snapshot: Snapshot) -> None:
     """Make each table available to ``spark.sql`` under its name. All views show the same commit."""
-    for table in (*LOADED_TABLES, *_FACT_COPIES):
+    for table in (*LOADED_TABLES, *_FACT_COPIES, locations.HISTORY):
         snapshot.read(table).createOrReplaceTempView(table.name)
     for summary in _SUMMARIES:
         summaries.read_summary(snapshot, summary).createOrReplaceTempView(summary.table.name)

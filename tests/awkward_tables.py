@@ -19,6 +19,10 @@ _MICROS = [0, 0, 1, 59_999_999, 60_000_000, 1_800_000_000, 3_600_000_001, 8_999_
 _DAYS = [0, 0, 0, 0, 1, 1, 2, -1, -7, -8, -20, -28, 14, 15, -19792, -19793, 3650]
 
 _BROKEN_LINES = ["", "null", "17", '"text"', "[]", '[{"user_id":"inner"}]', '{"user_id":"cut', "timed out", "{}"]
+_FURTHER_TIMES = [
+    *["2024-03-10T02:30+0530", "2024-03-10 02:30:00.123456789-0800", " 3/10/2024 ", "12/1/2024", "2024/03/10"],
+    *["2024/03/10 02:30:00", "2024/03/10 02:30", "2/30/2024", "1/2/1500", "2024-03-10+0530", "2024/3/10", "now"],
+]
 _BROKEN_FILES = ["", "[]", "[ ]\n", "{}", "null", "0", '""', "17", '[{"user_id":', "<html>", '[{"user_id":null}]']
 
 
@@ -82,7 +86,9 @@ def build(seed: int = 0) -> dict[str, list[tuple]]:
 
     bodies = with_repeats([some_body() for _ in range(30)] + _BROKEN_FILES)
     lines = with_repeats([json.dumps(record(user_id="guest"))] + [some_line() for _ in range(300)])
+    bulk = json.dumps([record(timestamp=text) for text in _FURTHER_TIMES] + [None, record(), {"timestamp": "1/2/2024"}])
     return {
+        "bulk_files": [(2**33 + n, "bulk.json", at(), body) for n, body in enumerate([bulk, bulk, bulk[:-1]])],
         "landing_files": [(n - 1, pick(["a/x.json", "../x"]), arrival(), body) for n, body in enumerate(bodies)],
         "raw_logs": [(n, pick(["a.jsonl", "A.jsonl"]), arrival(), text) for n, text in enumerate(lines)],
         "error_records": [(n, arrival(), text) for n, text in enumerate(rng.sample(lines, 150))],

@@ -10,6 +10,19 @@ from decimal import Decimal
 
 MALFORMED = object()
 
+_VALID_START = '{"user_id": "ann", "action_type": "click", "timestamp": "2024-03-10", "metadata": {"device": "web"'
+# Valid records with a key that is longer, nesting that is deeper or a number that is longer than JSON parsers allow.
+BEYOND_PARSER_LIMITS = [
+    start + rest
+    for start in (_VALID_START, _VALID_START.replace('"ann"', "12"))
+    for rest in (
+        '}, "' + "k" * 50_001 + '": 1}',
+        ', "' + '\\"é' * 40_000 + '" : "' + "v" * 60_000 + '"}}',
+        ', "more": ' + '{"a":[' * 800 + "1" + "]}" * 800 + "}}",
+        '}, "more": ' + "[" * 5000 + "]" * 5000 + ', "count": ' + "9" * 2000 + "}",
+    )
+]
+
 _ISO = r"(\d{4}-\d\d-\d\d)(?:([T ]\d\d:\d\d(?::\d\d(?:\.\d{1,9})?)?)(?:Z|[+-](?:[01]\d|2[0-3]):[0-5]\d)?)?"
 _OTHER_FORMS = {
     r"\d\d/\d\d/\d{4}": "%m/%d/%Y",

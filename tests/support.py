@@ -22,6 +22,7 @@ from eventmart.sources.warehouse import Warehouse
 
 INPUT_TABLES = (
     model.LANDING_FILES,
+    model.BULK_FILES,
     model.RAW_LOGS,
     model.ERROR_RECORDS,
     model.STAGING,

@@ -5,6 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from eventmart.catalog import QUERIES
+from eventmart.operators.records import is_first_part
 from eventmart.plain_sql import statement, statements
 from eventmart.session import settings_applied
 from tests.support import AS_IF_HUGE, assert_same_rows, physical_plan, run_sql
@@ -18,7 +19,8 @@ def compare(spark, name, data_dir) -> int:
     columns, expected = run_sql(data_dir, statement(name))
     result = QUERIES[name](spark, data_dir)
     assert [column for column in result.columns if column in columns] == columns
-    assert_same_rows(result.select(*columns), expected)
+    records = result.where(is_first_part()) if "part_no" in result.columns else result
+    assert_same_rows(records.select(*columns), expected)
     plan = physical_plan(result)
     assert not any(step in plan for step in ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"))
     return len(expected)

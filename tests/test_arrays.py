@@ -2,16 +2,19 @@
 
 import json
 import random
+from itertools import groupby
 
 import pytest
 from pyspark.sql import functions as F
 
+from eventmart.model import QUARANTINE, STAGING, TEXT_PART
 from eventmart.operators import records
+from eventmart.plans import extract
 from eventmart.session import settings_applied
 from eventmart.sources import arrays
 from eventmart.sources.landing import list_deliveries
 from tests import record_rules
-from tests.support import record
+from tests.support import line, record, values
 
 TRICKY_ELEMENTS = [
     record(),
@@ -22,18 +25,34 @@ TRICKY_ELEMENTS = [
 ]
 
 
-def read_files(spark, landing) -> dict[str, list | str]:
-    """Per file name: its parsed elements in order, or its status if it is no array."""
+def judged_rows(spark, landing) -> list:
     elements = records.judge_elements(arrays.read_elements(list_deliveries(spark, str(landing.path))))
+    rows = elements.drop("fields").collect()
+    return sorted(rows, key=lambda row: (row.source_file, row.element_no or 0, row.part_no or 0))
+
+
+def joined(parts: list, content: bytes) -> bytes:
+    """The text of some parts, each of which must be the range of the file that it claims to be."""
+    texts = [bytes(part.payload_bytes) if part.payload is None else part.payload.encode() for part in parts]
+    assert texts == [content[part.byte_start : part.byte_stop] for part in parts]
+    assert [part.part_no for part in parts] == list(range(len(parts)))
+    return b"".join(texts)
+
+
+def read_files(spark, landing) -> dict[str, list | str]:
+    """Per file name: its parsed elements in order, or its status if it is no array. All text must be as sent."""
     found = {}
-    for row in elements.select("source_file", "file_status", "element_no", "payload").orderBy("element_no").collect():
-        name = row.source_file.rpartition("/")[2]
-        if row.element_no is None:
-            assert name not in found
-            found[name] = [] if row.file_status == "array" else row.file_status
+    for path, rows in groupby(judged_rows(spark, landing), lambda row: row.source_file):
+        name, rows = path.rpartition("/")[2], list(rows)
+        content, status = (landing.path / name).read_bytes(), rows[0].file_status
+        if status == "bad_file":
+            assert joined(rows, content) == content
+        if rows[0].element_no is None:
+            found[name] = [] if status == "array" else status
         else:
-            assert row.element_no == len(found.setdefault(name, []))
-            found[name].append(record_rules.parse(row.payload))
+            assert [row.element_no for row in rows] == list(range(len(rows)))
+            assert all(row.payload.encode() in content for row in rows)
+            found[name] = [record_rules.parse(row.payload) for row in rows]
     return found
 
 
@@ -64,10 +83,45 @@ def test_files_without_an_array_are_blank_or_bad(spark, landing):
     assert read_files(spark, landing) == expected
 
 
+@pytest.mark.parametrize("chunk_bytes", [700_001, 2 << 20, 8 << 20])
+def test_the_quarantined_text_of_a_large_bad_file_joins_up_to_its_body(spark, warehouse, landing, chunk_bytes):
+    body = json.dumps([record(user_id="検索🔑" * 30)] * 12_000, ensure_ascii=False).encode()
+    contents = {"cut.json": body[:5_000_000], "latin.json": body.replace(b"Oslo", b"K\xf6ln", 1)}
+    for name, content in contents.items():
+        landing.deliver(name, content)
+    with settings_applied(spark, {arrays.CHUNK_BYTES_SETTING: str(chunk_bytes)}):
+        counts = extract.run_extract(warehouse, *landing.folders)
+    assert (counts["bad_file"], counts["rejected_rows"], counts["staged_rows"]) == (2, 2, 0)
+    parts = warehouse.read(QUARANTINE).orderBy("part_no").collect()
+    assert {part.error_reason for part in parts} == {"Not a JSON array file"}
+    for name, content in contents.items():
+        assert joined([part for part in parts if part.source_file.endswith(name)], content) == content
+
+
+def test_an_oversized_element_costs_no_neighbour(spark, warehouse, landing):
+    huge = line(trace='é,"]' * 5000)
+    texts = [huge, *[line()] * 100, huge, huge, *[line()] * 100, huge]
+    content = landing.deliver("a.json", f"[{','.join(texts)}]").read_bytes()
+    with settings_applied(spark, {arrays.CHUNK_BYTES_SETTING: "1000", arrays.ELEMENT_BYTES_SETTING: "10000"}):
+        counts = extract.run_extract(warehouse, *landing.folders)
+    assert (counts["too_large"], counts["raw_records"]) == (4, 204)
+    assert values(warehouse.read(STAGING), "element_no") == [*range(1, 101), *range(103, 203)]
+    parts = warehouse.read(QUARANTINE).where("element_no = 101 AND status = 'too_large'").orderBy("part_no").collect()
+    assert joined(parts, content) == huge.encode()
+
+
+@pytest.mark.parametrize("chunk_bytes", [3000, 1_000_000])
+def test_the_limits_of_the_json_parser_cost_neither_a_record_nor_its_file(spark, landing, chunk_bytes):
+    landing.deliver("a.json", f"[{','.join([line(), *record_rules.BEYOND_PARSER_LIMITS, line()])}]")
+    with settings_applied(spark, {arrays.CHUNK_BYTES_SETTING: str(chunk_bytes)}):
+        rows = judged_rows(spark, landing)
+    assert [(row.status, row.device) for row in rows] == [("ok", "web")] * (len(record_rules.BEYOND_PARSER_LIMITS) + 2)
+
+
 def test_one_large_file_is_shared_evenly_among_the_tasks(spark, landing, as_if_huge):
     landing.deliver("large.json", [record(user_id=f"user {number}") for number in range(20_000)])
     elements = arrays.read_elements(list_deliveries(spark, str(landing.path)))
-    in_place = F.col("tagged").contains(F.format_string('"user %d"', "element_no"))
+    in_place = F.col("payload").contains(F.format_string('"user %d"', "element_no"))
     shares = [row[1] for row in elements.groupBy(F.spark_partition_id()).agg(F.count_if(in_place)).collect()]
     assert sum(shares) == 20_000
     assert max(shares) < 1.5 * 20_000 / min(spark.sparkContext.defaultParallelism, 8)

@@ -2,12 +2,12 @@
 
 import pytest
 
-from eventmart.model import DIM_USERS, FACTS, QUARANTINE, RAW_LOGS, STAGING
+from eventmart.model import DIM_USERS, FACTS, QUARANTINE, RAW_LOGS, STAGING, STAR
 from eventmart.operators import keys
-from eventmart.plans import backfill, marts
+from eventmart.plans import backfill, marts, strict_marts
 from eventmart.quality.constraints import QualityError
 from eventmart.sources.warehouse import Load
-from tests.support import assert_same_rows, at, frame, line, values
+from tests.support import assert_same_rows, at, frame, line, staged, store, values
 
 PAYLOADS_BY_DAY = {
     0: [line(user_id="ann"), line(user_id="ann"), line(user_id="x" * 51)],
@@ -29,7 +29,7 @@ def assert_fully_loaded(warehouse):
     assert len({row.fact_key for row in facts}) == 4 and len(users) == 2 and min(users) > 0
     assert values(warehouse.read(STAGING).where("NOT is_processed"), "record_id") == [2]
     assert_same_rows(warehouse.read(QUARANTINE).select("record_id", "status"), [(3, "missing"), (6, "not_object")])
-    assert marts.load_marts(warehouse) == {}
+    assert marts.load_marts(warehouse) == {"held_back_rows": 1}
 
 
 def test_a_star_is_built_in_one_commit_and_only_into_an_empty_warehouse(warehouse, lines):
@@ -62,3 +62,33 @@ def test_a_backlog_resumes_after_the_last_committed_day(warehouse, lines, monkey
     assert_fully_loaded(warehouse)
     assert backfill.load_backlog(warehouse, lines) == []
     assert warehouse.snapshot().version == 3
+
+
+def test_late_lines_of_days_that_are_done_are_loaded_once(spark, warehouse, lines):
+    backfill.load_backlog(warehouse, lines)
+    late = frame(spark, RAW_LOGS, [(100, "b.jsonl", at(days=1), line(user_id="cy"))])
+    [day] = backfill.load_backlog(warehouse, lines.union(late))
+    assert (day.raw_records, day.total_facts) == (1, 5)
+    assert backfill.load_backlog(warehouse, late) == []
+    with pytest.raises(ValueError, match="cannot be told from those loaded"):
+        backfill.load_backlog(warehouse, frame(spark, RAW_LOGS, [(None, "c.jsonl", at(), line())]))
+
+
+@pytest.mark.parametrize("loader", ["backlog", "strict"])
+def test_each_day_has_its_own_time_and_keys_above_all_earlier_ones(spark, warehouse, loader):
+    events = [(f"user {n}", f"action {n % 30}", at(days=n % 3)) for n in range(90)]
+    if loader == "backlog":
+        rows = [(n, "a", day, line(user_id=user, action_type=action)) for n, (user, action, day) in enumerate(events)]
+        backfill.load_backlog(warehouse, frame(spark, RAW_LOGS, rows).repartition(5))
+        assert set(values(warehouse.read(STAGING), "load_ts")) == set(values(warehouse.history(), "load_ts"))
+    else:
+        for part in range(4):
+            store(warehouse, stg_logs=[staged(user, action, load_ts=day) for user, action, day in events[part::4]])
+        strict_marts.load_marts_strictly(warehouse)
+    last = warehouse.latest_version()
+    assert len(set(values(warehouse.history(), "load_ts"))) == last
+    for table in STAR:
+        key = next(iter(table.columns))
+        added = [warehouse.snapshot(n).read_added(table, warehouse.snapshot(n - 1)) for n in range(last - 2, last + 1)]
+        by_commit = [value for rows in added for value in values(rows, key)]
+        assert by_commit == sorted(set(by_commit)) and len(by_commit) >= 30

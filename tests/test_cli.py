@@ -55,6 +55,17 @@ def test_existing_tables_are_adopted_loaded_and_checked(run, tmp_path):
         run("check", "--fail")
 
 
+def test_error_files_timestamp_forms_and_retention(run, landing, tmp_path):
+    landing.deliver("a.json", [record(), record(user_id="bob", timestamp="2024/03/11"), {}])
+    run("daily", "--landing", landing.path, "--processed", landing.processed, "--errors", tmp_path / "errors")
+    assert json.loads(run("replay-rejects", "--folder", tmp_path / "errors", "--error-files")) == {"missing": 1}
+    assert json.loads(run("recover-timestamps", "--time-form", "%Y/%m/%d")) == {"staged": 1}
+    assert json.loads(run("merge-locations")) == {"new_sightings": 1}
+    assert json.loads(run("purge-staging"))["purged_rows"] == 0
+    erased = json.loads(run("erase-users", "--cutoff", "2025-01-01"))
+    assert erased["erased_users"] == 1 and erased["remove"]
+
+
 def test_backfill_and_streams(run, warehouse, landing, tmp_path):
     feed = Path(write_export(tmp_path / "export", raw_logs=[(1, "a.jsonl", at(), line())]), "raw_logs.parquet")
     assert json.loads(run("backfill", "--feed", feed, "--by-day"))[0]["new_facts"] == 1

@@ -1,20 +1,22 @@
 """How the work is executed: the properties of the plans that matter at scale, and failing tasks."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from eventmart.catalog import QUERIES
-from eventmart.model import FACTS, RAW_LOGS, STAGING
-from eventmart.operators import records
+from eventmart.model import ACTIONS, FACTS, RAW_LOGS, STAGING, USERS
+from eventmart.operators import records, skew, star
 from eventmart.plans import backfill, marts, staging
 from eventmart.session import task_count
 from eventmart.sources import arrays
-from eventmart.sources.datasets import read_table
+from eventmart.sources.datasets import open_snapshot, read_table
 from eventmart.sources.landing import list_deliveries
-from tests.support import physical_plan, record, staged, store
+from eventmart.sources.warehouse import Warehouse
+from tests.support import at, fact, physical_plan, record, staged, store
 
 
 def steps(plan: str) -> list[str]:
@@ -25,7 +27,7 @@ def test_records_are_judged_without_python_or_a_shuffle_and_parsed_once(spark, s
     plan = physical_plan(records.valid_events(read_table(spark, sample_dir, RAW_LOGS)))
     assert set(steps(plan)) <= {"Scan", "ColumnarToRow", "Project", "Generate", "Filter"}
     assert "ReadSchema: struct<record_id:bigint,payload:string>" in plan
-    first_readings, second_readings = plan.count(',"#":true}'), plan.count('{"#values":[')
+    first_readings, second_readings = plan.count(',"#":true}'), plan.count('$1"#$2$3"')
     assert (first_readings, second_readings) == (1, 1)
 
 
@@ -35,6 +37,13 @@ def test_array_files_are_opened_only_after_the_last_shuffle(spark, landing):
     assert found.count("Exchange") == 1 and found.index("Exchange") < found.index("MapInArrow")
 
 
+def test_the_records_of_a_large_array_file_are_parsed_once(spark, landing, as_if_huge):
+    landing.deliver("large.json", [record()] * 10)
+    plan = physical_plan(records.judge_elements(arrays.read_elements(list_deliveries(spark, str(landing.path)))))
+    readers = steps(plan).count("MapInArrow")
+    assert (plan.count("from_json(StructField(user_id"), plan.count('$1"#$2$3"')) == (readers, 1)
+
+
 def test_work_is_divided_into_full_waves_of_tasks_that_are_worth_starting(spark):
     cores = spark.sparkContext.defaultParallelism
     counts = [task_count(spark, work, 10, 100) for work in (0, 10, 100 * cores, 100 * cores + 1)]
@@ -51,6 +60,63 @@ def test_a_mart_load_reads_only_the_backlog_and_pushes_its_filter_down(warehouse
     assert re.search(r"PushedFilters: .*Not\(EqualTo\(is_processed,true\)\)", physical_plan(pending))
 
 
+@pytest.mark.parametrize(
+    "name", ["upsert_dim_users", "upsert_dim_actions", "lookup_fact_keys", "dq_length_limits", "merge_daily_counts"]
+)
+def test_queries_on_pending_rows_read_no_drained_folder(spark, warehouse_without_drained_files, name):
+    root, expected = warehouse_without_drained_files
+    assert QUERIES[name](spark, root).count() == expected[name]
+
+
+@pytest.fixture(scope="module")
+def warehouse_without_drained_files(spark, tmp_path_factory):
+    """Two loads that each hold a row back, then one more pending row. The drained files are made unreadable."""
+    root = tmp_path_factory.mktemp("drained")
+    warehouse = Warehouse(spark, str(root))
+    for held_back, user in enumerate(("ann", "bob"), start=1):
+        store(warehouse, stg_logs=[staged(user), staged(f"{user} too", device="d" * 101)])
+        assert marts.load_marts(warehouse)["held_back_rows"] == held_back
+    for file in root.glob("stg_logs/*/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    store(warehouse, stg_logs=[staged("cy", "view")])
+    counts = {"upsert_dim_users": 5, "upsert_dim_actions": 2, "lookup_fact_keys": 3}
+    return str(root), counts | {"dq_length_limits": 2, "merge_daily_counts": 2}
+
+
+def test_a_distinct_load_opens_only_the_facts_of_the_dates_it_touches(warehouse, tmp_path):
+    store(warehouse, fact_user_actions=[fact(1, time=at(days=-5)), fact(2, time=at(days=5))])
+    for file in tmp_path.glob("*/fact_user_actions/*/*.parquet"):
+        file.write_bytes(b"damaged on purpose")
+    store(warehouse, dim_users=[(1, "ann")], dim_actions=[(1, "click")], fact_user_actions=[fact(3)])
+    load = warehouse.begin("keys known")
+    load.cursors.update(fact_key=3, user_key=1, action_key=1)
+    load.commit()
+    store(warehouse, stg_logs=[staged(), staged(time=at(days=9))])
+    assert marts.load_distinct_events(warehouse).count() == 1
+
+
+def test_the_dates_wanted_of_an_adopted_export_reach_the_parquet_scan(spark, sample_dir):
+    day = open_snapshot(spark, sample_dir, FACTS).read_dates(FACTS, [at().date()])
+    assert re.search(r"PushedFilters: .*GreaterThanOrEqual\(event_timestamp,2024-03-10", physical_plan(day))
+
+
+def test_all_constraints_take_two_scans_of_the_facts(spark, sample_dir):
+    assert len(re.findall(r"Location: .*lake_facts", physical_plan(QUERIES["dq_summary"](spark, sample_dir)))) == 2
+
+
+def test_users_and_actions_are_found_in_one_scan_of_the_events(spark, sample_dir):
+    members = {dimension: read_table(spark, sample_dir, dimension.table) for dimension in (USERS, ACTIONS)}
+    plan = physical_plan(star.match_members(read_table(spark, sample_dir, STAGING), members))
+    assert len(re.findall(r"Location: .*stg_logs", plan)) == steps(plan).count("Exchange") == 1
+
+
+def test_the_search_for_crowded_keys_repeats_no_join(spark, as_if_huge, sample_dir, monkeypatch):
+    probes = Mock(wraps=skew.find_crowds)
+    monkeypatch.setattr(skew, "find_crowds", probes)
+    QUERIES["star_readback"](spark, sample_dir)
+    assert ["Join" in physical_plan(call.args[0]) for call in probes.call_args_list] == [False, False]
+
+
 def test_small_dimensions_are_broadcast_so_that_facts_are_not_shuffled(spark, sample_dir):
     found = steps(physical_plan(QUERIES["star_readback"](spark, sample_dir)))
     assert found.count("BroadcastHashJoin") == 2 and "Exchange" not in found

@@ -3,8 +3,10 @@
 import json
 from datetime import date
 
+import pytest
+
 from eventmart.functions import clock
-from eventmart.maintenance import compaction, facts, rejects, summaries, users
+from eventmart.maintenance import compaction, facts, locations, rejects, summaries, users
 from eventmart.model import (
     DIM_USERS,
     ERROR_RECORDS,
@@ -13,6 +15,7 @@ from eventmart.model import (
     LAKE_ACTIONS,
     LAKE_FACTS,
     LAKE_USERS,
+    QUARANTINE,
     STAGING,
     STAR,
 )
@@ -95,17 +98,84 @@ def test_a_reject_can_be_exported_corrected_and_staged(warehouse, landing, tmp_p
 def test_merging_the_same_load_twice_counts_it_once(spark, warehouse):
     counts, events = summaries.DAILY_ACTION_COUNTS, frame(spark, STAGING, [staged()])
     assert [summaries.merge_once(warehouse, counts, events, name) for name in "aab"] == [True, False, True]
-    assert_same_rows(warehouse.read(counts.table), [(date(2024, 3, 10), "click", 2)])
+    assert_same_rows(warehouse.read(counts.table).drop("extent"), [(date(2024, 3, 10), "click", 2)])
 
 
-def test_a_large_summary_is_not_rewritten_by_every_merge_and_keeps_few_folders(spark, warehouse):
+def test_a_merge_upserts_the_weeks_it_touches_and_leaves_the_others_alone(spark, warehouse):
     counts = summaries.DAILY_ACTION_COUNTS
-    history = spark.range(50_000).selectExpr("md5(string(id)) AS action_type", "DATE '2024-03-10' AS event_timestamp")
+    history = spark.range(70).selectExpr("'click' AS action_type", "DATE '2024-01-01' + int(id) AS event_timestamp")
     load = warehouse.begin("merges")
-    summaries.merge(load, counts, history, small_bytes=0)
-    rewritten = [summaries.merge(load, counts, history.limit(3), small_bytes=0)["written_rows"] for _ in range(7)]
-    assert max(rewritten) == 3 and len(load.folders_of(counts.table)) <= 4
-    assert_same_rows(summaries.read_summary(load, counts).groupBy("events").count(), [(1, 49_997), (8, 3)])
+    summaries.merge(load, counts, history)
+    before = set(load.folders_of(counts.table))
+    assert [summaries.merge(load, counts, history.where("id < 3"))["written_rows"] for _ in range(2)] == [7, 7]
+    assert len(before & set(load.folders_of(counts.table))) == 9
+    assert_same_rows(load.read(counts.table).groupBy("events").count(), [(1, 67), (3, 3)])
+
+
+@pytest.mark.parametrize("job", ["remove_duplicates", "sync_copy", "merge_user_keys"])
+def test_a_repair_rewrites_only_the_folders_that_change(spark, warehouse, tmp_path, job):
+    sound = [fact(1, device="other")]
+    store(warehouse, fact_user_actions=sound, dim_users=[(1, "ann")])
+    store(warehouse, fact_user_actions=[fact(2, user=2), fact(3, user=2)], dim_users=[(2, "ann")])
+    repair = {
+        "remove_duplicates": lambda: facts.remove_duplicates(warehouse),
+        "sync_copy": lambda: facts.sync_copy(warehouse, frame(spark, FACTS, [*sound, fact(2, user=2)]), FACTS),
+        "merge_user_keys": lambda: users.merge_user_keys(warehouse, DIM_USERS, FACTS),
+    }[job]
+    untouched, changed = warehouse.snapshot().folders_of(FACTS)
+    repair()
+    assert {untouched, changed} & set(warehouse.snapshot().folders_of(FACTS)) == {untouched}
+    files_before = set(tmp_path.rglob("*"))
+    repair()
+    assert set(tmp_path.rglob("*")) == files_before
+
+
+def test_an_extract_leaves_error_files_that_can_be_corrected_and_taken_back(warehouse, landing, tmp_path):
+    errors = tmp_path / "for review" / "errors"
+    landing.deliver("clean.json", [record(), record(timestamp="now")])
+    extract.run_extract(warehouse, *landing.folders, errors_dir=str(errors))
+    assert not errors.exists()
+    sent = [record(user_id=None, extra=[1.5, "é"]), {}, {"error_reason": "their own", "note": {"error_reason": 1}}]
+    landing.deliver("a.json", json.dumps(sent, indent=2))
+    extract.run_extract(warehouse, *landing.folders, errors_dir=str(errors), run_ts=at(hours=2.5))
+    [file] = errors.iterdir()
+    entries = json.loads(file.read_text())
+    assert entries == [{**entry, "error_reason": "Missing user_id or action_type"} for entry in sent]
+    assert "their own" not in file.read_text()
+
+    file.write_text(json.dumps([{**entries[0], "user_id": "bob"}, *entries[1:]], indent=4))
+    assert [rejects.take_error_files(warehouse, str(errors)) for _ in range(2)] == [3, 0]
+    assert values(warehouse.read(ERROR_RECORDS), "rejected_at") == [at(hours=2.5)] * 3
+    assert values(rejects.replay_rejects(warehouse), "outcome") == ["missing", "missing", "staged"]
+    (errors / "cut.json").write_text("[{")
+    with pytest.raises(ValueError, match="cut.json is not a readable JSON array"):
+        rejects.take_error_files(warehouse, str(errors))
+
+
+def test_recovered_records_leave_the_quarantine_and_are_staged_once(warehouse, landing):
+    landing.deliver("a.json", [record(timestamp="2024/03/10"), record(timestamp="now"), {}])
+    extract.run_extract(warehouse, *landing.folders)
+    assert values(rejects.recover_timestamps(warehouse), "outcome") == ["bad_ts", "bad_ts"]
+    assert values(rejects.recover_timestamps(warehouse, ("%Y/%m/%d",)), "outcome") == ["bad_ts", "staged"]
+    assert values(rejects.recover_timestamps(warehouse, ("%Y/%m/%d",)), "outcome") == ["bad_ts"]
+    assert_same_rows(staging.read_pending(warehouse.snapshot()).select("element_no", "event_timestamp"), [(0, at())])
+    assert values(warehouse.read(QUARANTINE), "element_no") == [1, 2]
+    landing.deliver("b.json", [record(timestamp="2024/03/10")])
+    assert extract.run_extract(warehouse, *landing.folders, time_forms=("%Y/%m/%d",))["staged_rows"] == 1
+
+
+def test_a_late_sighting_splits_a_version_of_the_location_history(warehouse):
+    def seen(key, hour, location):
+        return key, 1, 1, at(hours=hour), None, location
+
+    store(warehouse, dim_users=[(1, "ann")], fact_user_actions=[seen(1, 1, "B"), seen(2, 5, "B"), seen(3, 9, "C")])
+    assert locations.merge_new_facts(warehouse) == 3
+    store(warehouse, fact_user_actions=[seen(4, 3, ""), seen(5, 9, "B"), seen(6, 7, None), seen(7, 1, "B")])
+    assert [locations.merge_new_facts(warehouse) for _ in range(2)] == [2, 0]
+    one, three, five = (at(hours=hour) for hour in (1, 3, 5))
+    periods = [("B", one, three, False), ("", three, five, False), ("B", five, None, True)]
+    expected = [("ann", number, *period) for number, period in enumerate(periods, start=1)]
+    assert_same_rows(warehouse.read(locations.HISTORY).select(*locations.VERSION), expected)
 
 
 def test_compaction_changes_no_row_and_keeps_the_backlog_apart(warehouse):

@@ -60,7 +60,7 @@ def test_a_rerun_changes_nothing(existing):
     store(existing, stg_logs=[staged("bob"), staged("x" * 51)])
     marts.load_marts(existing)
     version = existing.snapshot().version
-    assert marts.load_marts(existing) == {}
+    assert marts.load_marts(existing) == {"held_back_rows": 1}
     assert marts.load_distinct_events(existing).isEmpty()
     assert strict_marts.load_marts_strictly(existing) == []
     assert existing.snapshot().version == version

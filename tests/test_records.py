@@ -8,6 +8,7 @@ import pytest
 from eventmart.model import EVENT, RAW_LOGS
 from eventmart.operators import records
 from eventmart.operators.frames import from_rows
+from eventmart.session import settings_applied
 from eventmart.sources.datasets import read_table
 from tests import record_rules
 from tests.support import assert_same_rows, line
@@ -116,6 +117,25 @@ def test_timestamp(judged, stated):
     assert judged[line(timestamp=stated)].event_timestamp == TIMESTAMPS[stated]
 
 
+def test_the_limits_of_the_json_parser_change_no_status(spark):
+    valid = record_rules.BEYOND_PARSER_LIMITS
+    broken = [text[:-1] for text in valid] + [valid[0].replace('k"', 'k\t"'), valid[2].replace("[1]", "[1,]")]
+    judged = judge_all(spark, valid + broken)
+    assert [(judged[text].status, judged[text].device) for text in valid] == [("ok", "web")] * len(valid)
+    assert [judged[text].status for text in broken] == ["not_object"] * len(broken)
+
+
+def test_further_timestamp_forms_are_read_only_once_they_are_set(spark):
+    stated = {" 2.1.2024 ": datetime(2024, 1, 2), "10.3.2024 2:30": datetime(2024, 3, 10, 2, 30), "30.2.2024": None}
+    payloads = [line(timestamp=text) for text in stated]
+    assert {row.status for row in judge_all(spark, payloads).values()} == {"bad_ts"}
+    with settings_applied(spark, {records.TIME_FORMS_SETTING: "%Y/%m/%d;%-d.%-m.%Y[ %-H:%M]"}):
+        judged = judge_all(spark, payloads)
+    assert [judged[payload].event_timestamp for payload in payloads] == list(stated.values())
+    with settings_applied(spark, {records.TIME_FORMS_SETTING: "%d.%m."}), pytest.raises(ValueError, match="needs year"):
+        judge_all(spark, payloads)
+
+
 def test_device_comes_only_from_directly_inside_the_last_metadata(spark):
     devices = {
         line(metadata={}, device="top level"): None,

@@ -1,6 +1,7 @@
 """Streams across stops, restarts and repeated batches. All input is made up for the tests."""
 
 import itertools
+import time
 from dataclasses import dataclass, field
 
 import pytest
@@ -53,6 +54,37 @@ def test_landed_files_are_staged_in_batches_exactly_once(warehouse, landing):
     assert values(warehouse.read(QUARANTINE), "status") == ["bad_file", "missing"]
 
 
+def test_empty_files_and_reused_paths_count_once_across_restarts(warehouse, landing):
+    landing.deliver("failed upload.json", "")
+    for users in (["ann"], ["bob", "cy"], None):
+        if users:
+            landing.deliver("raw_logs.json", [record(user_id=user) for user in users])
+        loads.stage_landed_files(warehouse, str(landing.path)).awaitTermination()
+    assert values(warehouse.read(STAGING), "user_id") == ["ann", "bob", "cy"]
+    assert_same_rows(warehouse.read(QUARANTINE).select("status", "payload"), [("bad_file", "")])
+
+
+def test_a_running_file_stream_notices_a_new_file(warehouse, landing):
+    landing_dir, processed_dir = landing.folders
+    stream = loads.stage_landed_files(warehouse, landing_dir, "200 milliseconds", processed_dir=processed_dir)
+    try:
+        landing.deliver(".upload", [record()]).rename(landing.path / "a.json")
+        deadline = time.monotonic() + 120
+        while landing.waiting() and stream.isActive and time.monotonic() < deadline:
+            time.sleep(0.1)
+    finally:
+        stream.stop()
+    assert values(warehouse.read(STAGING), "user_id") == ["ann"]
+
+
+def test_deduplication_opens_only_the_days_that_a_batch_touches(warehouse, feed, tmp_path):
+    live_tables.deduplicate(warehouse, feed.send(line_at(0), line_at(-1))).awaitTermination()
+    [day_before] = tmp_path.glob("*/distinct_events/*/event_date=2024-03-09/*.parquet")
+    day_before.write_bytes(b"damaged on purpose")
+    live_tables.deduplicate(warehouse, feed.send(line_at(0), line_at(1))).awaitTermination()
+    assert warehouse.snapshot().read_partitions(live_tables.DISTINCT_EVENTS, ["2024-03-10"]).count() == 2
+
+
 @pytest.mark.parametrize("committed", [False, True], ids=["before its commit", "after its commit"])
 def test_a_batch_that_crashes_takes_effect_once(warehouse, feed, monkeypatch, committed):
     store(warehouse, dim_users=[(70, "ann")])

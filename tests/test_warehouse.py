@@ -63,12 +63,6 @@ def test_a_sandbox_starts_from_an_export_or_a_warehouse_and_changes_neither(spar
         assert_same_rows(datasets.read_table(spark, data_dir, FACTS), [(*fact(1), None)])
 
 
-def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
-    spark.range(1).toDF("user_key").write.parquet(str(tmp_path / "dim_users.parquet"))
-    with pytest.raises(ValueError, match="dim_users lacks the columns user_id"):
-        datasets.check_export(spark, str(tmp_path), DIM_USERS)
-
-
 def test_a_scratch_scope_removes_just_what_was_materialized_within_it(spark):
     def new_scratch_file() -> Path:
         return Path(unquote(urlparse(materialize(spark.range(1), "test").inputFiles()[0]).path))
