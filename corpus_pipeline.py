@@ -17,6 +17,7 @@ from eventmart.llm.line_dedup import remove_repeated_lines
 from eventmart.llm.mixing import mix_sources, repeat_documents
 from eventmart.llm.near_dedup import near_duplicate_classes
 from eventmart.llm.queries import SOURCE_WEIGHTS
+from eventmart.sources.scratch import scratch_path, scratch_scope
 
 MIN_LANGUAGE_SCORE = 0.5
 
@@ -70,10 +71,17 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the ``documents`` of a data folder. Each result is stored as Parquet for the next stage."""
+    """Apply all stages to the ``documents`` of a data folder.
+
+    Each result is stored as Parquet in the shared scratch folder, and the stage's working tables are then removed.
+    """
     docs = read_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir), name)
+        path = scratch_path(spark, name)
+        with scratch_scope(spark):
+            result = stage(spark, docs, sf_dir)
+            result.write.parquet(path)
+        docs = spark.read.schema(result.schema).parquet(path)
     return docs
 
 

@@ -21,6 +21,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from eventmart.llm.arrays import as_lists, bounds_of, expand
 from eventmart.llm.bloom import BloomFilter
@@ -32,8 +34,9 @@ from eventmart.operators.skew import lookup
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 _PROBES = (
     "key struct<doc_id: bigint, text_hash: bigint>, n_words bigint, "
-    "probes array<struct<token: bigint, position: bigint, context_start: bigint, context: array<string>>>"
+    "token bigint, position bigint, context_start bigint, context array<string>"
 )
+_PROBES_PER_BATCH = 20_000
 _NO_SPANS = "cast(array() as array<struct<start: bigint, end: bigint>>)"
 
 
@@ -68,7 +71,7 @@ def find_contamination(
     scanned = store(_probe(texts, BloomFilter.of(prefixes, "token"), widths, window_words), "probes")
 
     start, length = F.col("position") - F.col("offset"), F.size("words")
-    candidates = lookup(scanned.select("key", "n_words", F.inline("probes")), prefixes, ["token"])
+    candidates = lookup(scanned.where(F.isnotnull("token")), prefixes, ["token"])
     candidates = candidates.where((start >= 0) & (start + length <= F.col("n_words")))
     verified = candidates.where(_overlap(start - F.col("context_start"), width) >= F.col("required"))
     span = F.struct(start.alias("start"), (start + length).alias("end"))
@@ -76,7 +79,8 @@ def find_contamination(
 
     named = lookup(occurrences, items.select("window_id", "item_id"), ["window_id"]).groupBy("key")
     hits = named.agg(*(F.sort_array(F.collect_set(name)).alias(f"{name}s") for name in ("span", "item_id")))
-    rows = scanned.join(hits, "key", "left").withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
+    rows = scanned.where(F.isnull("token")).join(hits, "key", "left")
+    rows = rows.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
     return rows.withColumn("n_hit", _covered_words("spans")).select(
         "key.doc_id",
         "n_words",
@@ -113,24 +117,22 @@ def _with_tokens(windows: DataFrame, shingle_words: int) -> DataFrame:
     return windows.withColumn("text", F.array_join("words", " ")).mapInArrow(add_tokens, schema)
 
 
-def _passing_shingles(words: Words, wanted: BloomFilter, widths: list[int]) -> tuple[np.ndarray, np.ndarray]:
-    """The first word and the token of each shingle that passes the filter, in the order of the words."""
-    hashes, remaining, found = words.hashes(), words.remaining(), []
+def _passing_shingles(words: Words, wanted: BloomFilter, widths: list[int]) -> Iterator[tuple]:
+    """The shingles that pass the filter, in bounded portions of one width: that width, first words and tokens."""
+    hashes, remaining = words.hashes(), words.remaining()
     for width in widths:
         tokens = shingle_hashes(hashes, remaining, width).view(np.int64)
         passed = wanted.candidates(tokens)
         passed = passed[remaining[passed] >= width]
-        found.append([passed, tokens[passed]])
-    firsts, tokens = np.hstack(found)
-    order = np.argsort(firsts, kind="stable")
-    return firsts[order], tokens[order]
+        for firsts in np.array_split(passed, len(passed) // _PROBES_PER_BATCH + 1):
+            yield width, firsts, tokens[firsts]
 
 
 def _frequencies(texts: DataFrame, wanted: BloomFilter, widths: list[int]) -> DataFrame:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
-            _, tokens = _passing_shingles(Words(batch["text"], NON_ALPHANUMERIC, lower=True), wanted, widths)
-            yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
+            for _, _, tokens in _passing_shingles(Words(batch["text"], NON_ALPHANUMERIC, lower=True), wanted, widths):
+                yield pa.record_batch(list(np.unique(tokens, return_counts=True)), ["token", "count"])
 
     counts = texts.select("text").mapInArrow(count, "token bigint, count bigint")
     return counts.groupBy("token").agg(F.sum("count").alias("frequency"))
@@ -146,25 +148,28 @@ def _prefixes(windows: DataFrame, counted_tokens: DataFrame, containment_percent
     return prefixes.where(F.col("frequency") > 0).drop("frequency")
 
 
-def _probe(texts: DataFrame, wanted: BloomFilter, widths: list[int], window_words: int) -> DataFrame:
-    """Per document its length, and each possible prefix token with the words that a window around it could cover."""
+def _probe(texts: DataFrame, wanted: BloomFilter, widths: list[int], longest: int) -> DataFrame:
+    """A row without a token for each document, and one for each possible prefix token with the words around it.
+
+    Only the widest shingles can be part of a longer window. The others need no words but their own.
+    """
 
     def probe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_batches(batches):
             words = Words(batch["text"], NON_ALPHANUMERIC, lower=True)
-            firsts, tokens = _passing_shingles(words, wanted, widths)
-            text = np.searchsorted(words.bounds, firsts, side="right") - 1
-            origins = words.bounds[text]
-            starts = np.maximum(firsts - window_words + 1, origins)
-            lengths = np.minimum(firsts + window_words, words.bounds[text + 1]) - starts
-            contexts = as_lists(bounds_of(lengths), words.strings(expand(starts, lengths)))
-            probes = pa.StructArray.from_arrays(
-                [tokens, firsts - origins, starts - origins, contexts],
-                ["token", "position", "context_start", "context"],
-            )
-            by_text = as_lists(np.searchsorted(firsts, words.bounds), probes)
-            yield pa.record_batch({"key": batch["key"], "n_words": words.counts, "probes": by_text})
-
+            documents = [batch["key"], pa.array(words.counts)]
+            yield pa.record_batch([*documents, *(pa.nulls(len(batch), kind) for kind in schema.types[2:])], schema)
+            for width, firsts, tokens in _passing_shingles(words, wanted, widths):
+                margin = longest - width if width == widths[-1] else 0
+                text = np.searchsorted(words.bounds, firsts, side="right") - 1
+                origins = words.bounds[text]
+                starts = np.maximum(firsts - margin, origins)
+                lengths = np.minimum(firsts + width + margin, words.bounds[text + 1]) - starts
+                contexts = as_lists(bounds_of(lengths), words.strings(expand(starts, lengths)))
+                owners = [column.take(text) for column in documents]
+                yield pa.record_batch([*owners, tokens, firsts - origins, starts - origins, contexts], schema)
+
+    schema = to_arrow_schema(StructType.fromDDL(_PROBES))
     return texts.select(row_key().alias("key"), "text").mapInArrow(probe, _PROBES)
 
 

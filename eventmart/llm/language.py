@@ -109,9 +109,10 @@ def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     text_numbers, totals = words.text_numbers(), []
     for first in range(0, len(model.languages), _LANGUAGES_AT_ONCE):
         log_probs = model.log_probs[first : first + _LANGUAGES_AT_ONCE]
-        scores = np.empty((len(log_probs), len(examples)))
+        scores = np.zeros((len(log_probs), len(examples)))
         for places, lattice in lattices(model.vocabulary, words, examples):
-            scores[:, places] = lattice.log_likelihoods(log_probs)
+            for by_word, found in zip(scores, lattice.log_likelihoods(log_probs), strict=True):
+                np.add.at(by_word, places, found)
         totals += [np.bincount(text_numbers, by_word[kinds], len(texts)) for by_word in scores]
     return np.array(totals)
 

@@ -5,7 +5,7 @@
 3. A logistic span classifier on votes and shape is trained on the resulting posterior labels.
 4. Valid emails, IP addresses, cards and phone numbers always count. The classifier adds spans of the other kinds.
 
-Training aggregates a table with one row per combination of features; only the parameters pass through the driver.
+Each step of the training is an aggregation over a table with one row per combination of features.
 """
 
 from __future__ import annotations

@@ -12,7 +12,7 @@ import pandas as pd
 from eventmart.llm.arrays import bounds_of, expand, owners, portions
 from eventmart.llm.words import Words
 
-_LATTICE_BYTES = 1 << 18
+_LATTICE_BYTES, _STRETCH_BYTES = 1 << 16, 1 << 11
 
 
 class Vocabulary:
@@ -107,11 +107,16 @@ class Lattice:
 
 
 def lattices(vocabulary: Vocabulary, words: Words, chosen: np.ndarray) -> Iterator[tuple[np.ndarray, Lattice]]:
-    """Lattices of bounded size for the ``chosen`` words, each read after a space, with their places in ``chosen``."""
+    """Lattices of bounded size for the ``chosen`` words, each read after a space, with their places in ``chosen``.
+
+    A word of several thousand bytes is read as consecutive stretches, and then has its place several times.
+    """
     data = np.frombuffer(words.data, np.uint8).copy()
     starts, lengths = words.starts[chosen] - 1, words.lengths[chosen] + 1
     data[starts] = ord(" ")
+    stretches = -(-lengths // _STRETCH_BYTES)
+    places, skipped = owners(stretches), expand(0, stretches) * _STRETCH_BYTES
+    starts, lengths = starts[places] + skipped, np.minimum(lengths[places] - skipped, _STRETCH_BYTES)
     order = np.argsort(-lengths, kind="stable")
     for part in portions(lengths[order], _LATTICE_BYTES):
-        places = order[part]
-        yield places, Lattice(vocabulary, data, starts[places], lengths[places])
+        yield places[order[part]], Lattice(vocabulary, data, starts[order[part]], lengths[order[part]])

@@ -56,7 +56,8 @@ def remove_repeated_substrings(
     texts = docs.select(F.col("doc_id").cast("bigint"), F.col("text").cast("string"))
     size = texts.agg(F.sum(F.coalesce(F.octet_length("text"), F.lit(0)) + 16)).first()[0] or 0
     job = _Job(min_words, part_count(docs.sparkSession, size, block_bytes), crowd, block_bytes)
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id"), F.lit(job.parts)).cast("int")).groupBy("block")
+    block = F.pmod(F.xxhash64("doc_id", "text"), F.lit(job.parts)).cast("int")
+    blocks = texts.withColumn("block", block).groupBy("block")
 
     def search(key: tuple[pa.Scalar, ...], received: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return job.search_shard(key[0].as_py(), received)

@@ -45,7 +45,7 @@ def test_odd_documents(spark):
     taught = [*[(1, english, "en")] * 2, (2, russian, "ru"), (3, None, "xx"), (4, "qq", None), (5, "", "ru")]
     model = train_language_model(documents(spark, taught))
     cases = {None: "und", "": "und", "12 + 3 = 15 ²": "und", "the dog": "en", "этих булок": "ru"}
-    cases |= {"the fox " * 30_000: "en", "булок" * 1000: "ru", "the " * 50 + russian * 400: "ru"}
+    cases |= {"the fox " * 30_000: "en", "булок" * 100_000: "ru", "the " * 50 + russian * 400: "ru"}
     rows = [*enumerate(cases), (3, "the dog"), (None, "the dog")]
     found = identify_languages(documents(spark, rows), model).collect()
     assert model.languages == ["en", "ru"] and len(found) == len(rows)
