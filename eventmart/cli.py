@@ -147,7 +147,7 @@ def _add_reports(add: Callable[..., ArgumentParser]) -> None:
 
 
 def _add_extract_options(command: ArgumentParser) -> None:
-    command.add_argument("--errors", help="folder in which to leave the incomplete records for reviewers")
+    command.add_argument("--errors", help="folder in which to leave the incomplete records for review")
     _add_time_forms(command)
 
 

@@ -138,7 +138,7 @@ def user_location_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def hand_over_error_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error store, filled from the error files that one extract per arrival date leaves for reviewers."""
+    """The error store, filled from the error files that one extract per arrival date leaves for review."""
     warehouse, captured = empty_sandbox(spark), read_table(spark, data_dir, LANDING_FILES)
     landing_dir, processed_dir, errors_dir = (scratch_path(spark, name) for name in ("landing", "processed", "errors"))
     arrival_day = clock.day_of("arrived_at")

@@ -1,8 +1,8 @@
 """Giving rejected records another chance after someone has corrected them.
 
-Reviewers get the error files of the extracts, or an export of the whole quarantine. What they have corrected there
-is submitted to the error store, and a replay stages the entries that are valid now. Records whose timestamp merely
-had an unknown form need no reviewer, and are recovered from the quarantine itself.
+Corrections are made in the error files of the extracts, or in an export of the whole quarantine. They are submitted
+to the error store, and a replay stages the entries that are valid now. Records whose timestamp merely had an unknown
+form need no correction, and are recovered from the quarantine itself.
 """
 
 from __future__ import annotations
