@@ -15,6 +15,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from eventmart.functions import periods
 from eventmart.model import EVENT, FACTS, Table
 from eventmart.operators import keys, star
 from eventmart.plans import key_cursors
@@ -74,13 +75,17 @@ def _write_pass(load: Load, events: DataFrame, days: list[date]) -> dict[str, _W
 
 
 def _write_days(load: Load, table: Table, rows: DataFrame, key: str, days: list[date]) -> _WrittenDays:
-    paths, measured = load.warehouse.write_split(
-        table.name,
-        conform(rows, {**table.columns, "load_date": "date"}),
-        ["load_date"],
-        **key_cursors.range_metrics(key),
-        **{day.isoformat(): F.count_if(F.col("load_date") == day) for day in days},
-    )
+    rows, metrics = conform(rows, {**table.columns, "load_date": "date"}), key_cursors.range_metrics(key)
+    metrics |= {day.isoformat(): F.count_if(F.col("load_date") == day) for day in days}
+    if table.cluster_by:
+        rows = rows.sortWithinPartitions("load_date", table.cluster_by)
+        for day in days:
+            metrics[f"dates {day}"] = periods.dates_of(f"if(load_date = '{day}', {table.cluster_by}, NULL)")
+    paths, measured = load.warehouse.write_split(table.name, rows, ["load_date"], **metrics)
     key_cursors.advance(load, key, measured)
-    folders = {date.fromisoformat(day): Folder(path) for (day,), path in paths.items()}
+
+    def folder(day: str, path: str) -> Folder:
+        return Folder(path, periods=periods.of_dates(measured[f"dates {day}"]) if table.cluster_by else None)
+
+    folders = {date.fromisoformat(day): folder(day, path) for (day,), path in paths.items()}
     return _WrittenDays(table, folders, {day: measured[day.isoformat()] for day in days})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from contextlib import suppress
 from typing import Any
 from urllib.parse import quote
 
@@ -71,16 +72,13 @@ def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> bool
     finally:
         stream.close()
     _, target = locate(spark, f"{folder}/{name}")
-    if draft.toUri().getScheme() != "file":
-        return not storage.exists(target) and storage.rename(draft, target)
-    # A POSIX rename would replace a file that has just appeared, whereas a link fails.
-    try:
-        os.link(draft.toUri().getPath(), target.toUri().getPath())
-    except FileExistsError:
-        return False
-    finally:
-        storage.delete(draft, False)
-    return True
+    # A POSIX rename would replace a file that has just appeared, whereas a link fails. Some mounts have no links.
+    if draft.toUri().getScheme() == "file":
+        with suppress(OSError):
+            os.link(draft.toUri().getPath(), target.toUri().getPath())
+            storage.delete(draft, False)
+            return True
+    return not storage.exists(target) and storage.rename(draft, target)
 
 
 def write_parquet(rows: DataFrame, path: str, by: list[str], **metrics: Column) -> dict[str, Any]:

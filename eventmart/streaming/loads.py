@@ -2,14 +2,13 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from eventmart.functions import limits
-from eventmart.model import QUARANTINE, STAGING, STAR
+from eventmart.maintenance.compaction import compact
+from eventmart.model import DELIVERY_LOG, QUARANTINE, STAGING, STAR
 from eventmart.operators import records
 from eventmart.plans import extract, marts, staging
 from eventmart.sources.warehouse import Load, Warehouse
@@ -30,8 +29,12 @@ def stage_landed_files(
     a failed upload must be noticed. So each trigger compares the folder with the delivery log, which is committed
     together with the rows. Give a ``processed_dir`` to keep the folder small. ``options`` are those of the extract.
     """
-    folders = warehouse, landing_dir, processed_dir
-    catch_up = partial(extract.run_extract, *folders, max_bytes=max_bytes_per_batch, **options)
+
+    def catch_up() -> None:
+        staged = extract.run_extract(warehouse, landing_dir, processed_dir, max_bytes=max_bytes_per_batch, **options)
+        if staged and len(warehouse.snapshot().folders_of(DELIVERY_LOG)) >= runner.BATCHES_PER_COMPACTION:
+            compact(warehouse, (STAGING, QUARANTINE, DELIVERY_LOG))
+
     return runner.poll(warehouse.spark, catch_up, every)
 
 

@@ -27,7 +27,7 @@ log = logging.getLogger(__name__)
 # A backlog is worked off in batches of this much input, so that a failure costs no more than one.
 MAX_BYTES_PER_BATCH = 64 << 30
 # A running stream is its warehouse's only writer, so it has to merge its small folders itself.
-_BATCHES_PER_COMPACTION = 30
+BATCHES_PER_COMPACTION = 30
 
 
 @dataclass(frozen=True)
@@ -90,5 +90,5 @@ def _apply_batch(warehouse: Warehouse, sink: Sink, rows: DataFrame, number: int)
     load.cursors[cursor] = number
     load.commit(batch=number, **counts)
     log.info("Batch %d of %s committed: %s", number, sink.name, counts)
-    if (number + 1) % _BATCHES_PER_COMPACTION == 0:
+    if (number + 1) % BATCHES_PER_COMPACTION == 0:
         compact(warehouse, sink.appended_tables)

@@ -127,7 +127,7 @@ def test_an_event_is_passed_on_once_however_it_is_spelled_and_whenever_it_is_res
 
 
 def test_a_running_stream_takes_new_files_and_compacts_what_it_has_appended(warehouse, feed, monkeypatch):
-    monkeypatch.setattr(runner, "_BATCHES_PER_COMPACTION", 2)
+    monkeypatch.setattr(runner, "BATCHES_PER_COMPACTION", 2)
     stream = live_tables.deduplicate(warehouse, feed.send(), every="100 milliseconds")
     try:
         for minute in (1, 2):
