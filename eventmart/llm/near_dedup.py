@@ -27,11 +27,11 @@ from eventmart.operators.skew import lookup
 
 MAX_MISS_PROBABILITY = 1e-3
 # A node weighs at least this share of a cell, which bounds the pairs between two cells.
-_NODES_PER_CELL = 500
+_NODES_PER_CELL = 128
 
 
 def near_duplicate_classes(
-    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_rows: int = 500, cell_shingles: int = 250_000
+    docs: DataFrame, shingle_words: int = 5, percent: int = 80, slice_rows: int = 500, cell_shingles: int = 64_000
 ) -> DataFrame:
     """Group documents that are linked, directly or not, by a Jaccard similarity of at least ``percent``.
 
@@ -70,7 +70,7 @@ def near_duplicate_classes(
 
 
 def _candidates(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
-    """The members of shared buckets, and their nodes with the ``leaders`` of their buckets and a ``cell``."""
+    """The members of shared buckets, and those nodes with their ``leaders``, a ``cell`` and a ``lane``."""
     members = shared_buckets(sets)
     leaders = members.groupBy("node").agg(F.collect_set("leader").alias("leaders"), F.min("leader").alias("home"))
     weight = F.greatest("n_shingles", F.lit(cell_shingles // _NODES_PER_CELL))
@@ -80,22 +80,22 @@ def _candidates(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
     homes = nodes.groupBy("home").agg(F.ceil(F.sum(weight) / cell_shingles).alias("slices"))
     placed = lookup(nodes, store(homes.where(F.col("slices") > 1), "homes"), ["home"], "left")
     cell = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("node"), "slices")), F.lit(cells))
-    return members, store(placed.select("node", "text_hash", "signature", "leaders", cell.alias("cell")), "cells")
+    placed = placed.withColumns({"cell": cell, "lane": F.pmod(F.xxhash64("node"), F.lit(cells))})
+    return members, store(placed.select("node", "text_hash", "signature", "leaders", "cell", "lane"), "cells")
 
 
 def _leader_pairs(nodes: DataFrame) -> DataFrame:
-    """Each node with the nearest of its leaders, if that is within the radius, in the form that the join gives."""
-    followers = nodes.select("node", "cell", "signature", F.explode("leaders").alias("leader"))
-    leaders = nodes.select(F.col("node").alias("leader"), F.struct("cell", "signature").alias("its"))
+    """Each node with the nearest of its leaders, if that is within the radius, in the form that the join gives.
+
+    With one partner each there is nothing to gain from cells, so the nodes are tested in their evenly filled lanes.
+    """
+    followers = nodes.select("node", "lane", "signature", F.explode("leaders").alias("leader"))
+    leaders = nodes.select(F.col("node").alias("leader"), F.col("signature").alias("its_signature"))
     met = lookup(followers.where(F.col("leader") != F.col("node")), leaders, ["leader"])
-    distance = minhash.distance(F.col("signature"), F.col("its.signature"))
-    offer = F.struct(distance.alias("distance"), "leader", "its.cell")
-    nearest = met.select("node", "cell", offer.alias("offer")).groupBy("node", "cell").agg(F.min("offer").alias("best"))
-    return nearest.where(F.col("best.distance") <= minhash.RADIUS).select(
-        F.least("cell", "best.cell").alias("left_cell"),
-        F.greatest("cell", "best.cell").alias("right_cell"),
-        F.array("best.leader").alias("lefts"),
-        F.array("node").alias("rights"),
+    offer = F.struct(minhash.distance(F.col("signature"), F.col("its_signature")).alias("distance"), "leader")
+    nearest = met.select("node", "lane", offer.alias("offer")).groupBy("node", "lane").agg(F.min("offer").alias("best"))
+    return nearest.where(F.col("best.distance") <= minhash.RADIUS).selectExpr(
+        "lane AS left_cell", "lane AS right_cell", "array(best.leader) AS lefts", "array(node) AS rights"
     )
 
 

@@ -54,7 +54,7 @@ def test_odd_documents_equal_brute_force(spark):
 
 def test_small_tiles_and_cells_change_nothing(spark, as_if_huge):
     rows = odd_rows()
-    result = near_duplicate_classes(documents(spark, rows), slice_rows=15, cell_shingles=9000)
+    result = near_duplicate_classes(documents(spark, rows), slice_rows=15, cell_shingles=4000)
     assert in_order(result.collect()) == in_order(brute_force(rows, 5))
 
 
