@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``docs``, whatever further columns those include. An empty table passes through every stage as an
-empty table. The filtering stages treat rows with the same ``doc_id`` as one document.
+empty table. The filtering stages treat rows with the same ``doc_id`` as one document, and keep rows without one.
 """
 
 from __future__ import annotations
