@@ -7,6 +7,8 @@ from eventmart.llm.line_dedup import fingerprints, remove_repeated_lines
 from eventmart.llm.queries import repeated_lines
 from tests.llm.corpora import documents, in_order, sample_rows
 
+JVM_ONLY = True
+
 
 def brute_force(rows, min_run):
     def windows(doc_id, text):

@@ -9,6 +9,8 @@ from eventmart.llm.queries import source_mix
 from eventmart.operators.frames import from_rows
 from tests.llm.corpora import documents, in_order, sample_rows, split_words
 
+JVM_ONLY = True
+
 
 def reshared_targets(sizes):
     ordered = sorted(sizes, key=lambda source: (source is None, source or ""))

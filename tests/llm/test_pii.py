@@ -8,6 +8,8 @@ from eventmart.llm.pii import find_personal_data, redact
 from eventmart.llm.queries import personal_data
 from tests.llm.corpora import documents, prose, sample_rows
 
+JVM_ONLY = True
+
 # All names, numbers, addresses and keys in this file are made up for the tests.
 ADDED = {
     "Please call (212) 555-0187 today.": "Please call [local_phone] today.",
