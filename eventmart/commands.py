@@ -123,7 +123,7 @@ def purge_staging(spark: SparkSession, options: Namespace) -> dict:
 
 def erase_users(spark: SparkSession, options: Namespace) -> dict:
     """Erase the users who have done nothing since a cutoff, and list the superseded folders to remove."""
-    done = retention.erase_users_idle_since(_warehouse(spark, options), options.cutoff)
+    done = retention.erase_users_idle_since(_warehouse(spark, options), options.cutoff, views.DERIVED_TABLES)
     return {"erased_users": done.report.count(), "remove": done.folders_to_remove}
 
 

@@ -7,6 +7,7 @@ not deleted here but reported, and still hold the deleted rows until their owner
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import datetime, time, timedelta
 from functools import partial
@@ -78,14 +79,16 @@ def purge_staging(warehouse: Warehouse, retention_days: int) -> Deletion:
     return Deletion(report, _release(warehouse, [STAGING]))
 
 
-def erase_users_idle_since(warehouse: Warehouse, cutoff: datetime) -> Deletion:
+def erase_users_idle_since(warehouse: Warehouse, cutoff: datetime, derived: Iterable[Table] = ()) -> Deletion:
     """Erase the users without an event from ``cutoff`` on and without a pending row. Their keys are never reused.
 
     Their rows go from the user dimension, the facts, staging, the error store and the quarantine together, and the
-    report counts them per ``user_id``. Tables derived from those, archived files and exports are not touched.
+    report counts them per ``user_id``. They also go from those ``derived`` tables that have a user's id or key.
+    Archived files and exports are not touched.
     """
     load = warehouse.begin("erase_users")
-    holdings = materialize(_holdings(load, cutoff), "holdings")
+    tables = [*_ERASED, *(t for t in derived if load.folders_of(t) and t.columns.keys() & DIM_USERS.columns)]
+    holdings = materialize(_holdings(load, tables, cutoff), "holdings")
     source = F.col("source")
     is_dormant = F.bool_or(source.isin(DIM_USERS.name, STAGING.name)) & ~F.bool_or("is_active")
     counts = [F.sum(F.col("rows") * (source == t.name).cast("int")).alias(name) for t, name in _ERASED.items()]
@@ -93,9 +96,9 @@ def erase_users_idle_since(warehouse: Warehouse, cutoff: datetime) -> Deletion:
     report, erased = materialize_measured(users.drop("is_dormant"), "erased")
     if erased["rows"]:
         with scratch_scope(load.spark):
-            _delete_users(load, holdings, materialize(report.select("user_id"), "erased-ids"))
+            _delete_users(load, tables, holdings, materialize(report.select("user_id"), "erased-ids"))
         _commit(load, erased_users=erased["rows"])
-    return Deletion(report, _release(warehouse, list(_ERASED)))
+    return Deletion(report, _release(warehouse, tables))
 
 
 def _lost_events(load: Load, due: DataFrame) -> DataFrame:
@@ -105,23 +108,24 @@ def _lost_events(load: Load, due: DataFrame) -> DataFrame:
     return materialize(unseen.select(F.struct(*EVENT).alias("event"), F.lit(True).alias("is_lost")), "lost-events")
 
 
-def _holdings(load: Load, cutoff: datetime) -> DataFrame:
+def _holdings(load: Load, tables: list[Table], cutoff: datetime) -> DataFrame:
     """Per ``user_id``, ``source`` table and ``directory``: the user's ``rows``, and whether one keeps the user."""
     is_recent = F.col("event_timestamp") >= clock.wall_clock(cutoff)
     keeps = {FACTS: is_recent, STAGING: is_recent | F.col("is_processed").eqNullSafe(False)}
 
     def held_in(table: Table) -> DataFrame:
         rows = _with_user(rewrites.read_located(load, table))
-        counted = rows.groupBy("user_key" if table is FACTS else "user_id", "directory").agg(
+        counted = rows.groupBy("user_key" if _has_only_keys(table) else "user_id", "directory").agg(
             F.count("*").alias("rows"), F.bool_or(keeps.get(table, F.lit(False))).alias("is_active")
         )
-        named = counted.join(load.read(DIM_USERS), "user_key").drop("user_key") if table is FACTS else counted
-        return named.withColumn("source", F.lit(table.name))
+        if _has_only_keys(table):
+            counted = counted.join(load.read(DIM_USERS), "user_key").drop("user_key")
+        return counted.withColumn("source", F.lit(table.name))
 
-    return union_all(map(held_in, _ERASED))
+    return union_all(map(held_in, tables))
 
 
-def _delete_users(load: Load, holdings: DataFrame, ids: DataFrame) -> None:
+def _delete_users(load: Load, tables: list[Table], holdings: DataFrame, ids: DataFrame) -> None:
     touched = holdings.join(ids, "user_id", "left_semi").groupBy("source").agg(rewrites.directories())
     directories, user_keys, _ = run_together(
         load.spark,
@@ -131,7 +135,7 @@ def _delete_users(load: Load, holdings: DataFrame, ids: DataFrame) -> None:
     )
 
     def delete_from(table: Table) -> None:
-        erased = user_keys if table is FACTS else ids
+        erased = user_keys if _has_only_keys(table) else ids
         found_in = directories.get(table.name, [])
 
         def remaining(rows: DataFrame) -> DataFrame:
@@ -139,7 +143,11 @@ def _delete_users(load: Load, holdings: DataFrame, ids: DataFrame) -> None:
 
         rewrites.rewrite(load, table, found_in, remaining)
 
-    run_together(load.spark, *[partial(delete_from, table) for table in _ERASED])
+    run_together(load.spark, *[partial(delete_from, table) for table in tables])
+
+
+def _has_only_keys(table: Table) -> bool:
+    return "user_key" in table.columns and "user_id" not in table.columns
 
 
 def _with_user(rows: DataFrame) -> DataFrame:

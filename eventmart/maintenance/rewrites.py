@@ -18,7 +18,7 @@ from eventmart.sources.warehouse import Folder, Load, Snapshot
 
 
 def read_located(snapshot: Snapshot, table: Table) -> DataFrame:
-    """An unpartitioned table with the ``directory`` of each row."""
+    """A table with the ``directory`` of each row."""
     return snapshot.read_folders(table, snapshot.folders_of(table), located=True)
 
 

@@ -106,10 +106,7 @@ class Snapshot:
         """
         parts = []
         for flagged, group in _grouped(folders, lambda folder: folder.flagged, default=()):
-            rows = self._scan(table, group)
-            if located:
-                file = F.col("_metadata.file_path") if group else F.lit("")
-                rows = rows.withColumn("directory", F.regexp_replace(file, "/[^/]*+$", ""))
+            rows = self._scan(table, group, located)
             parts.append(rows.withColumn(table.flag, _flag(table, flagged)) if flagged else rows)
         return union_all(parts)
 
@@ -141,13 +138,19 @@ class Snapshot:
             parts.append(self._scan(table, group).withColumns({"was_updated": changed, table.flag: _flag(table, now)}))
         return union_all(parts)
 
-    def _scan(self, table: Table, folders: list[Folder]) -> DataFrame:
+    def _scan(self, table: Table, folders: list[Folder], located: bool = False) -> DataFrame:
         if not folders:
-            return conform(self.spark.range(0).limit(0).drop("id"), table.columns)
-        if not table.partition_by:
-            return self.spark.read.load([folder.path for folder in folders], "parquet", table.ddl)
-        by_write = _grouped(folders, lambda folder: _root_of_write(folder.path))
-        return union_all(read_split(self.spark, [f.path for f in group], table.columns) for _, group in by_write)
+            columns = table.columns | ({"directory": "string"} if located else {})
+            return conform(self.spark.range(0).limit(0).drop("id"), columns)
+        if table.partition_by:
+            by_write = _grouped(folders, lambda folder: _root_of_write(folder.path))
+            scans = [read_split(self.spark, [f.path for f in group], table.columns) for _, group in by_write]
+        else:
+            scans = [self.spark.read.load([folder.path for folder in folders], "parquet", table.ddl)]
+        if located:
+            directory = F.regexp_replace("_metadata.file_path", "/[^/]*+$", "")
+            scans = [scan.withColumn("directory", directory) for scan in scans]
+        return union_all(scans)
 
 
 class Load(Snapshot):
@@ -288,7 +291,7 @@ class Warehouse:
         return dict(zip(values, paths)), measured
 
     def release(self, tables: Iterable[Table]) -> list[str]:
-        """Free the superseded folders of unpartitioned tables. Earlier snapshots can then no longer be read.
+        """Free the superseded folders of some tables. Earlier snapshots can then no longer be read.
 
         Only folders that this same run has written are deleted. The paths of all others, those of adopted exports
         included, are returned for their owner to delete.

@@ -10,6 +10,13 @@ from eventmart.streaming import live_tables
 LOADED_TABLES = (STAGING, HELD_BACK, QUARANTINE, DELIVERY_LOG, ERROR_RECORDS, *STAR, live_tables.DISTINCT_EVENTS)
 _FACT_COPIES = (facts.FACTS_BY_DAY, facts.PUBLISHED_FACTS, facts.WITHHELD_FACTS)
 _SUMMARIES = (summaries.DAILY_ACTION_COUNTS, summaries.DAILY_USER_SKETCHES, *live_tables.SUMMARIES.values())
+DERIVED_TABLES = (
+    *_FACT_COPIES,
+    *(summary.table for summary in _SUMMARIES),
+    live_tables.DISTINCT_EVENTS,
+    locations.SIGHTINGS,
+    locations.HISTORY,
+)
 
 
 def register_views(snapshot: Snapshot) -> None:

@@ -41,7 +41,8 @@ def test_the_records_of_a_large_array_file_are_parsed_once(spark, landing, as_if
     landing.deliver("large.json", [record()] * 10)
     plan = physical_plan(records.judge_elements(arrays.read_elements(list_deliveries(spark, str(landing.path)))))
     readers = steps(plan).count("MapInArrow")
-    assert (plan.count("from_json(StructField(user_id"), plan.count('$1"#$2$3"')) == (readers, 1)
+    assert plan.count("from_json(StructField(user_id") == plan.count('$1"#$2$3"') == readers
+    assert "ArrayType(StringType" not in plan
 
 
 def test_work_is_divided_into_full_waves_of_tasks_that_are_worth_starting(spark):

@@ -2,10 +2,11 @@
 
 import duckdb
 
-from eventmart.maintenance import compaction, retention
+from eventmart.maintenance import compaction, facts, locations, retention
 from eventmart.model import DIM_USERS, ERROR_RECORDS, FACTS, QUARANTINE, STAGING
 from eventmart.plans import daily, marts, staging
 from eventmart.sources.warehouse import Warehouse
+from eventmart.views import DERIVED_TABLES
 from tests.support import assert_same_rows, at, line, record, staged, store, values
 
 
@@ -49,10 +50,14 @@ def test_an_erased_user_is_left_in_no_file_and_the_keys_are_not_reused(warehouse
     landing.deliver("a.json", [record(user_id="sleeper"), record(user_id="sleeper", timestamp="now"), {}])
     daily.run_daily_load(warehouse, *landing.folders)
     compaction.compact(warehouse, (STAGING, DIM_USERS, FACTS))
+    locations.merge_new_facts(warehouse)
+    facts.store_by_day(warehouse, warehouse.read(FACTS))
     store(warehouse, stg_logs=[staged("waiting")])
     highest = max(values(warehouse.read(DIM_USERS), "user_key"))
 
-    assert retention.erase_users_idle_since(warehouse, at(days=9)).report.collect() == [("sleeper", 1, 1, 1, 1, 1)]
+    erased = retention.erase_users_idle_since(warehouse, at(days=9), DERIVED_TABLES)
+    assert erased.report.collect() == [("sleeper", 1, 1, 1, 1, 1)]
+    assert values(warehouse.read(locations.HISTORY), "user_id") == ["ann"]
     assert "sleeper" not in stored_text(tmp_path / "ware house")
     assert [warehouse.read(table).count() for table in (FACTS, STAGING, ERROR_RECORDS, QUARANTINE)] == [1, 2, 1, 1]
     assert retention.erase_users_idle_since(warehouse, at(days=9)).report.isEmpty()
