@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventmart.llm.corpus import read_table, store
 from eventmart.llm.decontamination import find_contamination
-from eventmart.llm.language import identify_languages, train_language_model
+from eventmart.llm.language import has_letter, identify_languages, train_language_model
 from eventmart.llm.line_dedup import remove_repeated_lines
 from eventmart.llm.mixing import mix_sources, repeat_documents
 from eventmart.llm.near_dedup import near_duplicate_classes
@@ -23,9 +23,14 @@ MIN_LANGUAGE_SCORE = 0.5
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` teaches."""
-    predictions = identify_languages(docs, train_language_model(docs))
-    return _without(docs, predictions.where(F.col("score") < MIN_LANGUAGE_SCORE))
+    """Drop texts that are null, have no letter, or are not clearly in one of the languages that ``lang`` teaches.
+
+    If ``lang`` is null throughout there is nothing to judge by, and all texts with a letter stay.
+    """
+    model = train_language_model(docs)
+    if not model.languages:
+        return docs.where(has_letter())
+    return _without(docs, identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.llm.corpus import store, texts_of, uniform
@@ -96,10 +96,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 score[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
             yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score})
 
-    texts = texts_of(docs).withColumn("lettered", F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False)))
+    texts = texts_of(docs).withColumn("lettered", has_letter())
     return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
 
 
+def has_letter() -> Column:
+    return F.coalesce(F.col("text").rlike(r"\p{L}"), F.lit(False))
+
+
 def log_likelihoods(model: LanguageModel, texts: pa.Array) -> np.ndarray:
     """Per language and text, the log probability of the text summed over all segmentations."""
     words = Words(texts)

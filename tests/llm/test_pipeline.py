@@ -2,7 +2,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, keep_identified_languages, run
 from eventmart.llm.corpus import store
 from tests.llm.corpora import documents, prose
 
@@ -45,6 +45,11 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert sorted(row.copy_no for row in mixed.where("doc_id = 10").collect()) == [1, 2]
 
 
+def test_a_corpus_without_any_language_label_keeps_its_texts(spark, data_dir):
+    docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
+    assert [row.doc_id for row in keep_identified_languages(spark, docs, data_dir).collect()] == [1]
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, data_dir):
     documents(spark, []).write.parquet(f"{data_dir}/documents.parquet")
     assert run(spark, data_dir).collect() == []
