@@ -7,11 +7,12 @@ from functools import partial
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from eventmart.model import EXPORTED_NAMES, ORIGIN, STAGING, STAR, Table
+from eventmart.model import EXPORTED_NAMES, ORIGIN, STAGING, STAR, SURROGATE_KEYS, Table
+from eventmart.operators.frames import union_all
 from eventmart.session import run_together
 from eventmart.sources import files
 from eventmart.sources.csv_exports import read_csv
-from eventmart.sources.warehouse import Folder, Load, Warehouse
+from eventmart.sources.warehouse import Folder, Load, Snapshot, Warehouse, conform
 
 ADOPTED_TABLES = (STAGING, *STAR)
 
@@ -34,13 +35,24 @@ def adopt_export(warehouse: Warehouse, export_dir: str) -> bool:
     return True
 
 
+def adopted_rows(snapshot: Snapshot) -> DataFrame:
+    """The rows of all four tables under their ``table_name``, for comparing with the installation they came from."""
+    columns = {"table_name": "string"} | dict.fromkeys(SURROGATE_KEYS, "bigint") | _exported_columns(STAGING)
+    named = (snapshot.read(table).withColumn("table_name", F.lit(table.name)) for table in ADOPTED_TABLES)
+    return union_all(conform(rows, columns) for rows in named)
+
+
+def _exported_columns(table: Table) -> dict[str, str]:
+    return {name: kind for name, kind in table.columns.items() if name not in ORIGIN}
+
+
 def _adopt_table(load: Load, table: Table, export_dir: str) -> None:
     parquet = f"{export_dir}/{table.name}.parquet"
     is_parquet = files.exists(load.spark, parquet)
     found = load.spark.read.parquet(parquet) if is_parquet else read_csv(load.spark, f"{export_dir}/{table.name}.csv")
     renamed = {theirs: ours for ours, theirs in EXPORTED_NAMES.items() if ours not in found.columns}
     rows = found.withColumnsRenamed(renamed)
-    required = {name: kind for name, kind in table.columns.items() if name not in ORIGIN}
+    required = _exported_columns(table)
     if missing := [name for name in required if name not in rows.columns]:
         raise ValueError(f"The export of {table.name} lacks the columns {', '.join(missing)}")
     if is_parquet and required.items() <= dict(found.dtypes).items():

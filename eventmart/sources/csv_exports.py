@@ -9,9 +9,8 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-_DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+DIALECT = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -23,12 +22,5 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     # Spark reads a quoted value that equals its marker for null as null too, so the marker must not be empty.
     never_a_value = uuid.uuid4().hex
     return spark.read.csv(
-        path, multiLine=True, nullValue=never_a_value, enforceSchema=False, mode="FAILFAST", **_DIALECT
+        path, multiLine=True, nullValue=never_a_value, enforceSchema=False, mode="FAILFAST", **DIALECT
     )
-
-
-def write_csv(rows: DataFrame, folder: str) -> None:
-    """Write rows to a new folder of such files."""
-    texts = [F.col(name).cast("string") for name in rows.columns]
-    shown = [F.left(text, F.lit(1)) if kind == "boolean" else text for text, (_, kind) in zip(texts, rows.dtypes)]
-    rows.select(*shown).toDF(*rows.columns).write.csv(folder, **_DIALECT)

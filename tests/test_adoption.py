@@ -7,7 +7,7 @@ import pytest
 from eventmart.model import DIM_USERS, FACTS, STAGING
 from eventmart.plans import marts
 from eventmart.plans.adoption import adopt_export
-from eventmart.sources.csv_exports import read_csv, write_csv
+from eventmart.sources.csv_exports import read_csv
 from tests.support import assert_same_rows, at, frame, staged, values
 
 
@@ -57,8 +57,13 @@ def test_a_faulty_export_is_refused_whole(warehouse, export, text, message):
     assert warehouse.latest_version() == 0
 
 
-def test_any_text_survives_the_round_trip(spark, tmp_path):
+def test_any_text_is_read_as_it_was_exported(spark, tmp_path):
     rng = random.Random(0)
     texts = [None, "null", *("".join(rng.choices('",\n\r\\ \t#aé🔑', k=rng.randrange(6))) for _ in range(3000))]
-    write_csv(frame(spark, DIM_USERS, list(enumerate(texts))), str(tmp_path / "users"))
+
+    def field(text: str | None) -> str:
+        return '"' + text.replace('"', '""') + '"' if text == "" or set(text or "") & set('",\n\r') else text or ""
+
+    lines = ["user_key,user_id", *(f"{key},{field(text)}" for key, text in enumerate(texts))]
+    (tmp_path / "users").write_bytes("".join(f"{line}\n" for line in lines).encode())
     assert_same_rows(read_csv(spark, str(tmp_path / "users")), [(str(key), text) for key, text in enumerate(texts)])
