@@ -31,9 +31,9 @@ def extract_text(pages: DataFrame) -> DataFrame:
     """One row per row of ``page_id`` and ``html``, without a shuffle: ``page_id``, ``title`` and the visible ``text``.
 
     Left out are scripts, styles, comments, templates, folded details, and whatever is hidden by the ``hidden``
-    attribute, an inline style, or a style rule for a single tag, class or id. Broken or cut-off markup is repaired as
-    a browser would. Null gives null, and a page without visible text gives the empty text. Pages are independent of
-    each other, so repeated rows are repeated in the result.
+    attribute, an inline style, or a style rule for a tag, one class or id, or both. Form fields give the text that
+    they show. Broken or cut-off markup is repaired as a browser would. Null gives null, and a page without visible
+    text gives the empty text. Pages are independent of each other, so repeated rows are repeated in the result.
     """
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,8 @@ BLOCKS = SPACED_BLOCKS | frozenset(
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW_TEXT = frozenset("iframe noembed noframes noscript script style textarea title xmp".split())
 _NEVER_SHOWN = _RAW_TEXT - {"textarea", "xmp"} | frozenset("audio canvas datalist defs desc rp template video".split())
+_FOREIGN = frozenset("math svg".split())
+_INPUTS_WITHOUT_TEXT = frozenset("checkbox color file hidden image password radio range".split())
 _TABLE_FRAME = ROW_GROUPS | {"table", "tr"}
 _TABLE_PARTS = ROW_GROUPS | CELLS | {"caption", "tr"}
 _SCOPES = CELLS | {"button", "caption", "object", "table", "template"}
@@ -79,18 +81,25 @@ def build_tree(html: str) -> tuple[Element, str | None]:
 
 
 def _tokens(html: str) -> Iterator[tuple[str, str, str]]:
-    """Triples of kind (start, end or text), tag, and attributes or text. Raw text comes with its element's tag."""
-    position = 0
+    """Triples of kind (start, end or text), tag, and attributes or text. Raw text comes with its element's tag.
+
+    Within drawings and formulas any tag can close itself, and a title is not that of the page.
+    """
+    position = foreign = 0
     while markup := _MARKUP.search(html, position):
         if markup.start() > position:
             yield "text", "", _decoded(html[position : markup.start()])
         position, tag = markup.end(), (markup["tag"] or "").lower()
         if tag:
             yield "end" if markup["end"] else "start", tag, markup["attributes"]
-        if tag in _RAW_TEXT and not markup["end"]:
+        closes_itself = bool(tag) and markup["attributes"].endswith("/")
+        if tag in _FOREIGN and not closes_itself:
+            foreign = max(foreign - 1, 0) if markup["end"] else foreign + 1
+        if tag in _RAW_TEXT and not markup["end"] and not (foreign and closes_itself):
             closing = re.compile(rf"</{tag}(?=[\s/>])|\Z", re.IGNORECASE).search(html, position)
             raw, position = html[position : closing.start()], closing.start()
-            yield "text", tag, _decoded(raw) if tag in ("textarea", "title") else raw
+            owner = "" if foreign and tag == "title" else tag
+            yield "text", owner, _decoded(raw) if tag in ("textarea", "title") else raw
     yield "text", "", _decoded(html[position:])
 
 
@@ -99,12 +108,17 @@ def _decoded(text: str) -> str:
 
 
 def _declarations(css: str) -> dict[str, str]:
+    """Values by property. The name of an important one starts with an exclamation mark."""
     pairs = (declaration.partition(":") for declaration in css.lower().split(";"))
-    return {name.strip(): value.replace("!important", "").strip() for name, _, value in pairs if value}
+    return {
+        "!" * ("!important" in value) + name.strip(): value.replace("!important", "").strip()
+        for name, _, value in pairs
+        if value
+    }
 
 
 def _simple_rules(css: str) -> dict[str, dict[str, str]]:
-    """Declarations by selector, without the conditional rules. Only single tags, classes and ids are looked up."""
+    """Declarations by selector, without the conditional rules. Only a tag, a class or id, or both are looked up."""
     rules, selectors, last = {}, [], ""
     for part in re.split(r"([{}])", re.sub(r"(?s)/\*.*?(?:\*/|\Z)", "", css)):
         if part == "{":
@@ -136,7 +150,7 @@ class _Builder:
         if tag in _IMPLIED_ENDS:
             self._close(*_IMPLIED_ENDS[tag])
         self._open(tag, attributes)
-        if tag in _VOID or attributes.endswith("/") and self._innermost(["math", "svg"]):
+        if tag in _VOID or attributes.endswith("/") and self._innermost(_FOREIGN):
             self._close_from(len(self.stack) - 1)
 
     def end(self, tag: str) -> None:
@@ -158,14 +172,7 @@ class _Builder:
 
     def _open(self, tag: str, attribute_text: str) -> None:
         attributes = {name.lower(): "".join(value) for name, *value in reversed(_ATTRIBUTE.findall(attribute_text))}
-        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
-        style = {"display": "none"} if hidden else {}
-        classes = [f".{name}" for name in attributes.get("class", "").split()]
-        for selector in (tag, *classes, "#" + attributes.get("id", "")):
-            style.update(self._rules.get(selector, ()))
-        style.update(_declarations(attributes["style"]) if "style" in attributes else ())
-
-        parent = self.stack[-1]
+        style, parent = self._style(tag, attributes), self.stack[-1]
         displayed = parent.displays(tag) and tag not in _NEVER_SHOWN and style.get("display") != "none"
         visible = {"visible": True, "hidden": False, "collapse": False}.get(style.get("visibility"), parent.visible)
         element = Element(tag, attributes, style, displayed, visible)
@@ -174,6 +181,18 @@ class _Builder:
             self.stack[-1].children.append(element)
         self._depths[tag].append(len(self.stack))
         self.stack.append(element)
+        if tag == "input" and attributes.get("type", "").lower() not in _INPUTS_WITHOUT_TEXT:
+            self.text(f" {_decoded(attributes.get('value') or attributes.get('placeholder', ''))} ")
+
+    def _style(self, tag: str, attributes: dict[str, str]) -> dict[str, str]:
+        """The cascade: rules by rising specificity, then the inline style, then whatever is important."""
+        hidden = "hidden" in attributes or tag == "dialog" and "open" not in attributes
+        style = {"display": "none"} if hidden else {}
+        classes, own = [f".{name}" for name in attributes.get("class", "").split()], "#" + attributes.get("id", "")
+        for selector in (tag, *classes, *[tag + name for name in classes], own, tag + own):
+            style.update(self._rules.get(selector, ()))
+        style.update(_declarations(attributes["style"]) if "style" in attributes else ())
+        return style | {name[1:]: value for name, value in style.items() if name.startswith("!")}
 
     def _innermost(self, tags: Iterable[str]) -> int:
         """The depth of the innermost open element with one of the tags, or 0."""

@@ -31,6 +31,10 @@ LAYOUTS = {
     "<details><summary>More</summary>no</details><details open>yes</details><dialog>no</dialog>": "More\nyes",
     "1 < 2 &amp; 3 &gt; 2 &copy &#x41;&nbsp;b <a title='>'>link</a> <img src=x": "1 < 2 & 3 > 2 © A\u00a0b link",
     "<td>no table</td></div></table> here<svg><path/><text> drawn</text></svg><!-- cut": "no table here drawn",
+    "a<svg><title/><style/><path/></svg> b<script src=x />no</script> c<svg/><title/>no</title>": "a b c",
+    "<style>p.ad,i#x{display:none} .ad{display:block}</style><p class=ad>no<div class=ad>a<i id=x>no</i></div>": "a",
+    "<style>.a{display:none!important}</style><b class=a style=display:block>no</b>yes": "yes",
+    "Find<input value='a &amp; b'><input type=submit value=Go><input type=hidden value=no>": "Find a & b Go",
 }
 
 
@@ -39,6 +43,10 @@ def test_layout(html):
     assert render_page(html)[1] == LAYOUTS[html]
 
 
+def test_the_title_of_a_drawing_is_not_that_of_the_page():
+    assert render_page("<svg><title>icon</title></svg><title>page</title>") == ("page", "")
+
+
 @pytest.mark.parametrize("opening", ["<b>", "<div>", "<ul><li>", "<table><td>", "<p><i>", "<table><td colspan=999999>"])
 def test_deep_nesting_keeps_all_text(opening):
     assert render_page(f"{opening}word " * 3000)[1].count("word") == 3000
