@@ -28,6 +28,7 @@ from eventmart.operators.skew import lookup
 MAX_MISS_PROBABILITY = 1e-3
 # A node weighs at least this share of a cell, which bounds the pairs between two cells.
 _NODES_PER_CELL = 128
+_ROW = ["doc_id", "text_hash"]
 
 
 def near_duplicate_classes(
@@ -39,8 +40,8 @@ def near_duplicate_classes(
     ``n_shingles``, ``component_id`` (the smallest id in its class) and ``kept`` (whether that is its own).
 
     A text of fewer than ``shingle_words`` words is one shingle. Null and blank texts have none and are linked with
-    nothing, nor is a row without an id. Rows with the same id are always in one class; if their texts differ, one of
-    them is searched for near copies. ``slice_rows`` and ``cell_shingles`` bound a task's load and change no result.
+    nothing, nor is a row without an id. Rows with the same id are always in one class, which has the near copies of
+    each of their texts. ``slice_rows`` and ``cell_shingles`` bound a task's load and change no result.
     """
     if minhash.miss_probability(percent / 100) > MAX_MISS_PROBABILITY:
         raise ValueError(f"The signature radius would miss too many pairs at a similarity of {percent}%.")
@@ -52,15 +53,18 @@ def near_duplicate_classes(
     node = F.when(F.col("doc_id").isNotNull(), F.coalesce("first", "doc_id")).alias("node")
 
     originals = lookup(linkable, firsts, ["set_id"], "left").where(node == F.col("doc_id"))
-    sets = originals.groupBy(node).agg(F.max(F.struct("n_shingles", "signature", "text_hash")).alias("set"))
+    namesakes = _namesakes(sketches)
+    originals = lookup(originals, namesakes.drop("set_id"), _ROW, "left")
+    sets = originals.groupBy(F.coalesce("alias", "doc_id").alias("node"))
+    sets = sets.agg(F.max(F.struct("n_shingles", "signature", *_ROW)).alias("set"))
     members, nodes = _candidates(store(sets.select("node", "set.*"), "sets"), cell_shingles)
-    named = texts.select(F.col("doc_id").alias("node"), F.xxhash64("text").alias("text_hash"), "text")
-    node_texts = store(named.join(nodes, ["node", "text_hash"], "left_semi").select("node", "text"), "texts")
+    node_texts = _node_texts(texts, nodes)
 
     known = lowest_connected(_confirm(_leader_pairs(nodes), node_texts, shingle_words, percent))
     labelled = nodes.join(known, "node", "left").withColumn("label", F.coalesce("low", "node"))
     remaining = near_pairs(members, store(labelled.select("node", "label", "cell", "signature"), "labels"), slice_rows)
-    classes = lowest_connected(known.unionByName(_confirm(remaining, node_texts, shingle_words, percent)))
+    links = known.unionByName(_confirm(remaining, node_texts, shingle_words, percent))
+    classes = lowest_connected(_between_ids(links, namesakes, firsts))
 
     documents = lookup(sketches, firsts, ["set_id"], "left").select("doc_id", "n_shingles", node)
     component = F.coalesce("low", "node")
@@ -69,6 +73,30 @@ def near_duplicate_classes(
     )
 
 
+def _namesakes(sketches: DataFrame) -> DataFrame:
+    """The texts whose id also names another text, each with the ``alias`` that it takes as a node."""
+    ids = sketches.groupBy("doc_id").agg((F.min("text_hash") != F.max("text_hash")).alias("shared"))
+    rows = lookup(sketches, store(ids.where("shared").dropna(), "ids"), ["doc_id"], "left_semi")
+    return store(rows.select(*_ROW, "set_id", F.xxhash64(*_ROW).alias("alias")).distinct(), "namesakes")
+
+
+def _between_ids(links: DataFrame, namesakes: DataFrame, firsts: DataFrame) -> DataFrame:
+    """Turn aliases back into ids, and link such an id to the first copy of each of its texts."""
+    for end in ("node", "low"):
+        ids = namesakes.select(F.col("alias").alias(end), "doc_id")
+        links = lookup(links, ids, [end], "left").withColumn(end, F.coalesce("doc_id", end)).drop("doc_id")
+    copies = lookup(namesakes, firsts, ["set_id"]).selectExpr("doc_id AS node", "first AS low")
+    links = links.unionByName(copies).where(F.col("node") != F.col("low"))
+    return links.select(F.greatest("node", "low").alias("node"), F.least("node", "low").alias("low"))
+
+
+def _node_texts(texts: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Each node's text, once: the repeats of a row would all travel to the same cell."""
+    found = texts.withColumn("text_hash", F.xxhash64("text")).join(nodes.select(*_ROW, "node"), _ROW)
+    stored, measured = store_measured(found.select("node", "text"), "texts")
+    return store(stored.dropDuplicates(["node"]), "texts") if measured["rows"] > nodes.count() else stored
+
+
 def _candidates(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFrame]:
     """The members of shared buckets, and those nodes with their ``leaders``, a ``cell`` and a ``lane``."""
     members = shared_buckets(sets)
@@ -81,7 +109,7 @@ def _candidates(sets: DataFrame, cell_shingles: int) -> tuple[DataFrame, DataFra
     placed = lookup(nodes, store(homes.where(F.col("slices") > 1), "homes"), ["home"], "left")
     cell = F.pmod(F.xxhash64("home", F.pmod(F.xxhash64("node"), "slices")), F.lit(cells))
     placed = placed.withColumns({"cell": cell, "lane": F.pmod(F.xxhash64("node"), F.lit(cells))})
-    return members, store(placed.select("node", "text_hash", "signature", "leaders", "cell", "lane"), "cells")
+    return members, store(placed.select("node", *_ROW, "signature", "leaders", "cell", "lane"), "cells")
 
 
 def _leader_pairs(nodes: DataFrame) -> DataFrame:

@@ -58,6 +58,14 @@ def test_small_tiles_and_cells_change_nothing(spark, as_if_huge):
     assert in_order(result.collect()) == in_order(brute_force(rows, 5))
 
 
+def test_every_text_of_a_repeated_id_is_searched(spark):
+    one, other, third, fourth = (prose(seed, 200) for seed in range(4))
+    rows = [(1, third), (2, fourth), (5, one), (5, other), (6, edited(one, 1, 0)), (7, edited(other, 1, 0))]
+    rows += [(8, third), (8, fourth), (8, None), (9, prose(9, 20)), (9, prose(10, 20))]
+    rows += [(10, edited(other, 2, 1))] * 40
+    assert in_order(near_duplicate_classes(documents(spark, rows)).collect()) == in_order(brute_force(rows, 5))
+
+
 def test_the_sample_equals_brute_force(spark, sample_dir):
     expected = brute_force(sample_rows(sample_dir, "documents", "doc_id", "text"), 4)
     assert in_order(near_duplicates(spark, sample_dir).collect()) == in_order(expected)
