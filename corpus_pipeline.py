@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all that the stage before it kept. All but the last return
 the columns of ``docs``, whatever further columns those include. An empty table passes through every stage as an
-empty table. The filtering stages treat rows with the same ``doc_id`` as one document, and keep rows without one.
+empty table. Language and contamination are judged row by row, even where ``doc_id`` is null or repeated.
 """
 
 from __future__ import annotations
@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventmart.llm.corpus import read_table, store
+from eventmart.llm.corpus import read_table, row_key, store
 from eventmart.llm.decontamination import find_contamination
 from eventmart.llm.language import has_letter, identify_languages, train_language_model
 from eventmart.llm.line_dedup import remove_repeated_lines
@@ -30,7 +30,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
     model = train_language_model(docs)
     if not model.languages:
         return docs.where(has_letter())
-    return _without(docs, identify_languages(docs, model).where(F.col("score") < MIN_LANGUAGE_SCORE))
+    return _without(docs, identify_languages(docs, model, keyed=True).where(F.col("score") < MIN_LANGUAGE_SCORE))
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,18 +47,23 @@ def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one row of the smallest id in each class, by five-word shingles and a similarity of 0.8.
 
-    Texts without words are similar to nothing and stay.
+    Rows with the same id are one document. Texts without words and rows without an id are similar to nothing and stay.
     """
     classes = near_duplicate_classes(docs, shingle_words=5, percent=80)
+    ids = classes.where(F.isnotnull("doc_id")).groupBy("doc_id", "kept").count()
+    surplus = store(ids.where(~F.col("kept") | (F.col("count") > 1)).drop("count"), "surplus")
     rows = docs.select("doc_id", F.struct("*").alias("document"))
+    repeated = rows.join(store(surplus.where("kept"), "repeated"), "doc_id", "left_semi")
+    # Spark applies this limit within each task before the shuffle, so no task gets all repeats of an id.
     place = F.row_number().over(Window.partitionBy("doc_id").orderBy(F.xxhash64("document.text")))
-    numbered = _without(rows, classes.where(~F.col("kept"))).withColumn("place", place)
-    return numbered.where((F.col("place") == 1) | F.isnull("doc_id")).select("document.*")
+    once = repeated.withColumn("place", place).where(F.col("place") == 1).drop("place")
+    return rows.join(surplus, "doc_id", "left_anti").unionByName(once).select("document.*")
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents with 5% or more of their words in windows of the benchmark. Texts without words stay."""
-    return _without(docs, find_contamination(docs, read_table(spark, sf_dir, "benchmark")).where("contaminated"))
+    found = find_contamination(docs, read_table(spark, sf_dir, "benchmark"), keyed=True)
+    return _without(docs, found.where("contaminated"))
 
 
 def mix_to_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -91,5 +96,6 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Once stored, the rejected ids have a known size, and Spark broadcasts them only if that is small."""
-    return docs.join(store(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(docs["*"])
+    """Once stored, the rejected keys have a known size, and Spark broadcasts them only if that is small."""
+    rows = docs.select(row_key().alias("key"), F.struct("*").alias("document"))
+    return rows.join(store(rejected.select("key"), "rejected"), "key", "left_anti").select("document.*")

@@ -47,6 +47,7 @@ def find_contamination(
     shingle_words: int = 3,
     containment_percent: int = 100,
     hit_percent: int = 5,
+    keyed: bool = False,
 ) -> DataFrame:
     """Find the windows of ``benchmark`` items (``item_id``, ``text``) in ``docs`` (``doc_id``, ``text``).
 
@@ -56,7 +57,8 @@ def find_contamination(
     text, and ``contaminated``: whether some words, and at least ``hit_percent`` of them, are hit.
 
     Null and empty texts have no words, so such documents are clean and such items match nothing. Repeated rows get
-    the same result, repeated items count once, and an item without an id hits words but is not listed.
+    the same result, repeated items count once, and an item without an id hits words but is not listed. With ``keyed``,
+    the row's ``key`` takes the place of ``doc_id``, so that rows with a null or repeated id can be told apart.
     """
     items = store(_item_windows(benchmark, window_words), "items")
     distinct = items.select("window_id", "words").dropDuplicates(["window_id"])
@@ -82,7 +84,7 @@ def find_contamination(
     rows = scanned.where(F.isnull("token")).join(hits, "key", "left")
     rows = rows.withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
     return rows.withColumn("n_hit", _covered_words("spans")).select(
-        "key.doc_id",
+        "key" if keyed else "key.doc_id",
         "n_words",
         "spans",
         "n_hit",

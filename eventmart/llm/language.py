@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from eventmart.llm.corpus import store, texts_of, uniform
+from eventmart.llm.corpus import row_key, store, texts_of, uniform
 from eventmart.llm.segmentations import Vocabulary, lattices
 from eventmart.llm.words import Words, text_batches
 from eventmart.operators.skew import spread
@@ -78,11 +78,12 @@ def train_language_model(
     return LanguageModel(vocabulary, languages, np.log(counts / max(counts.sum(), 1)), log_probs)
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def identify_languages(docs: DataFrame, model: LanguageModel, keyed: bool = False) -> DataFrame:
     """One row per input row: ``doc_id``, the likeliest language ``lang_pred`` and its posterior ``score``.
 
     Only the text counts, and all of it. Ties go to the language that sorts first. A text that is null or has no
-    letter is ``und`` with score 0, as is every text if the model has learned no language.
+    letter is ``und`` with score 0, as is every text if the model has learned no language. With ``keyed``, the row's
+    ``key`` takes the place of ``doc_id``, so that rows with a null or repeated id can be told apart.
     """
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,10 +95,11 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
                 joint = log_likelihoods(model, batch["text"].filter(lettered)) + model.log_priors[:, None]
                 best[lettered] = joint.argmax(axis=0)
                 score[lettered] = 1 / np.exp(joint - joint.max(axis=0)).sum(axis=0)
-            yield pa.record_batch({"doc_id": batch["doc_id"], "lang_pred": names.take(best), "score": score})
+            yield pa.record_batch({"key": batch["key"], "lang_pred": names.take(best), "score": score})
 
-    texts = texts_of(docs).withColumn("lettered", has_letter())
-    return texts.mapInArrow(identify, "doc_id bigint, lang_pred string, score double")
+    texts = texts_of(docs).select(row_key().alias("key"), "text", has_letter().alias("lettered"))
+    found = texts.mapInArrow(identify, "key struct<doc_id: bigint, text_hash: bigint>, lang_pred string, score double")
+    return found.select("key" if keyed else "key.doc_id", "lang_pred", "score")
 
 
 def has_letter() -> Column:

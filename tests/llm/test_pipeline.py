@@ -2,9 +2,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, keep_identified_languages, run
+from corpus_pipeline import STAGES, drop_contaminated, keep_identified_languages, keep_one_of_near_duplicates, run
 from eventmart.llm.corpus import store
-from tests.llm.corpora import documents, prose
+from tests.llm.corpora import documents, in_order, prose
+from tests.support import physical_plan
 
 ITEM, FOOTER = prose("item", 20), "about us\ncontact\nimprint"
 
@@ -45,6 +46,20 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert sorted(row.copy_no for row in mixed.where("doc_id = 10").collect()) == [1, 2]
 
 
+@pytest.mark.parametrize(("stage", "unwanted"), [(keep_identified_languages, "123 !"), (drop_contaminated, ITEM)])
+def test_filters_judge_each_row_by_its_own_text(spark, data_dir, stage, unwanted):
+    clean = [(1, prose(1, 50)), (None, prose(2, 50))]
+    docs = documents(spark, [(*row, "en") for row in [*clean, (1, unwanted), (None, unwanted)]])
+    assert in_order(stage(spark, docs, data_dir).select("doc_id", "text").collect()) == in_order(clean)
+
+
+def test_rows_of_one_id_are_thinned_out_before_they_are_shuffled(spark, data_dir):
+    rows = [(1, prose(1, 50))] * 30 + [(None, prose(2, 50))] * 3 + [(2, prose(1, 50)), (3, prose(3, 50))]
+    kept = keep_one_of_near_duplicates(spark, documents(spark, rows), data_dir)
+    assert "row_number(), 1, Partial" in physical_plan(kept)
+    assert sorted(row.doc_id or 0 for row in kept.collect()) == [0, 0, 0, 1, 3]
+
+
 def test_a_corpus_without_any_language_label_keeps_its_texts(spark, data_dir):
     docs = documents(spark, [(1, "some words"), (2, "123"), (3, None)])
     assert [row.doc_id for row in keep_identified_languages(spark, docs, data_dir).collect()] == [1]
