@@ -1,4 +1,6 @@
-"""Deleting repeated runs of lines by winnowing (Schleimer, Wilkerson and Aiken, 2003), in DataFrame operations only.
+"""Deleting repeated lines, in DataFrame operations only.
+
+Runs of lines, with the blank lines inside them, are found by winnowing (Schleimer, Wilkerson and Aiken, 2003):
 
 1. In every window of ``min_run`` lines, the line with the least hash is a fingerprint. Equal windows choose the
    same line, so every repeated run of that length is certain to share one.
@@ -6,6 +8,9 @@
    ways over the neighbouring lines. Longer runs come about as the matches of successive fingerprints overlap.
 3. Where a match ends early, the window may still repeat a position other than the first. Those leftover windows
    are grouped by their lines, which keeps the result exact without ever pairing all positions of a fingerprint.
+
+Winnowing cannot see a repeat that is shorter than its window, as most boilerplate is. So every line is also compared
+with the first position of its own hash.
 """
 
 from __future__ import annotations
@@ -19,18 +24,19 @@ from eventmart.operators.skew import lookup
 
 
 def remove_repeated_lines(docs: DataFrame, min_run: int = 3) -> DataFrame:
-    """Delete every run of at least ``min_run`` lines that also starts earlier in the corpus.
+    """Delete every non-blank line that also occurs earlier in the corpus, however short or rare it is.
 
     Lines end at a line feed and are compared by a 64-bit hash of their exact text. Blank lines are skipped in the
-    comparison, and go only when they lie within a repeated run. Earlier means in a smaller ``doc_id``, null first,
-    or further up in the same text. Runs are judged on the input, not on what is left.
+    comparison, and go only when they lie within a repeated run of at least ``min_run`` other lines. Earlier means in a
+    smaller ``doc_id``, null first, or further up in the same text. Runs are judged on the input, not on what is left.
 
     Returns one row per input row: ``document`` (a struct of all its columns), ``n_lines``, the ascending
     ``removed_lines`` counted from 0, and ``kept_text``. A null text has no lines and stays null, and an empty text
     is one blank line. Rows that repeat in both id and text count as one document and get the same result.
     """
-    runs = _repeated_runs(store(fingerprints(docs, min_run), "fingerprints"), min_run)
-    lines = runs.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    runs = repeated_runs(docs, min_run)
+    in_runs = runs.select("key", F.explode(F.sequence("first_line", "last_line")).alias("line_no"))
+    lines = in_runs.unionByName(_later_copies(docs))
     removed = lines.groupBy("key").agg(F.sort_array(F.collect_set("line_no")).alias("removed"))
     # The lists grow with the corpus and take far more memory than their files suggest, so they are never broadcast.
     removed = store(removed, "removed").hint("merge")
@@ -52,12 +58,7 @@ def fingerprints(docs: DataFrame, window: int) -> DataFrame:
 
     ``hashes`` and ``line_nos`` describe the line with the ``window - 1`` lines on either side, null beyond the text.
     """
-    hashed = F.transform(
-        F.split("text", "\n"),
-        lambda line, number: F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("no"))),
-    )
-    rows = with_column_once(texts_of(docs), "lines", F.array_compact(hashed)).where(F.size("lines") >= window)
-    rows = rows.select(row_key().alias("key"), "lines")
+    rows = _hashed_lines(docs).where(F.size("lines") >= window)
 
     def least_from(start: Column) -> Column:
         places = [start + step for step in range(window)]
@@ -77,8 +78,9 @@ def fingerprints(docs: DataFrame, window: int) -> DataFrame:
     return rows.select("key", F.inline(F.transform(chosen, described)))
 
 
-def _repeated_runs(prints: DataFrame, window: int) -> DataFrame:
-    """``key``, ``first_line`` and ``last_line`` of stretches that together cover all later repeats."""
+def repeated_runs(docs: DataFrame, window: int) -> DataFrame:
+    """``key``, ``first_line`` and ``last_line`` of stretches that together cover all later repeats of a window."""
+    prints = store(fingerprints(docs, window), "fingerprints")
     centre, place = window - 1, F.struct("key", "position")
     firsts = _first_of_repeated(prints, "fingerprint", F.struct(place.alias("place"), "hashes"))
     later = lookup(prints, firsts, ["fingerprint"]).where(place > F.col("first.place"))
@@ -100,6 +102,24 @@ def _repeated_runs(prints: DataFrame, window: int) -> DataFrame:
     return extended.unionByName(others.select(*extended.columns))
 
 
+def _later_copies(docs: DataFrame) -> DataFrame:
+    """``key`` and ``line_no`` of each non-blank line that is not the first with its text."""
+    lines = store(_hashed_lines(docs).select("key", F.inline("lines")), "lines")
+    place = F.struct("key", "no")
+    later = lookup(lines, _first_of_repeated(lines, "hash", place), ["hash"]).where(place > F.col("first"))
+    return later.select("key", F.col("no").alias("line_no"))
+
+
+def _hashed_lines(docs: DataFrame) -> DataFrame:
+    """Each document's ``key`` and its non-blank ``lines``, as structs of ``hash`` and ``no``."""
+    hashed = F.transform(
+        F.split("text", "\n"),
+        lambda line, number: F.when(line.rlike(r"\S"), F.struct(F.xxhash64(line).alias("hash"), number.alias("no"))),
+    )
+    keyed = with_column_once(texts_of(docs), "key", row_key())
+    return with_column_once(keyed, "lines", F.array_compact(hashed)).select("key", "lines")
+
+
 def _first_of_repeated(rows: DataFrame, by: str, place: Column) -> DataFrame:
     groups = rows.groupBy(by).agg(F.min(place).alias("first"), F.count("*").alias("rows"))
     return store(groups.where(F.col("rows") > 1).drop("rows"), "firsts")

@@ -89,7 +89,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's text without the runs of three or more lines that occur earlier in the corpus."""
+    """Each document's text without the lines that occur earlier in the corpus, whether alone or in runs."""
     cleaned = remove_repeated_lines(read_table(spark, data_dir, "documents").select("doc_id", "text"), min_run=3)
     n_removed = F.size("removed_lines").cast("bigint").alias("n_removed")
     return cleaned.select("document.doc_id", "n_lines", n_removed, F.col("kept_text").alias("text"))

@@ -3,14 +3,14 @@ import random
 
 import pytest
 
-from eventmart.llm.line_dedup import fingerprints, remove_repeated_lines
+from eventmart.llm.line_dedup import fingerprints, remove_repeated_lines, repeated_runs
 from eventmart.llm.queries import repeated_lines
-from tests.llm.corpora import documents, in_order, sample_rows
+from tests.llm.corpora import documents, in_order, prose, sample_rows
 
 JVM_ONLY = True
 
 
-def brute_force(rows, min_run):
+def lines_in_later_runs(rows, min_run):
     def windows(doc_id, text):
         lines = [(number, line) for number, line in enumerate((text or "").split("\n")) if line.strip(" \t\r\f\v")]
         for at in range(len(lines) - min_run + 1):
@@ -21,7 +21,12 @@ def brute_force(rows, min_run):
     for content, place, _ in (window for row in rows for window in windows(*row)):
         first[content] = min(place, first.get(content, place))
     for doc_id, text in rows:
-        gone = {no for content, place, numbers in windows(doc_id, text) if first[content] < place for no in numbers}
+        yield {no for content, place, numbers in windows(doc_id, text) if first[content] < place for no in numbers}
+
+
+def brute_force(rows, min_run):
+    for (doc_id, text), in_runs, alone in zip(rows, lines_in_later_runs(rows, min_run), lines_in_later_runs(rows, 1)):
+        gone = in_runs | alone
         lines = [] if text is None else text.split("\n")
         yield doc_id, len(lines), len(gone), text and "\n".join(line for no, line in enumerate(lines) if no not in gone)
 
@@ -43,6 +48,31 @@ def test_odd_documents_equal_brute_force(spark, as_if_huge, min_run):
     assert {row.document.lines for row in result} == {"extra"}
 
 
+@pytest.mark.parametrize("min_run", [1, 3, 4])
+def test_winnowing_alone_finds_exactly_the_repeated_runs(spark, as_if_huge, min_run):
+    rows = odd_rows()
+    runs = repeated_runs(documents(spark, rows), min_run).collect()
+    found = {(run.key.doc_id, no) for run in runs for no in range(run.first_line, run.last_line + 1)}
+    assert found == {(row[0], no) for row, gone in zip(rows, lines_in_later_runs(rows, min_run)) for no in gone}
+
+
+def test_repeats_of_one_or_two_lines_go_even_from_short_documents(spark):
+    long = prose("long", 60)
+    texts_and_kept = [
+        (f"home\na\n{long}\nb\nleft\nright", f"home\na\n{long}\nb\nleft\nright"),
+        ("c\nhome\n\nd", "c\n\nd"),
+        (f"e\n{long}\nf", "e\nf"),
+        ("g\nleft\nright\nh", "g\nh"),
+        ("home", ""),
+        ("i\nj", "i\nj"),
+        ("i\nj", ""),
+        ("k\nk", "k"),
+    ]
+    docs = documents(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(texts_and_kept)])
+    result = remove_repeated_lines(docs).select("document.doc_id", "kept_text").collect()
+    assert [row.kept_text for row in sorted(result)] == [kept for _, kept in texts_and_kept]
+
+
 def test_winnowing_keeps_a_fraction_of_the_lines_and_one_of_every_window(spark):
     docs = documents(spark, [(1, "\n".join(map(str, range(2000))))])
     positions = sorted(row.position for row in fingerprints(docs, 7).collect())
