@@ -34,7 +34,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def delete_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete later repeats of three or more lines, and drop the documents of which that leaves nothing."""
+    """Delete every later repeat of a line, alone or in a run, and drop the documents of which that leaves nothing."""
     changed = F.size("removed_lines") > 0
     cleaned = remove_repeated_lines(docs).where(~changed | F.col("kept_text").rlike(r"\S"))
     document = F.col("document").withField("text", F.col("kept_text"))

@@ -2,8 +2,16 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from corpus_pipeline import STAGES, drop_contaminated, keep_identified_languages, keep_one_of_near_duplicates, run
+from corpus_pipeline import (
+    STAGES,
+    delete_repeated_lines,
+    drop_contaminated,
+    keep_identified_languages,
+    keep_one_of_near_duplicates,
+    run,
+)
 from eventmart.llm.corpus import store
+from eventmart.llm.queries import repeated_lines
 from tests.llm.corpora import documents, in_order, prose
 from tests.support import physical_plan
 
@@ -46,6 +54,17 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, data_dir):
     assert sorted(row.copy_no for row in mixed.where("doc_id = 10").collect()) == [1, 2]
 
 
+def test_a_frequent_line_and_a_long_line_stay_only_where_they_first_occur(spark, data_dir):
+    frequent, long = "back to the top", prose("long", 60)
+    rows = [(0, f"{frequent}\n{prose(0, 30)}\n{long}"), (1, f"{long}\n{prose(1, 30)}")]
+    rows += [(number, f"{prose(number, 30)}\n{frequent}") for number in range(2, 60)]
+    expected = in_order([rows[0], *((number, prose(number, 30)) for number in range(1, 60))])
+    docs = documents(spark, rows)
+    assert in_order(delete_repeated_lines(spark, docs, data_dir).select("doc_id", "text").collect()) == expected
+    docs.write.parquet(f"{data_dir}/documents.parquet")
+    assert in_order(repeated_lines(spark, data_dir).select("doc_id", "text").collect()) == expected
+
+
 @pytest.mark.parametrize(("stage", "unwanted"), [(keep_identified_languages, "123 !"), (drop_contaminated, ITEM)])
 def test_filters_judge_each_row_by_its_own_text(spark, data_dir, stage, unwanted):
     clean = [(1, prose(1, 50)), (None, prose(2, 50))]
