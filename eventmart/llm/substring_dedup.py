@@ -45,7 +45,7 @@ def remove_repeated_substrings(
 ) -> DataFrame:
     """Remove each word within ``min_words`` consecutive words that a document with a smaller ``doc_id`` also has.
 
-    Words are separated by ASCII white space and indexed as 32-bit hashes. Sequences are judged on the input, and
+    Words are separated by ASCII white space and indexed as 64-bit hashes. Sequences are judged on the input, and
     repeats within one document stay. Returns one row per input row: ``doc_id``, ``n_words``, ``n_removed``, the
     ``removed`` intervals in words from 0 with exclusive ends, and ``kept_text``, the other words joined by spaces.
 
@@ -116,7 +116,7 @@ class _Job:
     def passage(self) -> np.dtype:
         """``words`` is padded with zeros to the longest possible passage."""
         longest = self.window + _most_windows(self.window) - 1
-        return np.dtype([("words", "<u4", (longest,)), ("length", "<u2"), ("document", "<i8"), ("start", "<u4")])
+        return np.dtype([("words", "<u8", (longest,)), ("length", "<u2"), ("document", "<i8"), ("start", "<u4")])
 
     def report_anchors(self, number: int, rows: pa.Table) -> pa.Table:
         block = _Block(rows)
@@ -202,7 +202,7 @@ class _Job:
     def _passages(self, block: _Block, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
         passages = np.zeros(len(starts), self.passage)
         passages["length"], passages["start"], passages["document"] = lengths, starts, block.documents(starts)
-        passages["words"][_filled(passages)] = hashes.astype(np.uint32)[expand(starts, lengths)]
+        passages["words"][_filled(passages)] = hashes[expand(starts, lengths)]
         return passages
 
     def _shards(self, hashes: np.ndarray) -> np.ndarray:
@@ -228,8 +228,8 @@ def _unpadded(passages: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]
 
 def _contents(passages: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each passage's words."""
-    factors = scramble(np.arange(1, passages["words"].shape[1] + 1, dtype=np.uint64))
-    return scramble(passages["words"].astype(np.uint64) @ factors + passages["length"])
+    factors = scramble(np.arange(1, passages["words"].shape[1] + 1, dtype=np.uint64)) | np.uint64(1)
+    return scramble(passages["words"] @ factors + passages["length"])
 
 
 def _copies_in_block(block: _Block, hashes: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:

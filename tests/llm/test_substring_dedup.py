@@ -2,11 +2,13 @@ import math
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from eventmart.llm.fm_index import FMIndex, WaveletTree
 from eventmart.llm.queries import repeated_substrings
 from eventmart.llm.substring_dedup import remove_repeated_substrings
+from eventmart.llm.words import Words
 from tests.llm.corpora import documents, in_order, prose, rows_by_sql, split_words
 
 
@@ -74,6 +76,18 @@ def test_a_passage_from_more_blocks_than_a_shard_holds(spark):
     assert in_order(result.drop("removed").collect()) == in_order(brute_force(rows, 13))
 
 
+@pytest.mark.parametrize("settings", [{}, {"crowd": 1}])
+def test_words_whose_hashes_share_their_lower_half_are_told_apart(spark, settings):
+    words = [f"w{number}" for number in range(400_000)]
+    halves = Words(pa.array(words)).hashes().astype(np.uint32)
+    order = np.argsort(halves)
+    at = np.flatnonzero(np.diff(halves[order]) == 0)[0]
+    one, other = words[order[at]], words[order[at + 1]]
+    rows = list(enumerate(f"{prose(seed, 12)} {word}" for seed in range(10) for word in (one, other, other)))
+    result = remove_repeated_substrings(documents(spark, rows), **settings).select("doc_id", "n_removed")
+    assert [row.n_removed for row in sorted(result.collect())] == [0, 0, 13] * 10
+
+
 def test_texts_are_shuffled_once(spark, sample_dir):
     result = repeated_substrings(spark, sample_dir)
     assert sorted(map(tuple, result.collect())) == rows_by_sql(sample_dir, "repeated_substrings")
