remove_duplicate_facts: shuffle the facts twice, not four times

Symptom: Ten times the facts took 21 times the CPU and 51 times the shuffle.
Evidence: Once the repeated events outgrow a broadcast, three joins each shuffle every fact after the grouping: to find the folders (75 MB), to rewrite them (107 MB) and to add copies_removed (69 MB).
Fix: Shuffle whole facts only for the rewrite, with each value sent once. One repeated event a day finds most folders, and only the rest get the full search. Rewritten files keep copies_removed in a column that table readers do not see, so the result is read straight back.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 567 -> 379 s, shuffle 2.66 -> 1.67 GB, spill 0.00 -> 0.00 GB, read 1.55 -> 1.37 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 437 -> 437 MB; at 6 GB of input CPU 2280 -> 1442 s, shuffle 20.58 -> 10.85 GB, spill 0.00 -> 0.00 GB, read 9.51 -> 8.95 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 1 GB of input CPU 359 -> 366 s, shuffle 0.70 -> 0.70 GB, spill 0.00 -> 0.00 GB, read 1.10 -> 1.11 GB, longest task 7 -> 10 s, peak JVM execution memory of a task 352 -> 386 MB.

@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, limits
 from eventmart.maintenance import rewrites
 from eventmart.model import FACT, FACTS, Table
-from eventmart.operators.skew import lookup
+from eventmart.operators.skew import fits_broadcast, lookup
 from eventmart.plans import key_cursors
 from eventmart.quality.constraints import FACT_KEYS_AND_TIME, any_null, repeated_values
-from eventmart.session import run_together
-from eventmart.sources.scratch import materialize_measured
-from eventmart.sources.warehouse import Folder, Warehouse
+from eventmart.session import run_together, shuffle_partitions
+from eventmart.sources.scratch import materialize, materialize_measured
+from eventmart.sources.warehouse import Folder, Load, Warehouse
 
 FACTS_BY_DAY = Table("facts_by_day", {**FACTS.columns, "event_date": "date"}, partition_by="event_date")
 PUBLISHED_FACTS = Table("published_facts", FACT)
 WITHHELD_FACTS = Table("withheld_facts", {**FACT, "verdict": "string"})
 
 _VALUES = [column for column in FACT if column != "fact_key"]
+# A cleaned folder also notes how many copies each fact lost. Readers of the fact table do not see that column.
+_COUNTED_FACTS = dataclasses.replace(FACTS, columns={**FACTS.columns, "copies_removed": "bigint"})
 
 
 def remove_duplicates(warehouse: Warehouse) -> DataFrame:
@@ -31,21 +35,68 @@ def remove_duplicates(warehouse: Warehouse) -> DataFrame:
     groups = load.read(FACTS).groupBy(*_VALUES).agg(
         F.min("fact_key").alias("kept_key"), (F.count("*") - 1).alias("copies_removed")
     )
-    event = F.struct(*_VALUES).alias("event")
-    repeated = groups.where(F.col("copies_removed") > 0).select(event, "kept_key", "copies_removed")
+    repeated = groups.where(F.col("copies_removed") > 0)
     repeated, measured = materialize_measured(repeated, "repeated", removed=F.sum("copies_removed"))
 
-    def with_kept_key(rows: DataFrame) -> DataFrame:
-        return lookup(rows.select("*", event), repeated, ["event"], "left")
+    def without_surplus(rows: DataFrame) -> DataFrame:
+        return _marked(rows.select(*FACTS.columns), repeated).where(~F.col("is_surplus"))
 
     if measured["rows"]:
-        is_surplus = F.col("fact_key") > F.coalesce("kept_key", "fact_key")
-        surplus = with_kept_key(rewrites.read_located(load, FACTS)).where(is_surplus).agg(rewrites.directories())
-        (found_in,), _ = run_together(load.spark, surplus.first, lambda: key_cursors.remember_highest(load))
-        rewrites.rewrite(load, FACTS, found_in, lambda rows: with_kept_key(rows).where(~is_surplus))
+        found_in, _ = run_together(
+            load.spark, lambda: _directories_with_surplus(load, repeated), lambda: key_cursors.remember_highest(load)
+        )
+        rewrites.rewrite(load, _COUNTED_FACTS, found_in, without_surplus)
         load.commit(removed_facts=measured["removed"])
-    counts = repeated.select(F.col("kept_key").alias("fact_key"), "copies_removed")
-    return load.read(FACTS).join(counts, "fact_key", "left").fillna({"copies_removed": 0})
+    return _with_copies_removed(load, repeated).fillna({"copies_removed": 0})
+
+
+def _marked(rows: DataFrame, repeated: DataFrame) -> DataFrame:
+    """Add ``is_surplus`` to facts, and ``copies_removed`` to those of a repeated event."""
+
+    def by_event(side: DataFrame) -> DataFrame:
+        # Within a struct null equals null. Structs are slow to sort, so the join goes by their hash first.
+        return side.withColumns({"event_hash": F.hash(*_VALUES), "event": F.struct(*_VALUES)}).drop(*_VALUES)
+
+    matched = lookup(by_event(rows), by_event(repeated), ["event_hash", "event"], "left").select("*", "event.*")
+    is_surplus = F.col("fact_key") > F.coalesce("kept_key", "fact_key")
+    return matched.select(*rows.columns, "copies_removed", is_surplus.alias("is_surplus"))
+
+
+def _directories_with_surplus(load: Load, repeated: DataFrame) -> list[str]:
+    """All directories that hold a surplus copy.
+
+    Searching for more events than can be broadcast shuffles the facts. But one copy is enough to settle a directory,
+    so one event of each day is tried first, and only the directories without a hit are searched for all of them.
+    """
+    located = rewrites.read_located(load, FACTS)
+
+    def search(rows: DataFrame, events: DataFrame) -> list[str]:
+        return _marked(rows, events).where("is_surplus").agg(rewrites.directories()).first()[0]
+
+    if fits_broadcast(repeated):
+        return search(located, repeated)
+    one_a_day = repeated.select("*", clock.event_date()).dropDuplicates(["event_date"])
+    settled = search(located, materialize(one_a_day, "one_a_day"))
+    return settled + search(located.where(~F.col("directory").isin(settled)), repeated)
+
+
+def _with_copies_removed(load: Load, repeated: DataFrame) -> DataFrame:
+    """The cleaned table with the copies removed for each key. Rewritten folders hold that number and need no join."""
+    kept = load.read(FACTS)
+    counts = repeated.select(F.col("kept_key").alias("fact_key"), "copies_removed").dropna()
+    # The stored numbers go by event, so they do not serve where several facts share a kept key.
+    if fits_broadcast(counts) or _share_a_key(kept, counts):
+        return kept.join(counts, "fact_key", "left")
+    rewritten = load.folders_added(FACTS, load.start)
+    untouched = load.read_folders(FACTS, [folder for folder in load.folders_of(FACTS) if folder not in rewritten])
+    return untouched.join(counts, "fact_key", "left").unionByName(load.read_folders(_COUNTED_FACTS, rewritten))
+
+
+def _share_a_key(facts: DataFrame, keys: DataFrame) -> bool:
+    """Whether several facts have the same one of some keys, all of which occur among them."""
+    # Bare keys are so small that Spark would merge their partitions, and sort many times more rows in a task.
+    dealt = keys.select("fact_key").repartition(shuffle_partitions(keys.sparkSession), "fact_key")
+    return facts.join(dealt, "fact_key").count() > keys.count()
 
 
 def store_by_day(warehouse: Warehouse, facts: DataFrame) -> None:

@@ -2,6 +2,7 @@
 
 import json
 from datetime import date
+from unittest.mock import Mock
 
 import pytest
 
@@ -20,7 +21,26 @@ from eventmart.model import (
     STAR,
 )
 from eventmart.plans import extract, marts, staging
-from tests.support import assert_same_rows, at, fact, frame, line, record, staged, store, values
+from eventmart.session import settings_applied
+from tests.support import (
+    AS_IF_HUGE,
+    assert_same_rows,
+    at,
+    fact,
+    frame,
+    line,
+    physical_plan,
+    record,
+    staged,
+    store,
+    values,
+)
+
+
+@pytest.fixture(params=[{}, AS_IF_HUGE], ids=["small", "huge"])
+def at_any_size(spark, request):
+    with settings_applied(spark, request.param):
+        yield
 
 
 def test_duplicate_facts_are_removed_once_and_their_keys_never_reused(warehouse):
@@ -35,6 +55,44 @@ def test_duplicate_facts_are_removed_once_and_their_keys_never_reused(warehouse)
     assert (first, second) == (2, 3) and added > 9
 
 
+def test_each_fact_is_joined_to_all_the_repeated_events_only_once(warehouse, as_if_huge, monkeypatch):
+    store(warehouse, fact_user_actions=[fact(key, user=key // 2) for key in range(20)])
+    store(warehouse, fact_user_actions=[fact(key, user=key // 2, time=at(days=1)) for key in range(20, 40)])
+    joins = Mock(wraps=facts.lookup)
+    monkeypatch.setattr(facts, "lookup", joins)
+    kept = facts.remove_duplicates(warehouse)
+    assert sum(call.args[0].count() for call in joins.call_args_list if call.args[1].count() == 20) == 40
+    assert "Exchange" not in physical_plan(kept)
+    assert_same_rows(kept.select("fact_key", "copies_removed"), [(key, 1) for key in range(0, 40, 2)])
+
+
+def test_copies_are_found_in_every_folder_and_null_equals_only_null(warehouse, at_any_size):
+    nothing = (None,) * 5
+    firsts = [fact(1), fact(2, device=None), fact(3, device=""), (4, *nothing)]
+    for folder in (firsts, [fact(5)], [fact(6, device=None)], [fact(7, user=2), fact(8, user=2)], [(9, *nothing)]):
+        store(warehouse, fact_user_actions=folder)
+    untouched = warehouse.snapshot().folders_of(FACTS)[0]
+    for removed in ([1, 1, 0, 1, 1], [0] * 5):
+        expected = [(*row, copies) for row, copies in zip([*firsts, fact(7, user=2)], removed)]
+        assert_same_rows(facts.remove_duplicates(warehouse).select(*FACT, "copies_removed"), expected)
+    assert untouched in warehouse.snapshot().folders_of(FACTS)
+    assert warehouse.read(FACTS).columns == list(FACTS.columns)
+
+
+def test_a_folder_that_is_cleaned_again_reports_only_the_new_copies(warehouse, at_any_size):
+    store(warehouse, fact_user_actions=[fact(2), fact(3), fact(4, user=2)])
+    facts.remove_duplicates(warehouse)
+    store(warehouse, fact_user_actions=[fact(1, user=2)])
+    assert_same_rows(facts.remove_duplicates(warehouse).select("fact_key", "copies_removed"), [(1, 1), (2, 0)])
+
+
+def test_copies_are_reported_by_key_where_fact_keys_are_repeated_or_null(warehouse, at_any_size):
+    store(warehouse, fact_user_actions=[fact(1), fact(1), fact(2), fact(1, user=2), fact(None)])
+    store(warehouse, fact_user_actions=[fact(3, user=3), fact(3, user=3), fact(None, user=4), fact(None, user=4)])
+    kept = facts.remove_duplicates(warehouse).select("fact_key", "user_key", "copies_removed")
+    assert_same_rows(kept, [(1, 2, 3), *[(1, 1, 3), (3, 3, 1), (None, 4, 0)] * 2])
+
+
 def test_storing_a_day_again_replaces_it_and_leaves_other_days_alone(spark, warehouse):
     facts.store_by_day(warehouse, frame(spark, FACTS, [fact(1), fact(2, time=at(days=1))]))
     facts.store_by_day(warehouse, frame(spark, FACTS, [fact(3, time=at(days=1))]))
