@@ -9,12 +9,12 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from eventmart.functions import clock, periods
 from eventmart.model import DIM_USERS, FACTS, Table
-from eventmart.operators.skew import lookup, with_position, with_previous
+from eventmart.operators.skew import Crowds, find_crowds, lookup, with_position, with_previous
 from eventmart.sources.scratch import materialize, materialize_measured, scratch_scope
 from eventmart.sources.warehouse import Load, Warehouse
 
@@ -33,6 +33,7 @@ VERSION = {
 }
 HISTORY = Table("user_location_history", {**VERSION, "bucket": "bigint"}, partition_by="bucket")
 
+_USER = ["user_id"]
 _BUCKET = "pmod(xxhash64(user_id), 16)"
 _MERGED_CURSOR = "locations_merged_version"
 
@@ -68,22 +69,34 @@ def _merge(load: Load, events: DataFrame) -> int:
 
 
 def versions(sightings: DataFrame) -> DataFrame:
-    """The history that some sightings make. A user with very many of them is handled in slices."""
-    user = ["user_id"]
-    at_one_time = sightings.groupBy(*user, F.col("event_timestamp").alias("valid_from"))
+    """The history that some stored sightings make. A user with very many of them is handled in slices."""
+    crowds = find_crowds(sightings, _USER)
+    ordinary = sightings.where(~crowds.condition) if crowds else sightings
+    # One shuffle and one sort by user serve the grouping and all the windows.
+    numbered = _numbered_starts(ordinary.repartition(*_USER), Crowds.none())
+    closed = numbered.withColumn("valid_to", F.lead("valid_from").over(Window.partitionBy(_USER).orderBy("valid_from")))
+    if crowds:
+        all_crowded = Crowds(F.lit(True), crowds.slices)
+        numbered = materialize(_numbered_starts(sightings.where(crowds.condition), all_crowded), "versions")
+        ends = numbered.selectExpr(*_USER, "version_no - 1 AS version_no", "valid_from AS valid_to")
+        closed = closed.unionByName(numbered.join(ends, [*_USER, "version_no"], "left"))
+    return closed.withColumn("is_current", F.isnull("valid_to")).select(*VERSION)
+
+
+def _numbered_starts(sightings: DataFrame, crowds: Crowds) -> DataFrame:
+    """The moments at which a user is first seen or has moved, each with its ``version_no``."""
+    at_one_time = sightings.groupBy(*_USER, F.col("event_timestamp").alias("valid_from"))
     moments = at_one_time.agg(F.min("location").alias("location"))
-    linked = with_previous(materialize(moments, "moments"), user, ["valid_from"], ["location"])
+    linked = with_previous(moments, _USER, ["valid_from"], ["location"], crowds)
     has_moved = ~F.col("previous.location").eqNullSafe(F.col("location"))
-    starts = materialize(linked.where(has_moved).drop("previous"), "starts")
-    numbered = with_position(starts, user, ["valid_from"]).withColumnRenamed("position", "version_no")
-    numbered = materialize(numbered, "versions")
-    ends = numbered.select(*user, (F.col("version_no") - 1).alias("version_no"), F.col("valid_from").alias("valid_to"))
-    closed = numbered.join(ends, [*user, "version_no"], "left")
-    return closed.withColumn("is_current", F.isnull("valid_to")).select(*VERSION)
+    starts = linked.where(has_moved).drop("previous")
+    return with_position(starts, _USER, ["valid_from"], crowds).withColumnRenamed("position", "version_no")
 
 
 def _corrected(load: Load, earliest: datetime, buckets: list[int]) -> DataFrame:
     """All versions of the buckets. One that starts before a user's new sightings stands in for its own sightings."""
+    if not load.start.folders_of(SIGHTINGS) and not load.folders_of(HISTORY):
+        return versions(load.read(SIGHTINGS))
     since = load.read_added(SIGHTINGS, load.start).groupBy("user_id").agg(F.min("event_timestamp").alias("since"))
     since = materialize(since, "since")
     stored = lookup(load.read_partitions(HISTORY, buckets), since, ["user_id"], "left")
@@ -91,4 +104,5 @@ def _corrected(load: Load, earliest: datetime, buckets: list[int]) -> DataFrame:
     recent = load.read(SIGHTINGS).where(F.col("event_timestamp") >= clock.wall_clock(earliest))
     later = lookup(recent, since, ["user_id"])
     reopened = later.where(F.col("event_timestamp") >= F.col("since")).select(*SIGHTINGS.columns)
-    return stored.where(F.isnull("since")).select(*VERSION).union(versions(reopened.union(settled)))
+    reworked = versions(materialize(reopened.union(settled), "reopened"))
+    return stored.where(F.isnull("since")).select(*VERSION).union(reworked)

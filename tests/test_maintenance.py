@@ -1,6 +1,8 @@
 """What the maintenance jobs leave in the stored tables. Rejected records are made up for the tests."""
 
 import json
+import random
+import re
 from datetime import date
 from unittest.mock import Mock
 
@@ -20,8 +22,10 @@ from eventmart.model import (
     STAGING,
     STAR,
 )
+from eventmart.operators.frames import from_rows
 from eventmart.plans import extract, marts, staging
 from eventmart.session import settings_applied
+from eventmart.sources import files
 from tests.support import (
     AS_IF_HUGE,
     assert_same_rows,
@@ -236,6 +240,45 @@ def test_a_late_sighting_splits_a_version_of_the_location_history(warehouse):
     assert_same_rows(warehouse.read(locations.HISTORY).select(*locations.VERSION), expected)
 
 
+def test_a_first_location_history_takes_no_scratch_table_and_one_shuffle_by_user(spark, warehouse, monkeypatch):
+    writes = Mock(wraps=files.write_parquet)
+    monkeypatch.setattr(files, "write_parquet", writes)
+    locations.merge_locations(warehouse, frame(spark, STAGING, [staged("ann"), staged("bob")]))
+    assert [call.args[1].startswith(warehouse.root) for call in writes.call_args_list] == [True, True]
+    plan = physical_plan(locations.versions(warehouse.read(locations.SIGHTINGS)))
+    assert re.findall(r"^\(\d+\) (Scan|\w*Exchange|Sort|\w+Join)\b", plan, re.MULTILINE) == ["Scan", "Exchange", "Sort"]
+
+
+def plain_history(sightings: list[tuple]) -> list[tuple]:
+    moments, starts = {}, {}
+    for user, time, location in sorted(row for row in sightings if None not in row):
+        moments.setdefault((user, time), location)
+    for (user, time), location in moments.items():
+        if user not in starts or starts[user][-1][0] != location:
+            starts.setdefault(user, []).append((location, time))
+    return [
+        (user, number, *start, end, end is None)
+        for user, own in starts.items()
+        for number, (start, (_, end)) in enumerate(zip(own, [*own[1:], (None, None)]), start=1)
+    ]
+
+
+def test_location_merges_cope_with_a_crowded_user_and_with_null_repeated_and_no_rows(spark, warehouse, at_any_size):
+    rng = random.Random(0)
+    user_ids = [*["guest"] * 12, "", None, *"abcdefghij"]
+    times, places = [None, *(at(hours=hour) for hour in range(40))], [None, "", "B", "B", "a", "é"]
+    first, late = ([tuple(map(rng.choice, (user_ids, times, places))) for _ in range(200)] for _ in range(2))
+    first.append(("only first", at(), "B"))
+    late.append(("only late", at(), "B"))
+    merged = []
+    for rows in ([], first * 2, late, late):
+        new = {row for row in rows if None not in row} - set(merged)
+        assert locations.merge_locations(warehouse, from_rows(spark, rows, locations.SIGHTINGS.ddl)) == len(new)
+        merged += rows
+        assert_same_rows(warehouse.read(locations.HISTORY).select(*locations.VERSION), plain_history(merged))
+    assert warehouse.latest_version() == 2
+
+
 def test_compaction_changes_no_row_and_keeps_the_backlog_apart(warehouse):
     for user in ("ann", "x" * 51):
         store(warehouse, stg_logs=[staged(user), staged(user[0])])

@@ -53,6 +53,16 @@ def test_sliced_windows_equal_plain_windows_and_spread_a_crowded_key(crowded):
     assert largest_task_share(numbered.where("position > 0")) < 0.2
 
 
+def test_sliced_windows_do_not_search_for_crowds_that_are_known(crowded, monkeypatch):
+    found = skew.find_crowds(crowded, ["key"])
+    monkeypatch.setattr(skew, "find_crowds", Mock(side_effect=AssertionError))
+    in_order = Window.partitionBy("key").orderBy("id")
+    expected = crowded.select("*", F.lag(F.struct("moment")).over(in_order), F.row_number().over(in_order)).collect()
+    for crowds in (found, skew.Crowds.none()):
+        linked = skew.with_previous(crowded, ["key"], ["id"], ["moment"], crowds)
+        assert_same_rows(skew.with_position(linked, ["key"], ["id"], crowds), expected)
+
+
 def test_large_tables_are_narrowed_only_by_keys_that_can_be_broadcast(spark):
     large = spark.range(5_000_000)
     assert values(skew.narrow_to(large, spark.range(6).selectExpr("id % 2 AS id"), "id"), "id") == [0, 1]
